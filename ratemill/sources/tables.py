@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from ratemill.functions.dates import ALL_DAYS, DateRange, month_start, utc_now
 from ratemill.operators.versions import VERSION_ORDER, compact_versions, latest_version
+from ratemill.sources.paths import path_exists
 
 MONTH = "month"
 VERSION_COLUMNS = "version timestamp, insert_id bigint, withdrawn boolean, rows_dropped bigint"
@@ -96,7 +97,7 @@ class Table:
             f"OPTIONS (partitionOverwriteMode 'dynamic') {partitioning} LOCATION {{location}}",
             location=self.location,
         )
-        if self._partition and _path_exists(self.spark, self.location):
+        if self._partition and path_exists(self.spark, self.location):
             self.spark.catalog.recoverPartitions(self.name)
         self.spark.catalog.refreshTable(self.name)
 
@@ -231,8 +232,3 @@ class VersionedTable(Table):
 def _stamped(rows: DataFrame, version: datetime, withdrawn: Column) -> DataFrame:
     unset = F.lit(None)
     return rows.withColumns({"version": F.lit(version), "insert_id": unset, "withdrawn": withdrawn, "rows_dropped": unset})
-
-
-def _path_exists(spark: SparkSession, location: str) -> bool:
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)

@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 from ratemill import schemas
 from ratemill.session import scratch_path
+from ratemill.sources.paths import absolute_path
 from ratemill.sources.tables import Layout, Table, VersionedTable
 
 AnyTable = TypeVar("AnyTable", bound=Table)
@@ -24,7 +25,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str, name: str | None = None) -> None:
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.root = absolute_path(spark, root)
         self.name = name or f"ratemill_{hashlib.sha256(self.root.encode()).hexdigest()[:16]}"
         if not (self.name.isascii() and self.name.isidentifier()):
             raise ValueError(f"A warehouse name must be a plain identifier, not {self.name!r}.")

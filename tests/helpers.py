@@ -125,9 +125,8 @@ def add_file(folder: Path, table: str, rows: Sequence[tuple]) -> None:
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:
-        for table in COLUMNS:
-            location = Path(data_dir, f"{table}.parquet")
-            connection.read_parquet(str(location / "*.parquet" if location.is_dir() else location)).create_view(table)
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(table / "*.parquet" if table.is_dir() else table)).create_view(table.stem)
         return connection.sql(sql).to_arrow_table()
 
 
