@@ -15,8 +15,8 @@ TICKS_PER_UNIT = 10_000
 
 
 def to_ticks(price: Column) -> Column:
-    """A four-place decimal as a whole number of ticks."""
-    return (price * TICKS_PER_UNIT).cast("long")
+    """A four-place decimal as a whole number of ticks. A double carries up to 15 digits through this unharmed."""
+    return F.rint(price.cast("double") * TICKS_PER_UNIT).cast("long")
 
 
 def from_ticks(ticks: Column, decimal_type: str = PRICE, ticks_per_unit: int = TICKS_PER_UNIT) -> Column:

@@ -3,16 +3,23 @@
 A series has at most one row per day, so a window partition is bounded by the calendar however large the table is.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from fractions import Fraction
 from typing import Self
 
-from pyspark.sql import Column, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ratemill.functions.decimals import exact_square
 from ratemill.schemas import SERIES
 
+# Squares of values below this can be added up in 64 bits over more days than the calendar has.
+NARROW_LIMIT = 2**20
+
+# A score this close to a threshold, relatively, is too close to call in floating point.
+CLOSE_CALL = 1e-9
+
 
 @dataclass(frozen=True)
 class SeriesColumns:
@@ -76,43 +83,47 @@ def rolling_median(values: Column, frame: WindowSpec) -> Column:
     return F.get(F.sort_array(F.collect_list(values).over(frame)), F.floor(F.count(values).over(frame) / 2).cast("int"))
 
 
-def squared_ratio(threshold: float) -> tuple[int, int]:
-    """A threshold's square as numerator and denominator, for comparisons that take no square root."""
-    return (Fraction(str(threshold)) ** 2).as_integer_ratio()
+def beyond_threshold(score: Column, threshold: float, squared_distance: Column, squared_scale: Column) -> Column:
+    """Whether a score lies strictly beyond `threshold` on either side; null where there is no score.
+
+    The square of the score is the ratio of the two whole numbers `squared_distance` and `squared_scale`. They are slow
+    to work with, so they are consulted only for close calls.
+    """
+    numerator, denominator = (Fraction(str(threshold)) ** 2).as_integer_ratio()
+    margin = F.abs(score) - threshold
+    exactly = squared_distance * denominator > squared_scale * numerator
+    return F.when(F.abs(margin) < threshold * CLOSE_CALL, exactly).otherwise(margin > 0)
 
 
 @dataclass(frozen=True)
 class Moments:
-    """Count, sum and sum of squares of an integer column over a frame, held in three columns named after `name`.
+    """Statistics of an integer column over a frame, read from the columns that `with_moments` adds under `name`.
 
-    Statistics drawn from them are rounded only in their last step: equal values have a deviation of exactly 0, and
-    a score that lies exactly on a threshold does not exceed it.
+    They are rounded only in their last step: equal values have a deviation of exactly 0, and a score that lies exactly
+    on a threshold does not exceed it.
     """
 
     name: str
 
-    def over(self, frame: TrailingFrame, values: Column) -> dict[str, Column]:
-        """The three columns, to be added with `withColumns` before any statistic is used."""
-        return {
-            f"{self.name}_count": frame.count(values),
-            f"{self.name}_sum": frame.sum(values),
-            f"{self.name}_squares": frame.sum(exact_square(values)),
-        }
+    def column(self, part: str) -> Column:
+        """One of the columns added by `with_moments`."""
+        return F.col(f"{self.name}_{part}")
 
     @property
     def count(self) -> Column:
         """The number of values."""
-        return F.col(f"{self.name}_count")
+        return self.column("count")
 
     @property
     def sum(self) -> Column:
         """The sum of the values."""
-        return F.col(f"{self.name}_sum")
+        return self.column("sum")
 
     @property
     def spread(self) -> Column:
-        """The population variance times the squared count, which is a whole number."""
-        return self.count * F.col(f"{self.name}_squares") - exact_square(self.sum)
+        """The population variance times the squared count, which is a whole number, as a wide decimal."""
+        squares = self.column("narrow_squares") + F.coalesce(self.column("wide_squares"), F.lit(0))
+        return self.count * squares - exact_square(self.sum)
 
     def mean(self, steps_per_unit: int) -> Column:
         """The mean, in units of `steps_per_unit` steps; null without values."""
@@ -120,17 +131,39 @@ class Moments:
 
     def deviation(self, steps_per_unit: int) -> Column:
         """The population standard deviation, in units of `steps_per_unit` steps; null without values."""
-        return F.try_divide(F.sqrt(self.spread), self.count * steps_per_unit)
+        return F.try_divide(self.column("root_spread"), self.count * steps_per_unit)
 
     def z_score(self, value: Column) -> Column:
         """How many deviations `value` lies above the mean; null where the deviation is 0."""
-        return F.try_divide(self._offset(value), F.sqrt(self.spread))
+        return F.try_divide(self._offset(value), self.column("root_spread"))
 
     def exceeds(self, value: Column, threshold: float) -> Column:
         """Whether the exact z-score lies strictly beyond `threshold` on either side; null where there is no score."""
-        numerator, denominator = squared_ratio(threshold)
-        spread = self.spread
-        return F.when(spread > 0, exact_square(self._offset(value)) * denominator > spread * numerator)
+        return beyond_threshold(self.z_score(value), threshold, exact_square(self._offset(value)), self.spread)
 
     def _offset(self, value: Column) -> Column:
         return self.count * value - self.sum
+
+
+def with_moments(rows: DataFrame, values: Column, frames: Mapping[Moments, TrailingFrame]) -> DataFrame:
+    """Add the moments of the integers `values` over each frame, all in one pass over the series.
+
+    Squares are added up in 64 bits. Only the rare values too large for that are summed apart, in wide decimals.
+    """
+    is_narrow = F.abs(values) < NARROW_LIMIT
+    narrow_square, wide_square = F.when(is_narrow, values * values), F.when(~is_narrow, exact_square(values))
+    totals = {}
+    for moments, frame in frames.items():
+        totals[f"{moments.name}_count"] = frame.count(values)
+        totals[f"{moments.name}_sum"] = frame.sum(values)
+        totals[f"{moments.name}_narrow_squares"] = frame.sum(narrow_square.otherwise(0))
+        totals[f"{moments.name}_wide_squares"] = frame.sum(wide_square)
+    roots = {f"{moments.name}_root_spread": _root_spread(moments) for moments in frames}
+    return rows.withColumns(totals).withColumns(roots)
+
+
+def _root_spread(moments: Moments) -> Column:
+    """The square root of the spread, which is worked out in 64 bits unless it overflows them."""
+    narrow = F.try_multiply(moments.count, moments.column("narrow_squares")) - F.try_multiply(moments.sum, moments.sum)
+    if_all_narrow = F.when(moments.column("wide_squares").isNull(), narrow)
+    return F.coalesce(F.sqrt(if_all_narrow), F.sqrt(moments.spread))

@@ -3,8 +3,7 @@
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,16 +31,21 @@ def predict_anomalies(rates: DataFrame, test_from: date) -> DataFrame:
         .select(*SERIES, "rate_date", F.col("anomalous").cast("int").alias("is_anomaly"), *features)
         .fillna(0, list(features))
     )
-    vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
-    training, tested = vectors.where(F.col("rate_date") < test_from), vectors.where(F.col("rate_date") >= test_from)
+    chance = _fit_chance(examples.where(F.col("rate_date") < test_from), list(features))
+    tested = examples.where(F.col("rate_date") >= test_from)
+    return tested.select(*SERIES, "rate_date", "is_anomaly", chance.alias("probability"))
+
 
+def _fit_chance(training: DataFrame, features: list[str]) -> Column:
+    """The fitted model as a plain column expression, which Spark compiles along with the rest of the query."""
     rows, anomalies = training.agg(F.count("*"), F.count_if(F.col("is_anomaly") == 1)).first()
-    if 0 < anomalies < rows:
-        tested = LogisticRegression(labelCol="is_anomaly", regParam=1e-3, maxIter=25).fit(training).transform(tested)
-        chance = vector_to_array(F.col("probability"))[1]
-    else:
-        chance = F.lit((anomalies + 1) / (rows + 2))
-    return tested.select(*SERIES, "rate_date", "is_anomaly", chance.alias("probability"))
+    if not 0 < anomalies < rows:
+        return F.lit((anomalies + 1) / (rows + 2))
+    vectors = training.select("is_anomaly", array_to_vector(F.array(*features)).alias("features"))
+    model = LogisticRegression(labelCol="is_anomaly", regParam=1e-3, maxIter=25, tol=1e-4).fit(vectors)
+    weights = zip(features, model.coefficients.toArray().tolist(), strict=True)
+    log_odds = model.intercept + sum(F.col(name) * weight for name, weight in weights)
+    return 1 / (1 + F.exp(-log_odds))
 
 
 def _recent_history() -> dict[str, Column]:

@@ -6,12 +6,13 @@ from bisect import bisect_left, bisect_right
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ratemill.functions.returns import TRUNCATED
 from ratemill.operators.returns import known_returns
 from ratemill.schemas import SERIES
 
-CLIP_TYPES = {"rounds": "int", "kept_returns": "int", "removed_returns": "int", "mean_return": "double", "volatility": "double"}
+CLIP_COLUMNS = "rounds int, kept_returns int, removed_returns int, mean_return double, volatility double"
 
 
 def clipped_volatility(rates: DataFrame, deviations: int = 3, min_returns: int = 30) -> DataFrame:
@@ -19,12 +20,13 @@ def clipped_volatility(rates: DataFrame, deviations: int = 3, min_returns: int =
 
     Each series needs its own number of passes, so its sorted returns (at most one a day) are clipped inside a task.
     """
-    steps_per_pct = TRUNCATED.steps_per_pct
+    schema, steps_per_pct = StructType.fromDDL(CLIP_COLUMNS), TRUNCATED.steps_per_pct
 
-    def clip(histories: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([_clip(steps.tolist(), deviations, steps_per_pct) for steps in histories], columns=list(CLIP_TYPES))
+    @F.pandas_udf(schema)
+    def clipped(histories: pd.Series) -> pd.DataFrame:
+        outcomes = [_clip(steps.tolist(), deviations, steps_per_pct) for steps in histories]
+        return pd.DataFrame(outcomes, columns=schema.names)
 
-    clipped = F.pandas_udf(clip, ", ".join(map(" ".join, CLIP_TYPES.items())))
     return (
         known_returns(rates)
         .groupBy(*SERIES)

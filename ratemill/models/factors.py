@@ -1,5 +1,7 @@
 """The common factors behind all currencies: principal components of their daily market returns."""
 
+from collections.abc import Iterator
+
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -9,7 +11,7 @@ from ratemill.operators.market import market_returns
 from ratemill.operators.quotes import currency_codes
 from ratemill.operators.returns import one_day_log_returns
 from ratemill.schemas import MARKET_DAY
-from ratemill.session import checkpointed
+from ratemill.session import checkpointed, small_frame
 
 LOADINGS = "component int, char_code string, loading double, variance_share double"
 MIN_VARIANCE_SHARE = 1e-9
@@ -26,13 +28,21 @@ def currency_factors(rates: DataFrame, components: int = 3) -> DataFrame:
     codes = currency_codes(market.select("char_code").distinct())
     by_code = F.sort_array(F.collect_list(F.struct("char_code", "market_return")))["market_return"]
     days = market.groupBy("rate_date").agg(by_code.alias("returns")).where(F.size("returns") == len(codes))
+    axes = _principal_axes(days, min(components, len(codes)))
+    loadings = [
+        (number, code, loading, share)
+        for number, (axis, share) in enumerate(axes, 1)
+        for code, loading in zip(codes, axis, strict=True)
+    ]
+    return small_frame(rates.sparkSession, loadings, LOADINGS)
+
 
-    loadings = []
-    if days.count() > 1:
-        vectors = days.select(array_to_vector(F.col("returns")).alias("features"))
-        model = PCA(k=min(components, len(codes)), inputCol="features").fit(vectors)
-        for number, (axis, share) in enumerate(zip(model.pc.toArray().T, model.explainedVariance, strict=True), 1):
-            if share >= MIN_VARIANCE_SHARE:
-                signed = axis if max(axis, key=abs) > 0 else -axis
-                loadings += [(number, code, float(entry), float(share)) for code, entry in zip(codes, signed, strict=True)]
-    return rates.sparkSession.createDataFrame(loadings, LOADINGS)
+def _principal_axes(days: DataFrame, components: int) -> Iterator[tuple[list[float], float]]:
+    """The leading axes of the arrays `returns` that have any variance, each with its share of the total."""
+    if days.count() < 2:
+        return
+    model = PCA(k=components, inputCol="features").fit(days.select(array_to_vector(F.col("returns")).alias("features")))
+    for axis, share in zip(model.pc.toArray().T, model.explainedVariance, strict=True):
+        if share >= MIN_VARIANCE_SHARE:
+            signed = axis if max(axis, key=abs) > 0 else -axis
+            yield signed.tolist(), float(share)

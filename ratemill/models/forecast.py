@@ -1,9 +1,9 @@
 """Forecasting each series' next price with one robust linear model shared by all series."""
 
 from datetime import date
+from itertools import combinations_with_replacement
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +22,9 @@ MAX_MOVE = 24.0
 MIN_TRAINING_ROWS = 500
 REWEIGHTINGS = 4
 
+# Features that overlap are held back by this share of their own weight.
+RIDGE = 1e-4
+
 
 def forecast_next_rates(rates: DataFrame, test_from: date) -> DataFrame:
     """Train on the positive prices dated before `test_from`, and forecast each later one from the eve of its date.
@@ -64,10 +67,19 @@ def _fit_least_absolute(training: DataFrame, features: list[str]) -> Column:
     predicted = F.lit(0.0)
     if training.where(F.col("move") != 0).count() < MIN_TRAINING_ROWS:
         return predicted
-    vectors = VectorAssembler(inputCols=features, outputCol="features").transform(training)
-    regression = LinearRegression(labelCol="move", weightCol="weight", fitIntercept=False, solver="normal", regParam=1e-6)
     for _ in range(REWEIGHTINGS):
         weight = 1 / F.greatest(F.abs(F.col("move") - predicted), F.lit(NOISE / 2))
-        coefficients = regression.fit(vectors.withColumn("weight", weight)).coefficients
-        predicted = sum(F.col(name) * float(value) for name, value in zip(features, coefficients, strict=True))
+        coefficients = _weighted_least_squares(training.withColumn("weight", weight), features)
+        predicted = sum(F.col(name) * value for name, value in zip(features, coefficients, strict=True))
     return predicted
+
+
+def _weighted_least_squares(training: DataFrame, features: list[str]) -> list[float]:
+    """The coefficients that predict `move`. Spark adds up the normal equations, which are only features wide."""
+    names = [*features, "move"]
+    products = [f"sum(weight * {first} * {second})" for first, second in combinations_with_replacement(names, 2)]
+    sums = np.zeros((len(names), len(names)))
+    sums[np.triu_indices_from(sums)] = training.selectExpr(*products).first()
+    upper, moments = sums[:-1, :-1], sums[:-1, -1]
+    gram = upper + np.triu(upper, 1).T + RIDGE * np.diag(upper.diagonal())
+    return np.linalg.lstsq(gram, moments, rcond=None)[0].tolist()

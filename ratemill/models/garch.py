@@ -32,6 +32,7 @@ def fit_garch(rates: DataFrame, min_returns: int = 100) -> DataFrame:
 
 
 def _fit_batch(histories: pd.Series) -> pd.DataFrame:
+    """Improve on each series' best starting point. `shares` weighs its days equally, and its padding not at all."""
     fits = pd.DataFrame(np.nan, histories.index, FIT_COLUMNS)
     for labels, returns, lengths in side_by_side(histories):
         mean_square = (returns**2).sum(axis=0) / lengths
@@ -40,7 +41,8 @@ def _fit_batch(histories: pd.Series) -> pd.DataFrame:
         params, cost = _best_of(np.repeat(STARTS[:, :, None], len(labels), axis=2), squares, shares)
         for _ in range(SCORING_STEPS):
             step = _scoring_step(params, squares, shares)
-            params, cost = _best_of(np.stack([params, *(_feasible(params + size * step) for size in STEP_SIZES)]), squares, shares)
+            trials = [_feasible(params + size * step) for size in STEP_SIZES]
+            params, cost = _best_of(np.stack([params, *trials]), squares, shares)
         omega, alpha, beta = params
         next_variance = _recursion(omega + alpha * squares, beta, 1)[lengths, np.arange(len(labels))]
         fits.loc[labels] = np.column_stack(
@@ -69,7 +71,8 @@ def _scoring_step(params: np.ndarray, squares: np.ndarray, shares: np.ndarray) -
     """A Fisher scoring step. A parameter that presses against zero is held there, so that the others can move."""
     omega, alpha, beta = params
     variances = _recursion(omega + alpha * squares, beta, 1)[:-1]
-    slopes = _recursion(np.stack([np.ones_like(squares), squares, variances], axis=1), beta, 0)[:-1] / variances[:, None]
+    multiplied = np.stack([np.ones_like(squares), squares, variances], axis=1)
+    slopes = _recursion(multiplied, beta, 0)[:-1] / variances[:, None]
     descent = np.einsum("tps,ts->ps", slopes, shares * (squares / variances - 1))
     free = (params > MIN_OMEGA) | (descent > 0)
     slopes *= free

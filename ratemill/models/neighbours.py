@@ -54,24 +54,41 @@ def nearest_series(profiles: DataFrame, places: int = 5, block_size: int = 1024)
 
 
 def _search_crowded(profiles: DataFrame, places: int, block_size: int) -> DataFrame:
+    """Search blocks of ever new sortings, until every series has its places filled and the sample's are close."""
+    samples = _draw_samples(profiles)
+    truth = checkpointed(_true_neighbours(samples, profiles, places))
+    wanted_rows = profiles.count() * places
+    found, step = truth.limit(0), 0
+    while found.count() < wanted_rows or _close_share(found, truth) < TARGET_SHARE:
+        blocks = _sorted_blocks(profiles, samples, step, block_size)
+        candidates = _search_blocks(blocks, ["char_code", "sorting", "block"], places)
+        found = checkpointed(_ranked(candidates.union(found.drop("place")), places))
+        step += 1
+    return found
+
+
+def _draw_samples(profiles: DataFrame) -> dict[str, pd.DataFrame]:
+    """At most `SAMPLE_SIZE` profiles of each currency, the same ones on every run."""
     draw = F.row_number().over(Window.partitionBy("char_code").orderBy(F.xxhash64(*SERIES)))
     drawn = profiles.withColumn("draw", draw).where(F.col("draw") <= SAMPLE_SIZE).toPandas()
-    samples = dict(list(drawn.sort_values("draw").groupby("char_code")))
+    return dict(list(drawn.sort_values("draw").groupby("char_code")))
+
 
+def _true_neighbours(samples: dict[str, pd.DataFrame], profiles: DataFrame, places: int) -> DataFrame:
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield from (_closest(samples[code], rows, places) for code, rows in batch.groupby("char_code"))
+            for code, rows in batch.groupby("char_code"):
+                yield _closest(samples[code], rows, places)
+
+    return _ranked(profiles.mapInPandas(scan, CANDIDATES), places)
 
-    truth = _ranked(profiles.mapInPandas(scan, CANDIDATES), places)
-    limits = checkpointed(truth.select(*SERIES, "place", (F.col("distance") * TOLERANCE + 1e-10).alias("limit")))
-    wanted_rows = profiles.count() * places
-    found = truth.limit(0)
-    for step in count():
-        candidates = _search_blocks(_sorted_blocks(profiles, samples, step, block_size), ["char_code", "sorting", "block"], places)
-        found = checkpointed(_ranked(candidates.union(found.drop("place")), places))
-        (share,) = found.join(limits, [*SERIES, "place"]).agg(F.avg((F.col("distance") <= F.col("limit")).cast("int"))).first()
-        if found.count() == wanted_rows and share >= TARGET_SHARE:
-            return found
+
+def _close_share(found: DataFrame, truth: DataFrame) -> float:
+    """The share of the sample's places at which the neighbour found is about as near as the true one."""
+    limits = truth.select(*SERIES, "place", (F.col("distance") * TOLERANCE + 1e-10).alias("limit"))
+    is_close = F.col("distance") <= F.col("limit")
+    (share,) = found.join(limits, [*SERIES, "place"]).agg(F.avg(is_close.cast("int"))).first()
+    return share
 
 
 def _sorted_blocks(profiles: DataFrame, samples: dict[str, pd.DataFrame], step: int, block_size: int) -> DataFrame:
@@ -110,11 +127,16 @@ def _closest(queries: pd.DataFrame, targets: pd.DataFrame, places: int) -> pd.Da
     """Each query's closest targets other than itself: picked by a matrix product, then measured directly."""
     targets = targets.sort_values("source_id")
     origins, points = np.stack(queries["profile"]), np.stack(targets["profile"])
-    centre = np.median(points, axis=0)
-    half_norms = ((points - centre) ** 2).sum(axis=1) / 2
     wanted = min(places + 1, len(points))
-    chunks = np.split(origins - centre, range(QUERIES_AT_ONCE, len(origins), QUERIES_AT_ONCE))
-    picks = np.concatenate([(half_norms - chunk @ (points - centre).T).argpartition(wanted - 1)[:, :wanted].copy() for chunk in chunks])
+    # Centring keeps the products small, so that tiny differences between similar profiles are not rounded away.
+    centre = np.median(points, axis=0)
+    centred = points - centre
+    half_norms = (centred**2).sum(axis=1) / 2
+    picks = np.empty((len(origins), wanted), dtype=int)
+    for start in range(0, len(origins), QUERIES_AT_ONCE):
+        chunk = slice(start, start + QUERIES_AT_ONCE)
+        remoteness = half_norms - (origins[chunk] - centre) @ centred.T
+        picks[chunk] = remoteness.argpartition(wanted - 1)[:, :wanted]
     candidates = pd.DataFrame({name: queries[name].to_numpy().repeat(wanted) for name in SERIES}).assign(
         neighbour_source_id=targets["source_id"].to_numpy()[picks].ravel(),
         distance=np.linalg.norm(origins[:, None] - points[picks], axis=2).ravel(),

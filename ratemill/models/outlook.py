@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ratemill.functions.rolling import RATE_SERIES, rolling_median
 from ratemill.operators.market import market_medians
 from ratemill.schemas import MARKET_DAY, SERIES
-from ratemill.session import broadcast_if_small
+from ratemill.session import broadcast_if_small, checkpointed
 
 MARGIN_ROWS = 15
 ACTIVITY_ROWS = 8
@@ -22,7 +22,7 @@ def with_outlook(rates: DataFrame) -> DataFrame:
     - `activity`: the share of recent days of the same kind, weekend or not, on which the price changed.
     """
     market_days = Window.partitionBy("char_code").orderBy("rate_date")
-    market = (
+    market = checkpointed(
         market_medians(rates)
         .select(*MARKET_DAY, F.log("median_rate").alias("level"))
         .withColumn("market_move", F.col("level") - F.lag("level").over(market_days))

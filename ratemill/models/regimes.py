@@ -55,7 +55,8 @@ def _fit_batch(histories: pd.Series, min_moves: int) -> pd.DataFrame:
         variances, chances = _baum_welch(returns, lengths)
         for column, label in enumerate(labels):
             calm, turbulent = np.argsort(variances[:, column])
-            fits[label] = (*np.sqrt(variances[[calm, turbulent], column]), chances[: lengths[column], turbulent, column])
+            volatilities = np.sqrt(variances[[calm, turbulent], column])
+            fits[label] = (*volatilities, chances[: lengths[column], turbulent, column])
     return pd.DataFrame(fits.values(), columns=["calm_volatility", "turbulent_volatility", "chances"])
 
 
@@ -71,7 +72,8 @@ def _baum_welch(returns: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, n
         log_likelihood = -0.5 * (np.log(variances) + squares / variances) * moved
         chances, switches = _smooth(np.exp(log_likelihood - log_likelihood.max(axis=1, keepdims=True)), leave)
         variances = ((chances * squares).sum(axis=0) + start) / ((chances * moved).sum(axis=0) + 1)
-        leave = ((switches * has_next_day).sum(axis=0) + 1) / ((chances[:-1] * has_next_day).sum(axis=0) + PRIOR_SPELL_DAYS)
+        nights = (chances[:-1] * has_next_day).sum(axis=0)
+        leave = ((switches * has_next_day).sum(axis=0) + 1) / (nights + PRIOR_SPELL_DAYS)
     return variances, chances
 
 

@@ -15,27 +15,28 @@ from ratemill.functions.parsing import rate_per_unit
 from ratemill.functions.rolling import RATE_SERIES, rolling_median
 from ratemill.operators.market import market_medians
 from ratemill.schemas import MARKET_DAY, RATE_KEY
-from ratemill.session import broadcast_if_small, checkpointed
+from ratemill.session import broadcast_if_small, checkpointed, small_frame
 
 SIGNALS = ("own_history", "other_sources", "lot_mismatch", "lot_change", "load_delay", "missing_number")
+PROFILE = ("kind", *SIGNALS)
 
 # Strengths are whole numbers that rise by two when a signal doubles, up to this bound.
 MAX_STRENGTH = 40
 
 
 def rank_suspects(rates: DataFrame, sources: DataFrame) -> DataFrame:
-    """Every rate with its `outlier_score`, the `main_signal` behind it, and its `suspect_rank`, which ties share."""
+    """Every rate with its `outlier_score`, the `main_signal` behind it, and its `suspect_rank`, which ties share.
+
+    Rates with the same kind of source and the same strengths share a *profile*. There are far fewer profiles than
+    rates, so learning, scoring and ranking work on the profiles' counts, and no rate is ever sorted.
+    """
     kinds = broadcast_if_small(sources.select("source_id", "kind"))
     signals = checkpointed(_signal_strengths(rates).join(kinds, "source_id", "left").fillna("unknown", "kind"))
-    surprises = {name: F.col(f"{name}_surprise")[F.col(name)] for name in SIGNALS}
-    strongest = F.greatest(*(F.struct(value.alias("surprise"), F.lit(name).alias("name")) for name, value in surprises.items()))
-    scored = signals.join(broadcast_if_small(_learn_surprises(signals)), "kind").select(
-        *RATE_KEY,
-        "rate_per_unit",
-        F.round(sum(surprises.values()), 2).alias("outlier_score"),
-        F.when(strongest["surprise"] > 0, strongest["name"]).alias("main_signal"),
+    profiles = checkpointed(_scored_profiles(checkpointed(signals.groupBy(*PROFILE).count())))
+    ranked = profiles.join(_score_ranks(profiles), "outlier_score")
+    return signals.join(broadcast_if_small(ranked), list(PROFILE)).select(
+        *RATE_KEY, "rate_per_unit", "outlier_score", "main_signal", "suspect_rank"
     )
-    return scored.join(broadcast_if_small(_score_ranks(scored)), "outlier_score").select(*scored.columns, "suspect_rank")
 
 
 def _signal_strengths(rates: DataFrame) -> DataFrame:
@@ -64,19 +65,30 @@ def _strength(size: Column) -> Column:
     return F.least(F.log2(F.coalesce(size, F.lit(0)) + 1) * 2, F.lit(MAX_STRENGTH)).cast("int")
 
 
-def _learn_surprises(signals: DataFrame) -> DataFrame:
-    """One row per kind of source with, for each signal, a map from strength to surprise."""
-    counts = signals.unpivot("kind", list(SIGNALS), "signal", "strength").groupBy("kind", "signal", "strength").count()
+def _scored_profiles(profiles: DataFrame) -> DataFrame:
+    """Learn how surprising each strength of a signal is for a kind of source, and add up each profile's surprises."""
+    strengths = F.map_from_arrays(F.lit(list(SIGNALS)), F.array(*SIGNALS))
+    readings = profiles.select("*", F.explode(strengths).alias("signal", "strength"))
+
     histogram = Window.partitionBy("kind", "signal")
-    surprise = F.log(F.sum("count").over(histogram) / F.sum("count").over(histogram.orderBy(F.desc("strength"))))
-    entries = {name: F.collect_list(F.when(F.col("signal") == name, F.struct("strength", "surprise"))) for name in SIGNALS}
-    tables = [F.map_from_entries(entry).alias(f"{name}_surprise") for name, entry in entries.items()]
-    return counts.withColumn("surprise", surprise).groupBy("kind").agg(*tables)
+    at_least_as_strong = F.sum("rates").over(histogram.orderBy(F.desc("strength")))
+    surprises = (
+        readings.groupBy("kind", "signal", "strength")
+        .agg(F.sum("count").alias("rates"))
+        .withColumn("surprise", F.log(F.sum("rates").over(histogram) / at_least_as_strong))
+    )
+
+    strongest = F.max(F.when(F.col("surprise") > 0, F.struct("surprise", "signal")))
+    return (
+        readings.join(surprises, ["kind", "signal", "strength"])
+        .groupBy(*PROFILE, "count")
+        .agg(F.round(F.sum("surprise"), 2).alias("outlier_score"), strongest["signal"].alias("main_signal"))
+    )
 
 
-def _score_ranks(scored: DataFrame) -> DataFrame:
-    """Rank through a histogram instead of a sort. Scores have two decimals and stay under 300, so it is small."""
-    histogram = sorted(scored.groupBy("outlier_score").count().collect(), reverse=True)
+def _score_ranks(profiles: DataFrame) -> DataFrame:
+    """The rank of each score. Scores have two decimals and stay under 300, so there are at most 30,000."""
+    histogram = sorted(profiles.groupBy("outlier_score").sum("count").collect(), reverse=True)
     ranks = accumulate((rates for _, rates in histogram), initial=1)
     ranked = [(score, rank) for (score, _), rank in zip(histogram, ranks, strict=False)]
-    return scored.sparkSession.createDataFrame(ranked, "outlier_score double, suspect_rank bigint")
+    return small_frame(profiles.sparkSession, ranked, "outlier_score double, suspect_rank bigint")

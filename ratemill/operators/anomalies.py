@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ratemill.functions.dates import month_start
 from ratemill.functions.returns import unrounded_return_pct
-from ratemill.functions.rolling import RATE_SERIES, Moments, TrailingFrame
+from ratemill.functions.rolling import RATE_SERIES, Moments, TrailingFrame, with_moments
 from ratemill.operators.series import with_run_number
 from ratemill.operators.volatility import MART_SCORING, Scoring, level_is_anomalous, with_scores
 from ratemill.schemas import MARKET_DAY, SERIES
@@ -68,8 +68,8 @@ def increment_drift(rates: DataFrame, scoring: Scoring = MART_SCORING) -> DataFr
     steps, shorter = F.col("return_steps"), Moments("shorter")
     days_spanned = F.datediff("rate_date", RATE_SERIES.previous("rate_date", earlier_rows))
     compared = (
-        with_scores(rates, scoring)
-        .withColumns({**shorter.over(TrailingFrame.of_rows(earlier_rows), steps), "days": days_spanned})
+        with_moments(with_scores(rates, scoring), steps, {shorter: TrailingFrame.of_rows(earlier_rows)})
+        .withColumn("days", days_spanned)
         .withColumn("z_gap", F.abs(F.col("z_score") - shorter.z_score(steps)))
         .where((F.col("days") == earlier_rows) & F.col("z_gap").isNotNull())
     )

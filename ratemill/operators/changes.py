@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ratemill.functions.dates import DateRange, week_start
 from ratemill.schemas import SERIES
-from ratemill.session import broadcast_if_small
+from ratemill.session import broadcast_with_span
 
 # Calendar days searched per row of context before falling back on a series' whole past. It allows for weekends off.
 CONTEXT_DAYS_PER_ROW = 1.5
@@ -31,8 +31,8 @@ class TouchedWeeks:
     @classmethod
     def of(cls, changed: DataFrame, key: Sequence[str]) -> Self:
         """The weeks of the rows in `changed`, per `key`."""
-        weeks = broadcast_if_small(changed.select(*key, week_start("rate_date").alias("week_start_date")).distinct())
-        mondays = date_span(weeks, "week_start_date")
+        touched = changed.select(*key, week_start("rate_date").alias("week_start_date")).distinct()
+        weeks, mondays = broadcast_with_span(touched, "week_start_date")
         return cls(weeks, DateRange(mondays.start, mondays.end and DateRange.week_of(mondays.end).end))
 
     def select_bars(self, bars: DataFrame) -> DataFrame:
@@ -56,8 +56,9 @@ class TouchedTails:
     @classmethod
     def of(cls, changed: DataFrame, key: Sequence[str]) -> Self:
         """The tails that begin at the earliest row in `changed` of each `key`."""
-        starts = broadcast_if_small(changed.groupBy(*key).agg(F.min("rate_date").alias("first_changed")))
-        return cls(starts, tuple(key), DateRange(start=date_span(starts, "first_changed").start))
+        earliest = changed.groupBy(*key).agg(F.min("rate_date").alias("first_changed"))
+        starts, start_days = broadcast_with_span(earliest, "first_changed")
+        return cls(starts, tuple(key), DateRange(start=start_days.start))
 
     def select(self, rows: DataFrame) -> DataFrame:
         """The rows that lie in a tail."""
@@ -67,7 +68,7 @@ class TouchedTails:
         """The tails' rates and at least `context_rows` earlier rows of their series, or all that there are.
 
         Context is taken from the days just before a tail. Only for series that are too sparse there is older history
-        kept, so the bulk of it is never shuffled. Once windows are computed, `only_tails` drops the context.
+        searched, so the bulk of it is never shuffled. Once windows are computed, `only_tails` drops the context.
         """
         day, first_changed = F.col("rate_date"), F.col("first_changed")
         reach = int(context_rows * CONTEXT_DAYS_PER_ROW)
@@ -80,7 +81,11 @@ class TouchedTails:
             .where((F.col("found") < context_rows) & (F.col("last_date") >= first_changed))
             .select(*SERIES, first_changed)
         )
-        return near.unionByName(rates.join(broadcast_if_small(sparse), list(SERIES)).where(~nearby))
+        sparse, sparse_starts = broadcast_with_span(sparse, "first_changed")
+        if sparse_starts.end is None:
+            return near
+        older = rates.where(day < sparse_starts.end - timedelta(reach))
+        return near.unionByName(older.join(sparse, list(SERIES)).where(~nearby))
 
 
 def only_tails(rows: DataFrame) -> DataFrame:

@@ -11,26 +11,28 @@ from pyspark.sql.types import TimestampType
 from ratemill.functions.dates import utc_date
 from ratemill.functions.decimals import TICKS_PER_UNIT, from_ticks, to_ticks
 from ratemill.operators.changes import date_span
-from ratemill.operators.medians import exact_medians
+from ratemill.operators.medians import even_buckets, exact_medians, widening_buckets
 from ratemill.operators.quotes import currency_codes
 from ratemill.operators.returns import positive_prices
 from ratemill.schemas import MARKET_DAY, RATE_KEY
 from ratemill.session import broadcast_if_small, checkpointed
 
-PRICE_BUCKET_TICKS = 1024
-RETURN_BUCKET = 1e-4
+# Each spreads the values of an ordinary market day over some tens of buckets.
+PRICE_BUCKETS = widening_buckets(0.002)
+DISTANCE_BUCKETS = widening_buckets(0.15)
+RETURN_BUCKETS = even_buckets(2e-4)
 
 
 def market_medians(rates: DataFrame) -> DataFrame:
     """Per currency and day, the `source_count` and the exact `median_rate` of the positive prices."""
-    medians = exact_medians(positive_prices(rates), MARKET_DAY, to_ticks(F.col("rate_per_unit")), PRICE_BUCKET_TICKS)
+    medians = exact_medians(positive_prices(rates), MARKET_DAY, to_ticks(F.col("rate_per_unit")), PRICE_BUCKETS)
     median_rate = from_ticks(F.col("twice_median"), "decimal(11,5)", 2 * TICKS_PER_UNIT)
     return medians.select(*MARKET_DAY, F.col("value_count").alias("source_count"), median_rate.alias("median_rate"))
 
 
 def market_returns(returns: DataFrame) -> DataFrame:
     """Per currency and day, `market_return`: the exact median of the sources' `log_return`. Reads its input twice."""
-    medians = exact_medians(returns, MARKET_DAY, F.col("log_return"), RETURN_BUCKET)
+    medians = exact_medians(returns, MARKET_DAY, F.col("log_return"), RETURN_BUCKETS)
     return medians.select(*MARKET_DAY, (F.col("twice_median") / 2).alias("market_return"))
 
 
@@ -48,10 +50,11 @@ def consensus_rates(rates: DataFrame) -> DataFrame:
 
 def off_market_rates(rates: DataFrame, max_gaps: int = 6, min_sources: int = 3) -> DataFrame:
     """Positive prices further from their day's market median than `max_gaps` times the median of such distances."""
-    markets = broadcast_if_small(market_medians(rates).where(F.col("source_count") >= min_sources))
-    half_ticks = to_ticks(F.abs(F.col("rate_per_unit") - F.col("median_rate")) * 2)
+    markets = market_medians(rates).where(F.col("source_count") >= min_sources)
+    markets = broadcast_if_small(markets.withColumn("median_half_ticks", to_ticks(F.col("median_rate") * 2)))
+    half_ticks = F.abs(to_ticks(F.col("rate_per_unit")) * 2 - F.col("median_half_ticks"))
     placed = positive_prices(rates).join(markets, list(MARKET_DAY)).withColumn("distance", half_ticks)
-    gaps = broadcast_if_small(exact_medians(placed, MARKET_DAY, F.col("distance"), PRICE_BUCKET_TICKS))
+    gaps = broadcast_if_small(exact_medians(placed, MARKET_DAY, F.col("distance"), DISTANCE_BUCKETS))
     median_gap = from_ticks(F.col("twice_median"), "decimal(12,6)", 4 * TICKS_PER_UNIT)
     return (
         placed.join(gaps, list(MARKET_DAY))

@@ -1,22 +1,35 @@
 """Exact medians of groups that are too large for one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratemill.session import broadcast_if_small
 
+# Gives a value the number of its bucket. A greater value must never get a lower number.
+Buckets = Callable[[Column], Column]
 
-def exact_medians(rows: DataFrame, key: Sequence[str], value: Column, bucket_width: float) -> DataFrame:
+
+def even_buckets(width: float) -> Buckets:
+    """Buckets of one width, for values that all have about the same scale."""
+    return lambda value: F.floor(value / width)
+
+
+def widening_buckets(growth: float) -> Buckets:
+    """Buckets that span the share `growth` of their values, for whole numbers from 0 up whose scale is not known."""
+    return lambda value: F.floor(F.log1p(value) / growth)
+
+
+def exact_medians(rows: DataFrame, key: Sequence[str], value: Column, buckets: Buckets) -> DataFrame:
     """Per non-null key, the `value_count` of non-null values and `twice_median`, the sum of the middle two.
 
     Spark's `median` holds a whole group in one task's memory. Here a first pass counts values per bucket and finds
     the buckets in which the middle ranks fall; a second pass counts each different value of those buckets only. Both
-    passes aggregate before they shuffle, so no task sees more than a histogram. The width affects speed alone.
+    passes aggregate before they shuffle, so no task sees more than a histogram. The buckets affect speed alone.
     """
     values = rows.select(*key, value.alias("value")).where(F.col("value").isNotNull())
-    values = values.withColumn("bucket", F.floor(F.col("value") / bucket_width))
+    values = values.withColumn("bucket", buckets(F.col("value")))
     group = Window.partitionBy(*key)
     total = F.col("value_count")
     lower_rank, upper_rank = F.floor((total + 1) / 2), F.floor(total / 2) + 1
@@ -28,7 +41,8 @@ def exact_medians(rows: DataFrame, key: Sequence[str], value: Column, bucket_wid
             "below": F.sum("count").over(group.orderBy("bucket")) - F.col("count"),
         }
     )
-    middle_buckets = ranked_buckets.where((F.col("below") < upper_rank) & (F.col("below") + F.col("count") >= lower_rank))
+    below = F.col("below")
+    middle_buckets = ranked_buckets.where((below < upper_rank) & (below + F.col("count") >= lower_rank))
 
     candidates = values.join(broadcast_if_small(middle_buckets.drop("count")), [*key, "bucket"])
     ascending = group.orderBy("value")

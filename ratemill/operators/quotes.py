@@ -8,6 +8,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratemill.functions.decimals import from_ticks, to_ticks
 from ratemill.functions.parsing import QUOTE_FAULTS, parse_comma_decimal, parse_nominal, quote_fault, rate_per_unit
 from ratemill.operators.versions import latest_version
 from ratemill.schemas import FEED_DAY, LANDING, TRACKED_CODES
@@ -15,6 +16,13 @@ from ratemill.schemas import FEED_DAY, LANDING, TRACKED_CODES
 # Three-digit currency numbers leave room for no more codes than this.
 MAX_CURRENCIES = 1000
 
+# A landing in brief: its first fault by position in QUOTE_FAULTS, its number of tracked quotes, and the lot size and
+# lot price of each tracked code. A code that is not quoted has a null lot size; a quote without one has NO_NOMINAL.
+TALLY_COLUMNS = """
+    source_id bigint, feed_date date, landed_at timestamp,
+    fault_no int, quote_rows bigint, nominals array<int>, ticks array<bigint>"""
+NO_NOMINAL = -1
+
 
 def currency_codes(currencies: DataFrame) -> tuple[str, ...]:
     """The codes of the currency table, which is checked to be a small list."""
@@ -35,46 +43,59 @@ def rejected_quotes(raw: DataFrame, codes: Sequence[str] = TRACKED_CODES) -> Dat
     return faulty.selectExpr(*LANDING, "char_code", "nominal_text AS nominal", "value_text AS value", "fault AS reason")
 
 
-def landing_entries(raw: DataFrame, codes: Sequence[str] = TRACKED_CODES) -> DataFrame:
-    """Each raw row with typed numbers and its `fault`.
+def tally_landings(raw: DataFrame, codes: Sequence[str] = TRACKED_CODES) -> DataFrame:
+    """Reduce each landing to one row of `TALLY_COLUMNS`, which is all that is needed to judge and to load it.
 
+    Each code has fixed slots in the aggregate, so a landing of any size shrinks to one small row before the shuffle.
     Untracked quotes are blanked rather than dropped, because a landing without tracked quotes still replaces its day.
     """
-    tracked = _tracked(codes)
-    blanked = raw.withColumns({name: F.when(tracked, F.col(name)) for name in ("char_code", "nominal", "value")})
-    return _typed(blanked).select(*LANDING, "char_code", "nominal", "value", "fault")
+    if not codes:
+        raise ValueError("No currency is tracked.")
+    slot = F.col("slot")
+    placed = raw.withColumn("slot", F.array_position(F.lit(list(codes)), F.col("char_code")) - 1)
+    blanked = placed.withColumns({name: F.when(slot >= 0, F.col(name)) for name in ("nominal", "value")})
+    quotes = _typed(blanked).withColumns(
+        {
+            "fault_no": F.array_position(F.lit(list(QUOTE_FAULTS)), F.col("fault")).cast("int"),
+            "quote_rows": F.when(slot >= 0, 1).otherwise(0),
+            "nominal": F.coalesce("nominal", F.lit(NO_NOMINAL)),
+            "ticks": to_ticks(F.col("value")),
+        }
+    )
+    return _tallies(
+        quotes,
+        nominals=[F.when(slot == number, F.col("nominal")) for number in range(len(codes))],
+        ticks=[F.when(slot == number, F.col("ticks")) for number in range(len(codes))],
+    )
+
+
+def merge_tallies(tallies: DataFrame, codes: Sequence[str] = TRACKED_CODES) -> DataFrame:
+    """One tally per landing, from tallies of its parts that were taken with the same `codes`."""
+    return _tallies(
+        tallies,
+        nominals=[F.col("nominals")[number] for number in range(len(codes))],
+        ticks=[F.col("ticks")[number] for number in range(len(codes))],
+    )
 
 
-def judge_landings(entries: DataFrame, known_codes: Collection[str], codes: Sequence[str] = TRACKED_CODES) -> DataFrame:
-    """One row per landing of `landing_entries`, with its `quotes` and, if it must be refused, the `reason`.
+def judge_landings(tallies: DataFrame, known_codes: Collection[str], codes: Sequence[str] = TRACKED_CODES) -> DataFrame:
+    """Add the `reason` why a tallied landing must be refused, which is null for a sound one.
 
     A landing is refused for a quote's fault, else as `repeated_code` (primary key), else as `unknown_currency`
-    (foreign key: a code outside `known_codes`). Each code has fixed slots in the aggregate, so a landing of any size
-    shrinks to one small row before the shuffle and its quotes need no second pass.
+    (foreign key: a code outside `known_codes`).
     """
-    if not codes:
-        raise ValueError("No currency is tracked.")
-    faults = F.lit(list(QUOTE_FAULTS))
-    slots, copies, quotes = [], {}, []
-    for slot, code in enumerate(codes):
-        has_code = F.col("char_code") == code
-        slots.append(F.count(F.when(has_code, 1)).alias(f"copies_{slot}"))
-        slots += [F.max(F.when(has_code, F.col(name))).alias(f"{name}_{slot}") for name in ("nominal", "value")]
-        copies[code] = F.col(f"copies_{slot}")
-        numbers = [F.col(f"{name}_{slot}").alias(name) for name in ("nominal", "value")]
-        quotes.append(F.when(copies[code] > 0, F.struct(F.lit(code).alias("char_code"), *numbers)))
-
-    def most_copies(among: Collection[str]) -> Column:
-        return F.array_max(F.array(F.lit(0), *(copies[code] for code in among)))
-
-    first_fault = F.min(F.array_position(faults, F.col("fault"))).cast("int")
+    unknown_slots = [F.col("nominals")[number] for number, code in enumerate(codes) if code not in known_codes]
     reason = F.coalesce(
-        F.get(faults, F.col("first_fault") - 1),
-        F.when(most_copies(codes) > 1, "repeated_code"),
-        F.when(most_copies([code for code in codes if code not in known_codes]) > 0, "unknown_currency"),
+        F.get(F.lit(list(QUOTE_FAULTS)), F.col("fault_no") - 1),
+        F.when(F.col("quote_rows") > F.size(F.array_compact("nominals")), "repeated_code"),
+        *(F.when(slot.isNotNull(), "unknown_currency") for slot in unknown_slots),
     )
-    tallies = entries.groupBy(*LANDING).agg(first_fault.alias("first_fault"), *slots)
-    return tallies.select(*LANDING, reason.alias("reason"), F.array(*quotes).alias("quotes"))
+    return tallies.withColumn("reason", reason)
+
+
+def refused_landings(landings: DataFrame) -> DataFrame:
+    """Of judged landings, the refused ones with their `reason`."""
+    return landings.where(F.col("reason").isNotNull()).select(*LANDING, "reason")
 
 
 def standing_landings(landings: DataFrame) -> DataFrame:
@@ -82,9 +103,12 @@ def standing_landings(landings: DataFrame) -> DataFrame:
     return latest_version(landings.where(F.col("reason").isNull()), FEED_DAY, ["landed_at"])
 
 
-def landing_rates(landings: DataFrame) -> DataFrame:
-    """The quotes of judged landings as rates."""
-    return _as_rates(landings.select(*LANDING, F.inline("quotes")).where(F.col("char_code").isNotNull()))
+def landing_rates(landings: DataFrame, codes: Sequence[str] = TRACKED_CODES) -> DataFrame:
+    """The quotes of unrefused landings as rates."""
+    slots = F.inline(F.arrays_zip(F.lit(list(codes)), "nominals", "ticks")).alias("char_code", "nominal", "ticks")
+    quotes = landings.select(*LANDING, slots).where(F.col("nominal").isNotNull())
+    numbers = {"nominal": F.nullif("nominal", F.lit(NO_NOMINAL)), "value": from_ticks(F.col("ticks"))}
+    return _as_rates(quotes.withColumns(numbers))
 
 
 def source_days(landings: DataFrame) -> DataFrame:
@@ -98,13 +122,24 @@ def _tracked(codes: Sequence[str]) -> Column:
 
 def _typed(raw: DataFrame) -> DataFrame:
     value_text, nominal_text = F.col("value_text"), F.col("nominal_text")
+    numbers = F.struct(parse_comma_decimal(value_text).alias("value"), parse_nominal(nominal_text).alias("nominal"))
+    # Filters do not move below a generator. Below a plain projection, they would parse each text a second time.
     return (
         raw.withColumnsRenamed({"value": "value_text", "nominal": "nominal_text"})
-        .withColumns({"value": parse_comma_decimal(value_text), "nominal": parse_nominal(nominal_text)})
+        .select("*", F.inline(F.array(numbers)))
         .withColumn("fault", quote_fault(value_text, F.col("value"), nominal_text, F.col("nominal")))
     )
 
 
+def _tallies(parts: DataFrame, nominals: Sequence[Column], ticks: Sequence[Column]) -> DataFrame:
+    return parts.groupBy(*LANDING).agg(
+        F.min("fault_no").alias("fault_no"),
+        F.sum("quote_rows").alias("quote_rows"),
+        F.array(*map(F.max, nominals)).alias("nominals"),
+        F.array(*map(F.max, ticks)).alias("ticks"),
+    )
+
+
 def _as_rates(quotes: DataFrame) -> DataFrame:
     """A rate is dated by the day that was asked for, never by the date inside the sheet."""
     return quotes.select(

@@ -1,10 +1,9 @@
 """The history of corrections in the raw zone. A *quote* is one source's price of one currency for one day."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratemill.functions.rolling import SeriesColumns
-from ratemill.operators.series import with_run_number
 from ratemill.schemas import FEED_DAY
 from ratemill.session import broadcast_if_small, checkpointed
 
@@ -21,37 +20,43 @@ def quote_revisions(raw: DataFrame, busy_rows: int = 1_000_000, slice_seconds: i
     quoted = raw.dropna(subset=["char_code", "value"])
     busy_days = broadcast_if_small(raw.groupBy(*FEED_DAY).count().where(F.col("count") > busy_rows))
     if busy_days.isEmpty():
-        revisions = _revisions(_landings(quoted), QUOTE)
+        revisions = _runs(quoted, QUOTE)
     else:
-        calm, busy = (_landings(quoted.join(busy_days, list(FEED_DAY), how)) for how in ("left_anti", "left_semi"))
-        revisions = _revisions(calm, QUOTE).unionByName(_sliced_revisions(busy, slice_seconds))
+        calm, busy = (quoted.join(busy_days, list(FEED_DAY), how) for how in ("left_anti", "left_semi"))
+        revisions = _runs(calm, QUOTE).unionByName(_sliced_runs(busy, slice_seconds))
     return revisions.withColumn("revision_no", F.col("run_no").cast("int")).select(*REVISION_COLUMNS)
 
 
-def _landings(quoted: DataFrame) -> DataFrame:
-    landed = quoted.groupBy(*QUOTE, F.col("landed_at").alias("valid_from"))
-    return landed.agg(F.max("value").alias("value"), F.lit(1).alias("landings"))
-
-
-def _revisions(pieces: DataFrame, key: tuple[str, ...]) -> DataFrame:
-    """Merge each key's consecutive pieces that have the same value."""
-    timeline = SeriesColumns(key, "valid_from")
-    return _merge_runs(with_run_number(pieces, F.col("value") == timeline.previous("value"), timeline), key)
-
-
-def _merge_runs(pieces: DataFrame, key: tuple[str, ...], *extra: Column) -> DataFrame:
-    runs = pieces.groupBy(*key, "run_no", "value").agg(
-        F.min("valid_from").alias("valid_from"), F.sum("landings").alias("landings"), *extra
+def _runs(quoted: DataFrame, key: tuple[str, ...]) -> DataFrame:
+    """Each key's runs of equal values. Every step works on the order of the first, so there is a single sort."""
+    landed_at, value, position = F.col("landed_at"), F.col("value"), F.col("position")
+    timeline = Window.partitionBy(*key).orderBy(landed_at, value)
+    following = quoted.withColumn("next_landing", F.lead(landed_at).over(timeline))
+    landings = following.where(~landed_at.eqNullSafe(F.col("next_landing"))).withColumns(
+        {
+            "position": F.row_number().over(timeline),
+            "end": F.count("*").over(timeline.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)) + 1,
+            "starts_run": ~value.eqNullSafe(F.lag(value).over(timeline)),
+        }
+    )
+    return landings.where("starts_run").select(
+        *key,
+        F.row_number().over(timeline).alias("run_no"),
+        value,
+        landed_at.alias("valid_from"),
+        F.lead(landed_at).over(timeline).alias("valid_to"),
+        (F.coalesce(F.lead(position).over(timeline), F.col("end")) - position).alias("landings"),
     )
-    return runs.withColumn("valid_to", F.lead("valid_from").over(SeriesColumns(key, "run_no").window))
 
 
-def _sliced_revisions(landings: DataFrame, slice_seconds: int) -> DataFrame:
+def _sliced_runs(quoted: DataFrame, slice_seconds: int) -> DataFrame:
     """Find runs within time slices, then mend the seams: only a slice's first and last run can reach beyond it."""
-    sliced = landings.withColumn("slice", F.floor(F.unix_seconds("valid_from") / slice_seconds))
-    runs = checkpointed(_revisions(sliced, (*QUOTE, "slice")))
+    landings = quoted.groupBy(*QUOTE, "landed_at").agg(F.max("value").alias("value"))
+    sliced = landings.withColumn("slice", F.floor(F.unix_seconds("landed_at") / slice_seconds))
+    runs = checkpointed(_runs(sliced, (*QUOTE, "slice")))
     at_seam = (F.col("run_no") == 1) | F.col("valid_to").isNull()
 
+    # A slice's `shift` turns the run numbers within it into those of the whole day.
     timeline = SeriesColumns(QUOTE, "valid_from")
     continues = F.col("value").eqNullSafe(timeline.previous("value"))
     new_runs = F.when(F.col("run_no") > 1, F.col("run_no") - 1).when(continues, 0).otherwise(1)
@@ -61,5 +66,15 @@ def _sliced_revisions(landings: DataFrame, slice_seconds: int) -> DataFrame:
 
     renumbered = F.col("run_no") + F.col("shift")
     inner = runs.where(~at_seam).join(shifts, [*QUOTE, "slice"]).withColumn("run_no", renumbered).drop("slice", "shift")
-    mended = _merge_runs(seams.withColumn("run_no", renumbered), QUOTE, F.max("valid_to").alias("end_in_slice"))
-    return inner.unionByName(mended.withColumn("valid_to", F.coalesce("end_in_slice", "valid_to")).drop("end_in_slice"))
+    return inner.unionByName(_mended(seams.withColumn("run_no", renumbered)))
+
+
+def _mended(pieces: DataFrame) -> DataFrame:
+    """Join the pieces of each run. One that lasts to the end of a slice stands until the next one starts."""
+    runs = pieces.groupBy(*QUOTE, "run_no", "value").agg(
+        F.min("valid_from").alias("valid_from"),
+        F.max("valid_to").alias("valid_to"),
+        F.sum("landings").alias("landings"),
+    )
+    next_start = F.lead("valid_from").over(Window.partitionBy(*QUOTE).orderBy("run_no"))
+    return runs.withColumn("valid_to", F.coalesce("valid_to", next_start))

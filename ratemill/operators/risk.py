@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ratemill.functions.decimals import to_ticks
 from ratemill.functions.returns import TRUNCATED, unrounded_return_pct
-from ratemill.functions.rolling import RATE_SERIES, Moments, SeriesColumns, TrailingFrame
+from ratemill.functions.rolling import RATE_SERIES, Moments, SeriesColumns, TrailingFrame, with_moments
 from ratemill.operators.returns import known_returns, positive_prices, with_previous_price, with_returns
 from ratemill.schemas import SERIES
 
@@ -21,13 +21,13 @@ SMALLEST_WEIGHT = 1e-200
 def calendar_volatility(rates: DataFrame, spans: Sequence[int] = (7, 30, 90)) -> DataFrame:
     """For every rate and span, the number and the population deviation of the returns of that many calendar days."""
     returns = with_returns(rates.withColumn("day_no", F.unix_date("rate_date")), series=BY_DAY_NUMBER)
-    moment_columns, results = {}, []
+    frames, results = {}, []
     for days in spans:
         moments = Moments(f"last_{days}")
-        moment_columns |= moments.over(TrailingFrame.of_days(days, BY_DAY_NUMBER), F.col("return_steps"))
+        frames[moments] = TrailingFrame.of_days(days, BY_DAY_NUMBER)
         results.append(moments.count.cast("int").alias(f"returns_{days}d"))
         results.append(moments.deviation(TRUNCATED.steps_per_pct).alias(f"volatility_{days}d"))
-    return returns.withColumns(moment_columns).select(*SERIES, "rate_date", *results)
+    return with_moments(returns, F.col("return_steps"), frames).select(*SERIES, "rate_date", *results)
 
 
 def max_drawdown(rates: DataFrame) -> DataFrame:

@@ -21,7 +21,8 @@ def return_quantiles(rates: DataFrame) -> DataFrame:
     estimates = F.percentile_approx("return_steps", list(QUANTILES.values()), QUANTILE_ACCURACY)
     months = known_returns(rates).groupBy("char_code", month_start("rate_date").alias("month_start"))
     quantiles = {name: TRUNCATED.as_pct(F.col("estimates")[index]) for index, name in enumerate(QUANTILES)}
-    return months.agg(F.count("*").alias("return_count"), estimates.alias("estimates")).withColumns(quantiles).drop("estimates")
+    estimated = months.agg(F.count("*").alias("return_count"), estimates.alias("estimates"))
+    return estimated.withColumns(quantiles).drop("estimates")
 
 
 def daily_quote_sketches(raw: DataFrame) -> DataFrame:

@@ -65,7 +65,8 @@ def trust_weights(rates: DataFrame, iterations: int = 10, min_sources: int = 3)
     finally:
         prices.unpersist()
     (total_weight,) = sources.agg(F.sum("weight")).first()
-    return sources.select("source_id", "used_rows", "mean_error", (F.col("weight") / total_weight).alias("weight_share"))
+    share = F.col("weight") / total_weight
+    return sources.select("source_id", "used_rows", "mean_error", share.alias("weight_share"))
 
 
 def _weigh_sources(prices: DataFrame, levels: DataFrame, min_sources: int) -> DataFrame:
@@ -76,7 +77,8 @@ def _weigh_sources(prices: DataFrame, levels: DataFrame, min_sources: int) -> Da
     )
     source = Window.partitionBy("source_id")
     used_rows = F.sum("rows").over(source)
-    totals = errors.select(*SERIES, used_rows.alias("used_rows"), (F.sum("error").over(source) / used_rows).alias("mean_error"))
+    mean_error = F.sum("error").over(source) / used_rows
+    totals = errors.select(*SERIES, used_rows.alias("used_rows"), mean_error.alias("mean_error"))
     return totals.withColumn("weight", F.pow(F.col("mean_error") + ERROR_FLOOR, -2))
 
 

@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 from ratemill.functions.dates import DateRange
 from ratemill.functions.decimals import TICKS_PER_UNIT, divide_rounded, exact_square, from_ticks
 from ratemill.functions.returns import TRUNCATED, ReturnRule
-from ratemill.functions.rolling import RATE_SERIES, Moments, SeriesColumns, TrailingFrame, squared_ratio
+from ratemill.functions.rolling import (
+    RATE_SERIES,
+    Moments,
+    SeriesColumns,
+    TrailingFrame,
+    beyond_threshold,
+    with_moments,
+)
 from ratemill.operators.returns import with_returns
 
 RETURNS = Moments("returns")
@@ -44,15 +51,13 @@ def with_scores(rates: DataFrame, scoring: Scoring = MART_SCORING) -> DataFrame:
     """
     frame = TrailingFrame.of_rows(scoring.frame_rows, scoring.series)
     steps, ticks = F.col("return_steps"), F.col("ticks")
-    return (
-        with_returns(rates, scoring.rule, scoring.series)
-        .withColumns({**RETURNS.over(frame, steps), "price_count": frame.count(ticks), "price_sum": frame.sum(ticks)})
-        .withColumns(
-            {
-                "z_score": F.when(scoring.frame_is_full, RETURNS.z_score(steps)),
-                "anomalous": F.when(scoring.frame_is_full, RETURNS.exceeds(steps, scoring.threshold)),
-            }
-        )
+    returns = with_returns(rates, scoring.rule, scoring.series)
+    totalled = returns.withColumns({"price_count": frame.count(ticks), "price_sum": frame.sum(ticks)})
+    return with_moments(totalled, steps, {RETURNS: frame}).withColumns(
+        {
+            "z_score": F.when(scoring.frame_is_full, RETURNS.z_score(steps)),
+            "anomalous": F.when(scoring.frame_is_full, RETURNS.exceeds(steps, scoring.threshold)),
+        }
     )
 
 
@@ -90,26 +95,27 @@ def rate_volatility_level(rates: DataFrame, run_date: date, scoring: Scoring = M
     The score divides a price by the volatility of percent returns, so it grows with the price level.
     """
     recent = DateRange.lookback(run_date, scoring.frame_rows - 1)
-    volatility = RETURNS.deviation(scoring.rule.steps_per_pct)
-    above_mean = F.try_divide(_level_offset(), F.col("price_count") * TICKS_PER_UNIT)
     return _mart_rows(
         with_scores(rates.where(recent.covers(scoring.series.date)), scoring),
         scoring,
         rolling_avg_30d=from_ticks(divide_rounded(F.col("price_sum"), F.col("price_count"))),
-        rolling_volatility_30d=volatility,
-        z_score=F.try_divide(above_mean, volatility),
+        rolling_volatility_30d=RETURNS.deviation(scoring.rule.steps_per_pct),
+        z_score=_level_score(scoring),
         is_anomaly=level_is_anomalous(scoring).cast("int"),
     )
 
 
 def level_is_anomalous(scoring: Scoring = MART_SCORING) -> Column:
     """Whether the exact price-level score of a row of `with_scores` is beyond the threshold; null without a score."""
-    numerator, denominator = squared_ratio(scoring.threshold)
     ticks_per_step = TICKS_PER_UNIT // scoring.rule.steps_per_pct
-    distance = exact_square(_level_offset() * RETURNS.count) * denominator
-    limit = F.try_multiply(RETURNS.spread, exact_square(F.col("price_count") * ticks_per_step) * numerator)
-    # A limit too large for 38 digits is beyond any distance.
-    return F.when((RETURNS.spread > 0) & distance.isNotNull(), F.coalesce(distance > limit, F.lit(False)))
+    squared_distance = exact_square(_level_offset() * RETURNS.count)
+    squared_scale = RETURNS.spread * exact_square(F.col("price_count") * ticks_per_step)
+    return beyond_threshold(_level_score(scoring), scoring.threshold, squared_distance, squared_scale)
+
+
+def _level_score(scoring: Scoring) -> Column:
+    above_mean = F.try_divide(_level_offset(), F.col("price_count") * TICKS_PER_UNIT)
+    return F.try_divide(above_mean, RETURNS.deviation(scoring.rule.steps_per_pct))
 
 
 def _level_offset() -> Column:

@@ -11,8 +11,9 @@ from ratemill.operators.feeds import FETCH_ORDER, explode_quotes, usable
 from ratemill.operators.sketches import daily_quote_sketches
 from ratemill.operators.versions import latest_version
 from ratemill.schemas import FEED_DAY, LANDING
-from ratemill.session import broadcast_if_small, checkpointed
+from ratemill.session import broadcast_if_small, checkpointed, run_together, write_settings
 from ratemill.sources.sheets import read_sheets
+from ratemill.sources.tables import Table
 from ratemill.sources.warehouse import Warehouse
 
 
@@ -23,14 +24,11 @@ def land_feed(warehouse: Warehouse, fetches: DataFrame, days: date | DateRange =
     therefore the same in whatever order, and however often, fetches are offered.
     """
     sheets = checkpointed(read_sheets(fetches.where(DateRange.of(days).covers("request_date"))))
-    warehouse.refused_fetches.append_new(sheets.where(F.col("reason").isNotNull()))
-
-    zone = warehouse.raw_quotes
-    latest = latest_version(usable(sheets).withColumnRenamed("request_date", "feed_date"), FEED_DAY, FETCH_ORDER)
-    if zone.partitions():
-        landed = zone.read().where(date_span(sheets, "request_date").covers("feed_date"))
-        latest = checkpointed(_unless_superseded(latest, landed))
-    zone.replace(latest.select(*FEED_DAY), explode_quotes(latest).withColumn("landed_at", F.lit(utc_now())))
+    run_together(
+        warehouse.spark,
+        lambda: warehouse.refused_fetches.append_new(sheets.where(F.col("reason").isNotNull())),
+        lambda: _land_latest(warehouse.raw_quotes, usable(sheets).withColumnRenamed("request_date", "feed_date")),
+    )
 
 
 def compact_raw_zone(raw: DataFrame, target: str) -> DataFrame:
@@ -47,7 +45,8 @@ def compact_raw_zone(raw: DataFrame, target: str) -> DataFrame:
         )
     )
     kept = raw.join(latest, list(LANDING), "left_semi").hint("rebalance", "feed_date")
-    kept.sortWithinPartitions("feed_date", "source_id").write.partitionBy("feed_date").parquet(target)
+    with write_settings(raw.sparkSession):
+        kept.sortWithinPartitions("feed_date", "source_id").write.partitionBy("feed_date").parquet(target)
 
     rewritten = raw.sparkSession.read.schema(raw.schema).parquet(target)
     return rewritten.groupBy(*LANDING).agg(F.count("*").alias("kept_rows")).join(latest, list(LANDING))
@@ -59,6 +58,15 @@ def sketch_raw_zone(warehouse: Warehouse, raw: DataFrame, days: date | DateRange
     warehouse.quote_sketches.replace(sketches.select("feed_date").distinct(), sketches)
 
 
+def _land_latest(zone: Table, sheets: DataFrame) -> None:
+    latest = latest_version(sheets, FEED_DAY, FETCH_ORDER).withColumn("landed_at", F.lit(utc_now()))
+    if landed_days := zone.partitions_of(sheets):
+        latest = checkpointed(_unless_superseded(latest, zone.read_partitions(landed_days)))
+        zone.replace(latest.select(*FEED_DAY), explode_quotes(latest))
+    else:
+        zone.overwrite_partitions(explode_quotes(latest))
+
+
 def _unless_superseded(sheets: DataFrame, landed: DataFrame) -> DataFrame:
     """The sheets whose source day is not already landed from a later fetch."""
     fetch = F.struct(*FETCH_ORDER)

@@ -10,7 +10,7 @@ from ratemill.functions.dates import ALL_DAYS, DateRange, utc_now
 from ratemill.operators import quotes
 from ratemill.plans.progress import work_off_days
 from ratemill.schemas import FEED_DAY, TRACKED_CODES
-from ratemill.session import checkpointed
+from ratemill.session import checkpointed, run_together
 from ratemill.sources.warehouse import Warehouse
 
 
@@ -22,26 +22,28 @@ def load_rates(
     Numbers and keys are checked before anything is replaced, and refused landings are reported. A day is replaced as
     a whole, so a currency that the new landing lacks disappears. Loading twice changes only `loaded_at`.
     """
-    entries = quotes.landing_entries(raw.where(DateRange.of(days).covers("feed_date")), codes)
-    return load_entries(warehouse, entries, codes)
+    tallies = quotes.tally_landings(raw.where(DateRange.of(days).covers("feed_date")), codes)
+    return load_tallies(warehouse, tallies, codes)
 
 
-def load_entries(
-    warehouse: Warehouse, entries: DataFrame, codes: Sequence[str], replaced: DataFrame | None = None
+def load_tallies(
+    warehouse: Warehouse, tallies: DataFrame, codes: Sequence[str], replaced: DataFrame | None = None
 ) -> DataFrame:
-    """Judge the landings of typed `entries`, report the refused ones and store those that stand.
+    """Judge tallied landings, report the refused ones and store those that stand.
 
     `replaced` lists the source days whose stored rates go, and is returned. By default these are the days with a
     standing landing, so that a day with only refused landings keeps what it had.
     """
     known_codes = quotes.currency_codes(warehouse.currencies.read())
-    landings = checkpointed(quotes.judge_landings(entries, known_codes, codes))
-    warehouse.refused_landings.append_new(landings.where(F.col("reason").isNotNull()))
-
-    standing = checkpointed(quotes.standing_landings(landings))
+    landings = checkpointed(quotes.judge_landings(tallies, known_codes, codes))
     if replaced is None:
-        replaced = quotes.source_days(standing)
-    warehouse.rates.replace(replaced, quotes.landing_rates(standing).withColumn("loaded_at", F.lit(utc_now())))
+        replaced = quotes.source_days(landings.where(F.col("reason").isNull())).distinct()
+    rates = quotes.landing_rates(quotes.standing_landings(landings), codes).withColumn("loaded_at", F.lit(utc_now()))
+    run_together(
+        warehouse.spark,
+        lambda: warehouse.refused_landings.append_new(quotes.refused_landings(landings)),
+        lambda: warehouse.rates.replace(replaced, rates),
+    )
     return replaced
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ratemill.operators.constraints import foreign_key_violations, primary_key_violations, require_no_rows
 from ratemill.schemas import CURRENCIES, RATE_KEY
+from ratemill.session import run_together, small_frame
 from ratemill.sources.tables import Table
 from ratemill.sources.warehouse import Warehouse
 
@@ -23,7 +24,7 @@ DEFAULT_CURRENCIES = (
 
 def default_currencies(spark: SparkSession) -> DataFrame:
     """The built-in currency list."""
-    return spark.createDataFrame(DEFAULT_CURRENCIES, CURRENCIES)
+    return small_frame(spark, DEFAULT_CURRENCIES, CURRENCIES)
 
 
 def create_tables(warehouse: Warehouse) -> list[Table]:
@@ -44,8 +45,11 @@ def import_rates(warehouse: Warehouse, rates: DataFrame) -> None:
     """
     require_no_rows(primary_key_violations(rates, RATE_KEY), "Rate keys must be present and unique")
     currencies = warehouse.currencies.read()
-    warehouse.set_aside_rates.append_new(foreign_key_violations(rates, currencies))
-    warehouse.rates.append_new(_without_landing(rates.join(currencies, "char_code", "left_semi")))
+    run_together(
+        warehouse.spark,
+        lambda: warehouse.set_aside_rates.append_new(foreign_key_violations(rates, currencies)),
+        lambda: warehouse.rates.append_new(_without_landing(rates.join(currencies, "char_code", "left_semi"))),
+    )
 
 
 def set_up_warehouse(warehouse: Warehouse, currencies: DataFrame, rates: DataFrame | None = None) -> None:

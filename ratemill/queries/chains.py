@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratemill.functions.dates import ALL_DAYS, DateRange
 from ratemill.plans import chain
-from ratemill.plans.marts import rebuild_volatility_mart, rebuild_weekly_mart
+from ratemill.plans.marts import rebuild_marts
 from ratemill.plans.setup import working_copy
 from ratemill.schemas import VOLATILITY_KEY, WEEKLY_KEY
 from ratemill.sources.datasets import read_table
@@ -36,7 +36,6 @@ def feed_catch_up_restart(spark: SparkSession, data_dir: str, stop_after: date =
 def reload_to_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build both marts from a copy of the rates, then carry the raw zone into all three; return the weekly closes."""
     warehouse = working_copy(read_table(spark, data_dir, "currencies"), read_table(spark, data_dir, "rates"))
-    rebuild_weekly_mart(warehouse, warehouse.rates.read())
-    rebuild_volatility_mart(warehouse, warehouse.rates.read())
+    rebuild_marts(warehouse, warehouse.rates.read())
     chain.load_to_marts(warehouse, read_table(spark, data_dir, "raw_quotes"))
     return warehouse.weekly.read().select(*WEEKLY_KEY, "close_rate", "days_count")

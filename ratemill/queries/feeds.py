@@ -46,7 +46,8 @@ def duplicate_rate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unknown_currency_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quoted codes that the currency table lacks, and which of them are misspelt tracked codes."""
-    return constraints.unknown_codes(read_table(spark, data_dir, "raw_quotes"), read_table(spark, data_dir, "currencies"))
+    raw, currencies = read_table(spark, data_dir, "raw_quotes"), read_table(spark, data_dir, "currencies")
+    return constraints.unknown_codes(raw, currencies)
 
 
 def quote_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,6 +36,7 @@ KEPT_AND_DROPPED_ROWS = """
     SELECT source_id, feed_date, latest AS landed_at, count(*) FILTER (stamp = latest) AS kept_rows,
         count(DISTINCT stamp) - 1 AS dropped_landings, count(*) FILTER (stamp < latest) AS dropped_rows
     FROM (
-        SELECT source_id, feed_date, landed_at AS stamp, max(landed_at) OVER (PARTITION BY source_id, feed_date) AS latest
+        SELECT source_id, feed_date, landed_at AS stamp,
+            max(landed_at) OVER (PARTITION BY source_id, feed_date) AS latest
         FROM raw_quotes)
     GROUP BY source_id, feed_date, latest"""

@@ -31,13 +31,15 @@ CONVERTED_AMOUNTS = f"""
 
 TOP_MOVERS = f"""
     WITH closes AS (
-        SELECT source_id, char_code, {period("week")} AS week_start_date, arg_max(rate_per_unit, rate_date) AS close_rate
+        SELECT source_id, char_code, {period("week")} AS week_start_date,
+            arg_max(rate_per_unit, rate_date) AS close_rate
         FROM {POSITIVE_RATES} GROUP BY ALL),
     moves AS (
         SELECT *, {rounded_ticks(ticks("(close_rate - previous_close)") + " * 1000000", ticks("previous_close"), 18)}
             AS change_pct
         FROM closes JOIN (
-            SELECT source_id, char_code, week_start_date + 7 AS week_start_date, close_rate AS previous_close FROM closes
+            SELECT source_id, char_code, week_start_date + 7 AS week_start_date, close_rate AS previous_close
+            FROM closes
         ) USING (source_id, char_code, week_start_date))
     SELECT char_code, week_start_date, CAST(row_number() OVER ranking AS INTEGER) AS place,
         source_id, previous_close, close_rate, change_pct
@@ -54,7 +56,8 @@ CROSS_RATES = """
 CORRELATIONS = f"""
     WITH moves AS (SELECT *, ln(ratio) AS move FROM {returns(POSITIVE_RATES)} WHERE rate_date - previous_date = 1)
     SELECT source_id, a.char_code AS code_a, b.char_code AS code_b, count(*) AS common_days,
-        CASE WHEN count(DISTINCT a.move) > 1 AND count(DISTINCT b.move) > 1 THEN corr(b.move, a.move) END AS correlation,
+        CASE WHEN count(DISTINCT a.move) > 1 AND count(DISTINCT b.move) > 1
+            THEN corr(b.move, a.move) END AS correlation,
         CASE WHEN count(DISTINCT a.move) > 1 THEN regr_slope(b.move, a.move) END AS beta
     FROM moves AS a JOIN moves AS b USING (source_id, rate_date)
     WHERE a.char_code < b.char_code

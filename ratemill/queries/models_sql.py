@@ -9,7 +9,8 @@ CLIPPED_VOLATILITY = f"""
         UNION ALL
         SELECT source_id, char_code, rounds + 1, all_returns, survivors
         FROM (
-            SELECT *, list_filter(kept, lambda bp: (n * bp - total) * (n * bp - total) <= 9 * (n * squares - total * total))
+            SELECT *, list_filter(kept,
+                lambda bp: (n * bp - total) * (n * bp - total) <= 9 * (n * squares - total * total))
                 AS survivors
             FROM (
                 SELECT *, len(kept) AS n, list_sum(kept) AS total,

@@ -57,7 +57,8 @@ RULE_AGREEMENT = f"""
 def _calendar_span(days: int) -> str:
     frame = f"({SERIES_ORDER} RANGE INTERVAL {days - 1} DAYS PRECEDING)"
     return f"""
-        CAST(count(bp) OVER {frame} AS INTEGER) AS returns_{days}d, stddev_pop(bp) OVER {frame} / 100 AS volatility_{days}d"""
+        CAST(count(bp) OVER {frame} AS INTEGER) AS returns_{days}d,
+        stddev_pop(bp) OVER {frame} / 100 AS volatility_{days}d"""
 
 
 CALENDAR_VOLATILITY = f"""

@@ -84,7 +84,8 @@ TYPED_QUOTES = f"""(
     FROM (
         SELECT *, regexp_full_match(trim(value, ' '), '[+-]?[0-9]+([.,][0-9]+)?') AS value_ok,
             regexp_full_match(trim(nominal, ' '), '[0-9]{{1,9}}') AS nominal_ok,
-            TRY_CAST(regexp_extract(replace(value, ',', '.'), '[+-]?[0-9]+([.][0-9]{{1,5}})?') AS DECIMAL(38, 5)) AS wide,
+            TRY_CAST(regexp_extract(replace(value, ',', '.'), '[+-]?[0-9]+([.][0-9]{{1,5}})?')
+                AS DECIMAL(38, 5)) AS wide,
             CASE WHEN value_ok AND abs(wide) < 999999.99995 THEN CAST(round(wide, 4) AS DECIMAL(10, 4)) END AS amount,
             CASE WHEN nominal_ok THEN TRY_CAST(nominal AS INTEGER) END AS lot
         FROM raw_quotes WHERE {TRACKED}))"""

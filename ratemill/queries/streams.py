@@ -14,7 +14,8 @@ def stream_land_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land sheets as they arrive; return each source day's standing fetch and its number of quotes."""
     warehouse = Warehouse.scratch(spark)
     ingest.land_available(warehouse, stream_table(spark, data_dir, "feed_documents"))
-    return warehouse.raw_quotes.read().groupBy(*FEED_DAY, "fetch_id", "fetched_at").agg(F.count("*").alias("quote_count"))
+    landings = warehouse.raw_quotes.read().groupBy(*FEED_DAY, "fetch_id", "fetched_at")
+    return landings.agg(F.count("*").alias("quote_count"))
 
 
 def stream_load_rates(spark: SparkSession, data_dir: str) -> DataFrame:

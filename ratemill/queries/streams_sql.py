@@ -22,6 +22,7 @@ OUTAGES = """
         SELECT *, count(*) FILTER (pause > 1800000000) OVER (PARTITION BY source_id ORDER BY fetched_at) AS outage
         FROM (
             SELECT source_id, fetched_at, http_status,
-                epoch_us(fetched_at) - lag(epoch_us(fetched_at)) OVER (PARTITION BY source_id ORDER BY fetched_at) AS pause
+                epoch_us(fetched_at)
+                - lag(epoch_us(fetched_at)) OVER (PARTITION BY source_id ORDER BY fetched_at) AS pause
             FROM feed_documents WHERE http_status IS NULL OR http_status >= 400))
     GROUP BY source_id, outage"""

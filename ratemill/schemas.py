@@ -23,6 +23,8 @@ QUOTE_TEXT = "valute_id string, num_code string, char_code string, nominal strin
 
 RAW_QUOTES = f"source_id bigint, feed_date date, landed_at timestamp, {QUOTE_TEXT}"
 
+RAW_ZONE = f"{RAW_QUOTES}, extra_fields map<string,string>, quote_no int, fetch_id bigint, fetched_at timestamp"
+
 RATES = """
     source_id bigint, rate_date date, char_code string,
     nominal int, value decimal(10,4), rate_per_unit decimal(10,4), loaded_at timestamp"""

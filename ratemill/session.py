@@ -3,20 +3,29 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import AbstractContextManager, contextmanager
 
+import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from ratemill.functions.dates import DateRange
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Spark's default timestamp encoding has no usable statistics, so filters on load times could not skip files.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # By default each of a table's daily folders would be listed by a task of its own.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python line of every column expression takes longer than building the expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 # Broadcast sides are a few keys and numbers wide, so this many rows stay within some tens of megabytes.
@@ -45,6 +54,20 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterato
                 spark.conf.set(name, value)
 
 
+def write_settings(spark: SparkSession) -> AbstractContextManager[None]:
+    """The settings under which tables are written, whatever the session was started with."""
+    return scoped_settings(
+        spark,
+        {
+            # Spark's default timestamp encoding has no usable statistics, so filters on times could not skip files.
+            "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+            # Few bytes may go to hundreds of folders, which a single task would fill one after the other.
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+        },
+    )
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a single-machine session may leave it unset."""
     context = spark.sparkContext
@@ -72,10 +95,40 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Compute a narrow join side once and count it: a small one is broadcast, a large one is left to a shuffle join."""
     rows = checkpointed(rows)
-    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
+    return _join_side(rows, rows.count())
+
+
+def broadcast_with_span(rows: DataFrame, day: str) -> tuple[DataFrame, DateRange]:
+    """Like `broadcast_if_small`, and the span of the date column `day`, by which the other side can be pruned."""
+    rows = checkpointed(rows)
+    size, start, end = rows.agg(F.count("*"), F.min(day), F.max(day)).first()
+    return _join_side(rows, size), DateRange(start, end)
+
+
+def small_frame(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame:
+    """A few rows as a DataFrame. Sent as Arrow, they have a size that the planner knows and need no Python workers."""
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, schema))
 
 
 def use_all_cores(scan: DataFrame) -> DataFrame:
     """Spread a scan of very few files over the cluster ahead of costly per-row work. Larger scans are not shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
+def run_together(spark: SparkSession, *jobs: Callable[[], object]) -> None:
+    """Run jobs that write different tables side by side, so that each fills the cores that the others leave idle.
+
+    All of them run to their end before the first failure, if any, is raised.
+    """
+    # Threads share the session's settings, so the first job to finish must not put the old ones back.
+    with write_settings(spark), ThreadPoolExecutor(len(jobs)) as threads:
+        outcomes = [threads.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    for outcome in outcomes:
+        outcome.result()
+
+
+def _join_side(rows: DataFrame, size: int) -> DataFrame:
+    return F.broadcast(rows) if size <= MAX_BROADCAST_ROWS else rows

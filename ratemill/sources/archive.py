@@ -24,7 +24,8 @@ def scan_feed_xml(spark: SparkSession, root: str, days: date | DateRange = ALL_D
     describes_itself = F.col("path").rlike(SHEET_FILE_NAME)
 
     def name_part(number: int, default: Column) -> Column:
-        return F.when(describes_itself, F.regexp_extract("path", SHEET_FILE_NAME, number).try_cast("long")).otherwise(default)
+        stated = F.regexp_extract("path", SHEET_FILE_NAME, number).try_cast("long")
+        return F.when(describes_itself, stated).otherwise(default)
 
     return files.where(DateRange.of(days).covers("date")).select(
         name_part(2, F.xxhash64("path")).alias("fetch_id"),

@@ -16,6 +16,15 @@ def path_exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def any_file_in(spark: SparkSession, folder: str) -> str | None:
+    """The location of one of a folder's files; None if the folder is empty or missing."""
+    file_system, path = _resolve(spark, folder)
+    if not file_system.exists(path):
+        return None
+    files = file_system.listStatusIterator(path)
+    return files.next().getPath().toString() if files.hasNext() else None
+
+
 def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

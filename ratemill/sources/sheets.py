@@ -45,7 +45,7 @@ def check_sheets(fetches: DataFrame) -> DataFrame:
 
 
 def count_sheet_fields(fetches: DataFrame) -> DataFrame:
-    """Like `read_sheets`, but giving a sheet's `quote_count` and, in `field_counts`, how many quotes have each field."""
+    """Like `read_sheets`, but giving a `quote_count` and, in `field_counts`, how many quotes have each field."""
     return _open_sheets(fetches, FIELD_COUNT_SCHEMA, _field_counts)
 
 
@@ -69,7 +69,8 @@ def _open_sheets(fetches: DataFrame, schema: str, extract: Callable[[ElementTree
             )
 
     kept = fetches.drop("body").schema
-    opened = bodies.mapInArrow(open_batches, StructType(list(kept)).add("reason", "string").add("content", content_type))
+    opened_type = StructType(list(kept)).add("reason", "string").add("content", content_type)
+    opened = bodies.mapInArrow(open_batches, opened_type)
     reason = F.when(status.isNull(), "no_response").when(status >= 400, "http_error").otherwise(F.col("reason"))
     return opened.select(*kept.names, reason.alias("reason"), "content.*")
 

@@ -7,15 +7,16 @@ per table at a time.
 
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from ratemill.functions.dates import ALL_DAYS, DateRange, month_start, utc_now
 from ratemill.operators.versions import VERSION_ORDER, compact_versions, latest_version
-from ratemill.sources.paths import path_exists
+from ratemill.session import write_settings
+from ratemill.sources.paths import any_file_in, path_exists
 
 MONTH = "month"
 VERSION_COLUMNS = "version timestamp, insert_id bigint, withdrawn boolean, rows_dropped bigint"
@@ -58,6 +59,18 @@ class Table:
         listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
         return {row.partition.partition("=")[2] for row in listed}
 
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """Those of `partitions` in which any of `rows` belongs."""
+        stored = self.partitions()
+        if not stored:
+            return stored
+        reached = self._with_partition(rows).select(self._partition).distinct()
+        return stored & {value for (value,) in reached.select(F.col(self._partition).cast("string")).collect()}
+
+    def read_partitions(self, partitions: Collection[str]) -> DataFrame:
+        """The stored rows of some of `partitions`."""
+        return self._stored().where(F.col(self._partition).cast("string").isin(sorted(partitions)))
+
     def is_empty(self) -> bool:
         """Whether no row is stored."""
         return self._stored().isEmpty()
@@ -68,8 +81,8 @@ class Table:
 
     def append_new(self, rows: DataFrame) -> None:
         """Add the rows whose key is not stored yet."""
-        if touched := self._stored_partitions_of(rows):
-            rows = rows.join(self._stored().where(self._in(touched)), list(self.layout.key), "left_anti")
+        if touched := self.partitions_of(rows):
+            rows = rows.join(self.read_partitions(touched), list(self.layout.key), "left_anti")
         self.append(rows)
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
@@ -79,22 +92,24 @@ class Table:
     def replace(self, scope: DataFrame, rows: DataFrame) -> None:
         """Delete the stored rows that match a row of `scope` in all its columns, and add `rows`, which lie in it.
 
-        Only the partitions that `scope` reaches are read and rewritten. Both inputs are evaluated more than once.
+        Only the partitions that `scope` reaches are read and rewritten. `scope` is evaluated twice, `rows` once.
         """
-        touched = self._stored_partitions_of(scope)
-        kept = self._stored().where(self._in(touched)).join(scope, scope.columns, "left_anti")
-        emptied = self._not_reached(self._not_reached(touched, rows), kept)
-        self.overwrite_partitions(kept.unionByName(self._conformed(rows)))
-        self._clear(emptied)
+        touched = self.partitions_of(scope)
+        kept = self.read_partitions(touched).join(scope, scope.columns, "left_anti")
+        self._overwrite(touched, self._balanced(kept.unionByName(self._conformed(rows))))
 
     def _stored_columns(self) -> str:
         return f"{self.layout.columns}, {MONTH} date" if self.layout.monthly_by else self.layout.columns
 
     def _declare(self) -> None:
         partitioning = f"PARTITIONED BY ({self._partition})" if self._partition else ""
+        # Computed doubles hardly ever repeat, so building dictionaries for them would only slow down every write.
+        doubles = [field.name for field in self.schema if isinstance(field.dataType, DoubleType)]
+        options = ["partitionOverwriteMode 'dynamic'"]
+        options += [f"'parquet.enable.dictionary#{name}' 'false'" for name in doubles]
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({self._stored_columns()}) USING parquet "
-            f"OPTIONS (partitionOverwriteMode 'dynamic') {partitioning} LOCATION {{location}}",
+            f"OPTIONS ({', '.join(options)}) {partitioning} LOCATION {{location}}",
             location=self.location,
         )
         if self._partition and path_exists(self.spark, self.location):
@@ -104,6 +119,9 @@ class Table:
     def _stored(self) -> DataFrame:
         return self.spark.table(self.name)
 
+    def _folder(self, partition: str) -> str:
+        return f"{self.location}/{self._partition}={partition}"
+
     def _with_partition(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(MONTH, month_start(self.layout.monthly_by)) if self.layout.monthly_by else rows
 
@@ -116,32 +134,22 @@ class Table:
         return self._conformed(rows).hint("rebalance", *self._folders, *self.layout.spread_by)
 
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
-        rows.sortWithinPartitions(*self._folders, *self.layout.key).write.insertInto(self.name, overwrite)
-
-    def _in(self, partitions: Collection[str]) -> Column:
-        return F.col(self._partition).cast("string").isin(sorted(partitions))
+        with write_settings(self.spark):
+            rows.sortWithinPartitions(*self._folders, *self.layout.key).write.insertInto(self.name, overwrite)
 
-    def _partitions_of(self, rows: DataFrame) -> set[str]:
-        values = self._with_partition(rows).select(self._partition).distinct()
-        return {row[0] for row in values.select(F.col(self._partition).cast("string")).collect()}
-
-    def _stored_partitions_of(self, rows: DataFrame) -> set[str]:
-        stored = self.partitions()
-        return stored & self._partitions_of(rows) if stored else stored
-
-    def _not_reached(self, partitions: set[str], rows: DataFrame) -> set[str]:
-        if not partitions:
-            return partitions
-        return partitions - self._partitions_of(self._with_partition(rows).where(self._in(partitions)))
+    def _overwrite(self, partitions: Collection[str], rows: DataFrame) -> None:
+        """Put `rows` in the place of some partitions. One whose files outlast the write was given no row."""
+        old_files = {value: any_file_in(self.spark, self._folder(value)) for value in partitions}
+        self._insert(rows, overwrite=True)
+        self._clear([value for value, file in old_files.items() if file and path_exists(self.spark, file)])
 
     def _clear(self, partitions: Collection[str]) -> None:
         """Empty partitions by name, since a dynamic overwrite leaves alone any partition that it has no row for."""
-        columns = ", ".join(f"`{name}`" for name in self._stored().columns if name != self._partition)
         for value in sorted(partitions):
             self.spark.sql(
-                f"INSERT OVERWRITE {self.name} PARTITION ({self._partition} = {{value}}) SELECT {columns} FROM {{none}}",
+                f"INSERT OVERWRITE {self.name} PARTITION ({self._partition} = {{value}}) SELECT * FROM {{no_rows}}",
                 value=value,
-                none=self.spark.createDataFrame([], self._stored().schema).limit(0),
+                no_rows=self.spark.createDataFrame([], self._stored().drop(self._partition).schema).limit(0),
             )
 
 
@@ -150,17 +158,24 @@ class VersionedTable(Table):
 
     An update therefore costs as much as the rows it changes, however old they are. A key is removed by appending a
     row marked `withdrawn`. `insert_id` orders imported rows whose versions tie, and `rows_dropped` records how many
-    rows of the key the last compaction removed.
+    rows of the key the last compaction removed. One write must not hold a key twice.
     """
 
     def history(self, days: DateRange = ALL_DAYS) -> DataFrame:
         """Every stored version of the rows dated within `days`. Right after a rebuild there is one per key."""
-        months = DateRange(days.start and days.start.replace(day=1), days.end)
-        return self._stored().where(months.covers(MONTH) & days.covers(self.layout.monthly_by)).drop(MONTH)
+        return self._stored_within(days).drop(MONTH)
 
     def read(self, days: DateRange = ALL_DAYS) -> DataFrame:
-        """The current row of each key dated within `days`."""
-        return self._current(self.history(days))
+        """The current row of each key dated within `days`. Call it again after the next write.
+
+        Only months that were written to more than once since their last rebuild or compaction are shuffled to pick
+        the newest versions. All others, as a rule the bulk of the table, are simply scanned.
+        """
+        stored = self._stored_within(days)
+        if self.layout.monthly_by not in self.layout.key:
+            return self._current(stored)
+        updated = F.col(MONTH).isin(_updated_months(stored))
+        return self._live(stored.where(~updated)).union(self._current(stored.where(updated)))
 
     def written_at(self, version: datetime) -> DataFrame:
         """The rows that one write stored, with their version."""
@@ -182,6 +197,8 @@ class VersionedTable(Table):
 
         The part is what `in_scope` selects, by key columns, from the stored rows dated within `days`.
         """
+        if not self.partitions():
+            return self.upsert(rows)
         key = list(self.layout.key)
         values = F.struct(*(F.col(field.name).cast(field.dataType).alias(field.name) for field in self._value_fields()))
         new = rows.select(*key, values.alias("new"))
@@ -207,18 +224,22 @@ class VersionedTable(Table):
     def _stored_columns(self) -> str:
         return f"{self.layout.columns}, {VERSION_COLUMNS}, {MONTH} date"
 
-    def _value_fields(self) -> list:
+    def _stored_within(self, days: DateRange) -> DataFrame:
+        months = DateRange(days.start and days.start.replace(day=1), days.end)
+        return self._stored().where(months.covers(MONTH) & days.covers(self.layout.monthly_by))
+
+    def _value_fields(self) -> list[StructField]:
         return [field for field in self.schema if field.name not in self.layout.key]
 
     def _current(self, history: DataFrame) -> DataFrame:
-        newest = latest_version(history, self.layout.key, VERSION_ORDER)
+        return self._live(latest_version(history, self.layout.key, VERSION_ORDER))
+
+    def _live(self, newest: DataFrame) -> DataFrame:
         return newest.where(~F.col("withdrawn")).select(*self.schema.names)
 
     def _rewrite(self, rows: DataFrame, in_key_ranges: bool) -> None:
-        emptied = self._not_reached(self.partitions(), rows)
         rows = self._conformed(rows)
-        self._insert(rows if in_key_ranges else rows.repartitionByRange(MONTH, *self.layout.key), overwrite=True)
-        self._clear(emptied)
+        self._overwrite(self.partitions(), rows if in_key_ranges else rows.repartitionByRange(MONTH, *self.layout.key))
 
     def _next_version(self) -> datetime:
         """The current time, or the second after a stored version that lies ahead of the clock."""
@@ -230,5 +251,14 @@ class VersionedTable(Table):
 
 
 def _stamped(rows: DataFrame, version: datetime, withdrawn: Column) -> DataFrame:
-    unset = F.lit(None)
-    return rows.withColumns({"version": F.lit(version), "insert_id": unset, "withdrawn": withdrawn, "rows_dropped": unset})
+    return rows.withColumns(
+        {"version": F.lit(version), "insert_id": F.lit(None), "withdrawn": withdrawn, "rows_dropped": F.lit(None)}
+    )
+
+
+def _updated_months(stored: DataFrame) -> list[date]:
+    """The months in which a key may have several rows: those that are not the work of one write or one compaction."""
+    one_write = (F.min("version") == F.max("version")) & (F.count("insert_id") == 0)
+    one_compaction = F.count("rows_dropped") == F.count("*")
+    months = stored.groupBy(MONTH).agg((one_write | one_compaction).alias("settled"))
+    return [month for month, settled in months.collect() if not settled]

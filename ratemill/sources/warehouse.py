@@ -44,8 +44,8 @@ class Warehouse:
     @cached_property
     def raw_quotes(self) -> Table:
         """The raw zone: each source's landed sheet of a day, one text row per quote, one folder per day."""
-        columns = f"{schemas.RAW_QUOTES}, extra_fields map<string,string>, quote_no int, fetch_id bigint, fetched_at timestamp"
-        return self.open(Table, "raw", "quotes", Layout(columns, ("source_id", "quote_no"), partition_by="feed_date"))
+        layout = Layout(schemas.RAW_ZONE, ("source_id", "quote_no"), partition_by="feed_date")
+        return self.open(Table, "raw", "quotes", layout)
 
     @cached_property
     def currencies(self) -> Table:

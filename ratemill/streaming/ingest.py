@@ -1,23 +1,19 @@
 """Streams that fill the raw zone and the rate table."""
 
+import zlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from ratemill.operators import quotes
-from ratemill.operators.changes import date_span
 from ratemill.plans.landing import land_feed
-from ratemill.plans.loading import load_entries
+from ratemill.plans.loading import load_tallies
 from ratemill.schemas import FEED_DAY, TRACKED_CODES
-from ratemill.session import broadcast_if_small
+from ratemill.session import broadcast_with_span
 from ratemill.sources.warehouse import Warehouse
 from ratemill.streaming.journal import Journal
 from ratemill.streaming.runner import run_available
 
-ENTRY_COLUMNS = """
-    source_id bigint, feed_date date, landed_at timestamp,
-    char_code string, nominal int, value decimal(10,4), fault string"""
-
 
 def land_available(warehouse: Warehouse, fetches: DataFrame) -> None:
     """Land the fetches that arrived since the last run. A late fetch never displaces a newer one."""
@@ -28,14 +24,16 @@ def load_available(warehouse: Warehouse, raw: DataFrame, codes: Sequence[str] =
     """Load the raw quotes that arrived since the last run into the rate table.
 
     A landing's rows may come in different batches, and a late row can spoil a landing that is already loaded, which
-    brings back the one before it. So typed rows are kept, and each source day that a batch touches is judged anew.
+    brings back the one before it. So each batch's tallies are kept, and every source day that it touches is judged
+    anew. Tallies cover only `codes`, so a run with other codes starts over from the first file.
     """
-    journal = Journal(warehouse, "landing_entries", ENTRY_COLUMNS, dated_by="feed_date")
+    name = f"load_rates_{zlib.crc32(repr(list(codes)).encode()):08x}"
+    journal = Journal(warehouse, name, quotes.TALLY_COLUMNS, dated_by="feed_date")
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        entries = journal.record(quotes.landing_entries(batch, codes), batch_id)
-        touched = broadcast_if_small(entries.select(*FEED_DAY).distinct())
-        known = journal.read().where(date_span(touched, "feed_date").covers("feed_date"))
-        load_entries(warehouse, known.join(touched, list(FEED_DAY), "left_semi"), codes, quotes.source_days(touched))
+        arrived = journal.record(quotes.tally_landings(batch, codes), batch_id)
+        touched, days = broadcast_with_span(arrived.select(*FEED_DAY).distinct(), "feed_date")
+        parts = journal.read().where(days.covers("feed_date")).join(touched, list(FEED_DAY), "left_semi")
+        load_tallies(warehouse, quotes.merge_tallies(parts, codes), codes, quotes.source_days(touched))
 
-    run_available(warehouse, "load_rates", raw, load)
+    run_available(warehouse, name, raw, load)

@@ -18,7 +18,9 @@ STATE_SETTINGS = {
 }
 
 
-def run_available(warehouse: Warehouse, name: str, stream: DataFrame, apply: Callable[[DataFrame, int], object]) -> None:
+def run_available(
+    warehouse: Warehouse, name: str, stream: DataFrame, apply: Callable[[DataFrame, int], object]
+) -> None:
     """Pass everything that arrived since the last run to `apply`, a numbered batch at a time, then return.
 
     Progress is kept in the warehouse under `name`. After a stop Spark offers the unfinished batch again with the same

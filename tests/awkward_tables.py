@@ -11,8 +11,10 @@ from tests.helpers import add_file, at, day, fetch, price, quote, series, sheet
 FIRST_DAY, DAYS = -90, 166
 HUGE = "999999.9999"
 
-BAD_VALUES = ["", " ", "н/д", "NaN", "1 234,5", "1,234.5", "1e3", ",5", "5,", "12,5\n", "\t12,5", "١٢", "--1", "1000000", "999999,99995"]
-GOOD_VALUES = [None, " 12,5 ", "+7", "-3,00005", "0", "999999,99994", "0" * 45 + "1,5", "2," + "4" * 60, "54.3250", "0,00004"]
+MALFORMED_VALUES = ["", " ", "н/д", "NaN", "1 234,5", "1,234.5", "1e3", ",5", "5,", "12,5\n", "\t12,5", "١٢", "--1"]
+LONG_VALUES = ["0" * 45 + "1,5", "2," + "4" * 60]
+BAD_VALUES = [*MALFORMED_VALUES, "1000000", "999999,99995"]
+GOOD_VALUES = [None, " 12,5 ", "+7", "-3,00005", "0", "999999,99994", *LONG_VALUES, "54.3250", "0,00004"]
 BAD_NOMINALS = ["", "0", "000", "1,0", "-1", "+1", "1234567890", "1 ед.", "10\n"]
 GOOD_NOMINALS = [None, "1", " 010 ", "100", "999999999"]
 

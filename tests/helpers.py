@@ -84,7 +84,9 @@ def series(prices: Iterable, source: int = 1, code: str = "USD", first_day: int
     return [rate(number, value, source, code) for number, value in enumerate(prices, first_day)]
 
 
-def quote(code: str | None, value: str | None, nominal: str | None = "1", on: int = 0, minute: float = 0, source: int = 1) -> tuple:
+def quote(
+    code: str | None, value: str | None, nominal: str | None = "1", on: int = 0, minute: float = 0, source: int = 1
+) -> tuple:
     """A row of `raw_quotes`, landed at a minute of its day."""
     return source, day(on), at(on, minute), "V1", "001", code, nominal, "name", value
 
@@ -96,10 +98,13 @@ def sheet(*quotes: tuple[str, str], encoding: str = "windows-1251") -> bytes:
         f"<Name>Валюта</Name><Value>{value}</Value></Valute>"
         for number, (code, value) in enumerate(quotes)
     )
-    return f'<?xml version="1.0" encoding="{encoding}"?><ValCurs Date="29.12.2023">{elements}</ValCurs>'.encode(encoding)
+    declaration = f'<?xml version="1.0" encoding="{encoding}"?>'
+    return f'{declaration}<ValCurs Date="29.12.2023">{elements}</ValCurs>'.encode(encoding)
 
 
-def fetch(fetch_id: int, body: bytes | None, on: int = 0, minute: float = 0, source: int = 1, status: int | None = 200) -> tuple:
+def fetch(
+    fetch_id: int, body: bytes | None, on: int = 0, minute: float = 0, source: int = 1, status: int | None = 200
+) -> tuple:
     """A row of `feed_documents`, fetched at a minute of its day."""
     return fetch_id, source, day(on), at(on, minute), status, body
 

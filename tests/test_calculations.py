@@ -1,5 +1,6 @@
 """Worked examples of the rules for parsing, rounding, bars and scores."""
 
+import statistics
 from datetime import date
 from decimal import Decimal
 
@@ -97,5 +98,14 @@ def test_other_price_tables_and_scoring_rules_can_be_used(spark):
     closes = spark.createDataFrame(rows, "ticker string, traded date, close decimal(10,4)")
     columns = SeriesColumns(("ticker",), "traded", "close")
     scored = rate_volatility(closes, Scoring(frame_rows=3, threshold=1.41, rule=PRECISE, series=columns))
-    assert rows_of(scored.select("traded", "daily_return_pct", "is_anomaly")) == [(day(2), 0, None), (day(3), Decimal("1.3717"), 1)]
+    flags = rows_of(scored.select("traded", "daily_return_pct", "is_anomaly"))
+    assert flags == [(day(2), 0, None), (day(3), Decimal("1.3717"), 1)]
     assert rows_of(weekly_rates(closes, series=columns).select("ticker", "close_rate")) == [("ACME", price(91.2345))]
+
+
+def test_returns_too_large_to_square_in_64_bits_leave_no_trace_once_out_of_the_frame(spark):
+    prices = ["0.0001", "999999.9999", *[10] * 31]
+    scored = rate_volatility(frame(spark, "rates", series(prices))).select("rate_date", "rolling_volatility_30d")
+    returns = [999999999800, -100, *[0] * 30]
+    expected = [statistics.pstdev(returns[max(end - 30, 0) : end]) for end in range(29, 33)]
+    assert [volatility for _, volatility in rows_of(scored)] == pytest.approx(expected, rel=1e-12, abs=0)

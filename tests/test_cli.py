@@ -38,7 +38,8 @@ def test_a_day_goes_from_an_xml_file_to_the_marts(run, tmp_path):
 def test_parquet_files_with_the_feeds_field_names_load(run, tmp_path):
     folder = tmp_path / "bucket" / "currencies" / f"date={day(0)}"
     folder.mkdir(parents=True)
-    pq.write_table(pa.table({"CharCode": ["JPY"], "Nominal": ["100"], "Value": ["54,3250"]}), folder / "currencies.parquet")
+    quotes = pa.table({"CharCode": ["JPY"], "Nominal": ["100"], "Value": ["54,3250"]})
+    pq.write_table(quotes, folder / "currencies.parquet")
     run("setup")
     rates = run("backfill", "--archive", tmp_path / "bucket", "--source-id", 7).rates.read()
     assert rows_of(rates.select("source_id", "rate_date", "rate_per_unit")) == [(7, day(0), price(0.5433))]

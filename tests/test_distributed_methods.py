@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ratemill import session
 from ratemill.operators.components import connected_components
 from ratemill.operators.market import off_market_rates
-from ratemill.operators.medians import exact_medians
+from ratemill.operators.medians import even_buckets, exact_medians, widening_buckets
 from ratemill.operators.revisions import quote_revisions
 from ratemill.operators.risk import ewma_volatility
 from ratemill.queries.feeds_sql import QUOTE_REVISIONS
@@ -19,12 +19,16 @@ from ratemill.sources.datasets import read_table
 from tests.helpers import add_file, assert_same_rows, frame, quote, rows_of, run_sql, series
 
 
-@pytest.mark.parametrize("bucket_width", [1, 7, 10_000])
-def test_medians_do_not_depend_on_the_bucket_width(spark, bucket_width):
+@pytest.mark.parametrize(
+    ("buckets", "lowest"),
+    [(even_buckets(1), -40), (even_buckets(7), -40), (even_buckets(10_000), -40), (widening_buckets(0.3), 0)],
+    ids=["fine", "coarse", "single", "widening"],
+)
+def test_medians_do_not_depend_on_the_buckets(spark, buckets, lowest):
     chance = random.Random(2)
-    groups = {size: [chance.randint(-40, 40) for _ in range(size)] for size in (1, 2, 3, 4, 10, 11, 600)}
+    groups = {size: [chance.randint(lowest, 40) for _ in range(size)] for size in (1, 2, 3, 4, 10, 11, 600)}
     rows = [(key, value) for key, values in groups.items() for value in [*values, None]] + [(0, None)]
-    medians = exact_medians(spark.createDataFrame(rows, "key int, x long"), ["key"], F.col("x"), bucket_width)
+    medians = exact_medians(spark.createDataFrame(rows, "key int, x long"), ["key"], F.col("x"), buckets)
     assert rows_of(medians) == [(key, len(values), 2 * statistics.median(values)) for key, values in groups.items()]
 
 
@@ -41,7 +45,8 @@ def test_busy_days_have_the_same_revisions_when_sliced(spark, tmp_path, slice_se
     polled = [quote("USD", chance.choice("aaabbc"), minute=chance.randrange(400)) for _ in range(500)]
     steady = [quote("EUR", "a" if minute < 77 else "b", minute=minute) for minute in range(150)]
     add_file(tmp_path, "raw_quotes", [*polled, *steady, quote("USD", "a", on=1), quote("USD", None), quote(None, "a")])
-    revisions = quote_revisions(read_table(spark, str(tmp_path), "raw_quotes"), busy_rows=10, slice_seconds=slice_seconds)
+    raw = read_table(spark, str(tmp_path), "raw_quotes")
+    revisions = quote_revisions(raw, busy_rows=10, slice_seconds=slice_seconds)
     assert_same_rows(revisions, run_sql(str(tmp_path), QUOTE_REVISIONS))
 
 

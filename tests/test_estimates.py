@@ -12,7 +12,9 @@ from tests.helpers import rows_of, run_sql
 
 
 def test_quantiles_have_nearly_the_right_rank(spark, data_dir):
-    sql = f"SELECT char_code, {period('month')}, list(CAST(bp AS BIGINT)) FROM {returns()} WHERE bp IS NOT NULL GROUP BY ALL"
+    sql = f"""
+        SELECT char_code, {period("month")}, list(CAST(bp AS BIGINT))
+        FROM {returns()} WHERE bp IS NOT NULL GROUP BY ALL"""
     estimated = rows_of(risk.approx_return_quantiles(spark, data_dir))
     for (code, month, count, *estimates), (*key, steps) in zip(estimated, rows_of(run_sql(data_dir, sql)), strict=True):
         assert [code, month, count] == [*key, len(steps)]
@@ -55,7 +57,8 @@ def test_neighbours_of_few_series_are_exact(spark, data_dir):
     sql = f"""
         SELECT source_id, char_code, list(100 * (ratio - 1) ORDER BY rate_date) AS profile
         FROM {returns(recent)} WHERE rn > 1 GROUP BY ALL HAVING count(*) = 30"""
-    assert close_share(models.approx_nearest_series(spark, data_dir).toPandas(), run_sql(data_dir, sql).to_pandas()) == 1
+    found = models.approx_nearest_series(spark, data_dir)
+    assert close_share(found.toPandas(), run_sql(data_dir, sql).to_pandas()) == 1
 
 
 def test_neighbours_in_a_crowded_currency_are_close_even_if_a_third_are_copies(spark):
@@ -63,6 +66,7 @@ def test_neighbours_in_a_crowded_currency_are_close_even_if_a_third_are_copies(s
     points = random.normal(size=(3, 30))[random.integers(3, size=3000)]
     points[1000:] += random.normal(size=(2000, 30)) * random.uniform(0.05, 0.3, size=(2000, 1))
     points[:1000] = 0
-    profiles = pd.DataFrame({"source_id": range(3000), "char_code": ["USD"] * 2997 + ["EUR"] * 3, "profile": points.tolist()})
+    codes = ["USD"] * 2997 + ["EUR"] * 3
+    profiles = pd.DataFrame({"source_id": range(3000), "char_code": codes, "profile": points.tolist()})
     found = nearest_series(spark.createDataFrame(profiles), block_size=128)
     assert close_share(found.toPandas(), profiles) >= 0.9

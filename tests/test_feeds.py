@@ -30,9 +30,13 @@ class Fetch:
 
     def __post_init__(self):
         self.quotes, self.document_date = [], None
-        self.reason = "no_response" if self.http_status is None else "http_error" if self.http_status >= 400 else self._read()
+        self.reason = self._read()
 
     def _read(self) -> str | None:
+        if self.http_status is None:
+            return "no_response"
+        if self.http_status >= 400:
+            return "http_error"
         try:
             root = minidom.parseString(self.body or b"").documentElement
         except (ExpatError, LookupError):
@@ -123,7 +127,8 @@ def test_every_field_is_counted(spark, data_dir, fetches):
             for name in quote:
                 seen[one.source_id, name].append(one.request_date)
     expected = [
-        (source, name, len(days), totals[source] - len(days), min(days), max(days)) for (source, name), days in seen.items()
+        (source, name, len(days), totals[source] - len(days), min(days), max(days))
+        for (source, name), days in seen.items()
     ]
     assert_same_rows(feeds.feed_field_drift(spark, data_dir), expected)
 
@@ -168,6 +173,9 @@ def test_a_folder_of_xml_files_lands_with_its_further_fields(spark, warehouse, t
     land_feed(warehouse, scan_feed_xml(spark, str(tmp_path / "archive"), DateRange(end=day(1)), source_id=9))
 
     stored = warehouse.raw_quotes.read().select("source_id", "feed_date", "num_code", "name", "value", "extra_fields")
-    assert rows_of(stored) == [(5, day(1), "036", "Валюта", "2", None), (9, day(0), "036", "Валюта", "90,1234", [("Desk", "7")])]
+    assert rows_of(stored) == [
+        (5, day(1), "036", "Валюта", "2", None),
+        (9, day(0), "036", "Валюта", "90,1234", [("Desk", "7")]),
+    ]
     assert warehouse.raw_quotes.partitions() == {"2024-01-01", "2024-01-02"}
     assert rows_of(warehouse.refused_fetches.read().select("fetch_id", "reason")) == [(12, "no_response")]

@@ -69,7 +69,8 @@ def test_a_backfill_resumes_after_a_stop_and_notices_late_landings(spark, wareho
     reopened = Warehouse(spark, warehouse.root, "resumed_backfill")
     assert loading.backfill_rates(reopened, raw) == [day(2), day(3)]
     assert loading.backfill_rates(reopened, raw) == []
-    assert loading.backfill_rates(reopened, frame(spark, "raw_quotes", [*quotes, quote("USD", "7", on=1, minute=9)])) == [day(1)]
+    landed_again = frame(spark, "raw_quotes", [*quotes, quote("USD", "7", on=1, minute=9)])
+    assert loading.backfill_rates(reopened, landed_again) == [day(1)]
     assert rows_of(reopened.rates.read().select("value")) == [(0,), (2,), (3,), (7,)]
 
 
@@ -102,10 +103,12 @@ def test_a_reload_leaves_both_marts_equal_to_a_rebuild(spark, warehouse):
 
     corrected, added_to_sparse = quote("USD", "50", on=20), quote("USD", "12", on=134, source=2)
     withdrawn_in_warm_up, withdrawn_week = quote("AUD", "1", on=3, source=3), quote("EUR", "1", on=60, source=4)
-    chain.load_to_marts(warehouse, frame(spark, "raw_quotes", [corrected, added_to_sparse, withdrawn_in_warm_up, withdrawn_week]))
+    quotes = [corrected, added_to_sparse, withdrawn_in_warm_up, withdrawn_week]
+    chain.load_to_marts(warehouse, frame(spark, "raw_quotes", quotes))
     assert_marts_equal_a_rebuild(warehouse, warehouse.rates.read())
     rewritten = warehouse.volatility.history().groupBy("source_id", "rate_date").count().where("count > 1")
-    assert rows_of(rewritten.where("source_id IN (1, 5)").agg(F.min("rate_date"), F.max("rate_date"))) == [(day(29), day(50))]
+    rewritten_span = rewritten.where("source_id IN (1, 5)").agg(F.min("rate_date"), F.max("rate_date"))
+    assert rows_of(rewritten_span) == [(day(29), day(50))]
 
 
 def test_repairs_leave_both_marts_equal_to_a_rebuild(spark, warehouse, data_dir):

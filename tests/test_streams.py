@@ -105,7 +105,8 @@ def test_a_late_rate_withdraws_an_alert(warehouse, deliver):
 
 
 def test_a_late_failure_joins_two_outages(warehouse, deliver):
-    deliver(outages.update_outages, "feed_documents", [fetch(1, None, status=None), fetch(2, None, minute=60, status=500)])
+    an_hour_apart = [fetch(1, None, status=None), fetch(2, None, minute=60, status=500)]
+    deliver(outages.update_outages, "feed_documents", an_hour_apart)
     assert warehouse.outages.read().count() == 2
     deliver(outages.update_outages, "feed_documents", [fetch(3, None, minute=30, status=400)])
     assert rows_of(warehouse.outages.read()) == [(1, at(0), at(0, 60), 3, 1)]

@@ -62,7 +62,8 @@ def test_a_new_version_wins_even_over_one_from_the_future(warehouse, rows):
 def test_syncing_writes_only_differences_and_compaction_drops_the_rest(warehouse, rows):
     table = warehouse.open(VersionedTable, "test", "amounts", MONTHLY)
     table.rebuild(rows((1, 0, 10), (1, 1, None), (1, 2, 30), (1, 40, 40), (2, 1, 50)))
-    version = table.sync(rows((1, 1, None), (1, 2, None), (1, 3, 60)), DateRange(day(1)), lambda stored: stored.where("id = 1"))
+    wanted = rows((1, 1, None), (1, 2, None), (1, 3, 60))
+    version = table.sync(wanted, DateRange(day(1)), lambda stored: stored.where("id = 1"))
     expected = rows_of(rows((1, 0, 10), (1, 1, None), (1, 2, None), (1, 3, 60), (2, 1, 50)))
     assert rows_of(table.read()) == expected
     assert rows_of(table.written_at(version).select("day")) == [(day(2),), (day(3),)]
@@ -79,3 +80,29 @@ def test_a_rebuild_replaces_everything_and_sorts_each_file(spark, warehouse, row
     for file in table.history().inputFiles():
         keys = spark.read.parquet(file).select("id", "day").collect()
         assert keys == sorted(keys)
+
+
+def test_only_months_with_several_writes_are_shuffled_on_reading(warehouse, rows, capsys):
+    def is_shuffled(days: DateRange) -> bool:
+        table.read(days).explain()
+        return "Exchange" in capsys.readouterr().out
+
+    january, february = DateRange(end=day(30)), DateRange(start=day(31))
+    table = warehouse.open(VersionedTable, "test", "amounts", MONTHLY)
+    table.rebuild(rows((1, 0, 10), (1, 40, 20), (2, 40, 30)))
+    for amount in (21, 22):
+        table.upsert(rows((1, 40, amount)))
+        assert not is_shuffled(january) and is_shuffled(february)
+        assert rows_of(table.read().select("amount")) == [(10,), (amount,), (30,)]
+        table.compact()
+        assert not is_shuffled(february)
+        assert rows_of(table.read().select("amount")) == [(10,), (amount,), (30,)]
+
+
+def test_a_key_that_moves_to_another_month_is_read_once(warehouse, rows):
+    table = warehouse.open(VersionedTable, "test", "amounts", Layout(COLUMNS, ("id",), monthly_by="day"))
+    table.upsert(rows((1, 0, 10)))
+    table.upsert(rows((1, 40, 20)))
+    assert rows_of(table.read()) == [(1, day(40), 20)]
+    table.compact()
+    assert rows_of(table.history().select("amount")) == [(20,)]
