@@ -2,8 +2,10 @@
 
 import argparse
 import inspect
+import json
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +16,7 @@ from ratemill.queries import chains, feeds, loads, market, models, risk, series,
 from ratemill.queries import marts as mart_queries
 from ratemill.session import build_session
 from ratemill.sources.archive import scan_feed_xml, scan_raw
+from ratemill.sources.database import Database, DatabaseRates
 from ratemill.sources.datasets import read_table, stream_table
 from ratemill.sources.warehouse import Warehouse
 from ratemill.streaming.ingest import land_available, load_available
@@ -32,7 +35,10 @@ STREAMS = {
 
 
 class Jobs:
-    """The commands that work on a warehouse. Input comes from `--archive`, else `--data`, else the warehouse itself."""
+    """The commands that work on a warehouse.
+
+    Input comes from `--archive` or `--database`, else from `--data`, else from the warehouse itself.
+    """
 
     def __init__(self, spark: SparkSession, options: argparse.Namespace) -> None:
         self.spark = spark
@@ -75,10 +81,21 @@ class Jobs:
         """Run the chain over the days that are unfinished or have been fetched again."""
         chain.catch_up(self.warehouse, self._fetches(), self._days(), self.options.days_per_step)
 
+    def publish(self) -> None:
+        """Replace days of the rate table in a relational database by those of the warehouse or of --data."""
+        table = self._database_rates()
+        if self.options.create:
+            table.create()
+        table.replace_days(self._stored_rates(), self._days())
+
     def marts(self) -> None:
         """Rebuild the weekly mart and build or extend the volatility mart."""
         marts.run_daily_marts(self.warehouse, self._rates(), self.options.run_date)
 
+    def rebuild(self) -> None:
+        """Replace the weekly and the volatility mart by what all history gives."""
+        marts.rebuild_marts(self.warehouse, self._rates())
+
     def refresh_week(self) -> None:
         """Recompute the run date's week in the weekly mart."""
         marts.refresh_weekly_mart(self.warehouse, self._rates(), self.options.run_date)
@@ -123,6 +140,13 @@ class Jobs:
         return self._table("raw_quotes") if self.options.data else self.warehouse.raw_quotes.read()
 
     def _rates(self) -> DataFrame:
+        return self._database_rates().read() if self.options.database else self._stored_rates()
+
+    def _database_rates(self) -> DatabaseRates:
+        settings = json.loads(self.options.database.read_text(encoding="utf-8"))
+        return DatabaseRates(Database(self.spark, **settings), self.options.database_table)
+
+    def _stored_rates(self) -> DataFrame:
         return self._table("rates") if self.options.data else self.warehouse.rates.read()
 
 
@@ -167,15 +191,26 @@ def _parser() -> argparse.ArgumentParser:
         add_job(job)
     for job in (Jobs.land, Jobs.load, Jobs.backfill, Jobs.quarantine, Jobs.reload, Jobs.chain, Jobs.catch_up):
         command = add_job(job)
-        command.add_argument("--start", type=date.fromisoformat, help="first day (default: the earliest)")
-        command.add_argument("--end", type=date.fromisoformat, help="last day (default: the latest)")
+        _add_days(command)
         command.add_argument("--archive", help="a fetcher's folder of dated files")
         command.add_argument("--source-id", type=int, default=0, help="source of archived files that name none")
         if job in (Jobs.backfill, Jobs.catch_up):
             command.add_argument("--days-per-step", type=int, default=31, help="days done between records of progress")
     for job in (Jobs.marts, Jobs.refresh_week, Jobs.score_levels):
-        add_job(job).add_argument("--run-date", type=date.fromisoformat, default=utc_now().date(), help="default: today")
-    add_job(Jobs.repair).add_argument("--built-at", type=_instant, required=True, help="time of the last build")
+        command = add_job(job)
+        _add_database(command)
+        command.add_argument("--run-date", type=date.fromisoformat, default=utc_now().date(), help="default: today")
+    _add_database(add_job(Jobs.rebuild))
+
+    repair = add_job(Jobs.repair)
+    _add_database(repair)
+    repair.add_argument("--built-at", type=_instant, required=True, help="time of the last build")
+
+    publish = add_job(Jobs.publish)
+    _add_days(publish)
+    _add_database(publish, required=True)
+    publish.add_argument("--create", action="store_true", help="create the database table first")
+
     stream = add_job(Jobs.stream)
     stream.add_argument("stream", choices=STREAMS)
     stream.add_argument("--files-per-batch", type=int, help="default: all new files in one batch")
@@ -187,6 +222,18 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _add_days(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--start", type=date.fromisoformat, help="first day (default: the earliest)")
+    command.add_argument("--end", type=date.fromisoformat, help="last day (default: the latest)")
+
+
+def _add_database(command: argparse.ArgumentParser, required: bool = False) -> None:
+    """Connection settings come from a file, so that no password shows in the list of processes."""
+    about = 'JSON file with the JDBC "url" and, if needed, "properties" and "connections"'
+    command.add_argument("--database", type=Path, required=required, help=about)
+    command.add_argument("--database-table", default="rates", help="default: %(default)s")
+
+
 def _instant(text: str) -> datetime:
     """An ISO time, taken as UTC unless it says otherwise."""
     instant = datetime.fromisoformat(text)

@@ -14,6 +14,7 @@ from ratemill.functions.dates import utc_date
 from ratemill.functions.parsing import rate_per_unit
 from ratemill.functions.rolling import RATE_SERIES, rolling_median
 from ratemill.operators.market import market_medians
+from ratemill.operators.skew import look_up
 from ratemill.schemas import MARKET_DAY, RATE_KEY
 from ratemill.session import broadcast_if_small, checkpointed, small_frame
 
@@ -34,7 +35,7 @@ def rank_suspects(rates: DataFrame, sources: DataFrame) -> DataFrame:
     signals = checkpointed(_signal_strengths(rates).join(kinds, "source_id", "left").fillna("unknown", "kind"))
     profiles = checkpointed(_scored_profiles(checkpointed(signals.groupBy(*PROFILE).count())))
     ranked = profiles.join(_score_ranks(profiles), "outlier_score")
-    return signals.join(broadcast_if_small(ranked), list(PROFILE)).select(
+    return look_up(signals, ranked, PROFILE).select(
         *RATE_KEY, "rate_per_unit", "outlier_score", "main_signal", "suspect_rank"
     )
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratemill.operators.skew import look_up
 from ratemill.session import checkpointed
 
 
@@ -24,13 +25,13 @@ def _lowest_neighbours(links: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Move the low end of each link on to that end's own lowest neighbour."""
-    onward = links.join(_lowest_neighbours(links).withColumnRenamed("high", "low"), "low", "left")
+    onward = look_up(links, _lowest_neighbours(links).withColumnRenamed("high", "low"), ["low"], "left")
     return onward.select("high", F.coalesce("lowest", "low").alias("low"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its lower neighbours to the lowest of them."""
-    joined = links.join(_lowest_neighbours(links), "high")
+    joined = look_up(links, _lowest_neighbours(links), ["high"])
     relinked = joined.select(F.explode(F.array("high", "low")).alias("high"), F.col("lowest").alias("low"))
     return relinked.where(F.col("high") != F.col("low")).distinct()
 

@@ -5,7 +5,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratemill.session import broadcast_if_small
+from ratemill.session import checkpointed, fits_broadcast
+
+# A group's histogram has at most about this many buckets from the second pass on.
+MAX_BUCKETS = 100_000
 
 # Gives a value the number of its bucket. A greater value must never get a lower number.
 Buckets = Callable[[Column], Column]
@@ -24,29 +27,51 @@ def widening_buckets(growth: float) -> Buckets:
 def exact_medians(rows: DataFrame, key: Sequence[str], value: Column, buckets: Buckets) -> DataFrame:
     """Per non-null key, the `value_count` of non-null values and `twice_median`, the sum of the middle two.
 
-    Spark's `median` holds a whole group in one task's memory. Here a first pass counts values per bucket and finds
-    the buckets in which the middle ranks fall; a second pass counts each different value of those buckets only. Both
-    passes aggregate before they shuffle, so no task sees more than a histogram. The buckets affect speed alone.
+    Spark's `median` holds a whole group in one task's memory. Here a pass counts values per bucket and finds the
+    bucket in which the middle ranks fall, and the next pass looks into that bucket only: value by value if it is small,
+    else through finer buckets. Every pass aggregates before it shuffles, so no task sees more than a histogram.
+    `buckets` serve the first pass and affect speed alone.
     """
     values = rows.select(*key, value.alias("value")).where(F.col("value").isNotNull())
-    values = values.withColumn("bucket", buckets(F.col("value")))
-    group = Window.partitionBy(*key)
-    total = F.col("value_count")
-    lower_rank, upper_rank = F.floor((total + 1) / 2), F.floor(total / 2) + 1
+    value, low, high, size = F.col("value"), F.col("low"), F.col("high"), F.col("size")
+    finer_bucket = F.when(size <= MAX_BUCKETS, value).otherwise(F.floor((value - low) / (high - low) * MAX_BUCKETS))
+    is_open = F.col("twice_median").isNull()
+
+    whole_groups = values.withColumns({"value_count": F.lit(None).cast("long"), "below": F.lit(0)})
+    middles = _middle_buckets(whole_groups, key, buckets(value))
+    while True:
+        middles = checkpointed(middles)
+        unsettled = middles.where(is_open)
+        groups, large_groups = unsettled.agg(F.count("*"), F.count_if(size > MAX_BUCKETS)).first()
+        ranges = F.broadcast(unsettled) if fits_broadcast(groups) else unsettled
+        candidates = values.join(ranges, list(key)).where(value.between(low, high))
+        middles = middles.where(~is_open).union(_middle_buckets(candidates, key, finer_bucket))
+        if not large_groups:
+            return middles.select(*key, "value_count", "twice_median")
+
+
+def _middle_buckets(candidates: DataFrame, key: Sequence[str], bucket: Column) -> DataFrame:
+    """Narrow each group down to the `size` values from `low` to `high` that hold its middle, with `below` under them.
 
-    histogram = values.groupBy(*key, "bucket").count()
-    ranked_buckets = histogram.withColumns(
+    `twice_median` is known once those values are all equal, or once the middle two fall in different buckets.
+    """
+    histogram = candidates.groupBy(*key, "value_count", "below", bucket).agg(
+        F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high")
+    )
+    group, total, below, size = Window.partitionBy(*key), F.col("value_count"), F.col("below"), F.col("size")
+    placed = histogram.withColumns(
         {
-            "value_count": F.sum("count").over(group),
-            "below": F.sum("count").over(group.orderBy("bucket")) - F.col("count"),
+            "value_count": F.coalesce(total, F.sum(size).over(group)),
+            "below": below + F.sum(size).over(group.orderBy("low")) - size,
         }
     )
-    below = F.col("below")
-    middle_buckets = ranked_buckets.where((below < upper_rank) & (below + F.col("count") >= lower_rank))
-
-    candidates = values.join(broadcast_if_small(middle_buckets.drop("count")), [*key, "bucket"])
-    ascending = group.orderBy("value")
-    last_rank = F.min("below").over(ascending) + F.sum("count").over(ascending)
-    ranked = candidates.groupBy(*key, total, "below", "value").count().withColumn("last_rank", last_rank)
-    lower, upper = (F.min(F.when(F.col("last_rank") >= rank, F.col("value"))) for rank in (lower_rank, upper_rank))
-    return ranked.groupBy(*key, total).agg((lower + upper).alias("twice_median"))
+    lower_rank, upper_rank = F.floor((total + 1) / 2), F.floor(total / 2) + 1
+    middle = placed.where((below < upper_rank) & (below + size >= lower_rank))
+    is_settled = (F.count("*") == 2) | (F.min("low") == F.max("high"))
+    return middle.groupBy(*key, total).agg(
+        F.min(below).alias("below"),
+        F.sum(size).alias("size"),
+        F.min("low").alias("low"),
+        F.max("high").alias("high"),
+        F.when(is_settled, F.min("high") + F.max("low")).alias("twice_median"),
+    )

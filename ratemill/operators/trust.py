@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ratemill.functions.dates import week_start
 from ratemill.operators.components import connected_components
 from ratemill.operators.returns import positive_prices
+from ratemill.operators.skew import look_up
 from ratemill.schemas import MARKET_DAY, SERIES
 from ratemill.session import broadcast_if_small, checkpointed
 
@@ -32,18 +33,14 @@ def mirror_groups(rates: DataFrame, min_different_prices: int = 5) -> DataFrame:
     )
     signature = ["char_code", "week", *WEEKDAY_PRICES]
     quoted_by = weeks.groupBy(signature).agg(F.min("source_id").alias("lowest"), F.count("*").alias("sources"))
-    links = weeks.join(quoted_by.where(F.col("sources") > 1), signature).select("source_id", "lowest")
+    links = look_up(weeks, quoted_by.where(F.col("sources") > 1), signature).select("source_id", "lowest")
 
     roots = connected_components(links).toDF("source_id", "root")
     followers = roots.groupBy(F.col("root").alias("group_id")).agg(F.count("*").alias("followers"))
-    return (
-        rates.select("source_id")
-        .distinct()
-        .join(roots, "source_id", "left")
-        .withColumn("group_id", F.coalesce("root", "source_id"))
-        .join(followers, "group_id", "left")
-        .select("source_id", "group_id", (F.coalesce("followers", F.lit(0)) + 1).alias("group_size"))
-    )
+    sources = rates.select("source_id").distinct().join(roots, "source_id", "left")
+    members = sources.select("source_id", F.coalesce("root", "source_id").alias("group_id"))
+    group_size = F.coalesce("followers", F.lit(0)) + 1
+    return look_up(members, followers, ["group_id"], "left").select(*members.columns, group_size.alias("group_size"))
 
 
 def trust_weights(rates: DataFrame, iterations: int = 10, min_sources: int = 3) -> DataFrame:

@@ -3,13 +3,13 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratemill.functions.dates import ALL_DAYS, DateRange
-from ratemill.operators.quotes import currency_codes
+from ratemill.operators.quotes import currency_codes, tally_landings
 from ratemill.plans.landing import land_feed
-from ratemill.plans.loading import load_rates
+from ratemill.plans.loading import load_rates, load_tallies
 from ratemill.plans.marts import update_marts
 from ratemill.plans.progress import work_off_days
 from ratemill.schemas import TRACKED_CODES
@@ -17,9 +17,13 @@ from ratemill.sources.warehouse import Warehouse
 
 
 def run_chain(warehouse: Warehouse, fetches: DataFrame, days: date | DateRange = ALL_DAYS) -> None:
-    """Land a range of days, load the warehouse's currencies from the stored raw zone, and update both marts."""
+    """Land a range of days, load the warehouse's currencies from the stored raw zone, and update both marts.
+
+    The rates follow the raw zone: a source day whose latest usable sheet is refused has none, even if an earlier run
+    loaded an earlier sheet. The outcome is therefore the same however the fetches are divided over runs.
+    """
     land_feed(warehouse, fetches, days)
-    load_to_marts(warehouse, warehouse.raw_quotes.read(), days, currency_codes(warehouse.currencies.read()))
+    _raw_zone_to_marts(warehouse, DateRange.of(days).covers("feed_date"))
 
 
 def load_to_marts(
@@ -36,11 +40,16 @@ def catch_up(
 
     Progress is kept in the warehouse, so a run that stopped at any point is resumed by calling this again.
     """
-    codes = currency_codes(warehouse.currencies.read())
 
     def run(step: list[date]) -> None:
         land_feed(warehouse, fetches.where(F.col("request_date").isin(step)))
-        load_to_marts(warehouse, warehouse.raw_quotes.read().where(F.col("feed_date").isin(step)), codes=codes)
+        _raw_zone_to_marts(warehouse, F.col("feed_date").isin(step))
 
     arrivals = fetches.where(days.covers("request_date")).select("request_date", "fetched_at")
     return work_off_days(warehouse, "catch_up", arrivals, run, days_per_step)
+
+
+def _raw_zone_to_marts(warehouse: Warehouse, on_days: Column) -> None:
+    codes = currency_codes(warehouse.currencies.read())
+    tallies = tally_landings(warehouse.raw_quotes.read().where(on_days), codes)
+    update_marts(warehouse, load_tallies(warehouse, tallies, codes, void_refused_days=True))

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratemill.functions.dates import ALL_DAYS, DateRange, utc_now
-from ratemill.operators.changes import date_span
 from ratemill.operators.feeds import FETCH_ORDER, explode_quotes, usable
 from ratemill.operators.sketches import daily_quote_sketches
 from ratemill.operators.versions import latest_version
@@ -68,8 +67,8 @@ def _land_latest(zone: Table, sheets: DataFrame) -> None:
 
 
 def _unless_superseded(sheets: DataFrame, landed: DataFrame) -> DataFrame:
-    """The sheets whose source day is not already landed from a later fetch."""
+    """The sheets whose source day is not already landed from the same or a later fetch."""
     fetch = F.struct(*FETCH_ORDER)
     standing = landed.select(*FEED_DAY, *FETCH_ORDER).distinct().select(*FEED_DAY, fetch.alias("standing"))
     compared = sheets.join(standing, list(FEED_DAY), "left")
-    return compared.where(F.col("standing").isNull() | (fetch >= F.col("standing"))).drop("standing")
+    return compared.where(F.col("standing").isNull() | (fetch > F.col("standing"))).drop("standing")

@@ -23,21 +23,18 @@ def load_rates(
     a whole, so a currency that the new landing lacks disappears. Loading twice changes only `loaded_at`.
     """
     tallies = quotes.tally_landings(raw.where(DateRange.of(days).covers("feed_date")), codes)
-    return load_tallies(warehouse, tallies, codes)
+    return load_tallies(warehouse, tallies, codes, void_refused_days=False)
 
 
-def load_tallies(
-    warehouse: Warehouse, tallies: DataFrame, codes: Sequence[str], replaced: DataFrame | None = None
-) -> DataFrame:
-    """Judge tallied landings, report the refused ones and store those that stand.
+def load_tallies(warehouse: Warehouse, tallies: DataFrame, codes: Sequence[str], void_refused_days: bool) -> DataFrame:
+    """Judge tallied landings, report the refused ones, store those that stand, and return the source days replaced.
 
-    `replaced` lists the source days whose stored rates go, and is returned. By default these are the days with a
-    standing landing, so that a day with only refused landings keeps what it had.
+    A source day with only refused landings keeps its stored rates, unless `void_refused_days` is set.
     """
     known_codes = quotes.currency_codes(warehouse.currencies.read())
     landings = checkpointed(quotes.judge_landings(tallies, known_codes, codes))
-    if replaced is None:
-        replaced = quotes.source_days(landings.where(F.col("reason").isNull())).distinct()
+    replacing = landings if void_refused_days else landings.where(F.col("reason").isNull())
+    replaced = quotes.source_days(replacing).distinct()
     rates = quotes.landing_rates(quotes.standing_landings(landings), codes).withColumn("loaded_at", F.lit(utc_now()))
     run_together(
         warehouse.spark,

@@ -68,12 +68,17 @@ def write_settings(spark: SparkSession) -> AbstractContextManager[None]:
     )
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the session runs its tasks in its own process."""
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a single-machine session may leave it unset."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not is_single_machine(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
         folder = tempfile.mkdtemp(prefix="ratemill-")
     if context.getCheckpointDir() is None:
@@ -92,17 +97,22 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def fits_broadcast(row_count: int) -> bool:
+    """Whether a narrow table of this many rows may be sent whole to every executor."""
+    return row_count <= MAX_BROADCAST_ROWS
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Compute a narrow join side once and count it: a small one is broadcast, a large one is left to a shuffle join."""
     rows = checkpointed(rows)
-    return _join_side(rows, rows.count())
+    return F.broadcast(rows) if fits_broadcast(rows.count()) else rows
 
 
 def broadcast_with_span(rows: DataFrame, day: str) -> tuple[DataFrame, DateRange]:
     """Like `broadcast_if_small`, and the span of the date column `day`, by which the other side can be pruned."""
     rows = checkpointed(rows)
     size, start, end = rows.agg(F.count("*"), F.min(day), F.max(day)).first()
-    return _join_side(rows, size), DateRange(start, end)
+    return (F.broadcast(rows) if fits_broadcast(size) else rows), DateRange(start, end)
 
 
 def small_frame(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame:
@@ -128,7 +138,3 @@ def run_together(spark: SparkSession, *jobs: Callable[[], object]) -> None:
         outcomes = [threads.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     for outcome in outcomes:
         outcome.result()
-
-
-def _join_side(rows: DataFrame, size: int) -> DataFrame:
-    return F.broadcast(rows) if size <= MAX_BROADCAST_ROWS else rows

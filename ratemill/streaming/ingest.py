@@ -34,6 +34,6 @@ def load_available(warehouse: Warehouse, raw: DataFrame, codes: Sequence[str] =
         arrived = journal.record(quotes.tally_landings(batch, codes), batch_id)
         touched, days = broadcast_with_span(arrived.select(*FEED_DAY).distinct(), "feed_date")
         parts = journal.read().where(days.covers("feed_date")).join(touched, list(FEED_DAY), "left_semi")
-        load_tallies(warehouse, quotes.merge_tallies(parts, codes), codes, quotes.source_days(touched))
+        load_tallies(warehouse, quotes.merge_tallies(parts, codes), codes, void_refused_days=True)
 
     run_available(warehouse, name, raw, load)

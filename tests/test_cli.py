@@ -1,11 +1,14 @@
 """The command line runs the jobs from start to end."""
 
+import json
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from ratemill.cli import main
 from ratemill.operators.constraints import ConstraintError
+from ratemill.sources.database import embedded_database
 from ratemill.sources.warehouse import Warehouse
 from tests.helpers import add_file, day, price, rows_of, series, sheet
 
@@ -50,3 +53,16 @@ def test_streams_and_queries_run_on_a_data_folder(spark, run, tmp_path):
     assert rows_of(run("stream", "latest", "--data", tmp_path).latest_rates.read().select("rate_change")) == [(2,)]
     main(["query", "daily_returns", "--data", str(tmp_path), "--output", str(tmp_path / "returns")], spark)
     assert rows_of(spark.read.parquet(str(tmp_path / "returns")).select("return_pct")) == [(None,), (200,)]
+
+
+def test_rates_are_published_to_a_database_and_marts_are_built_from_it(spark, run, tmp_path):
+    add_file(tmp_path, "rates", series(range(1, 33)))
+    settings = tmp_path / "database.json"
+    with embedded_database(spark) as database:
+        settings.write_text(json.dumps({"url": database.url, "connections": 2}))
+        run("publish", "--data", tmp_path, "--database", settings, "--create", "--end", day(30))
+        run("rebuild", "--database", settings)
+        run("publish", "--data", tmp_path, "--database", settings, "--start", day(30))
+        warehouse = run("marts", "--database", settings, "--run-date", day(31))
+    assert rows_of(warehouse.weekly.read().select("close_rate")) == [(7,), (14,), (21,), (28,), (32,)]
+    assert rows_of(warehouse.volatility.read().select("rate_per_unit")) == [(30,), (31,), (32,)]

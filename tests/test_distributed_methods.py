@@ -8,13 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratemill import session
+from ratemill.operators import medians, skew
 from ratemill.operators.components import connected_components
 from ratemill.operators.market import off_market_rates
 from ratemill.operators.medians import even_buckets, exact_medians, widening_buckets
 from ratemill.operators.revisions import quote_revisions
 from ratemill.operators.risk import ewma_volatility
+from ratemill.operators.trust import mirror_groups
 from ratemill.queries.feeds_sql import QUOTE_REVISIONS
-from ratemill.queries.market_sql import OFF_MARKET_RATES
+from ratemill.queries.market_sql import MIRROR_GROUPS, OFF_MARKET_RATES
 from ratemill.sources.datasets import read_table
 from tests.helpers import add_file, assert_same_rows, frame, quote, rows_of, run_sql, series
 
@@ -24,12 +26,14 @@ from tests.helpers import add_file, assert_same_rows, frame, quote, rows_of, run
     [(even_buckets(1), -40), (even_buckets(7), -40), (even_buckets(10_000), -40), (widening_buckets(0.3), 0)],
     ids=["fine", "coarse", "single", "widening"],
 )
-def test_medians_do_not_depend_on_the_buckets(spark, buckets, lowest):
+@pytest.mark.parametrize("max_buckets", [medians.MAX_BUCKETS, 3])
+def test_medians_do_not_depend_on_the_buckets(spark, monkeypatch, buckets, lowest, max_buckets):
+    monkeypatch.setattr(medians, "MAX_BUCKETS", max_buckets)
     chance = random.Random(2)
     groups = {size: [chance.randint(lowest, 40) for _ in range(size)] for size in (1, 2, 3, 4, 10, 11, 600)}
     rows = [(key, value) for key, values in groups.items() for value in [*values, None]] + [(0, None)]
-    medians = exact_medians(spark.createDataFrame(rows, "key int, x long"), ["key"], F.col("x"), buckets)
-    assert rows_of(medians) == [(key, len(values), 2 * statistics.median(values)) for key, values in groups.items()]
+    found = exact_medians(spark.createDataFrame(rows, "key int, x long"), ["key"], F.col("x"), buckets)
+    assert rows_of(found) == [(key, len(values), 2 * statistics.median(values)) for key, values in groups.items()]
 
 
 def test_components_follow_long_chains_and_large_hubs(spark):
@@ -65,3 +69,21 @@ def test_a_side_too_large_to_broadcast_is_shuffled(spark, sample_dir, monkeypatc
         result.explain()
         assert "Broadcast" not in capsys.readouterr().out
         assert_same_rows(result, run_sql(sample_dir, OFF_MARKET_RATES))
+
+
+def test_a_hot_key_is_spread_over_the_tasks_of_a_large_lookup(spark, monkeypatch):
+    monkeypatch.setattr(session, "MAX_BROADCAST_ROWS", 10)
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 20)
+    rows = spark.range(3000).selectExpr("id", "CASE WHEN id < 1000 THEN 0 WHEN id < 2990 THEN id END AS key")
+    lookup = spark.range(0, 3000, 2).selectExpr("id AS key", "-id AS found")
+    shuffled = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session.scoped_settings(spark, shuffled):
+        joined = skew.look_up(rows, lookup, ["key"], "left")
+        assert_same_rows(joined, rows.join(lookup, "key", "left"))
+        assert max(size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()) < 600
+
+
+def test_mirror_groups_are_the_same_when_their_joins_are_salted(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(session, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 1)
+    assert_same_rows(mirror_groups(read_table(spark, sample_dir, "rates")), run_sql(sample_dir, MIRROR_GROUPS))

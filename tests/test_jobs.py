@@ -3,16 +3,14 @@
 import random
 
 import pytest
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from ratemill.functions.dates import ALL_DAYS, DateRange
+from ratemill.functions.dates import DateRange
 from ratemill.operators.bars import weekly_rates
 from ratemill.operators.constraints import ConstraintError
 from ratemill.operators.volatility import rate_volatility
 from ratemill.plans import chain, loading, marts, setup
 from ratemill.queries import LAST_BUILD
-from ratemill.sources.database import DatabaseRates, embedded_database
 from ratemill.sources.datasets import read_table
 from ratemill.sources.warehouse import Warehouse
 from tests.helpers import assert_same_rows, day, fetch, frame, price, quote, rate, rows_of, series, sheet
@@ -94,6 +92,16 @@ def test_a_catch_up_that_stops_before_its_marts_ends_like_an_unbroken_one(spark,
     assert_marts_equal_a_rebuild(reopened, reopened.rates.read())
 
 
+def test_a_chain_ends_the_same_however_its_fetches_are_divided_over_runs(spark, warehouse):
+    first = [fetch(1, sheet(("USD", "1"))), fetch(2, sheet(("USD", "2")), source=2)]
+    # The corrupted price is made up for the test.
+    spoiled = fetch(3, sheet(("USD", "?")), minute=5)
+    for fetches in (first, [*first, spoiled], [*first, spoiled]):
+        chain.run_chain(warehouse, frame(spark, "feed_documents", fetches))
+    assert rows_of(warehouse.weekly.read().select("source_id", "close_rate")) == [(2, 2)]
+    assert rows_of(warehouse.refused_landings.read().select("source_id", "reason")) == [(1, "bad_value")]
+
+
 def test_a_reload_leaves_both_marts_equal_to_a_rebuild(spark, warehouse):
     chance = random.Random(3)
     days_by_source = {1: range(70), 2: range(0, 140, 4), 3: range(31), 4: [*range(40), 60], 5: range(35)}
@@ -132,16 +140,3 @@ def test_the_quarantine_keeps_repeats_but_does_not_double_on_a_second_run(spark,
     for _ in range(2):
         loading.quarantine_quotes(warehouse, raw)
         assert warehouse.quarantined_quotes.read().count() == 2
-
-
-def test_a_failed_database_reload_keeps_the_stored_day(spark):
-    stored = series([1, None, 3])
-    with embedded_database(spark) as database:
-        table = DatabaseRates(database)
-        table.create()
-        table.append(frame(spark, "rates", stored))
-        with pytest.raises(Py4JJavaError, match="duplicate key"):
-            table.replace_days(frame(spark, "rates", [rate(2, 4), rate(2, 5)]), DateRange.of(day(2)))
-        assert_same_rows(table.read(ALL_DAYS), stored)
-        table.replace_days(frame(spark, "rates", [rate(0, 9), rate(2, 4)]), DateRange(day(1), day(2)))
-        assert_same_rows(table.read(ALL_DAYS), [rate(0, 1), rate(2, 4)])
