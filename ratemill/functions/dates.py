@@ -66,6 +66,11 @@ def week_end(day: Column | str) -> Column:
     return F.date_add(week_start(day), 6)
 
 
+def is_weekend(day: Column | str) -> Column:
+    """Whether a date is a Saturday or a Sunday."""
+    return F.weekday(day) >= 5
+
+
 def month_start(day: Column | str) -> Column:
     """The first day of a date's month."""
     return F.trunc(day, "month")

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratemill.functions.dates import is_weekend
 from ratemill.functions.rolling import RATE_SERIES, rolling_median
 from ratemill.operators.market import market_medians
 from ratemill.schemas import MARKET_DAY, SERIES
@@ -36,7 +37,7 @@ def with_outlook(rates: DataFrame) -> DataFrame:
     same_kind = Window.partitionBy(*SERIES, "weekend").orderBy("rate_date").rowsBetween(-ACTIVITY_ROWS, -1)
     return (
         rates.join(calendar, list(MARKET_DAY), "left")
-        .withColumns({"log_price": F.log("rate_per_unit"), "weekend": F.weekday("rate_date") >= 5})
+        .withColumns({"log_price": F.log("rate_per_unit"), "weekend": is_weekend("rate_date")})
         .withColumns({"last_price": RATE_SERIES.previous(log_price), "margin": margin})
         .withColumns({"move": log_price - last_price, "pull": F.col("eve_level") + F.col("margin") - last_price})
         .withColumn("last_move", RATE_SERIES.previous(move))

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratemill.functions.dates import is_weekend
+from ratemill.operators.versions import latest_version
 from ratemill.sources.sheets import check_sheets, count_sheet_fields, read_sheets
 
 FETCH_ORDER = ("fetched_at", "fetch_id")
@@ -37,6 +39,40 @@ def refused_days(fetches: DataFrame) -> DataFrame:
     return refused.select(*REQUEST_DAY, "attempts", F.col("last.fetch_id").alias("last_fetch_id"), "last.reason")
 
 
+def fetch_reliability(fetches: DataFrame) -> DataFrame:
+    """Per source, how many fetches were unusable, and how many requested days it delivered, at once or at all."""
+    first_attempt = F.min(F.struct(*FETCH_ORDER, "reason"))
+    days = check_sheets(fetches).groupBy(*REQUEST_DAY).agg(
+        F.count("*").alias("attempts"),
+        F.count("reason").alias("failures"),
+        first_attempt["reason"].isNull().alias("at_first_try"),
+    )
+    return days.groupBy("source_id").agg(
+        F.sum("attempts").alias("fetches"),
+        F.sum("failures").alias("unusable_fetches"),
+        F.count("*").alias("requested_days"),
+        F.count_if(F.col("failures") < F.col("attempts")).alias("delivered_days"),
+        F.count_if("at_first_try").alias("first_try_days"),
+    )
+
+
+def misdated_sheets(fetches: DataFrame) -> DataFrame:
+    """The source days whose latest usable sheet bears another date than the one asked for.
+
+    Such a sheet is loaded under the requested date all the same, so old prices pass for new ones and give returns of
+    zero. That is usual `on_weekend`; on other days it points to a holiday or a stuck feed.
+    """
+    dated = usable(check_sheets(fetches)).withColumn("document_date", _document_date())
+    landed = latest_version(dated, REQUEST_DAY, FETCH_ORDER)
+    return landed.where(F.col("document_date") != F.col("request_date")).select(
+        *REQUEST_DAY,
+        "fetch_id",
+        "document_date",
+        F.datediff("request_date", "document_date").alias("age_days"),
+        is_weekend("request_date").alias("on_weekend"),
+    )
+
+
 def field_drift(fetches: DataFrame) -> DataFrame:
     """Per source and quote field, how many quotes have and lack the field, and when it was first and last seen."""
     # No field has an empty name, so that name can carry the number of all quotes through the same pass.

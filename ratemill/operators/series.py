@@ -1,4 +1,4 @@
-"""The shape of each series over time: its holes, its flat stretches and its lot sizes."""
+"""The shape of each series over time: its holes, flat stretches, slips and lot sizes."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -51,6 +51,30 @@ def stale_runs(rates: DataFrame, min_rows: int = 7) -> DataFrame:
     return runs.where(F.col("row_count") >= min_rows).drop("run_no")
 
 
+def decimal_slips(rates: DataFrame, tolerance: float = 0.1) -> DataFrame:
+    """Positive prices whose decimal point has slipped, with the `repaired_rate`.
+
+    A price has slipped by `places` if dividing it by that power of ten brings it within the share `tolerance` of both
+    the positive price before it and the one after it. A lasting change, such as a redenomination, is no slip.
+    """
+    price, places = F.col("rate_per_unit").cast("double"), F.col("places")
+    neighbours = positive_prices(rates).withColumns(
+        {
+            "previous_rate": RATE_SERIES.previous("rate_per_unit"),
+            "next_rate": F.lead("rate_per_unit").over(RATE_SERIES.window),
+        }
+    )
+    repaired = price / F.pow(F.lit(10.0), places)
+    near_previous = F.abs(repaired / F.col("previous_rate") - 1) < tolerance
+    near_next = F.abs(repaired / F.col("next_rate") - 1) < tolerance
+    return (
+        neighbours.withColumn("places", F.rint(F.log10(price / F.col("previous_rate"))).cast("int"))
+        .where((places != 0) & near_previous & near_next)
+        .select(*SERIES, "rate_date", "previous_rate", "rate_per_unit", "next_rate", places)
+        .withColumn("repaired_rate", repaired)
+    )
+
+
 def lot_size_periods(rates: DataFrame) -> DataFrame:
     """The periods in which each lot size of a series was valid. The last period is open."""
     nominal = F.col("nominal")

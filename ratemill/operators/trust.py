@@ -1,11 +1,12 @@
-"""How far sources can be relied on: which copy one another, and which follow the market closely."""
+"""How far sources can be relied on: which copy one another, which trail the market and which follow it closely."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratemill.functions.dates import week_start
+from ratemill.functions.rolling import SeriesColumns
 from ratemill.operators.components import connected_components
-from ratemill.operators.returns import positive_prices
+from ratemill.operators.returns import one_day_log_returns, positive_prices
 from ratemill.operators.skew import look_up
 from ratemill.schemas import MARKET_DAY, SERIES
 from ratemill.session import broadcast_if_small, checkpointed
@@ -43,6 +44,29 @@ def mirror_groups(rates: DataFrame, min_different_prices: int = 5) -> DataFrame:
     return look_up(members, followers, ["group_id"], "left").select(*members.columns, group_size.alias("group_size"))
 
 
+def trailing_sources(rates: DataFrame, min_moves: int = 30) -> DataFrame:
+    """Per source, how many of its one-day moves went the way of the market that day, and of the market the day before.
+
+    The market goes the way of most sources. A source that sides more often with the day before `trails_market`.
+    """
+    changed = one_day_log_returns(rates).where(F.col("log_return") != 0)
+    moves = checkpointed(changed.select(*SERIES, "rate_date", F.signum("log_return").alias("direction")))
+    balances = moves.groupBy(*MARKET_DAY).agg(F.signum(F.sum("direction")).alias("same_day"))
+    days = SeriesColumns(key=("char_code",))
+    day_before = F.when(F.datediff("rate_date", days.previous("rate_date")) == 1, days.previous("same_day"))
+    counts = (
+        look_up(moves, balances.withColumn("day_before", day_before), MARKET_DAY)
+        .groupBy("source_id")
+        .agg(
+            F.count("*").alias("moves"),
+            F.count_if(F.col("direction") == F.col("same_day")).alias("with_same_day"),
+            F.count_if(F.col("direction") == F.col("day_before")).alias("with_day_before"),
+        )
+    )
+    trails_market = F.col("with_day_before") > F.col("with_same_day")
+    return counts.where(F.col("moves") >= min_moves).withColumn("trails_market", trails_market)
+
+
 def trust_weights(rates: DataFrame, iterations: int = 10, min_sources: int = 3) -> DataFrame:
     """Weigh sources by their distance from the market, refining the weighted market level and the weights in turn.
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratemill.functions.dates import ALL_DAYS, DateRange
 from ratemill.operators import constraints, feeds
+from ratemill.operators.directory import currency_directory
 from ratemill.operators.revisions import quote_revisions
 from ratemill.operators.sketches import monthly_quote_profile
 from ratemill.plans import landing
@@ -34,6 +35,16 @@ def refused_feed_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.refused_days(read_table(spark, data_dir, "feed_documents"))
 
 
+def source_fetch_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How dependably each source delivers, for choosing how often to retry it."""
+    return feeds.fetch_reliability(read_table(spark, data_dir, "feed_documents"))
+
+
+def misdated_feed_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days that land with a sheet of another date, and so pass off old prices as new."""
+    return feeds.misdated_sheets(read_table(spark, data_dir, "feed_documents"))
+
+
 def feed_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fields each source's quotes carry, since when and how often."""
     return feeds.field_drift(read_table(spark, data_dir, "feed_documents"))
@@ -50,6 +61,11 @@ def unknown_currency_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return constraints.unknown_codes(raw, currencies)
 
 
+def quoted_currency_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every quoted currency with the number and name that most sources give it, for extending the currency table."""
+    return currency_directory(read_table(spark, data_dir, "raw_quotes"), read_table(spark, data_dir, "currencies"))
+
+
 def quote_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every price that a quote had for its day, and from when to when it stood."""
     return quote_revisions(read_table(spark, data_dir, "raw_quotes"))

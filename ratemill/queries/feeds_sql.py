@@ -16,6 +16,14 @@ UNKNOWN_CODES = """
     WHERE char_code IS NOT NULL AND char_code NOT IN (SELECT char_code FROM currencies)
     GROUP BY char_code"""
 
+CURRENCY_DIRECTORY = """
+    SELECT *, char_code IN (SELECT char_code FROM currencies) AS tracked
+    FROM (
+        SELECT char_code, num_code, name, count(DISTINCT source_id) AS source_count
+        FROM raw_quotes WHERE regexp_full_match(char_code, '[A-Z]{3}') AND num_code IS NOT NULL AND name IS NOT NULL
+        GROUP BY ALL)
+    QUALIFY row_number() OVER (PARTITION BY char_code ORDER BY source_count DESC, num_code, name) = 1"""
+
 QUOTE_REVISIONS = """
     WITH landings AS (
         SELECT source_id, feed_date, char_code, landed_at, max(value) AS value

@@ -41,6 +41,11 @@ def mirror_source_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return trust.mirror_groups(read_table(spark, data_dir, "rates"))
 
 
+def trailing_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which sources publish the market's moves a day late, and so raise their anomalies a day late too."""
+    return trust.trailing_sources(read_table(spark, data_dir, "rates"))
+
+
 def source_trust_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source's share of trust, by how closely it follows the market."""
     return trust.trust_weights(read_table(spark, data_dir, "rates"))

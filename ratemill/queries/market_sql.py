@@ -97,3 +97,15 @@ TRUST_WEIGHTS = f"""
     weights_0 AS (SELECT DISTINCT source_id, 1 AS weight FROM used),
     {",".join(map(_reweighting, range(1, 11)))}
     SELECT source_id, used_rows, mean_error, weight / sum(weight) OVER () AS weight_share FROM weights_10"""
+
+TRAILING_SOURCES = f"""
+    WITH moves AS (
+        SELECT source_id, char_code, rate_date, sign(price - previous) AS direction
+        FROM {returns(POSITIVE_RATES)} WHERE rate_date - previous_date = 1 AND price <> previous),
+    same_day AS (SELECT char_code, rate_date, sign(sum(direction)) AS market FROM moves GROUP BY ALL),
+    day_before AS (SELECT char_code, rate_date + 1 AS rate_date, market FROM same_day)
+    SELECT source_id, count(*) AS moves, count(*) FILTER (direction = same_day.market) AS with_same_day,
+        count(*) FILTER (direction = day_before.market) AS with_day_before,
+        with_day_before > with_same_day AS trails_market
+    FROM moves JOIN same_day USING (char_code, rate_date) LEFT JOIN day_before USING (char_code, rate_date)
+    GROUP BY source_id HAVING count(*) >= 30"""

@@ -36,6 +36,15 @@ WEEKLY_BARS_AS_OF = f"""
         [n.open_rate, n.close_rate, n.min_rate, n.max_rate, n.avg_rate, n.days_count] AS restated
     FROM earlier AS e JOIN {_NEWEST_BARS} AS n USING (source_id, currency_code, week_start_date)"""
 
+WEEKLY_MART_DIFFERENCES = f"""
+    SELECT source_id, currency_code, week_start_date,
+        CASE WHEN s.days_count IS NULL THEN 'missing' WHEN d.days_count IS NULL THEN 'without_rates'
+            ELSE 'outdated' END AS problem,
+        s.close_rate AS stored_close, d.close_rate AS due_close, s.days_count AS stored_days, d.days_count AS due_days
+    FROM {_NEWEST_BARS} AS s FULL JOIN {weekly_bars()} AS d USING (source_id, currency_code, week_start_date)
+    WHERE [s.open_rate, s.close_rate, s.min_rate, s.max_rate, s.avg_rate, s.days_count] IS DISTINCT FROM
+        [d.open_rate, d.close_rate, d.min_rate, d.max_rate, d.avg_rate, d.days_count]"""
+
 REPAIRED_WEEKLY_BARS = f"""
     SELECT * FROM {weekly_bars(extra=f", CAST(count(*) FILTER ({_IS_NEW}) AS INTEGER) AS new_rows")}
     WHERE new_rows > 0"""

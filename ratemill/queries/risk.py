@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ratemill.functions.returns import PRECISE
 from ratemill.operators import anomalies, risk
 from ratemill.operators.sketches import return_quantiles
+from ratemill.operators.volatility import Scoring, rate_volatility
 from ratemill.sources.datasets import read_table
 
 
@@ -37,6 +39,11 @@ def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return return_quantiles(read_table(spark, data_dir, "rates"))
 
 
+def precise_volatility_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The volatility mart's rows with returns rounded to 0.0001%, where the mart cuts them to 0.01%."""
+    return rate_volatility(read_table(spark, data_dir, "rates"), Scoring(rule=PRECISE))
+
+
 def calendar_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volatility over true 7, 30 and 90 calendar days, where the mart counts rows."""
     return risk.calendar_volatility(read_table(spark, data_dir, "rates"))

@@ -1,6 +1,6 @@
 """Expected results of the anomaly and risk queries, in DuckDB SQL."""
 
-from ratemill.queries.shared_sql import POSITIVE_RATES, SERIES_ORDER, period, returns, scores
+from ratemill.queries.shared_sql import POSITIVE_RATES, SERIES_ORDER, period, returns, rounded_ticks, scores, ticks
 
 ANOMALY_COUNTS = f"""
     SELECT CAST(3 - grouping(char_code) - grouping(month_start) - grouping(kind) AS INTEGER) AS level,
@@ -96,3 +96,18 @@ VALUE_AT_RISK_BREACHES = f"""
         SELECT *, list_sort(list(bp) OVER ({SERIES_ORDER} ROWS BETWEEN 100 PRECEDING AND 1 PRECEDING)) AS earlier
         FROM {returns()} WHERE bp IS NOT NULL)
     WHERE len(earlier) = 100 GROUP BY ALL"""
+
+PRECISE_VOLATILITY_ROWS = f"""
+    WITH precise AS (
+        SELECT *, {rounded_ticks("(price - previous) * 1000000", "previous", digits=30)} AS pct, {ticks("pct")} AS steps
+        FROM {returns()}),
+    framed AS (
+        SELECT *, avg(price) OVER frame AS mean_price, count(steps) OVER frame AS n, sum(steps) OVER frame AS total,
+            n * sum(steps * steps) OVER frame - total * total AS spread, n * steps - total AS gap
+        FROM precise WINDOW frame AS ({SERIES_ORDER} ROWS 29 PRECEDING))
+    SELECT source_id, char_code AS currency_code, rate_date, rate_per_unit,
+        CAST(pct AS DECIMAL(18, 4)) AS daily_return_pct,
+        CAST((price - previous) * 0.0001 AS DECIMAL(11, 4)) AS daily_return_abs, mean_price / 10000 AS rolling_avg_30d,
+        sqrt(spread) / n / 10000 AS rolling_volatility_30d, total / n / 10000 AS rolling_avg_return_30d,
+        gap / sqrt(nullif(spread, 0)) AS z_score, CAST(gap * gap > 4 * nullif(spread, 0) AS INTEGER) AS is_anomaly
+    FROM framed WHERE rn >= 30"""

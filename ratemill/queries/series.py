@@ -34,6 +34,11 @@ def stale_rate_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.stale_runs(read_table(spark, data_dir, "rates"))
 
 
+def decimal_slip_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prices that are off by a power of ten for one day, each with the price that was probably meant."""
+    return series.decimal_slips(read_table(spark, data_dir, "rates"))
+
+
 def lot_size_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validity periods of each series' lot size, which explain jumps in the quoted lot price."""
     return series.lot_size_periods(read_table(spark, data_dir, "rates"))

@@ -46,6 +46,14 @@ STALE_RUNS = f"""
     WHERE rate_per_unit IS NOT NULL
     GROUP BY source_id, char_code, rate_per_unit, island HAVING count(*) >= 7"""
 
+DECIMAL_SLIPS = f"""
+    SELECT *, rate_per_unit / pow(10, places) AS repaired_rate
+    FROM (
+        SELECT source_id, char_code, rate_date, lag(rate_per_unit) OVER series AS previous_rate, rate_per_unit,
+            lead(rate_per_unit) OVER series AS next_rate, CAST(unnest(range(-10, 11)) AS INTEGER) AS places
+        FROM {POSITIVE_RATES} WINDOW series AS ({SERIES_ORDER}))
+    WHERE places <> 0 AND abs(repaired_rate / previous_rate - 1) < 0.1 AND abs(repaired_rate / next_rate - 1) < 0.1"""
+
 LOT_SIZE_PERIODS = f"""
     SELECT source_id, char_code, valid_from, lead(valid_from) OVER periods - 1 AS valid_to, nominal,
         lag(nominal) OVER periods AS previous_nominal, row_count

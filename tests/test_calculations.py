@@ -12,9 +12,10 @@ from ratemill.functions.rolling import SeriesColumns
 from ratemill.operators.bars import weekly_rates, weekly_rates_for
 from ratemill.operators.quotes import normalize_rates, rejected_quotes
 from ratemill.operators.returns import daily_returns
+from ratemill.operators.series import decimal_slips
 from ratemill.operators.volatility import Scoring, rate_volatility, rate_volatility_incremental, rate_volatility_level
 from ratemill.session import scoped_settings
-from tests.helpers import day, frame, price, quote, rate, rows_of, series
+from tests.helpers import assert_same_rows, day, frame, price, quote, rate, rows_of, series
 
 SPIKE = [10] * 30 + [11]
 
@@ -109,3 +110,9 @@ def test_returns_too_large_to_square_in_64_bits_leave_no_trace_once_out_of_the_f
     returns = [999999999800, -100, *[0] * 30]
     expected = [statistics.pstdev(returns[max(end - 30, 0) : end]) for end in range(29, 33)]
     assert [volatility for _, volatility in rows_of(scored)] == pytest.approx(expected, rel=1e-12, abs=0)
+
+
+def test_a_slipped_decimal_point_is_repaired_but_a_redenomination_is_not(spark):
+    rates = frame(spark, "rates", series([90, 905, 91, None, 0.92, 92, 9.2, 9.3, 47, 9.3]))
+    slips = decimal_slips(rates).select("rate_date", "places", "repaired_rate")
+    assert_same_rows(slips, [(day(1), 1, 90.5), (day(4), -2, 92.0)])

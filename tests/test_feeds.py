@@ -119,6 +119,27 @@ def test_days_without_a_usable_fetch_are_refused(spark, data_dir, fetches):
     assert_same_rows(feeds.refused_feed_days(spark, data_dir), expected)
 
 
+def test_each_sources_deliveries_are_counted(spark, data_dir, fetches):
+    outcomes = defaultdict(lambda: defaultdict(list))
+    for one in fetches:
+        outcomes[one.source_id][one.request_date].append(one.reason is None)
+    expected = []
+    for source, days in outcomes.items():
+        tries = [usable for day_tries in days.values() for usable in day_tries]
+        at_first_try = sum(first for first, *_ in days.values())
+        expected.append((source, len(tries), tries.count(False), len(days), sum(map(any, days.values())), at_first_try))
+    assert_same_rows(feeds.source_fetch_reliability(spark, data_dir), expected)
+
+
+def test_landed_sheets_of_another_date_are_listed(spark, data_dir, landed):
+    expected = []
+    for one in landed:
+        if one.document_date not in (None, one.request_date):
+            age, on_weekend = (one.request_date - one.document_date).days, one.request_date.weekday() >= 5
+            expected.append((one.source_id, one.request_date, one.fetch_id, one.document_date, age, on_weekend))
+    assert_same_rows(feeds.misdated_feed_days(spark, data_dir), expected)
+
+
 def test_every_field_is_counted(spark, data_dir, fetches):
     totals, seen = Counter(), defaultdict(list)
     for one in fetches:
