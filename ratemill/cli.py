@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 from pathlib import Path
@@ -113,6 +114,19 @@ class Jobs:
         """Drop superseded and withdrawn rows from every versioned table."""
         marts.compact_marts(self.warehouse)
 
+    def compact_raw(self) -> None:
+        """Copy each source day's latest landing to a new folder, and print what was kept and dropped."""
+        report = landing.compact_raw_zone(self._table("raw_quotes"), self.options.output)
+        report.groupBy().sum("kept_rows", "dropped_landings", "dropped_rows").show()
+
+    def sketch(self) -> None:
+        """Store small daily summaries of the raw quotes, for profiling any period without them."""
+        landing.sketch_raw_zone(self.warehouse, self._raw(), self._days())
+
+    def show(self) -> None:
+        """Print or export the current rows of a table, such as a mart or a report of refusals."""
+        _deliver(getattr(self.warehouse, self.options.table).read(), self.options.output)
+
     def stream(self) -> None:
         """Work off the files added to a table of --data since the last run."""
         job, table = STREAMS[self.options.stream]
@@ -131,12 +145,12 @@ class Jobs:
 
     def _fetches(self) -> DataFrame:
         if self.options.archive:
-            return scan_feed_xml(self.spark, self.options.archive, source_id=self.options.source_id)
+            return scan_feed_xml(self.spark, self.options.archive, self._days(), self.options.source_id)
         return self._table("feed_documents")
 
     def _raw(self) -> DataFrame:
         if self.options.archive:
-            return scan_raw(self.spark, self.options.archive, source_id=self.options.source_id)
+            return scan_raw(self.spark, self.options.archive, self._days(), self.options.source_id)
         return self._table("raw_quotes") if self.options.data else self.warehouse.raw_quotes.read()
 
     def _rates(self) -> DataFrame:
@@ -163,13 +177,18 @@ def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command."""
     options = _parser().parse_args(arguments)
-    spark = spark or build_session(options.master)
-    if options.command != "query":
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("ratemill").setLevel(logging.INFO)
+    spark = spark or build_session(options.master, dict(options.conf or ()))
+    if options.command == "query":
+        _deliver(ready_made_queries()[options.query](spark, options.data), options.output)
+    else:
         options.job(Jobs(spark, options))
-        return
-    result = ready_made_queries()[options.query](spark, options.data)
-    if options.output:
-        result.write.parquet(options.output)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
     else:
         result.show(truncate=False)
 
@@ -177,6 +196,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ratemill", description="Exchange-rate jobs and queries on Spark.")
     parser.add_argument("--master", help="Spark master, if not given to spark-submit")
+    parser.add_argument("--conf", type=_setting, action="append", metavar="NAME=VALUE", help="a Spark setting")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
 
     def add_job(job: Callable[[Jobs], None]) -> argparse.ArgumentParser:
@@ -189,12 +209,13 @@ def _parser() -> argparse.ArgumentParser:
 
     for job in (Jobs.setup, Jobs.compact):
         add_job(job)
-    for job in (Jobs.land, Jobs.load, Jobs.backfill, Jobs.quarantine, Jobs.reload, Jobs.chain, Jobs.catch_up):
+    resumable = (Jobs.backfill, Jobs.catch_up)
+    for job in (Jobs.land, Jobs.load, Jobs.quarantine, Jobs.sketch, Jobs.reload, Jobs.chain, *resumable):
         command = add_job(job)
         _add_days(command)
         command.add_argument("--archive", help="a fetcher's folder of dated files")
         command.add_argument("--source-id", type=int, default=0, help="source of archived files that name none")
-        if job in (Jobs.backfill, Jobs.catch_up):
+        if job in resumable:
             command.add_argument("--days-per-step", type=int, default=31, help="days done between records of progress")
     for job in (Jobs.marts, Jobs.refresh_week, Jobs.score_levels):
         command = add_job(job)
@@ -215,10 +236,16 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("stream", choices=STREAMS)
     stream.add_argument("--files-per-batch", type=int, help="default: all new files in one batch")
 
+    add_job(Jobs.compact_raw).add_argument("--output", required=True, help="new folder for the compacted raw zone")
+
+    show = add_job(Jobs.show)
+    show.add_argument("table", choices=Warehouse.table_names(), metavar="table", help="one of: %(choices)s")
+    _add_output(show)
+
     query = commands.add_parser("query", help="Run a ready-made query over a folder of input tables.")
     query.add_argument("query", choices=sorted(ready_made_queries()), metavar="query", help="one of: %(choices)s")
     query.add_argument("--data", required=True, help="folder of input tables")
-    query.add_argument("--output", help="new folder for the result as Parquet (default: print the first rows)")
+    _add_output(query)
     return parser
 
 
@@ -234,6 +261,15 @@ def _add_database(command: argparse.ArgumentParser, required: bool = False) -> N
     command.add_argument("--database-table", default="rates", help="default: %(default)s")
 
 
+def _add_output(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--output", help="new folder for the result as Parquet (default: print the first rows)")
+
+
+def _setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 def _instant(text: str) -> datetime:
     """An ISO time, taken as UTC unless it says otherwise."""
     instant = datetime.fromisoformat(text)

@@ -7,11 +7,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratemill.frames import checkpointed
 from ratemill.functions.rolling import RATE_SERIES
-from ratemill.models.outlook import clamped, with_outlook
+from ratemill.models.outlook import clamped, with_activity, with_outlook
 from ratemill.operators.volatility import MART_SCORING, RETURNS, with_scores
 from ratemill.schemas import SERIES
-from ratemill.session import checkpointed
 
 # Sizes of log moves: one that is as good as none, and the most that a single day may add to an average.
 TINY_MOVE, LARGE_MOVE = 1e-4, 0.03
@@ -26,6 +26,7 @@ def predict_anomalies(rates: DataFrame, test_from: date) -> DataFrame:
     examples = checkpointed(
         with_scores(with_outlook(rates))
         .withColumns(_recent_history())
+        .transform(with_activity)
         .where(F.col("z_score").isNotNull())
         .withColumns(features)
         .select(*SERIES, "rate_date", F.col("anomalous").cast("int").alias("is_anomaly"), *features)

@@ -5,10 +5,10 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratemill.frames import checkpointed
 from ratemill.functions.returns import TRUNCATED
 from ratemill.operators.returns import known_returns
 from ratemill.schemas import SERIES
-from ratemill.session import checkpointed
 
 SHARES = ("flat_share", "rise_share", "fall_share")
 

@@ -7,11 +7,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratemill.frames import checkpointed, small_frame
 from ratemill.operators.market import market_returns
 from ratemill.operators.quotes import currency_codes
 from ratemill.operators.returns import one_day_log_returns
 from ratemill.schemas import MARKET_DAY
-from ratemill.session import checkpointed, small_frame
 
 LOADINGS = "component int, char_code string, loading double, variance_share double"
 MIN_VARIANCE_SHARE = 1e-9

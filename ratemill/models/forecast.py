@@ -7,11 +7,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratemill.frames import checkpointed
 from ratemill.functions.rolling import RATE_SERIES
-from ratemill.models.outlook import clamped, with_outlook
+from ratemill.models.outlook import clamped, with_activity, with_outlook
 from ratemill.operators.returns import positive_prices
 from ratemill.schemas import SERIES
-from ratemill.session import checkpointed
 
 # Sizes of log moves: the noise in a source's quotes, a large market move, and the least that counts as a slip.
 NOISE, LARGE_MOVE, SLIP = 0.002, 0.02, 0.04
@@ -36,6 +36,7 @@ def forecast_next_rates(rates: DataFrame, test_from: date) -> DataFrame:
         with_outlook(positive_prices(rates))
         .withColumn("previous_rate", RATE_SERIES.previous("rate_per_unit"))
         .where(F.col("previous_rate").isNotNull())
+        .transform(with_activity)
         .withColumns(features)
         .select(*SERIES, "rate_date", "previous_rate", F.col("rate_per_unit").alias("actual_rate"), "move", *features)
     )

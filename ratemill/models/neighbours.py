@@ -7,20 +7,19 @@ shows that the result is close enough. So the work per task is bounded, and the
 """
 
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratemill.frames import checkpointed
 from ratemill.functions.dates import DateRange
 from ratemill.functions.returns import unrounded_return_pct
 from ratemill.models.histories import series_histories
 from ratemill.operators.quotes import currency_codes
 from ratemill.operators.returns import positive_prices, with_previous_price
 from ratemill.schemas import SERIES
-from ratemill.session import checkpointed
 
 CANDIDATES = "source_id bigint, char_code string, neighbour_source_id bigint, distance double"
 

@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratemill.frames import broadcast_if_small, checkpointed
 from ratemill.functions.dates import is_weekend
 from ratemill.functions.rolling import RATE_SERIES, rolling_median
 from ratemill.operators.market import market_medians
 from ratemill.schemas import MARKET_DAY, SERIES
-from ratemill.session import broadcast_if_small, checkpointed
 
 MARGIN_ROWS = 15
 ACTIVITY_ROWS = 8
@@ -20,7 +20,6 @@ def with_outlook(rates: DataFrame) -> DataFrame:
     - `market_move`, `market_unrest`: the market median's move on the day before, and its mean size over ten days.
     - `pull`: the move that would restore the series' usual margin to the day-before market. It is large after a
       mistyped price and for sources that trail the market.
-    - `activity`: the share of recent days of the same kind, weekend or not, on which the price changed.
     """
     market_days = Window.partitionBy("char_code").orderBy("rate_date")
     market = checkpointed(
@@ -34,18 +33,26 @@ def with_outlook(rates: DataFrame) -> DataFrame:
 
     log_price, last_price, move = F.col("log_price"), F.col("last_price"), F.col("move")
     margin = rolling_median(log_price - F.col("level"), RATE_SERIES.window.rowsBetween(-MARGIN_ROWS, -1))
-    same_kind = Window.partitionBy(*SERIES, "weekend").orderBy("rate_date").rowsBetween(-ACTIVITY_ROWS, -1)
     return (
         rates.join(calendar, list(MARKET_DAY), "left")
-        .withColumns({"log_price": F.log("rate_per_unit"), "weekend": is_weekend("rate_date")})
+        .withColumn("log_price", F.log("rate_per_unit"))
         .withColumns({"last_price": RATE_SERIES.previous(log_price), "margin": margin})
         .withColumns({"move": log_price - last_price, "pull": F.col("eve_level") + F.col("margin") - last_price})
         .withColumn("last_move", RATE_SERIES.previous(move))
-        .withColumn("activity", F.avg((move != 0).cast("int")).over(same_kind))
-        .fillna({"last_move": 0, "market_move": 0, "market_unrest": 0, "pull": 0, "activity": 0.5})
+        .fillna({"last_move": 0, "market_move": 0, "market_unrest": 0, "pull": 0})
     )
 
 
+def with_activity(outlook: DataFrame) -> DataFrame:
+    """Add `weekend`, and `activity`: the share of recent days of the same kind on which the price moved.
+
+    This sorts each series anew, so it is cheapest after all other windows.
+    """
+    same_kind = Window.partitionBy(*SERIES, "weekend").orderBy("rate_date").rowsBetween(-ACTIVITY_ROWS, -1)
+    activity = F.coalesce(F.avg((F.col("move") != 0).cast("int")).over(same_kind), F.lit(0.5))
+    return outlook.withColumn("weekend", is_weekend("rate_date")).withColumn("activity", activity)
+
+
 def clamped(value: Column, bound: float) -> Column:
     """A non-null value limited to the range from `-bound` to `bound`."""
     return F.greatest(F.lit(-bound), F.least(value, F.lit(bound)))

@@ -10,13 +10,13 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratemill.frames import broadcast_if_small, checkpointed, small_frame
 from ratemill.functions.dates import utc_date
 from ratemill.functions.parsing import rate_per_unit
 from ratemill.functions.rolling import RATE_SERIES, rolling_median
 from ratemill.operators.market import market_medians
 from ratemill.operators.skew import look_up
 from ratemill.schemas import MARKET_DAY, RATE_KEY
-from ratemill.session import broadcast_if_small, checkpointed, small_frame
 
 SIGNALS = ("own_history", "other_sources", "lot_mismatch", "lot_change", "load_delay", "missing_number")
 PROFILE = ("kind", *SIGNALS)

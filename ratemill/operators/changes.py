@@ -8,19 +8,14 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratemill.frames import broadcast_with_span
 from ratemill.functions.dates import DateRange, week_start
 from ratemill.schemas import SERIES
-from ratemill.session import broadcast_with_span
 
 # Calendar days searched per row of context before falling back on a series' whole past. It allows for weekends off.
 CONTEXT_DAYS_PER_ROW = 1.5
 
 
-def date_span(rows: DataFrame, column: str) -> DateRange:
-    """The range from a date column's least to its greatest value; open if there are no rows."""
-    return DateRange(*rows.agg(F.min(column), F.max(column)).first())
-
-
 @dataclass(frozen=True)
 class TouchedWeeks:
     """The weeks in which a source, or a single series, has changed rates."""

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratemill.frames import checkpointed
 from ratemill.operators.skew import look_up
-from ratemill.session import checkpointed
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -8,14 +8,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
+from ratemill.frames import broadcast_if_small, checkpointed, date_span
 from ratemill.functions.dates import utc_date
 from ratemill.functions.decimals import TICKS_PER_UNIT, from_ticks, to_ticks
-from ratemill.operators.changes import date_span
 from ratemill.operators.medians import even_buckets, exact_medians, widening_buckets
 from ratemill.operators.quotes import currency_codes
 from ratemill.operators.returns import positive_prices
 from ratemill.schemas import MARKET_DAY, RATE_KEY
-from ratemill.session import broadcast_if_small, checkpointed
 
 # Each spreads the values of an ordinary market day over some tens of buckets.
 PRICE_BUCKETS = widening_buckets(0.002)

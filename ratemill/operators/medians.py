@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratemill.session import checkpointed, fits_broadcast
+from ratemill.frames import checkpointed, fits_broadcast
 
 # A group's histogram has at most about this many buckets from the second pass on.
 MAX_BUCKETS = 100_000

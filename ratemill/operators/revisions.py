@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratemill.frames import broadcast_if_small, checkpointed
 from ratemill.functions.rolling import SeriesColumns
 from ratemill.schemas import FEED_DAY
-from ratemill.session import broadcast_if_small, checkpointed
 
 QUOTE = (*FEED_DAY, "char_code")
 REVISION_COLUMNS = (*QUOTE, "revision_no", "value", "valid_from", "valid_to", "landings")
@@ -18,10 +18,11 @@ def quote_revisions(raw: DataFrame, busy_rows: int = 1_000_000, slice_seconds: i
     cut into time slices that are worked on in parallel, so that a source polled without pause does not fill one task.
     """
     quoted = raw.dropna(subset=["char_code", "value"])
-    busy_days = broadcast_if_small(raw.groupBy(*FEED_DAY).count().where(F.col("count") > busy_rows))
+    busy_days = checkpointed(raw.groupBy(*FEED_DAY).count().where(F.col("count") > busy_rows))
     if busy_days.isEmpty():
         revisions = _runs(quoted, QUOTE)
     else:
+        busy_days = broadcast_if_small(busy_days)
         calm, busy = (quoted.join(busy_days, list(FEED_DAY), how) for how in ("left_anti", "left_semi"))
         revisions = _runs(calm, QUOTE).unionByName(_sliced_runs(busy, slice_seconds))
     return revisions.withColumn("revision_no", F.col("run_no").cast("int")).select(*REVISION_COLUMNS)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratemill.session import broadcast_if_small, checkpointed, fits_broadcast
+from ratemill.frames import broadcast_if_small, checkpointed, fits_broadcast
 
 ROWS_PER_SALT = 2_000_000
 

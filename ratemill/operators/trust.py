@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratemill.frames import broadcast_if_small, checkpointed
 from ratemill.functions.dates import week_start
 from ratemill.functions.rolling import SeriesColumns
 from ratemill.operators.components import connected_components
 from ratemill.operators.returns import one_day_log_returns, positive_prices
 from ratemill.operators.skew import look_up
 from ratemill.schemas import MARKET_DAY, SERIES
-from ratemill.session import broadcast_if_small, checkpointed
 
 WEEKDAY_PRICES = tuple(f"price_{weekday}" for weekday in range(7))
 ERROR_FLOOR = 0.001

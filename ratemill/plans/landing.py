@@ -5,12 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratemill.frames import broadcast_if_small, checkpointed
 from ratemill.functions.dates import ALL_DAYS, DateRange, utc_now
 from ratemill.operators.feeds import FETCH_ORDER, explode_quotes, usable
 from ratemill.operators.sketches import daily_quote_sketches
 from ratemill.operators.versions import latest_version
 from ratemill.schemas import FEED_DAY, LANDING
-from ratemill.session import broadcast_if_small, checkpointed, run_together, write_settings
+from ratemill.session import run_together, write_settings
 from ratemill.sources.sheets import read_sheets
 from ratemill.sources.tables import Table
 from ratemill.sources.warehouse import Warehouse

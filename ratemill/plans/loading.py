@@ -6,11 +6,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratemill.frames import checkpointed
 from ratemill.functions.dates import ALL_DAYS, DateRange, utc_now
 from ratemill.operators import quotes
 from ratemill.plans.progress import work_off_days
 from ratemill.schemas import FEED_DAY, TRACKED_CODES
-from ratemill.session import checkpointed, run_together
+from ratemill.session import run_together
 from ratemill.sources.warehouse import Warehouse
 
 

@@ -1,14 +1,17 @@
 """Resuming a job that works through many days."""
 
+import logging
 from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratemill.session import checkpointed
+from ratemill.frames import checkpointed
 from ratemill.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 def work_off_days(
     warehouse: Warehouse,
@@ -32,9 +35,11 @@ def work_off_days(
     finished = warehouse.finished_days.read().where(F.col("job") == job)
     pending = checkpointed(inputs.join(finished, inputs.columns, "left_anti").withColumn("job", F.lit(job)))
     days = sorted(row.day for row in pending.select("day").collect())
+    log.info("%s: %d days to do", job, len(days))
     step_size = days_per_step or max(len(days), 1)
     for start in range(0, len(days), step_size):
         step = days[start : start + step_size]
         work(step)
         warehouse.finished_days.append(pending.where(F.col("day").between(step[0], step[-1])))
+        log.info("%s: finished %s to %s", job, step[0], step[-1])
     return days

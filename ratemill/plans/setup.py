@@ -3,9 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratemill.operators.constraints import foreign_key_violations, primary_key_violations, require_no_rows
+from ratemill.frames import small_frame
+from ratemill.operators.constraints import (
+    foreign_key_violations,
+    is_known_currency,
+    primary_key_violations,
+    require_no_rows,
+)
 from ratemill.schemas import CURRENCIES, RATE_KEY
-from ratemill.session import run_together, small_frame
+from ratemill.session import run_together
 from ratemill.sources.tables import Table
 from ratemill.sources.warehouse import Warehouse
 
@@ -28,7 +34,9 @@ def default_currencies(spark: SparkSession) -> DataFrame:
 
 
 def create_tables(warehouse: Warehouse) -> list[Table]:
-    """Declare the currency, rate, weekly mart and volatility mart tables and their namespaces, where missing."""
+    """Declare the currency and rate tables, the two marts with their views, and the namespaces, where missing."""
+    warehouse.weekly.declare_view()
+    warehouse.volatility.declare_view()
     return [warehouse.currencies, warehouse.rates, warehouse.weekly, warehouse.volatility]
 
 
@@ -48,7 +56,7 @@ def import_rates(warehouse: Warehouse, rates: DataFrame) -> None:
     run_together(
         warehouse.spark,
         lambda: warehouse.set_aside_rates.append_new(foreign_key_violations(rates, currencies)),
-        lambda: warehouse.rates.append_new(_without_landing(rates.join(currencies, "char_code", "left_semi"))),
+        lambda: warehouse.rates.append_new(_without_landing(rates.where(is_known_currency(currencies)))),
     )
 
 

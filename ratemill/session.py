@@ -1,20 +1,14 @@
-"""Spark sessions, the cluster's shared scratch folder, and helpers for intermediate results."""
+"""Spark sessions, their settings and the cluster's shared scratch folder."""
 
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
 
-import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
-
-from ratemill.functions.dates import DateRange
+from pyspark.sql import SparkSession
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -26,11 +20,11 @@ SESSION_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python line of every column expression takes longer than building the expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Catch-ups and streams run the same plans for every step. These let them compile each plan only once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
-# Broadcast sides are a few keys and numbers wide, so this many rows stay within some tens of megabytes.
-MAX_BROADCAST_ROWS = 500_000
-
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. Without `master`, spark-submit decides where it runs."""
@@ -61,6 +55,8 @@ def write_settings(spark: SparkSession) -> AbstractContextManager[None]:
         {
             # Spark's default timestamp encoding has no usable statistics, so filters on times could not skip files.
             "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+            # Writes leave it to adaptive execution to split large folders over many tasks.
+            "spark.sql.adaptive.enabled": "true",
             # Few bytes may go to hundreds of folders, which a single task would fill one after the other.
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
             "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
@@ -91,43 +87,6 @@ def scratch_path(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/ratemill-{uuid.uuid4().hex}"
 
 
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder, where they outlive lost executors and changes to their inputs."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
-def fits_broadcast(row_count: int) -> bool:
-    """Whether a narrow table of this many rows may be sent whole to every executor."""
-    return row_count <= MAX_BROADCAST_ROWS
-
-
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Compute a narrow join side once and count it: a small one is broadcast, a large one is left to a shuffle join."""
-    rows = checkpointed(rows)
-    return F.broadcast(rows) if fits_broadcast(rows.count()) else rows
-
-
-def broadcast_with_span(rows: DataFrame, day: str) -> tuple[DataFrame, DateRange]:
-    """Like `broadcast_if_small`, and the span of the date column `day`, by which the other side can be pruned."""
-    rows = checkpointed(rows)
-    size, start, end = rows.agg(F.count("*"), F.min(day), F.max(day)).first()
-    return (F.broadcast(rows) if fits_broadcast(size) else rows), DateRange(start, end)
-
-
-def small_frame(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame:
-    """A few rows as a DataFrame. Sent as Arrow, they have a size that the planner knows and need no Python workers."""
-    schema = to_arrow_schema(StructType.fromDDL(columns))
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, schema))
-
-
-def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a scan of very few files over the cluster ahead of costly per-row work. Larger scans are not shuffled."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
-
-
 def run_together(spark: SparkSession, *jobs: Callable[[], object]) -> None:
     """Run jobs that write different tables side by side, so that each fills the cores that the others leave idle.
 

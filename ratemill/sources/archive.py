@@ -12,6 +12,9 @@ from ratemill.sources.sheets import QUOTE_FIELDS
 
 SHEET_FILE_NAME = r"/(-?[0-9]+)_(-?[0-9]+)_(-?[0-9]+)_(-?[0-9]+|none)\.xml$"
 
+# Spark reckons any file at 4 MB or more and so gives a task some 32 of them. Sheets take a few kilobytes.
+SPLITS_PER_TASK = 64
+
 
 def scan_feed_xml(spark: SparkSession, root: str, days: date | DateRange = ALL_DAYS, source_id: int = 0) -> DataFrame:
     """Read the files `<root>/date=<day>/*.xml` in parallel as fetches, one per file, ready for `land_feed`.
@@ -27,7 +30,7 @@ def scan_feed_xml(spark: SparkSession, root: str, days: date | DateRange = ALL_D
         stated = F.regexp_extract("path", SHEET_FILE_NAME, number).try_cast("long")
         return F.when(describes_itself, stated).otherwise(default)
 
-    return files.where(DateRange.of(days).covers("date")).select(
+    fetches = files.where(DateRange.of(days).covers("date")).select(
         name_part(2, F.xxhash64("path")).alias("fetch_id"),
         name_part(1, F.lit(source_id)).alias("source_id"),
         F.col("date").alias("request_date"),
@@ -35,6 +38,8 @@ def scan_feed_xml(spark: SparkSession, root: str, days: date | DateRange = ALL_D
         name_part(4, F.lit(200)).cast("int").alias("http_status"),
         F.col("content").alias("body"),
     )
+    tasks = max(fetches.rdd.getNumPartitions() // SPLITS_PER_TASK, spark.sparkContext.defaultParallelism)
+    return fetches.coalesce(tasks)
 
 
 def scan_raw(spark: SparkSession, root: str, days: date | DateRange = ALL_DAYS, source_id: int = 0) -> DataFrame:

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from ratemill.frames import use_all_cores
 from ratemill.schemas import QUOTE_TEXT
-from ratemill.session import use_all_cores
 
 # The feed's element names, and its quote fields in the order of the QUOTE_TEXT columns. `@` marks an attribute.
 SHEET_TAG = "ValCurs"

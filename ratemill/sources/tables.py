@@ -5,21 +5,22 @@ the whole write has succeeded, so a failed write leaves a table as it was. Plain
 per table at a time.
 """
 
-from collections.abc import Callable, Collection
+import logging
+import time
+from collections.abc import Collection
 from dataclasses import dataclass
-from datetime import UTC, date, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import DoubleType, StructType
 
-from ratemill.functions.dates import ALL_DAYS, DateRange, month_start, utc_now
-from ratemill.operators.versions import VERSION_ORDER, compact_versions, latest_version
+from ratemill.functions.dates import month_start
 from ratemill.session import write_settings
 from ratemill.sources.paths import any_file_in, path_exists
 
+log = logging.getLogger(__name__)
+
 MONTH = "month"
-VERSION_COLUMNS = "version timestamp, insert_id bigint, withdrawn boolean, rows_dropped bigint"
 
 
 @dataclass(frozen=True)
@@ -134,8 +135,10 @@ class Table:
         return self._conformed(rows).hint("rebalance", *self._folders, *self.layout.spread_by)
 
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
+        started = time.monotonic()
         with write_settings(self.spark):
             rows.sortWithinPartitions(*self._folders, *self.layout.key).write.insertInto(self.name, overwrite)
+        log.info("Wrote to %s in %.1f s", self.location, time.monotonic() - started)
 
     def _overwrite(self, partitions: Collection[str], rows: DataFrame) -> None:
         """Put `rows` in the place of some partitions. One whose files outlast the write was given no row."""
@@ -151,114 +154,3 @@ class Table:
                 value=value,
                 no_rows=self.spark.createDataFrame([], self._stored().drop(self._partition).schema).limit(0),
             )
-
-
-class VersionedTable(Table):
-    """A table in monthly folders that is updated by appending: for each key, the row with the newest version counts.
-
-    An update therefore costs as much as the rows it changes, however old they are. A key is removed by appending a
-    row marked `withdrawn`. `insert_id` orders imported rows whose versions tie, and `rows_dropped` records how many
-    rows of the key the last compaction removed. One write must not hold a key twice.
-    """
-
-    def history(self, days: DateRange = ALL_DAYS) -> DataFrame:
-        """Every stored version of the rows dated within `days`. Right after a rebuild there is one per key."""
-        return self._stored_within(days).drop(MONTH)
-
-    def read(self, days: DateRange = ALL_DAYS) -> DataFrame:
-        """The current row of each key dated within `days`. Call it again after the next write.
-
-        Only months that were written to more than once since their last rebuild or compaction are shuffled to pick
-        the newest versions. All others, as a rule the bulk of the table, are simply scanned.
-        """
-        stored = self._stored_within(days)
-        if self.layout.monthly_by not in self.layout.key:
-            return self._current(stored)
-        updated = F.col(MONTH).isin(_updated_months(stored))
-        return self._live(stored.where(~updated)).union(self._current(stored.where(updated)))
-
-    def written_at(self, version: datetime) -> DataFrame:
-        """The rows that one write stored, with their version."""
-        rows = self.history().where((F.col("version") == version) & ~F.col("withdrawn"))
-        return rows.select(*self.schema.names, "version")
-
-    def import_history(self, history: DataFrame) -> None:
-        """Add rows that already carry a `version` and an `insert_id`."""
-        self.append(history.withColumns({"withdrawn": F.lit(False), "rows_dropped": F.lit(None)}))
-
-    def upsert(self, rows: DataFrame) -> datetime:
-        """Append rows under a new version, which is returned."""
-        version = self._next_version()
-        self.append(_stamped(rows, version, withdrawn=F.lit(False)))
-        return version
-
-    def sync(self, rows: DataFrame, days: DateRange, in_scope: Callable[[DataFrame], DataFrame]) -> datetime:
-        """Make a part of the table equal `rows`, writing only what differs and withdrawing keys that are gone.
-
-        The part is what `in_scope` selects, by key columns, from the stored rows dated within `days`.
-        """
-        if not self.partitions():
-            return self.upsert(rows)
-        key = list(self.layout.key)
-        values = F.struct(*(F.col(field.name).cast(field.dataType).alias(field.name) for field in self._value_fields()))
-        new = rows.select(*key, values.alias("new"))
-        old = self._current(in_scope(self.history(days))).select(*key, values.alias("old"))
-        changes = new.join(old, key, "full").where(~F.col("new").eqNullSafe(F.col("old")))
-        version = self._next_version()
-        self.append(_stamped(changes.select(*key, "new", "new.*"), version, withdrawn=F.col("new").isNull()))
-        return version
-
-    def rebuild(self, rows: DataFrame, in_key_ranges: bool = False) -> datetime:
-        """Replace the table as a whole. In each folder, the sorted files cover separate ranges of the key.
-
-        Set `in_key_ranges` if `rows` is already partitioned by ranges of the key, which saves a shuffle.
-        """
-        version = self._next_version()
-        self._rewrite(_stamped(rows, version, withdrawn=F.lit(False)), in_key_ranges)
-        return version
-
-    def compact(self) -> None:
-        """Drop superseded and withdrawn rows and restore key order. Readers see the same before and after."""
-        self._rewrite(compact_versions(self.history(), self.layout.key).where(~F.col("withdrawn")), in_key_ranges=False)
-
-    def _stored_columns(self) -> str:
-        return f"{self.layout.columns}, {VERSION_COLUMNS}, {MONTH} date"
-
-    def _stored_within(self, days: DateRange) -> DataFrame:
-        months = DateRange(days.start and days.start.replace(day=1), days.end)
-        return self._stored().where(months.covers(MONTH) & days.covers(self.layout.monthly_by))
-
-    def _value_fields(self) -> list[StructField]:
-        return [field for field in self.schema if field.name not in self.layout.key]
-
-    def _current(self, history: DataFrame) -> DataFrame:
-        return self._live(latest_version(history, self.layout.key, VERSION_ORDER))
-
-    def _live(self, newest: DataFrame) -> DataFrame:
-        return newest.where(~F.col("withdrawn")).select(*self.schema.names)
-
-    def _rewrite(self, rows: DataFrame, in_key_ranges: bool) -> None:
-        rows = self._conformed(rows)
-        self._overwrite(self.partitions(), rows if in_key_ranges else rows.repartitionByRange(MONTH, *self.layout.key))
-
-    def _next_version(self) -> datetime:
-        """The current time, or the second after a stored version that lies ahead of the clock."""
-        now = utc_now()
-        if not self.partitions():
-            return now
-        (ahead,) = self._stored().where(F.col("version") >= now).agg(F.unix_seconds(F.max("version"))).first()
-        return now if ahead is None else datetime.fromtimestamp(ahead, UTC) + timedelta(seconds=1)
-
-
-def _stamped(rows: DataFrame, version: datetime, withdrawn: Column) -> DataFrame:
-    return rows.withColumns(
-        {"version": F.lit(version), "insert_id": F.lit(None), "withdrawn": withdrawn, "rows_dropped": F.lit(None)}
-    )
-
-
-def _updated_months(stored: DataFrame) -> list[date]:
-    """The months in which a key may have several rows: those that are not the work of one write or one compaction."""
-    one_write = (F.min("version") == F.max("version")) & (F.count("insert_id") == 0)
-    one_compaction = F.count("rows_dropped") == F.count("*")
-    months = stored.groupBy(MONTH).agg((one_write | one_compaction).alias("settled"))
-    return [month for month, settled in months.collect() if not settled]

@@ -12,7 +12,8 @@ from pyspark.sql import SparkSession
 from ratemill import schemas
 from ratemill.session import scratch_path
 from ratemill.sources.paths import absolute_path
-from ratemill.sources.tables import Layout, Table, VersionedTable
+from ratemill.sources.tables import Layout, Table
+from ratemill.sources.versioned import VersionedTable
 
 AnyTable = TypeVar("AnyTable", bound=Table)
 
@@ -35,6 +36,11 @@ class Warehouse:
         """A new, empty warehouse in the cluster's shared folder."""
         return cls(spark, scratch_path(spark))
 
+    @classmethod
+    def table_names(cls) -> list[str]:
+        """The attributes that open a table."""
+        return [name for name, member in vars(cls).items() if isinstance(member, cached_property)]
+
     def open(self, kind: type[AnyTable], zone: str, table: str, layout: Layout) -> AnyTable:
         """Open a table of a zone, creating the namespace and the table if they are missing."""
         namespace, folder = f"{self.name}_{zone}", f"{self.root}/{zone}"

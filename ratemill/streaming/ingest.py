@@ -5,11 +5,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from ratemill.frames import broadcast_with_span
 from ratemill.operators import quotes
 from ratemill.plans.landing import land_feed
 from ratemill.plans.loading import load_tallies
 from ratemill.schemas import FEED_DAY, TRACKED_CODES
-from ratemill.session import broadcast_with_span
 from ratemill.sources.warehouse import Warehouse
 from ratemill.streaming.journal import Journal
 from ratemill.streaming.runner import run_available

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratemill.frames import checkpointed
 from ratemill.functions.dates import ALL_DAYS
 from ratemill.functions.returns import TRUNCATED
 from ratemill.operators.bars import weekly_rates
@@ -10,7 +11,6 @@ from ratemill.operators.changes import TouchedTails, only_tails
 from ratemill.operators.volatility import with_scores
 from ratemill.plans.marts import CONTEXT_ROWS
 from ratemill.schemas import SERIES
-from ratemill.session import checkpointed
 from ratemill.sources.warehouse import Warehouse
 from ratemill.streaming.journal import Journal
 from ratemill.streaming.runner import run_available

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratemill.frames import broadcast_if_small
 from ratemill.functions.dates import ALL_DAYS
 from ratemill.functions.rolling import SeriesColumns
 from ratemill.operators.series import with_run_number
 from ratemill.schemas import OUTAGES
-from ratemill.session import broadcast_if_small
 from ratemill.sources.warehouse import Warehouse
 from ratemill.streaming.journal import Journal
 from ratemill.streaming.runner import run_available

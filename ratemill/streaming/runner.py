@@ -1,5 +1,6 @@
 """Running a stream into a warehouse."""
 
+import logging
 import uuid
 from collections.abc import Callable
 
@@ -8,6 +9,8 @@ from pyspark.sql import DataFrame
 from ratemill.session import scoped_settings
 from ratemill.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 # No row is ever too late, so state is never dropped. It is kept on disk rather than on the heap.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -37,6 +40,7 @@ def run_available(
             apply(spark.table(f"{shared_views}.{view}"), batch_id)
         finally:
             spark.catalog.dropGlobalTempView(view)
+        log.info("%s: finished batch %d", name, batch_id)
 
     writer = (
         stream.writeStream.outputMode("update")

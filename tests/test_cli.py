@@ -10,7 +10,7 @@ from ratemill.cli import main
 from ratemill.operators.constraints import ConstraintError
 from ratemill.sources.database import embedded_database
 from ratemill.sources.warehouse import Warehouse
-from tests.helpers import add_file, day, price, rows_of, series, sheet
+from tests.helpers import add_file, day, price, quote, rows_of, series, sheet
 
 
 @pytest.fixture
@@ -66,3 +66,14 @@ def test_rates_are_published_to_a_database_and_marts_are_built_from_it(spark, ru
         warehouse = run("marts", "--database", settings, "--run-date", day(31))
     assert rows_of(warehouse.weekly.read().select("close_rate")) == [(7,), (14,), (21,), (28,), (32,)]
     assert rows_of(warehouse.volatility.read().select("rate_per_unit")) == [(30,), (31,), (32,)]
+
+
+def test_the_raw_zone_is_checked_summarised_and_compacted(spark, run, tmp_path, capsys):
+    # The corrupted price is made up for the test.
+    add_file(tmp_path, "raw_quotes", [quote("USD", "?"), quote("USD", "2", minute=1)])
+    run("quarantine", "--data", tmp_path)
+    run("show", "quarantined_quotes")
+    assert "bad_value" in capsys.readouterr().out
+    assert rows_of(run("sketch", "--data", tmp_path).quote_sketches.read().select("quote_rows")) == [(2,)]
+    run("compact-raw", "--data", tmp_path, "--output", tmp_path / "compacted")
+    assert rows_of(spark.read.parquet(str(tmp_path / "compacted")).select("value")) == [("2",)]

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from ratemill import session
+from ratemill import frames, session
 from ratemill.operators import medians, skew
 from ratemill.operators.components import connected_components
 from ratemill.operators.market import off_market_rates
@@ -63,7 +63,7 @@ def test_the_exponential_average_carries_across_blocks(spark):
 
 
 def test_a_side_too_large_to_broadcast_is_shuffled(spark, sample_dir, monkeypatch, capsys):
-    monkeypatch.setattr(session, "MAX_BROADCAST_ROWS", 1)
+    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 1)
     with session.scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         result = off_market_rates(read_table(spark, sample_dir, "rates"))
         result.explain()
@@ -72,7 +72,7 @@ def test_a_side_too_large_to_broadcast_is_shuffled(spark, sample_dir, monkeypatc
 
 
 def test_a_hot_key_is_spread_over_the_tasks_of_a_large_lookup(spark, monkeypatch):
-    monkeypatch.setattr(session, "MAX_BROADCAST_ROWS", 10)
+    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 10)
     monkeypatch.setattr(skew, "ROWS_PER_SALT", 20)
     rows = spark.range(3000).selectExpr("id", "CASE WHEN id < 1000 THEN 0 WHEN id < 2990 THEN id END AS key")
     lookup = spark.range(0, 3000, 2).selectExpr("id AS key", "-id AS found")
@@ -84,6 +84,6 @@ def test_a_hot_key_is_spread_over_the_tasks_of_a_large_lookup(spark, monkeypatch
 
 
 def test_mirror_groups_are_the_same_when_their_joins_are_salted(spark, sample_dir, monkeypatch):
-    monkeypatch.setattr(session, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 0)
     monkeypatch.setattr(skew, "ROWS_PER_SALT", 1)
     assert_same_rows(mirror_groups(read_table(spark, sample_dir, "rates")), run_sql(sample_dir, MIRROR_GROUPS))

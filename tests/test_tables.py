@@ -7,7 +7,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from ratemill.functions.dates import DateRange
-from ratemill.sources.tables import Layout, Table, VersionedTable
+from ratemill.sources.tables import Layout, Table
+from ratemill.sources.versioned import VersionedTable
 from ratemill.sources.warehouse import Warehouse
 from tests.helpers import day, rows_of
 
@@ -65,7 +66,8 @@ def test_syncing_writes_only_differences_and_compaction_drops_the_rest(warehouse
     wanted = rows((1, 1, None), (1, 2, None), (1, 3, 60))
     version = table.sync(wanted, DateRange(day(1)), lambda stored: stored.where("id = 1"))
     expected = rows_of(rows((1, 0, 10), (1, 1, None), (1, 2, None), (1, 3, 60), (2, 1, 50)))
-    assert rows_of(table.read()) == expected
+    table.declare_view()
+    assert rows_of(table.read()) == expected == rows_of(warehouse.spark.table(f"{table.name}_current"))
     assert rows_of(table.written_at(version).select("day")) == [(day(2),), (day(3),)]
 
     table.compact()
