@@ -44,7 +44,7 @@ def rejected_quotes(raw: DataFrame, codes: Sequence[str] = TRACKED_CODES) -> Dat
 
 
 def tally_landings(raw: DataFrame, codes: Sequence[str] = TRACKED_CODES) -> DataFrame:
-    """Reduce each landing to one row of `TALLY_COLUMNS`, which is all that is needed to judge and to load it.
+    """Reduce each landing to one row of `TALLY_COLUMNS`, which is all that is needed to check and to load it.
 
     Each code has fixed slots in the aggregate, so a landing of any size shrinks to one small row before the shuffle.
     Untracked quotes are blanked rather than dropped, because a landing without tracked quotes still replaces its day.
@@ -78,7 +78,7 @@ def merge_tallies(tallies: DataFrame, codes: Sequence[str] = TRACKED_CODES) -> D
     )
 
 
-def judge_landings(tallies: DataFrame, known_codes: Collection[str], codes: Sequence[str] = TRACKED_CODES) -> DataFrame:
+def check_landings(tallies: DataFrame, known_codes: Collection[str], codes: Sequence[str] = TRACKED_CODES) -> DataFrame:
     """Add the `reason` why a tallied landing must be refused, which is null for a sound one.
 
     A landing is refused for a quote's fault, else as `repeated_code` (primary key), else as `unknown_currency`
@@ -94,12 +94,12 @@ def judge_landings(tallies: DataFrame, known_codes: Collection[str], codes: Sequ
 
 
 def refused_landings(landings: DataFrame) -> DataFrame:
-    """Of judged landings, the refused ones with their `reason`."""
+    """Of checked landings, the refused ones with their `reason`."""
     return landings.where(F.col("reason").isNotNull()).select(*LANDING, "reason")
 
 
 def standing_landings(landings: DataFrame) -> DataFrame:
-    """Of judged landings, the latest unrefused one of each source and day."""
+    """Of checked landings, the latest unrefused one of each source and day."""
     return latest_version(landings.where(F.col("reason").isNull()), FEED_DAY, ["landed_at"])
 
 

@@ -28,12 +28,12 @@ def load_rates(
 
 
 def load_tallies(warehouse: Warehouse, tallies: DataFrame, codes: Sequence[str], void_refused_days: bool) -> DataFrame:
-    """Judge tallied landings, report the refused ones, store those that stand, and return the source days replaced.
+    """Check tallied landings, report the refused ones, store those that stand, and return the source days replaced.
 
     A source day with only refused landings keeps its stored rates, unless `void_refused_days` is set.
     """
     known_codes = quotes.currency_codes(warehouse.currencies.read())
-    landings = checkpointed(quotes.judge_landings(tallies, known_codes, codes))
+    landings = checkpointed(quotes.check_landings(tallies, known_codes, codes))
     replacing = landings if void_refused_days else landings.where(F.col("reason").isNull())
     replaced = quotes.source_days(replacing).distinct()
     rates = quotes.landing_rates(quotes.standing_landings(landings), codes).withColumn("loaded_at", F.lit(utc_now()))

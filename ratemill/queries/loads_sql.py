@@ -17,7 +17,7 @@ REJECTED_QUOTES = f"""
     FROM {TYPED_QUOTES} WHERE reason IS NOT NULL"""
 
 LANDING_REFUSALS = f"""
-    WITH judged AS (
+    WITH checked AS (
         SELECT source_id, feed_date, landed_at,
             coalesce(
                 arg_min(reason, list_position(['bad_value', 'value_overflow', 'bad_nominal', 'zero_nominal'], reason)),
@@ -25,8 +25,8 @@ LANDING_REFUSALS = f"""
                     WHEN bool_or(char_code NOT IN (SELECT char_code FROM currencies)) THEN 'unknown_currency' END
             ) AS verdict
         FROM {TYPED_QUOTES} GROUP BY source_id, feed_date, landed_at)
-    SELECT source_id, feed_date, judged.landed_at, verdict AS reason, standing.landed_at AS loaded_instead
-    FROM judged LEFT JOIN {STANDING_LANDINGS} AS standing USING (source_id, feed_date)
+    SELECT source_id, feed_date, checked.landed_at, verdict AS reason, standing.landed_at AS loaded_instead
+    FROM checked LEFT JOIN {STANDING_LANDINGS} AS standing USING (source_id, feed_date)
     WHERE verdict IS NOT NULL"""
 
 RATES_AFTER_DAILY_LOAD = "SELECT * FROM " + rates_after_load("rate_date = DATE '2024-03-13'")

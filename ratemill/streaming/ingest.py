@@ -24,7 +24,7 @@ def load_available(warehouse: Warehouse, raw: DataFrame, codes: Sequence[str] =
     """Load the raw quotes that arrived since the last run into the rate table.
 
     A landing's rows may come in different batches, and a late row can spoil a landing that is already loaded, which
-    brings back the one before it. So each batch's tallies are kept, and every source day that it touches is judged
+    brings back the one before it. So each batch's tallies are kept, and every source day that it touches is checked
     anew. Tallies cover only `codes`, so a run with other codes starts over from the first file.
     """
     name = f"load_rates_{zlib.crc32(repr(list(codes)).encode()):08x}"
