@@ -5,8 +5,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratemill.models.histories import series_histories, side_by_side
+from ratemill.models.histories import side_by_side
 from ratemill.operators.returns import log_returns
+from ratemill.operators.series import series_histories
 from ratemill.schemas import SERIES
 
 FIT_COLUMNS = ("omega", "alpha", "beta", "cost", "next_volatility")

@@ -8,24 +8,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from ratemill.schemas import SERIES
 
 MAX_MATRIX_CELLS = 200_000
 
 
-def series_histories(rows: DataFrame, value: Column) -> DataFrame:
-    """One row per series, with its `dates` and `values` as arrays in date order."""
-    history = F.sort_array(F.collect_list(F.struct("rate_date", value.alias("value"))))
-    return (
-        rows.groupBy(*SERIES)
-        .agg(history.alias("history"))
-        .select(*SERIES, F.col("history.rate_date").alias("dates"), F.col("history.value").alias("values"))
-    )
-
-
 def side_by_side(histories: pd.Series) -> Iterator[tuple[pd.Index, np.ndarray, np.ndarray]]:
     """Series of similar length as the columns of zero-padded matrices of bounded size, with labels and lengths."""
     lengths = histories.map(len).sort_values(ascending=False)

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from ratemill.frames import checkpointed
 from ratemill.functions.dates import DateRange
 from ratemill.functions.returns import unrounded_return_pct
-from ratemill.models.histories import series_histories
 from ratemill.operators.quotes import currency_codes
 from ratemill.operators.returns import positive_prices, with_previous_price
+from ratemill.operators.series import series_histories
 from ratemill.schemas import SERIES
 
 CANDIDATES = "source_id bigint, char_code string, neighbour_source_id bigint, distance double"

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratemill.functions.rolling import RATE_SERIES
-from ratemill.models.histories import series_histories, side_by_side
+from ratemill.models.histories import side_by_side
+from ratemill.operators.series import series_histories
 from ratemill.schemas import SERIES
 
 FIT_SCHEMA = "calm_volatility double, turbulent_volatility double, chances array<double>"

@@ -10,6 +10,7 @@ from ratemill.functions.decimals import to_ticks
 from ratemill.functions.returns import TRUNCATED, unrounded_return_pct
 from ratemill.functions.rolling import RATE_SERIES, Moments, SeriesColumns, TrailingFrame, with_moments
 from ratemill.operators.returns import known_returns, positive_prices, with_previous_price, with_returns
+from ratemill.operators.series import series_histories
 from ratemill.schemas import SERIES
 
 BY_DAY_NUMBER = SeriesColumns(date="day_no")
@@ -52,18 +53,17 @@ def max_drawdown(rates: DataFrame) -> DataFrame:
 def backtest_value_at_risk(rates: DataFrame, history: int = 100, rank: int = 5) -> DataFrame:
     """Test each return against the `rank`-th smallest of the `history` before it, and sum up breaches per series."""
     steps, limit = F.col("return_steps"), F.col("limit")
-    recent = F.collect_list(steps).over(RATE_SERIES.window.rowsBetween(-history, -1))
-    tested = (
-        known_returns(rates)
-        .withColumn("recent", recent)
-        .where(F.size("recent") == history)
-        .withColumn("limit", F.element_at(F.sort_array("recent"), rank))
-    )
+    # Slices of one array per series cost far less than a sliding window, which builds its list anew for every row.
+    # No return is null here; saying so lets Spark sort them as plain numbers.
+    histories = series_histories(known_returns(rates), F.coalesce(steps, F.lit(0))).where(F.size("values") > history)
+    position = F.col("position")
+    tested = histories.select("*", F.posexplode("values").alias("position", "return_steps")).where(position >= history)
+    tested = tested.withColumn("limit", F.sort_array(F.slice("values", position - history + 1, history))[rank - 1])
     breach = F.when(steps < limit, steps)
     return tested.groupBy(*SERIES).agg(
         F.count("*").cast("int").alias("tested_days"),
         F.count(breach).cast("int").alias("breaches"),
-        TRUNCATED.as_pct(F.max_by(limit, "rate_date")).alias("last_limit_pct"),
+        TRUNCATED.as_pct(F.max_by(limit, position)).alias("last_limit_pct"),
         TRUNCATED.as_pct(F.min(breach)).alias("worst_breach_pct"),
     )
 

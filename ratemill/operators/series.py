@@ -14,6 +14,16 @@ def with_run_number(rows: DataFrame, continues: Column, series: SeriesColumns =
     return marked.withColumn("run_no", F.sum("run_no").over(series.so_far))
 
 
+def series_histories(rows: DataFrame, value: Column) -> DataFrame:
+    """One row per series, with its `dates` and `values` as arrays in date order: at most one entry a day."""
+    history = F.sort_array(F.collect_list(F.struct("rate_date", value.alias("value"))))
+    return (
+        rows.groupBy(*SERIES)
+        .agg(history.alias("history"))
+        .select(*SERIES, F.col("history.rate_date").alias("dates"), F.col("history.value").alias("values"))
+    )
+
+
 def rate_gaps(rates: DataFrame) -> DataFrame:
     """Each stretch of calendar days missing inside a series.
 
