@@ -60,11 +60,11 @@ class Jobs:
     def load(self) -> None:
         """Load days of raw quotes into the rate table. Fails if a day of a closed range has no quotes at all."""
         require_nonempty(self._raw(), self._days())
-        loading.load_rates(self.warehouse, self._raw(), self._days())
+        loading.load_rates(self._seeded_warehouse(), self._raw(), self._days())
 
     def backfill(self) -> None:
         """Load the raw days that are unfinished or have landed again."""
-        loading.backfill_rates(self.warehouse, self._raw(), self._days(), self.options.days_per_step)
+        loading.backfill_rates(self._seeded_warehouse(), self._raw(), self._days(), self.options.days_per_step)
 
     def quarantine(self) -> None:
         """Store the quotes whose numbers cannot be read."""
@@ -72,15 +72,15 @@ class Jobs:
 
     def reload(self) -> None:
         """Load days of raw quotes and carry them into both marts."""
-        chain.load_to_marts(self.warehouse, self._raw(), self._days())
+        chain.load_to_marts(self._seeded_warehouse(), self._raw(), self._days())
 
     def chain(self) -> None:
         """Take fetched sheets all the way into both marts."""
-        chain.run_chain(self.warehouse, self._fetches(), self._days())
+        chain.run_chain(self._seeded_warehouse(), self._fetches(), self._days())
 
     def catch_up(self) -> None:
         """Run the chain over the days that are unfinished or have been fetched again."""
-        chain.catch_up(self.warehouse, self._fetches(), self._days(), self.options.days_per_step)
+        chain.catch_up(self._seeded_warehouse(), self._fetches(), self._days(), self.options.days_per_step)
 
     def publish(self) -> None:
         """Replace days of the rate table in a relational database by those of the warehouse or of --data."""
@@ -130,7 +130,14 @@ class Jobs:
     def stream(self) -> None:
         """Work off the files added to a table of --data since the last run."""
         job, table = STREAMS[self.options.stream]
-        job(self.warehouse, stream_table(self.spark, self._data_dir(), table, self.options.files_per_batch))
+        warehouse = self._seeded_warehouse() if job is load_available else self.warehouse
+        job(warehouse, stream_table(self.spark, self._data_dir(), table, self.options.files_per_batch))
+
+    def _seeded_warehouse(self) -> Warehouse:
+        """Without currencies every landing would be refused, and its day still be recorded as done."""
+        if self.warehouse.currencies.is_empty():
+            raise SystemExit(f"ratemill {self.options.command}: no currencies in the warehouse; run setup first")
+        return self.warehouse
 
     def _days(self) -> DateRange:
         return DateRange(self.options.start, self.options.end)
@@ -176,7 +183,10 @@ def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command."""
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    if options.start and options.end and options.start > options.end:
+        parser.error("--start lies after --end")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("ratemill").setLevel(logging.INFO)
     spark = spark or build_session(options.master, dict(options.conf or ()))
@@ -195,6 +205,7 @@ def _deliver(result: DataFrame, output: str | None) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ratemill", description="Exchange-rate jobs and queries on Spark.")
+    parser.set_defaults(start=None, end=None)
     parser.add_argument("--master", help="Spark master, if not given to spark-submit")
     parser.add_argument("--conf", type=_setting, action="append", metavar="NAME=VALUE", help="a Spark setting")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
@@ -266,7 +277,9 @@ def _add_output(command: argparse.ArgumentParser) -> None:
 
 
 def _setting(text: str) -> tuple[str, str]:
-    name, value = text.split("=", 1)
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"expected NAME=VALUE, not {text!r}")
     return name, value
 
 

@@ -1,6 +1,7 @@
 """Spark sessions, their settings and the cluster's shared scratch folder."""
 
 import re
+import secrets
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
@@ -55,6 +56,8 @@ def write_settings(spark: SparkSession) -> AbstractContextManager[None]:
         {
             # Spark's default timestamp encoding has no usable statistics, so filters on times could not skip files.
             "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+            # Appends would all stage in one folder, so the next would commit the finished tasks of a killed one too.
+            "mapreduce.job.application.attempt.id": str(secrets.randbits(31)),
             # Writes leave it to adaptive execution to split large folders over many tasks.
             "spark.sql.adaptive.enabled": "true",
             # Few bytes may go to hundreds of folders, which a single task would fill one after the other.

@@ -16,6 +16,12 @@ def path_exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder and those above it, where they are missing."""
+    file_system, path = _resolve(spark, folder)
+    file_system.mkdirs(path)
+
+
 def any_file_in(spark: SparkSession, folder: str) -> str | None:
     """The location of one of a folder's files; None if the folder is empty or missing."""
     file_system, path = _resolve(spark, folder)

@@ -16,7 +16,7 @@ from pyspark.sql.types import DoubleType, StructType
 
 from ratemill.functions.dates import month_start
 from ratemill.session import write_settings
-from ratemill.sources.paths import any_file_in, path_exists
+from ratemill.sources.paths import any_file_in, make_folder, path_exists
 
 log = logging.getLogger(__name__)
 
@@ -103,6 +103,9 @@ class Table:
         return f"{self.layout.columns}, {MONTH} date" if self.layout.monthly_by else self.layout.columns
 
     def _declare(self) -> None:
+        is_new = not path_exists(self.spark, self.location)
+        if is_new:
+            make_folder(self.spark, self.location)
         partitioning = f"PARTITIONED BY ({self._partition})" if self._partition else ""
         # Computed doubles hardly ever repeat, so building dictionaries for them would only slow down every write.
         doubles = [field.name for field in self.schema if isinstance(field.dataType, DoubleType)]
@@ -113,7 +116,7 @@ class Table:
             f"OPTIONS ({', '.join(options)}) {partitioning} LOCATION {{location}}",
             location=self.location,
         )
-        if self._partition and path_exists(self.spark, self.location):
+        if self._partition and not is_new:
             self.spark.catalog.recoverPartitions(self.name)
         self.spark.catalog.refreshTable(self.name)
 

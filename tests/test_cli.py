@@ -77,3 +77,11 @@ def test_the_raw_zone_is_checked_summarised_and_compacted(spark, run, tmp_path,
     assert rows_of(run("sketch", "--data", tmp_path).quote_sketches.read().select("quote_rows")) == [(2,)]
     run("compact-raw", "--data", tmp_path, "--output", tmp_path / "compacted")
     assert rows_of(spark.read.parquet(str(tmp_path / "compacted")).select("value")) == [("2",)]
+
+
+def test_a_load_before_the_setup_stops_without_recording_progress(run, tmp_path):
+    add_file(tmp_path, "raw_quotes", [quote("USD", "2")])
+    with pytest.raises(SystemExit, match="run setup first"):
+        run("backfill", "--data", tmp_path)
+    run("setup")
+    assert rows_of(run("backfill", "--data", tmp_path).rates.read().select("value")) == [(2,)]

@@ -1,12 +1,14 @@
 """Stored tables: replacing, versioning, compacting and reopening."""
 
 from datetime import UTC, datetime
+from functools import partial
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from ratemill.functions.dates import DateRange
+from ratemill.session import run_together
 from ratemill.sources.tables import Layout, Table
 from ratemill.sources.versioned import VersionedTable
 from ratemill.sources.warehouse import Warehouse
@@ -44,6 +46,22 @@ def test_a_failed_write_leaves_the_table_as_it_was(warehouse, rows):
     assert rows_of(table.read()) == [(1, day(0), 10)]
 
 
+def test_what_a_killed_append_left_behind_is_not_taken_up_by_the_next(warehouse, rows):
+    table = warehouse.open(Table, "test", "amounts", DAILY)
+    finished_task = f"{table.location}/_temporary/0/task_1_0001_m_000000"
+    rows((1, 0, 10)).write.partitionBy("day").parquet(finished_task)
+    table.append_new(rows((1, 0, 10), (2, 0, 20)))
+    assert rows_of(table.read().select("id")) == [(1,), (2,)]
+
+
+def test_jobs_leave_the_sessions_settings_as_they_were(spark, warehouse, rows):
+    tables = [warehouse.open(Table, "test", name, DAILY) for name in ("first", "second", "third")]
+    before = spark.conf.getAll
+    run_together(spark, *(partial(table.append, rows((1, 0, 10))) for table in tables))
+    assert spark.conf.getAll == before
+    assert [table.read().count() for table in tables] == [1, 1, 1]
+
+
 def test_files_are_adopted_by_a_catalog_that_has_not_seen_them(spark, rows, tmp_path):
     root = str(tmp_path / "Bob's rates")
     Warehouse(spark, root).open(Table, "test", "amounts", DAILY).append(rows((1, 0, 10)))
