@@ -24,8 +24,11 @@ def boxed(docs: DataFrame, *working: Column | str) -> DataFrame:
 
 def unboxed(rows: DataFrame, **results: Column) -> DataFrame:
     """The columns of `row`, then the `results`. A result takes the place of a column of its name."""
-    own = [results.pop(name.lower(), F.col("row")[name]).alias(name) for name in rows.schema["row"].dataType.names]
-    return rows.select(*own, *(result.alias(name) for name, result in results.items()))
+    # In a single select, a name inside a lambda would refer to a column of that name that has just been unpacked.
+    rows = rows.select("row", *(result.alias(name) for name, result in results.items()))
+    added = {name: rows[name] for name in results}
+    own = [added.pop(name.lower(), rows["row"][name]).alias(name) for name in rows.schema["row"].dataType.names]
+    return rows.select(*own, *added.values())
 
 
 def with_findings(rows: DataFrame, findings: DataFrame, finding: Column, how: str = "left") -> DataFrame:
