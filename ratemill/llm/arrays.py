@@ -68,7 +68,11 @@ class Ragged:
         """The given rows, in the given order."""
         starts = self.offsets[rows]
         positions = ranges(starts, self.offsets[1:][rows] - starts)
-        return positions.with_values(self.values[positions.values])
+        return positions.with_values(self.values.take(positions.values))
+
+    def followed_by(self, more: "Ragged") -> "Ragged":
+        """These rows, and then those of `more`."""
+        return Ragged(np.append(self.values, more.values), np.append(self.starts, more.offsets + len(self.values)))
 
     def merged(self, row_offsets: np.ndarray) -> "Ragged":
         """Join the rows between each two of `row_offsets` into one."""

@@ -2,7 +2,7 @@
 
 import json
 import string
-from itertools import chain
+from array import array
 from pathlib import Path
 
 import numpy as np
@@ -39,13 +39,14 @@ class ByteBpe:
         words = cut_words(texts, _sure_cuts(texts))
         return words.expand(self._memo.rows(words.distinct, self._encode_words))
 
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        texts = [word.decode() for word in words]
-        calls = [texts[first : first + _WORDS_PER_CALL] for first in range(0, len(texts), _WORDS_PER_CALL)]
-        encodings = (self._tokenizer.encode(call, is_pretokenized=True, add_special_tokens=False) for call in calls)
-        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.int32)
-        offsets = np.searchsorted(np.cumsum(self._token_bytes[ids]), Ragged.from_bytes(words).offsets, "right")
-        return Ragged(ids, offsets).to_bytes()
+    def _encode_words(self, words: Ragged) -> Ragged:
+        texts = [word.decode() for word in words.to_bytes()]
+        ids = array("i")
+        for first in range(0, len(texts), _WORDS_PER_CALL):
+            some = texts[first : first + _WORDS_PER_CALL]
+            ids.extend(self._tokenizer.encode_batch_fast([some], is_pretokenized=True, add_special_tokens=False)[0].ids)
+        ids = np.array(ids, np.int32)
+        return Ragged(ids, np.searchsorted(np.cumsum(self._token_bytes[ids]), words.offsets, "right"))
 
 
 def _sure_cuts(texts: Ragged) -> np.ndarray:

@@ -9,23 +9,29 @@ A block is its number of ids (2 bytes) and their CRC-32 (4 bytes), both little-e
 
 import struct
 import zlib
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
 
 from ratemill.llm.arrays import Ragged, changes, run_offsets
 
-BLOCK_IDS = 4096
-MAX_VOCABULARY = 1 << 20
+_POSITION_BITS = 12
+BLOCK_IDS = 1 << _POSITION_BITS
+MAX_VOCABULARY = 1 << 18
 LANES = 1000
+_MODELLED_LANES = 32
 
 _HEADER = "<HI"
 _HEADER_BYTES = struct.calcsize(_HEADER)
-# The model recounts the block so far, and reweighs its predictions, at each of these positions.
+# The model's counts, predictions and weights are updated at these positions, most often while it knows least.
 _EPOCHS = (0, 16, 64, 256, 512, 1024, 2048, BLOCK_IDS)
 _SLOTS = 4096
-# No part of the mixture outweighs this, so the total stays below 2 ** 24 and one digit per id restores the range.
-_MAX_MASS = 1 << 22
+# A cell is packed into 63 bits: its id, its start and its size.
+_ID_SHIFT, _SIZE_BITS = 45, 22
+_START_MASK, _SIZE_MASK = (1 << (_ID_SHIFT - _SIZE_BITS)) - 1, (1 << _SIZE_BITS) - 1
+# With these limits the total mass stays below 2 ** 24, so that one digit per id restores the coder's range.
+_MAX_SEEN_MASS, _MAX_WEIGHT = 1 << 20, 7 << 20
 _DIGIT_BITS, _LOW_BITS = 24, 32
 _DIGIT_MASK = (1 << _DIGIT_BITS) - 1
 
@@ -46,113 +52,113 @@ class _Mixture:
     Orders 1 and 2 each predict the id that last followed the previous one or two ids, and widen its cell by their
     weight. The weights are the odds with which the two have been right, kept apart for four situations: whether
     order 2 knows the context, and whether the two agree.
+
+    Arrays have a row for each lane. They have a column for each position at hand: one when decoding, and all up to
+    the next update of the model when encoding.
     """
 
-    def __init__(self, ids: np.ndarray, vocabulary: int) -> None:
-        """`ids` has a row for each position and a column for each lane. A decoder fills it as it goes."""
-        steps, lanes = ids.shape
-        self.ids, self._vocabulary, self._lanes = ids, vocabulary, np.arange(lanes, dtype=np.int32)
+    def __init__(self, lanes: int, vocabulary: int) -> None:
+        self._vocabulary, self._lanes = vocabulary, np.arange(lanes, dtype=np.int32)[:, None]
         self._unseen_bits = max(16 - (vocabulary - 1).bit_length(), 0)
+        ids = np.arange(vocabulary)
+        self._unseen_cells = _packed(ids, ids << self._unseen_bits, 1 << self._unseen_bits)
         self._unseen_mass = vocabulary << self._unseen_bits
-        # Where the cell of each id so far starts. Row 0 stands for no id, so position p is row p + 1.
-        self._starts = np.zeros((steps + 1, lanes), np.int32)
-        self._outcomes = np.zeros((steps, 4, lanes), bool)
-        self._tallies = np.zeros((lanes, 4, 4), np.int64)
-        # For each order, lane and hashed context, the index in `_starts` of the id that followed it last.
-        self._followers = np.zeros(2 * lanes * _SLOTS, np.int32)
-        self._tables = np.arange(2 * lanes).reshape(2, lanes) * _SLOTS
-        self._contexts = np.zeros((2, lanes), np.int32)
-        self._situations, self._counted = np.arange(lanes) * 4, 0
-
-    def adapt(self, seen: int, known: int) -> tuple[np.ndarray, np.ndarray]:
-        """Learn from the first `seen` ids. Returns the start and size of the cells of those from there to `known`."""
-        history = np.ascontiguousarray(self.ids[:known].T)
-        ordered = np.sort(history[:, :seen])
-        self._count_cells(ordered)
-        self._weigh_predictions(seen)
-
-        cell_of = np.arange(self._vocabulary, dtype=np.int32)
-        own_cells = np.arange(self._vocabulary, len(self._cells), dtype=np.int32).reshape(ordered.shape)
-        for ids, counted, cells in zip(history, ordered, own_cells):
-            cell_of.put(counted, cells)
-            ids[:] = cell_of.take(ids)
-            cell_of.put(counted, counted)
-        self._starts[1 : known + 1] = self._cells[:, 1].copy().take(history).T
-        sizes = self._cells[:, 2].copy().take(history[:, seen:])
-        return self._starts[seen + 1 : known + 1], np.ascontiguousarray(sizes.T)
-
-    def predict(self, position: int) -> np.ndarray:
-        """Look up the two predictions for `position`. Returns the total mass."""
-        if position:
-            previous = self.ids[position - 1]
-            self._contexts[1] = self._contexts[0] * 1531 + previous
-            self._contexts[0] = previous
-        slots = self._tables + (self._contexts & (_SLOTS - 1))
-        followers = self._followers.take(slots)
-        self._followers.put(slots, self._lanes + (position + 1) * len(self._lanes))
-        self._predicted = self._starts.take(followers)
-
-        outcome = self._outcomes[position]
-        knows = np.greater(followers[1], 0, out=outcome[0]).view(np.uint8)
-        agree = np.equal(self._predicted[0], self._predicted[1], out=outcome[1]).view(np.uint8)
-        self._widening = self._weights.take(self._situations + (knows + knows + agree), axis=1)
-        return self._cell_mass + self._widening[0] + self._widening[1]
-
-    def locate(self, position: int, point: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Set the ids at `position` to those that own `point` in the mixture. Returns their cells' start and size."""
-        into = point - self._predicted
-        order_one_first = into[0] >= into[1]
-        into[0] -= self._widening[1] * ~order_one_first
-        into[1] -= self._widening[0] * order_one_first
-        passed = np.minimum(np.maximum(into, 0), self._widening)
-        point = point - passed[0] - passed[1]
-
+        # For each order, lane and hashed context, the rank among the lane's sorted ids of the one that followed last.
+        self._followers = np.zeros((2, lanes * _SLOTS), np.int16)
+        self._tables, self._situations = self._lanes * _SLOTS, self._lanes * 4
+        self._tallies = np.zeros(lanes * 16, np.int64)
+        self._outcomes: list[np.ndarray] = []
+
+    def learn(self, history: np.ndarray) -> None:
+        """Update the model from all ids so far, which follow two columns of zeros."""
+        seen = history.shape[1] - 2
+        ordered = np.sort(history[:, 2:] * BLOCK_IDS + np.arange(seen, dtype=np.int32))
+        ranks = np.empty(ordered.size, np.int16)
+        ranks.put(self._lanes * seen + (ordered & (BLOCK_IDS - 1)), self._count_cells(ordered >> _POSITION_BITS))
+        for followers, slots in zip(self._followers, self._slots(history[:, :-2], history[:, 1:-1])):
+            followers.put(slots, ranks)
+        self._weigh_predictions()
+
+    def predict(self, before_last: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """Look up the predictions of orders 1 and 2 and their weights. Returns the total mass."""
+        short, long = self._slots(before_last, last)
+        first, second = self._followers[0].take(short), self._followers[1].take(long)
+        self._first = first.astype(np.int32) * self._mass_per_id + self._unseen_mass
+        self._second = second.astype(np.int32) * self._mass_per_id + self._unseen_mass
+        self._situation = _two_bits(second > 0, first == second)
+        situations = self._situations + self._situation
+        self._first_weight, self._second_weight = self._weights[0].take(situations), self._weights[1].take(situations)
+        return self._cell_mass + self._first_weight + self._second_weight
+
+    def cells_of(self, ids: np.ndarray) -> np.ndarray:
+        """The cells of known ids."""
+        lane, counted, cell = self._counted
+        self._cell_shifts.put(lane * self._vocabulary + counted, cell - counted)
+        return self._cells.take(ids + self._cell_shifts.take(self._lanes * self._vocabulary + ids))
+
+    def cells_at(self, point: np.ndarray) -> np.ndarray:
+        """The cells of the ids that own a point of the mixture: take away the widening below it, then look it up."""
+        first_is_lower = self._first <= self._second
+        into_first = point - self._first - self._second_weight * ~first_is_lower
+        point = point - np.minimum(np.maximum(into_first, 0), self._first_weight)
+        point -= np.minimum(np.maximum(point - self._second, 0), self._second_weight)
         beyond = point - self._unseen_mass
         cells = np.where(beyond < 0, point >> self._unseen_bits, self._first_cells + beyond // self._mass_per_id)
-        self.ids[position], start, size, _ = self._cells.take(cells, axis=0, mode="clip").T.copy()
-        self._starts[position + 1] = start
-        return start, size
+        return self._cells.take(cells, mode="clip")
 
-    def interval(self, position: int, start: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def interval(self, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The start and size in the mixture of the ids with these cells. Notes which predictions were right."""
-        below = self._widening * (self._predicted < start)
-        own = self._widening * np.equal(self._predicted, start, out=self._outcomes[position, 2:])
-        return start + below[0] + below[1], size + own[0] + own[1]
-
-    def _count_cells(self, ordered: np.ndarray) -> None:
-        """Lay out order 0 as rows of id, start and size: one for each id as unseen, then one for each id counted."""
+        start, size = (cells >> _SIZE_BITS).astype(np.int32) & _START_MASK, cells.astype(np.int32) & _SIZE_MASK
+        first_right, second_right = self._first == start, self._second == start
+        self._outcomes.append(4 * self._situation + _two_bits(second_right, first_right))
+        size += self._first_weight * first_right + self._second_weight * second_right
+        return start + self._first_weight * (self._first < start) + self._second_weight * (self._second < start), size
+
+    @cached_property
+    def _cell_shifts(self) -> np.ndarray:
+        """For each lane and id, how far its cell's index lies from the id. Only an encoder needs this table."""
+        return np.zeros(len(self._lanes) * self._vocabulary, np.int32)
+
+    def _slots(self, before_last: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return self._tables + (last & (_SLOTS - 1)), self._tables + ((before_last * 1531 + last) & (_SLOTS - 1))
+
+    def _count_cells(self, ordered: np.ndarray) -> np.ndarray:
+        """List a cell for each id as unseen, then one for each of the lanes' sorted ids. Returns those ids' ranks."""
         lanes, seen = ordered.shape
         opens = changes(ordered.ravel())
         opens[:: max(seen, 1)] = True
         runs = Ragged(ordered.ravel(), run_offsets(opens))
-        counts = runs.lengths
-        run_counts = Ragged(counts, np.searchsorted(runs.starts, np.arange(lanes + 1) * seen))
-        lane = run_counts.owners()
+        counts = Ragged(runs.lengths, np.searchsorted(runs.starts, np.arange(lanes + 1) * seen))
         # Good and Turing's estimate: a new id is as likely as the share of the ids that were seen just once.
-        novel = run_counts.where(counts == 1).lengths + 1
-        mass = np.minimum(self._unseen_mass * (seen + 2 - novel) // novel, _MAX_MASS)
-        self._mass_per_id = np.maximum(mass // max(seen, 1), 1).astype(np.int32)
+        novel = counts.where(counts.values == 1).lengths + 1
+        seen_mass = np.minimum(self._unseen_mass * (seen + 2 - novel) // novel, _MAX_SEEN_MASS)
+        per_id = np.maximum(seen_mass // max(seen, 1), 1)
+        self._mass_per_id = per_id.astype(np.int32)[:, None]
         self._cell_mass = self._unseen_mass + seen * self._mass_per_id
         self._first_cells = self._vocabulary + self._lanes * seen
 
-        # The fourth column only pads a row to 16 bytes, which numpy gathers fastest.
-        cells = np.zeros((self._vocabulary + len(runs), 4), np.int32)
-        unseen, counted = cells[: self._vocabulary].T, cells[self._vocabulary :].T
-        unseen[0] = np.arange(self._vocabulary)
-        unseen[1], unseen[2] = unseen[0] << self._unseen_bits, 1 << self._unseen_bits
-        counted[0], per_id = runs.values[runs.starts], self._mass_per_id[lane]
-        counted[1], counted[2] = self._unseen_mass + (runs.starts - lane * seen) * per_id, counts * per_id
-        self._cells = np.repeat(cells, np.concatenate([np.ones(self._vocabulary, np.int64), counts]), axis=0)
+        lane, counted = counts.owners(), runs.values[runs.starts].astype(np.int64)
+        ranks = runs.starts - lane * seen
+        cells = _packed(counted, self._unseen_mass + ranks * per_id[lane], counts.values * per_id[lane])
+        self._cells = np.concatenate([self._unseen_cells, np.repeat(cells, counts.values)])
+        self._counted = lane, counted, self._vocabulary + runs.starts
+        return np.repeat(ranks.astype(np.int16), counts.values)
+
+    def _weigh_predictions(self) -> None:
+        while self._outcomes:
+            np.add.at(self._tallies, (self._lanes * 16 + self._outcomes.pop()).ravel(), 1)
+        neither, only_first, only_second, both = self._tallies.reshape(-1, 4, 4).transpose(2, 0, 1)
+        weights = self._cell_mass * np.stack([only_first, only_second + both]) // (neither + 2)
+        self._weights = np.minimum(weights, _MAX_WEIGHT).astype(np.int32).reshape(2, -1)
+
 
-    def _weigh_predictions(self, seen: int) -> None:
-        knows, agree, first_right, second_right = self._outcomes[self._counted : seen].view(np.uint8).swapaxes(0, 1)
-        kinds = self._situations * 4 + (8 * knows + 4 * agree + 2 * second_right + first_right)
-        self._tallies += np.bincount(kinds.ravel(), minlength=self._tallies.size).reshape(self._tallies.shape)
-        self._counted = seen
+def _packed(ids: np.ndarray, starts: np.ndarray, sizes: np.ndarray | int) -> np.ndarray:
+    return (ids << _ID_SHIFT) | (starts << _SIZE_BITS) | sizes
 
-        neither, only_first, only_second, both = self._tallies.transpose(2, 0, 1)
-        weights = self._cell_mass[:, None] * np.stack([only_first, only_second + both]) // (neither + 2)
-        self._weights = np.minimum(weights, _MAX_MASS).astype(np.int32).reshape(2, -1)
+
+def _two_bits(high: np.ndarray, low: np.ndarray) -> np.ndarray:
+    high = high.view(np.uint8)
+    return high + high + low.view(np.uint8)
 
 
 def encode_blocks(blocks: Ragged, vocabulary: int) -> list[bytes]:
@@ -183,8 +189,8 @@ def decode_blocks(blocks: list[bytes], vocabulary: int) -> Ragged:
     return decoded
 
 
-def _even_shares(blocks: int) -> list[slice]:
-    bounds = np.linspace(0, blocks, -(-blocks // LANES) + 1).round().astype(int)
+def _even_shares(blocks: int, most: int = LANES) -> list[slice]:
+    bounds = np.linspace(0, blocks, -(-blocks // most) + 1).round().astype(int)
     return [slice(start, end) for start, end in pairwise(bounds.tolist())]
 
 
@@ -192,32 +198,45 @@ def _epochs(steps: int) -> list[tuple[int, int]]:
     return [(start, min(end, steps)) for start, end in pairwise(_EPOCHS) if start < steps]
 
 
+def _intervals(ids: np.ndarray, vocabulary: int) -> np.ndarray:
+    """For each position, every lane's total mass and its id's start and size. A few lanes at a time fit the cache."""
+    lanes, steps = len(ids), ids.shape[1] - 2
+    intervals = np.empty((steps, 3, lanes), np.int32)
+    for some in _even_shares(lanes, _MODELLED_LANES):
+        own, model = ids[some], _Mixture(some.stop - some.start, vocabulary)
+        for first, end in _epochs(steps):
+            model.learn(own[:, : first + 2])
+            total, start, size = intervals[first:end, :, some].transpose(1, 2, 0)
+            total[:] = model.predict(own[:, first:end], own[:, first + 1 : end + 1])
+            start[:], size[:] = model.interval(model.cells_of(own[:, first + 2 : end + 2]))
+    return intervals
+
+
 def _encode_lanes(blocks: Ragged, vocabulary: int) -> list[bytes]:
-    """Short lanes code padding until the longest ends; the digits that it adds are cut off."""
+    """A lane that has ended codes a certain event until the longest ends, which adds no digit."""
     steps, lanes = int(blocks.lengths.max()), len(blocks)
-    is_real = np.arange(steps) < blocks.lengths[:, None]
-    ids = np.zeros((steps, lanes), np.int32)
-    ids.T[is_real] = blocks.values
-    model = _Mixture(ids, vocabulary)
+    ids = np.zeros((lanes, steps + 2), np.int32)
+    ids[:, 2:][np.arange(steps) < blocks.lengths[:, None]] = blocks.values
+    intervals = _intervals(ids, vocabulary)
+    for lane, length in enumerate(blocks.lengths):
+        intervals[length:, :, lane] = 1, 0, 1
 
     low, width = np.zeros(lanes, np.int64), np.full(lanes, 1 << (_DIGIT_BITS + _LOW_BITS))
     digits, is_output = np.empty((steps + 3, lanes), np.int32), np.ones((steps + 3, lanes), bool)
-    for first, end in _epochs(steps):
-        for position, cell in enumerate(zip(*model.adapt(first, end)), first):
-            width //= model.predict(position)
-            start, size = model.interval(position, *cell)
-            low += width * start
-            width *= size
-            narrow = np.less(width, 1 << _LOW_BITS, out=is_output[position]).astype(np.int64)
-            digits[position] = top = (low >> _LOW_BITS) & -narrow
-            shift = narrow * _DIGIT_BITS
-            low, width = (low - (top << _LOW_BITS)) << shift, width << shift
+    for position, interval in enumerate(intervals):
+        total, start, size = interval.astype(np.int64)
+        width //= total
+        low += width * start
+        width *= size
+        narrow = -np.less(width, 1 << _LOW_BITS, out=is_output[position]).astype(np.int64)
+        digits[position] = top = (low >> _LOW_BITS) & narrow
+        shift = narrow & _DIGIT_BITS
+        low, width = (low - (top << _LOW_BITS)) << shift, width << shift
     digits[steps:] = low >> _LOW_BITS, (low >> 8) & _DIGIT_MASK, (low & 0xFF) << 16
 
-    output = Ragged.from_lengths(_carried(digits.T[is_output.T]), is_output.sum(axis=0))
-    data = output.values.astype(">u4").view(np.uint8).reshape(-1, 4)[:, 1:].tobytes()
-    needed = (is_output[:steps] & is_real.T).sum(axis=0) + 3
-    return [data[3 * start : 3 * (start + count)] for start, count in zip(output.starts, needed)]
+    places = np.flatnonzero(is_output.T)
+    data = _carried(digits.T.ravel()[places]).astype(">u4").view("V1, V3")["f1"].copy().tobytes()
+    return [data[start:end] for start, end in pairwise(3 * np.searchsorted(places, np.arange(lanes + 1) * (steps + 3)))]
 
 
 def _carried(digits: np.ndarray) -> np.ndarray:
@@ -232,22 +251,24 @@ def _decode_lanes(data: Ragged, lengths: np.ndarray, vocabulary: int) -> np.ndar
     """A lane that has ended, or is damaged, decodes noise without leaving any array."""
     # The coder's window is 7 bytes wide, so the digits that enter it begin one byte into those that were written.
     triples = np.append(data.values[1:], np.uint8(0)).reshape(-1, 3).T.astype(np.int32)
-    digits, cursors = (triples[0] << 16) | (triples[1] << 8) | triples[2], data.starts // 3 + 2
-    code = data.values[data.starts].astype(np.int64)
+    digits, cursors = (triples[0] << 16) | (triples[1] << 8) | triples[2], data.starts[:, None] // 3 + 2
+    code = data.values[data.starts[:, None]].astype(np.int64)
     code = (((code << _DIGIT_BITS) | digits[cursors - 2]) << _DIGIT_BITS) | digits[cursors - 1]
-    width = np.full(len(data), 1 << (_DIGIT_BITS + _LOW_BITS))
+    width = np.full_like(code, 1 << (_DIGIT_BITS + _LOW_BITS))
 
-    steps = int(lengths.max())
-    model = _Mixture(np.zeros((steps, len(data)), np.int32), vocabulary)
+    steps, model = int(lengths.max()), _Mixture(len(data), vocabulary)
+    ids = np.zeros((steps + 2, len(data), 1), np.int32)
     for first, end in _epochs(steps):
-        model.adapt(first, first)
+        model.learn(np.ascontiguousarray(ids[: first + 2, :, 0].T))
         for position in range(first, end):
-            width //= model.predict(position)
-            start, size = model.interval(position, *model.locate(position, (code // width).astype(np.int32)))
+            width //= model.predict(ids[position], ids[position + 1])
+            cells = model.cells_at((code // width).astype(np.int32))
+            ids[position + 2] = cells >> _ID_SHIFT
+            start, size = model.interval(cells)
             code -= width * start
             width *= size
-            narrow = (width < 1 << _LOW_BITS).astype(np.int64)
-            shift = narrow * _DIGIT_BITS
-            code, width = (code << shift) | (digits.take(cursors, mode="clip") & -narrow), width << shift
-            cursors += narrow
-    return model.ids.T[np.arange(steps) < lengths[:, None]]
+            narrow = (width - (1 << _LOW_BITS)) >> 63
+            shift = narrow & _DIGIT_BITS
+            code, width = (code << shift) | (digits.take(cursors, mode="clip") & narrow), width << shift
+            cursors -= narrow
+    return np.ascontiguousarray(ids[2:, :, 0].T)[np.arange(steps) < lengths[:, None]]

@@ -1,9 +1,9 @@
 """Counting greedy word pieces in linear time, with the automaton of Song et al. (EMNLP 2021)."""
 
-import struct
 from collections.abc import Iterable
 from pathlib import Path
 
+import numpy as np
 from pyspark.sql import DataFrame
 
 from ratemill.llm.arrays import Ragged
@@ -60,12 +60,14 @@ class LongestMatchAutomaton:
 
     def count(self, texts: Ragged) -> Columns:
         """The words, tokens and unknown words of each text."""
-        words, pack = split_words(texts), struct.Struct("i").pack
-        counts = self._memo.rows(words.distinct, lambda unknown: [pack(self.pieces_in(word)) for word in unknown])
-        pieces = words.spread(counts.values)
+        words = split_words(texts)
+        pieces = words.spread(self._memo.rows(words.distinct, self._counts).values)
         unknown = pieces.where(pieces.values == 0).lengths
         return pieces.lengths, pieces.sums() + unknown, unknown
 
+    def _counts(self, words: Ragged) -> Ragged:
+        return Ragged(np.fromiter(map(self.pieces_in, words.to_bytes()), np.int32), np.arange(len(words) + 1))
+
     def _inherited_link(self, parent: int, byte: int) -> tuple[int, int]:
         """Follow the parent's failure links until `byte` has an edge, adding up the pieces given up on the way."""
         state, popped = self._failure[parent], self._popped[parent]

@@ -55,7 +55,7 @@ class UnigramModel:
         marked = Ragged.from_lengths(np.insert(texts.values, texts.starts[filled], _SPACE), texts.lengths + filled)
         pairs = (np.roll(marked.values, 1).astype(np.uint16) << 8) | marked.values
         words = cut_words(marked, self._cuts.ravel()[pairs])
-        return words.expand(self._memo.rows(words.distinct, lambda unknown: list(map(self._best_path, unknown))))
+        return words.expand(self._memo.rows(words.distinct, self._best_paths))
 
     def decode(self, ids: Ragged) -> Ragged:
         """The bytes of each row of ids, without a leading marker. Control ids and ids of no piece spell nothing."""
@@ -66,6 +66,9 @@ class UnigramModel:
         marked[marked.nonzero()] = texts.values[texts.starts[marked]] == _SPACE
         return Ragged.from_lengths(np.delete(texts.values, texts.starts[marked]), texts.lengths - marked)
 
+    def _best_paths(self, words: Ragged) -> Ragged:
+        return Ragged.from_bytes(list(map(self._best_path, words.to_bytes())), np.int32)
+
     def _best_path(self, word: bytes) -> bytes:
         """Viterbi search; the ids are packed as 32-bit integers. Of equal paths, the longer last piece wins."""
         base, check, scores, size = self._trie.base, self._trie.check, self._scores, len(word)

@@ -68,33 +68,34 @@ def _numbered(words: Ragged, text_offsets: np.ndarray) -> Words:
 
 
 class WordMemo:
-    """Remembers a row of 32-bit integers for each recently seen word, in about `max_bytes` of memory.
+    """Remembers a row of 32-bit integers for each word, in at most about `max_bytes` of flat arrays.
 
-    Entries live in two generations. When the young one is full the old one is dropped, and words that are still in
-    use move up as they are met again.
+    When it is full, it keeps only the words that were met again since the last such clear-out.
     """
 
-    _BYTES_PER_ENTRY = 110
-
-    def __init__(self, max_bytes: int = 96 << 20) -> None:
-        self._max_bytes, self._young_bytes = max_bytes, 0
-        self._young: dict[bytes, bytes] = {}
-        self._old: dict[bytes, bytes] = {}
-
-    def rows(self, distinct: Ragged, compute: Callable[[list[bytes]], list[bytes]]) -> Ragged:
-        """The row of each word. `compute` gives the packed rows of those that are not remembered."""
-        if 2 * self._young_bytes > self._max_bytes:
-            self._old, self._young, self._young_bytes = self._young, {}, 0
-        words = distinct.to_bytes()
-        rows = list(map(self._young.get, words))
-        entering = [place for place, row in enumerate(rows) if row is None]
-        for place in entering:
-            rows[place] = self._old.pop(words[place], None)
-        unknown = [place for place in entering if rows[place] is None]
-        for place, row in zip(unknown, compute([words[place] for place in unknown]), strict=True):
-            rows[place] = row
-        self._young.update((words[place], rows[place]) for place in entering)
-
-        found = Ragged.from_bytes(rows, np.int32)
-        self._young_bytes += int((distinct.lengths + 4 * found.lengths + self._BYTES_PER_ENTRY)[entering].sum())
-        return found
+    def __init__(self, max_bytes: int = 48 << 20) -> None:
+        self._max_bytes = max_bytes
+        self._words, self._rows = Ragged.from_bytes([]), Ragged.from_bytes([], np.int32)
+        self._met_again = np.zeros(0, bool)
+
+    def rows(self, distinct: Ragged, compute: Callable[[Ragged], Ragged]) -> Ragged:
+        """The row of each of the distinct words. `compute` gives the rows of those that are not remembered."""
+        self._make_room()
+        places = pc.index_in(self._words.to_binary(), distinct.to_binary()).fill_null(-1).to_numpy()
+        remembered = np.flatnonzero(places >= 0)
+        self._met_again[remembered] = True
+        entries = np.full(len(distinct), -1)
+        entries[places[remembered]] = remembered
+
+        unknown = np.flatnonzero(entries < 0)
+        entries[unknown] = len(self._words) + np.arange(len(unknown))
+        new_words = distinct.take(unknown)
+        self._words, self._rows = self._words.followed_by(new_words), self._rows.followed_by(compute(new_words))
+        self._met_again = np.append(self._met_again, np.zeros(len(unknown), bool))
+        return self._rows.take(entries)
+
+    def _make_room(self) -> None:
+        if sum(part.values.nbytes + part.offsets.nbytes for part in (self._words, self._rows)) > self._max_bytes:
+            kept = np.flatnonzero(self._met_again)
+            self._words, self._rows = self._words.take(kept), self._rows.take(kept)
+            self._met_again = np.zeros(len(kept), bool)
