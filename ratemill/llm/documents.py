@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratemill.frames import broadcast_if_small, checkpointed, fits_broadcast
+from ratemill.frames import broadcast_if_small, checkpointed
 
 
 def document_key(*more: Column) -> Column:
@@ -31,15 +31,25 @@ def unboxed(rows: DataFrame, **results: Column) -> DataFrame:
     return rows.select(*own, *added.values())
 
 
-def with_findings(rows: DataFrame, findings: DataFrame, finding: Column, how: str = "left") -> DataFrame:
-    """Add `findings`, the sorted list of each `key`'s distinct values of `finding`; null where there is none.
+def stored(rows: DataFrame) -> DataFrame:
+    """Checkpoint `rows`, and free the shuffle files behind them now instead of at some later garbage collection."""
+    result = checkpointed(rows)
+    rows.rdd.cleanShuffleDependencies()
+    return result
+
+
+def join_stored(rows: DataFrame, facts: DataFrame, key: str | list[str], how: str = "inner") -> DataFrame:
+    """Join `facts` that grow with the corpus, and so are never fit for a broadcast.
 
-    The lists are measured: if they are few and short they are broadcast and no text moves, otherwise the join shuffles.
+    They are stored first, because adaptive execution splits a join's hot keys only if neither side is an aggregate.
     """
-    lists = checkpointed(findings.groupBy("key").agg(F.sort_array(F.collect_set(finding)).alias("findings")))
-    # A finding is one to three numbers, so two of them weigh about as much as a narrow row.
-    weight = lists.agg(F.sum(1 + F.size("findings") / 2)).first()[0] or 0
-    return rows.join(F.broadcast(lists) if fits_broadcast(weight) else lists, "key", how)
+    return rows.join(stored(facts), key, how)
+
+
+def with_findings(rows: DataFrame, findings: DataFrame, finding: Column, how: str = "left") -> DataFrame:
+    """Add `findings`, the sorted list of each `key`'s distinct values of `finding`; null where there is none."""
+    lists = findings.groupBy("key").agg(F.sort_array(F.collect_set(finding)).alias("findings"))
+    return join_stored(rows, lists, "key", how)
 
 
 def without_keys(docs: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:

@@ -20,14 +20,12 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratemill.frames import checkpointed
 from ratemill.llm.arrays import Ragged, changes, ranges, run_offsets, struct_lists
-from ratemill.llm.documents import boxed, document_key, unboxed, with_findings
+from ratemill.llm.documents import boxed, document_key, join_stored, stored, unboxed, with_findings
 from ratemill.llm.suffix_array import repeated_windows
 from ratemill.llm.tasks import Columns, map_column, whole_groups
-from ratemill.operators.skew import look_up
 
-MAX_BUCKET_BYTES = 1_500_000
+MAX_BUCKET_BYTES = 1 << 17
 _HASH_BASE = 0x9E3779B97F4A7C15
 # Hashing and sorting work on this many bytes at a time where they can, which keeps their arrays in the CPU's cache.
 _WORKING_BYTES = 1 << 15
@@ -58,7 +56,7 @@ def _repeated_runs(texts: DataFrame, length: int, slack: int, max_bucket_bytes:
     A core is `slack` bytes shorter than a window.
     """
     pieces = _pieces_with_company(texts, length, slack)
-    variants = checkpointed(
+    variants = stored(
         pieces.groupBy("bucket", "digest", "windows").agg(
             F.count("*").alias("copies"),
             F.bool_or("echoes").alias("echoes"),
@@ -66,13 +64,13 @@ def _repeated_runs(texts: DataFrame, length: int, slack: int, max_bucket_bytes:
         )
     )
     copied = variants.where(F.col("copies") > 1).select("bucket", "digest")
-    runs = look_up(pieces, copied, ["bucket", "digest"], "left_semi").select("key", "start", "windows")
+    runs = join_stored(pieces, copied, ["bucket", "digest"], "left_semi").select("key", "start", "windows")
     if slack == 0:
         return runs
 
-    buckets = checkpointed(_contested_buckets(variants, length, max_bucket_bytes))
-    contested = look_up(variants, buckets, ["bucket"]).select("first.*", "windows", "bucket", "crowded")
-    contested = checkpointed(_with_bytes(contested, texts, length))
+    buckets = stored(_contested_buckets(variants, length, max_bucket_bytes))
+    contested = variants.join(buckets, "bucket").select("first.*", "windows", "bucket", "crowded")
+    contested = stored(_with_bytes(contested, texts, length))
     sortable = contested.where(~F.col("crowded")).repartition("bucket").sortWithinPartitions("bucket")
     runs = runs.unionByName(sortable.mapInArrow(partial(_sort_buckets, length=length), runs.schema))
     if buckets.where("crowded").isEmpty():
@@ -88,9 +86,9 @@ def _pieces_with_company(texts: DataFrame, length: int, slack: int) -> DataFrame
     piece = "struct<start: int, windows: int, bucket: long, digest: long, echoes: boolean>"
     cut = partial(_cut_pieces, length=length, slack=slack)
     listed = map_column(texts.where(F.length("data") >= length), "data", cut, f"pieces array<{piece}>")
-    pieces = checkpointed(listed).select("key", F.inline("pieces"))
+    pieces = stored(listed).select("key", F.inline("pieces"))
     company = pieces.groupBy("bucket").agg(F.sum(1 + F.col("echoes").cast("int")).alias("company"))
-    return checkpointed(look_up(pieces, company.where(F.col("company") > 1).select("bucket"), ["bucket"], "left_semi"))
+    return stored(join_stored(pieces, company.where(F.col("company") > 1).select("bucket"), "bucket", "left_semi"))
 
 
 def _contested_buckets(variants: DataFrame, length: int, max_bucket_bytes: int) -> DataFrame:
