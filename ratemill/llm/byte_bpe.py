@@ -1,8 +1,9 @@
 """Encoding many texts with a tokenizer of the `tokenizers` library, which sees a frequent word only once."""
 
 import json
+import re
 import string
-from array import array
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -12,7 +13,11 @@ from ratemill.llm.arrays import Ragged
 from ratemill.llm.words import WHITESPACE, WordMemo, cut_words, is_one_of
 
 _LETTERS, _PUNCTUATION = string.ascii_letters.encode(), string.punctuation.encode()
-_WORDS_PER_CALL = 256
+# Latin and Cyrillic letters, after at most one space.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏЀ-ҁ]+")
+# In a byte-level vocabulary a visible Latin-1 byte stands for itself, and the others count up from U+0100.
+_IS_HIDDEN = np.array([byte == ord(" ") or not chr(byte).isprintable() for byte in range(256)])
+_BYTE_SPELLINGS = np.where(_IS_HIDDEN, 255 + np.cumsum(_IS_HIDDEN), np.arange(256)).astype("<u2")
 
 
 class ByteBpe:
@@ -25,13 +30,8 @@ class ByteBpe:
         splits_plainly = splitter.get("use_regex", True) and not splitter.get("add_prefix_space")
         if splitter.get("type") != "ByteLevel" or not splits_plainly or definition["normalizer"]:
             raise ValueError("Only byte-level tokenizers with the standard split and no normaliser are supported.")
-        self.vocabulary = Tokenizer.from_file(path).get_vocab_size()
-        plain = definition | {"added_tokens": [], "truncation": None, "padding": None}
-        self._tokenizer = Tokenizer.from_str(json.dumps(plain))
-        # A byte-level token has one character for each byte that it stands for.
-        self._token_bytes = np.zeros(self.vocabulary, np.int64)
-        for token, token_id in self._tokenizer.get_vocab().items():
-            self._token_bytes[token_id] = len(token)
+        self._tokenizer = Tokenizer.from_file(path)
+        self.vocabulary = self._tokenizer.get_vocab_size()
         self._memo = WordMemo()
 
     def encode(self, texts: Ragged) -> Ragged:
@@ -40,13 +40,17 @@ class ByteBpe:
         return words.expand(self._memo.rows(words.distinct, self._encode_words))
 
     def _encode_words(self, words: Ragged) -> Ragged:
-        texts = [word.decode() for word in words.to_bytes()]
-        ids = array("i")
-        for first in range(0, len(texts), _WORDS_PER_CALL):
-            some = texts[first : first + _WORDS_PER_CALL]
-            ids.extend(self._tokenizer.encode_batch_fast([some], is_pretokenized=True, add_special_tokens=False)[0].ids)
-        ids = np.array(ids, np.int32)
-        return Ragged(ids, np.searchsorted(np.cumsum(self._token_bytes[ids]), words.offsets, "right"))
+        """The library's split costs more than its merges, and is skipped for words that it would leave whole."""
+        split, merge = self._tokenizer.pre_tokenizer.pre_tokenize_str, self._tokenizer.model.tokenize
+        spelled = _BYTE_SPELLINGS[words.values].tobytes().decode("utf-16-le")
+        ids, offsets = [], [0]
+        for word, (start, end) in zip(map(bytes.decode, words.to_bytes()), pairwise(words.offsets.tolist())):
+            if _PLAIN_WORD.fullmatch(word):
+                ids += [token.id for token in merge(spelled[start:end])]
+            else:
+                ids += [token.id for part, _ in split(word) for token in merge(part)]
+            offsets.append(len(ids))
+        return Ragged(np.array(ids, np.int32), np.array(offsets))
 
 
 def _sure_cuts(texts: Ragged) -> np.ndarray:

@@ -9,7 +9,6 @@ A block is its number of ids (2 bytes) and their CRC-32 (4 bytes), both little-e
 
 import struct
 import zlib
-from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -19,7 +18,8 @@ from ratemill.llm.arrays import Ragged, changes, run_offsets
 _POSITION_BITS = 12
 BLOCK_IDS = 1 << _POSITION_BITS
 MAX_VOCABULARY = 1 << 18
-LANES = 1000
+# How many blocks are coded in step. A decoder takes many more array operations per step, so it spreads them wider.
+ENCODER_LANES, DECODER_LANES = 1000, 2000
 _MODELLED_LANES = 32
 
 _HEADER = "<HI"
@@ -65,36 +65,48 @@ class _Mixture:
         self._unseen_mass = vocabulary << self._unseen_bits
         # For each order, lane and hashed context, the rank among the lane's sorted ids of the one that followed last.
         self._followers = np.zeros((2, lanes * _SLOTS), np.int16)
-        self._tables, self._situations = self._lanes * _SLOTS, self._lanes * 4
+        self._tables, self._situations = self._lanes * _SLOTS, self._lanes.astype(np.intp) * 4
+        self._mass_per_id = np.ones_like(self._lanes)
         self._tallies = np.zeros(lanes * 16, np.int64)
         self._outcomes: list[np.ndarray] = []
 
     def learn(self, history: np.ndarray) -> None:
         """Update the model from all ids so far, which follow two columns of zeros."""
         seen = history.shape[1] - 2
-        ordered = np.sort(history[:, 2:] * BLOCK_IDS + np.arange(seen, dtype=np.int32))
-        ranks = np.empty(ordered.size, np.int16)
-        ranks.put(self._lanes * seen + (ordered & (BLOCK_IDS - 1)), self._count_cells(ordered >> _POSITION_BITS))
-        for followers, slots in zip(self._followers, self._slots(history[:, :-2], history[:, 1:-1])):
-            followers.put(slots, ranks)
+        self._cells = np.empty(self._vocabulary + len(history) * seen, np.int64)
+        self._cells[: self._vocabulary] = self._unseen_cells
+        self._first_cells, self._counted = self._vocabulary + self._lanes * seen, []
+        for some in _even_shares(len(history), _MODELLED_LANES):
+            own = np.ascontiguousarray(history[some])
+            ordered = np.sort(own[:, 2:] * BLOCK_IDS + np.arange(seen, dtype=np.int32))
+            places = self._lanes[: len(own)] * seen + (ordered & (BLOCK_IDS - 1))
+            ranks = np.empty(ordered.shape, np.int16)
+            ranks.ravel()[places.astype(np.intp)] = self._count_cells(some, ordered >> _POSITION_BITS)
+            for followers, slots in zip(self._followers, _slots(self._tables[some], own[:, :-2], own[:, 1:-1])):
+                followers[slots] = ranks
+        self._cell_mass = self._unseen_mass + seen * self._mass_per_id
         self._weigh_predictions()
 
     def predict(self, before_last: np.ndarray, last: np.ndarray) -> np.ndarray:
         """Look up the predictions of orders 1 and 2 and their weights. Returns the total mass."""
-        short, long = self._slots(before_last, last)
-        first, second = self._followers[0].take(short), self._followers[1].take(long)
+        short, long = _slots(self._tables, before_last, last)
+        first, second = self._followers[0][short], self._followers[1][long]
         self._first = first.astype(np.int32) * self._mass_per_id + self._unseen_mass
         self._second = second.astype(np.int32) * self._mass_per_id + self._unseen_mass
         self._situation = _two_bits(second > 0, first == second)
-        situations = self._situations + self._situation
-        self._first_weight, self._second_weight = self._weights[0].take(situations), self._weights[1].take(situations)
+        situations = self._situations + self._situation.astype(np.intp)
+        self._first_weight, self._second_weight = self._weights[0][situations], self._weights[1][situations]
         return self._cell_mass + self._first_weight + self._second_weight
 
     def cells_of(self, ids: np.ndarray) -> np.ndarray:
-        """The cells of known ids."""
-        lane, counted, cell = self._counted
-        self._cell_shifts.put(lane * self._vocabulary + counted, cell - counted)
-        return self._cells.take(ids + self._cell_shifts.take(self._lanes * self._vocabulary + ids))
+        """The cells of known ids, looked up in one table that each lane fills with its own and then restores."""
+        by_id, found = self._unseen_cells.copy(), ids.astype(np.int64)
+        for row, cells in zip(found, self._counted):
+            counted = cells >> _ID_SHIFT
+            by_id[counted] = cells
+            row[:] = by_id[row]
+            by_id[counted] = self._unseen_cells[counted]
+        return found
 
     def cells_at(self, point: np.ndarray) -> np.ndarray:
         """The cells of the ids that own a point of the mixture: take away the widening below it, then look it up."""
@@ -114,16 +126,8 @@ class _Mixture:
         size += self._first_weight * first_right + self._second_weight * second_right
         return start + self._first_weight * (self._first < start) + self._second_weight * (self._second < start), size
 
-    @cached_property
-    def _cell_shifts(self) -> np.ndarray:
-        """For each lane and id, how far its cell's index lies from the id. Only an encoder needs this table."""
-        return np.zeros(len(self._lanes) * self._vocabulary, np.int32)
-
-    def _slots(self, before_last: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return self._tables + (last & (_SLOTS - 1)), self._tables + ((before_last * 1531 + last) & (_SLOTS - 1))
-
-    def _count_cells(self, ordered: np.ndarray) -> np.ndarray:
-        """List a cell for each id as unseen, then one for each of the lanes' sorted ids. Returns those ids' ranks."""
+    def _count_cells(self, some: slice, ordered: np.ndarray) -> np.ndarray:
+        """Set the cell of each of some lanes' sorted ids. Returns the ids' ranks, which are equal for equal ids."""
         lanes, seen = ordered.shape
         opens = changes(ordered.ravel())
         opens[:: max(seen, 1)] = True
@@ -132,17 +136,15 @@ class _Mixture:
         # Good and Turing's estimate: a new id is as likely as the share of the ids that were seen just once.
         novel = counts.where(counts.values == 1).lengths + 1
         seen_mass = np.minimum(self._unseen_mass * (seen + 2 - novel) // novel, _MAX_SEEN_MASS)
-        per_id = np.maximum(seen_mass // max(seen, 1), 1)
-        self._mass_per_id = per_id.astype(np.int32)[:, None]
-        self._cell_mass = self._unseen_mass + seen * self._mass_per_id
-        self._first_cells = self._vocabulary + self._lanes * seen
+        self._mass_per_id[some, 0] = per_id = np.maximum(seen_mass // max(seen, 1), 1)
 
-        lane, counted = counts.owners(), runs.values[runs.starts].astype(np.int64)
-        ranks = runs.starts - lane * seen
-        cells = _packed(counted, self._unseen_mass + ranks * per_id[lane], counts.values * per_id[lane])
-        self._cells = np.concatenate([self._unseen_cells, np.repeat(cells, counts.values)])
-        self._counted = lane, counted, self._vocabulary + runs.starts
-        return np.repeat(ranks.astype(np.int16), counts.values)
+        ranks, per_id = runs.starts - counts.owners() * seen, np.repeat(per_id, counts.lengths)
+        counted = runs.values[runs.starts].astype(np.int64)
+        cells = _packed(counted, self._unseen_mass + ranks * per_id, counts.values * per_id)
+        self._counted.extend(counts.with_values(cells))
+        run = opens.astype(np.intp).cumsum().reshape(lanes, seen) - 1
+        self._cells[self._vocabulary :].reshape(len(self._lanes), seen)[some] = cells[run]
+        return ranks.astype(np.int16)[run]
 
     def _weigh_predictions(self) -> None:
         while self._outcomes:
@@ -152,6 +154,10 @@ class _Mixture:
         self._weights = np.minimum(weights, _MAX_WEIGHT).astype(np.int32).reshape(2, -1)
 
 
+def _slots(tables: np.ndarray, before_last: np.ndarray, last: np.ndarray) -> list[np.ndarray]:
+    return [(tables + (context & (_SLOTS - 1))).astype(np.intp) for context in (last, before_last * 1531 + last)]
+
+
 def _packed(ids: np.ndarray, starts: np.ndarray, sizes: np.ndarray | int) -> np.ndarray:
     return (ids << _ID_SHIFT) | (starts << _SIZE_BITS) | sizes
 
@@ -167,7 +173,8 @@ def encode_blocks(blocks: Ragged, vocabulary: int) -> list[bytes]:
         raise ValueError(f"A block holds 1 to {BLOCK_IDS} ids of a vocabulary of at most {MAX_VOCABULARY}.")
     if blocks.values.min(initial=0) < 0 or blocks.values.max(initial=0) >= vocabulary:
         raise ValueError("An id lies outside the vocabulary.")
-    digits = [own for lanes in _even_shares(len(blocks)) for own in _encode_lanes(blocks[lanes], vocabulary)]
+    shares = _even_shares(len(blocks), ENCODER_LANES)
+    digits = [own for lanes in shares for own in _encode_lanes(blocks[lanes], vocabulary)]
     return [struct.pack(_HEADER, len(ids), checksum(ids)) + own for ids, own in zip(blocks, digits, strict=True)]
 
 
@@ -181,15 +188,18 @@ def decode_blocks(blocks: list[bytes], vocabulary: int) -> Ragged:
         raise DamagedBlockError("A block claims an impossible length.")
 
     decoded = Ragged.from_lengths(np.empty(lengths.sum(), np.int32), lengths)
-    for lanes in _even_shares(len(blocks)):
+    for lanes in _even_shares(len(blocks), DECODER_LANES):
         digits = Ragged.from_bytes([block[_HEADER_BYTES:] for block in blocks[lanes]])
-        decoded[lanes].values[:] = _decode_lanes(digits, lengths[lanes], vocabulary)
+        ids = _decode_lanes(digits, int(lengths[lanes].max()), vocabulary)
+        for some in _even_shares(len(ids), _MODELLED_LANES):
+            for row, own in zip(decoded[lanes][some], ids[some].T.copy().T):
+                row[:] = own[: len(row)]
     if any(checksum(ids) != expected for ids, (_, expected) in zip(decoded, headers)):
         raise DamagedBlockError("A block does not match its checksum.")
     return decoded
 
 
-def _even_shares(blocks: int, most: int = LANES) -> list[slice]:
+def _even_shares(blocks: int, most: int) -> list[slice]:
     bounds = np.linspace(0, blocks, -(-blocks // most) + 1).round().astype(int)
     return [slice(start, end) for start, end in pairwise(bounds.tolist())]
 
@@ -247,7 +257,7 @@ def _carried(digits: np.ndarray) -> np.ndarray:
     return digits
 
 
-def _decode_lanes(data: Ragged, lengths: np.ndarray, vocabulary: int) -> np.ndarray:
+def _decode_lanes(data: Ragged, steps: int, vocabulary: int) -> np.ndarray:
     """A lane that has ended, or is damaged, decodes noise without leaving any array."""
     # The coder's window is 7 bytes wide, so the digits that enter it begin one byte into those that were written.
     triples = np.append(data.values[1:], np.uint8(0)).reshape(-1, 3).T.astype(np.int32)
@@ -256,10 +266,10 @@ def _decode_lanes(data: Ragged, lengths: np.ndarray, vocabulary: int) -> np.ndar
     code = (((code << _DIGIT_BITS) | digits[cursors - 2]) << _DIGIT_BITS) | digits[cursors - 1]
     width = np.full_like(code, 1 << (_DIGIT_BITS + _LOW_BITS))
 
-    steps, model = int(lengths.max()), _Mixture(len(data), vocabulary)
+    model = _Mixture(len(data), vocabulary)
     ids = np.zeros((steps + 2, len(data), 1), np.int32)
     for first, end in _epochs(steps):
-        model.learn(np.ascontiguousarray(ids[: first + 2, :, 0].T))
+        model.learn(ids[: first + 2, :, 0].T)
         for position in range(first, end):
             width //= model.predict(ids[position], ids[position + 1])
             cells = model.cells_at((code // width).astype(np.int32))
@@ -271,4 +281,4 @@ def _decode_lanes(data: Ragged, lengths: np.ndarray, vocabulary: int) -> np.ndar
             shift = narrow & _DIGIT_BITS
             code, width = (code << shift) | (digits.take(cursors, mode="clip") & narrow), width << shift
             cursors -= narrow
-    return np.ascontiguousarray(ids[2:, :, 0].T)[np.arange(steps) < lengths[:, None]]
+    return ids[2:, :, 0].T
