@@ -8,10 +8,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratemill.frames import checkpointed
 from ratemill.llm.arrays import Ragged, changes, ranges, run_offsets
+from ratemill.llm.documents import join_stored, stored
 from ratemill.llm.tasks import whole_groups
-from ratemill.operators.skew import look_up
 
 # Says for pairs of row numbers, (pivots, others), whether the two are alike. A call has one pivot for each tile.
 PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
@@ -38,7 +37,7 @@ def spanning_links(members: DataFrame, payloads: DataFrame, make_test: TestMaker
         F.max_by("node", "centrality").alias("hub"),
     )
     shared = groups.where(F.col("size") > 1).drop("size")
-    members = checkpointed(look_up(members.select("group", "node", "weight"), shared, ["group"]))
+    members = stored(join_stored(members.select("group", "node", "weight"), shared, "group"))
     links = _compare(_first_seats(members), payloads, make_test)
     large = members.where(F.col("blocks") > 1)
     if not large.isEmpty():
@@ -62,13 +61,13 @@ def _first_seats(members: DataFrame) -> DataFrame:
 def _remaining_seats(members: DataFrame, links: DataFrame, block_weight: int) -> DataFrame:
     """Put the members that are not linked to their hub into the lowest blocks, and pair those with all later ones."""
     linked = links.select("group", "node").distinct().withColumn("linked", F.lit(True))
-    members = checkpointed(members.drop("blocks").join(linked, ["group", "node"], "left"))
+    members = stored(members.drop("blocks").join(linked, ["group", "node"], "left"))
     loose = F.col("linked").isNull() & (F.col("node") != F.col("hub"))
     sizes = members.groupBy("group").agg(
         F.ceil(F.sum(F.when(loose, F.col("weight"))) / block_weight).alias("loose_blocks"),
         F.ceil(F.sum(F.when(~loose, F.col("weight"))) / block_weight).alias("linked_blocks"),
     )
-    members = look_up(members, sizes.where(F.col("loose_blocks") > 0), ["group"])
+    members = join_stored(members, sizes.where(F.col("loose_blocks") > 0), "group")
 
     own = F.when(loose, _block("loose_blocks")).otherwise(F.col("loose_blocks") + _block("linked_blocks"))
     partners = F.col("loose_blocks") + F.when(loose, F.col("linked_blocks")).otherwise(0)
@@ -80,7 +79,7 @@ def _remaining_seats(members: DataFrame, links: DataFrame, block_weight: int) ->
 
 def _compare(seats: DataFrame, payloads: DataFrame, make_test: TestMaker) -> DataFrame:
     tiles = seats.join(payloads, "node").repartition("tile").sortWithinPartitions("tile", F.desc("pivot"), "node")
-    return checkpointed(tiles.mapInArrow(partial(_link_tiles, make_test=make_test), "group long, node long, root long"))
+    return stored(tiles.mapInArrow(partial(_link_tiles, make_test=make_test), "group long, node long, root long"))
 
 
 def _link_tiles(batches: Iterator[pa.RecordBatch], make_test: TestMaker) -> Iterator[pa.RecordBatch]:

@@ -15,14 +15,12 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratemill.frames import broadcast_if_small, checkpointed
 from ratemill.llm.arrays import Ragged, changes, ranges, renumbered, scrambled
-from ratemill.llm.documents import without_keys
+from ratemill.llm.documents import join_stored, stored, without_keys
 from ratemill.llm.linking import PairTest, spanning_links
 from ratemill.llm.tasks import Columns, map_column
 from ratemill.llm.words import split_words
 from ratemill.operators.components import connected_components
-from ratemill.operators.skew import look_up
 
 # In a block of texts, a text weighs one row for each started stretch of this many bytes.
 _BYTES_PER_ROW = 2048
@@ -144,15 +142,15 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> Data
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text")
     sketch = "n_shingles long, digest binary, bands array<long>, payload binary"
-    sketches = checkpointed(map_column(texts, "text", minhash.sketch, sketch, portion=1 << 19))
+    sketches = stored(map_column(texts, "text", minhash.sketch, sketch, portion=1 << 19))
     linkable = sketches.where(F.col("node").isNotNull() & (F.col("n_shingles") > 0))
     merged = F.min("node").alias("node"), F.count("*").alias("copies")
-    distinct = checkpointed(linkable.groupBy("digest", "bands", "payload").agg(*merged))
+    distinct = stored(linkable.groupBy("digest", "bands", "payload").agg(*merged))
 
     originals = distinct.where(F.col("copies") > 1).select("digest", F.col("node").alias("root"))
-    copies = look_up(linkable.select("digest", "node"), originals, ["digest"]).select("node", "root")
+    copies = linkable.select("digest", "node").join(originals, "digest").select("node", "root")
     confirmed = _confirmed_links(texts, _suspects(distinct, minhash), minhash)
-    roots = broadcast_if_small(connected_components(confirmed.unionByName(copies)))
+    roots = connected_components(confirmed.unionByName(copies))
     return sketches.join(roots, "node", "left").select(
         F.col("node").alias("doc_id"),
         "n_shingles",
@@ -178,10 +176,10 @@ def _suspects(sketches: DataFrame, minhash: MinHash) -> DataFrame:
 
 
 def _confirmed_links(texts: DataFrame, suspects: DataFrame, minhash: MinHash) -> DataFrame:
-    suspects = checkpointed(texts.where(F.col("text").rlike(r"\S")).join(broadcast_if_small(suspects), "node"))
+    suspects = stored(join_stored(texts.where(F.col("text").rlike(r"\S")), suspects, "node").distinct())
     members = suspects.withColumn("weight", F.ceil(F.octet_length("text") / _BYTES_PER_ROW))
-    payloads = suspects.select("node", F.col("text").alias("payload")).distinct()
-    return spanning_links(members.drop("text").distinct(), payloads, minhash.exact_test, minhash.block_rows)
+    payloads = suspects.select("node", F.col("text").alias("payload"))
+    return spanning_links(members, payloads, minhash.exact_test, minhash.block_rows)
 
 
 def _rows_of(matrix: np.ndarray) -> Ragged:
