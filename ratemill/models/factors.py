@@ -1,19 +1,21 @@
-"""The common factors behind all currencies: principal components of their daily market returns."""
+"""The common factors behind all currencies: principal components of their daily market returns.
+
+The calendar bounds the days, but nothing bounds the currencies. So the components are taken from the matrix of days by
+days, which has the same variances as that of currencies by currencies, and the loadings are worked out in Spark.
+"""
 
 from collections.abc import Iterator
 
-from pyspark.ml.feature import PCA
-from pyspark.ml.functions import array_to_vector
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratemill.frames import checkpointed, small_frame
+from ratemill.frames import broadcast_if_small, checkpointed
 from ratemill.operators.market import market_returns
-from ratemill.operators.quotes import currency_codes
 from ratemill.operators.returns import one_day_log_returns
 from ratemill.schemas import MARKET_DAY
 
-LOADINGS = "component int, char_code string, loading double, variance_share double"
 MIN_VARIANCE_SHARE = 1e-9
 
 
@@ -24,25 +26,51 @@ def currency_factors(rates: DataFrame, components: int = 3) -> DataFrame:
     left out.
     """
     returns = checkpointed(one_day_log_returns(rates).select(*MARKET_DAY, "log_return"))
-    market = checkpointed(market_returns(returns))
-    codes = currency_codes(market.select("char_code").distinct())
-    by_code = F.sort_array(F.collect_list(F.struct("char_code", "market_return")))["market_return"]
-    days = market.groupBy("rate_date").agg(by_code.alias("returns")).where(F.size("returns") == len(codes))
-    axes = _principal_axes(days, min(components, len(codes)))
-    loadings = [
-        (number, code, loading, share)
-        for number, (axis, share) in enumerate(axes, 1)
-        for code, loading in zip(codes, axis, strict=True)
-    ]
-    return small_frame(rates.sparkSession, loadings, LOADINGS)
-
-
-def _principal_axes(days: DataFrame, components: int) -> Iterator[tuple[list[float], float]]:
-    """The leading axes of the arrays `returns` that have any variance, each with its share of the total."""
-    if days.count() < 2:
-        return
-    model = PCA(k=components, inputCol="features").fit(days.select(array_to_vector(F.col("returns")).alias("features")))
-    for axis, share in zip(model.pc.toArray().T, model.explainedVariance, strict=True):
-        if share >= MIN_VARIANCE_SHARE:
-            signed = axis if max(axis, key=abs) > 0 else -axis
-            yield signed.tolist(), float(share)
+    histories = checkpointed(_complete_histories(checkpointed(market_returns(returns))))
+    weights, shares = _day_weights(histories, components)
+
+    def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number, loadings in enumerate(weights @ _centred(batch).T, 1):
+                numbers = np.full(len(loadings), number, np.int32)
+                yield pa.record_batch({"component": numbers, "char_code": batch["char_code"], "loading": loadings})
+
+    loadings = checkpointed(histories.mapInArrow(load, "component int, char_code string, loading double"))
+    signs = loadings.groupBy("component").agg(F.signum(F.max_by("loading", F.abs("loading"))).alias("sign"))
+    return loadings.join(broadcast_if_small(signs), "component").select(
+        "component",
+        "char_code",
+        (F.col("loading") * F.col("sign")).alias("loading"),
+        F.get(F.lit(shares).cast("array<double>"), F.col("component") - 1).alias("variance_share"),
+    )
+
+
+def _complete_histories(market: DataFrame) -> DataFrame:
+    """Each currency's `returns`, in date order, on the dates that no currency lacks."""
+    complete = market.groupBy("rate_date").count().where(F.col("count") == market.select("char_code").distinct().count())
+    by_date = F.sort_array(F.collect_list(F.struct("rate_date", "market_return")))["market_return"]
+    shared = market.join(broadcast_if_small(complete), "rate_date", "left_semi")
+    return shared.groupBy("char_code").agg(by_date.alias("returns"))
+
+
+def _day_weights(histories: DataFrame, components: int) -> tuple[np.ndarray, list[float]]:
+    """For each leading component, the weights that turn centred returns into a loading, and its share of variance."""
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for returns in map(_centred, batches):
+            products = (returns.T @ returns).ravel()
+            yield pa.record_batch({"cell": np.arange(len(products)), "product": products})
+
+    cells = histories.mapInArrow(multiply, "cell long, product double").groupBy("cell").sum("product")
+    products = cells.toArrow().sort_by("cell").column(1).to_numpy()
+    days = round(len(products) ** 0.5)
+    variances, axes = np.linalg.eigh(products.reshape(days, days))
+    leading = np.flatnonzero((variances > 0) & (variances >= MIN_VARIANCE_SHARE * variances.sum()))[::-1][:components]
+    return (axes[:, leading] / np.sqrt(variances[leading])).T, (variances[leading] / variances.sum()).tolist()
+
+
+def _centred(histories: pa.RecordBatch) -> np.ndarray:
+    """Taking off the first return beforehand leaves exact zeros for a currency whose returns never vary."""
+    returns = histories["returns"].flatten().to_numpy().reshape(histories.num_rows, -1)
+    returns = returns - returns[:, :1]
+    return returns - returns.mean(axis=1, keepdims=True)

@@ -19,17 +19,19 @@ NOISE, LARGE_MOVE, SLIP = 0.002, 0.02, 0.04
 # No two prices that the rate table can hold lie further apart than this.
 MAX_MOVE = 24.0
 
-MIN_TRAINING_ROWS = 500
 REWEIGHTINGS = 4
 
 # Features that overlap are held back by this share of their own weight.
 RIDGE = 1e-4
 
+# The prior that prices do not move weighs as much as this many rows with features and errors the size of the noise.
+PRIOR_ROWS = 100
+
 
 def forecast_next_rates(rates: DataFrame, test_from: date) -> DataFrame:
     """Train on the positive prices dated before `test_from`, and forecast each later one from the eve of its date.
 
-    With too little history to learn from, the forecast is the previous price.
+    The less history there is to learn from, the closer the forecast stays to the previous price.
     """
     features = _features()
     examples = checkpointed(
@@ -66,8 +68,6 @@ def _fit_least_absolute(training: DataFrame, features: list[str]) -> Column:
     Plain least squares would spend itself on the few mistyped prices. Each fit is one aggregation over the rows.
     """
     predicted = F.lit(0.0)
-    if training.where(F.col("move") != 0).count() < MIN_TRAINING_ROWS:
-        return predicted
     for _ in range(REWEIGHTINGS):
         weight = 1 / F.greatest(F.abs(F.col("move") - predicted), F.lit(NOISE / 2))
         coefficients = _weighted_least_squares(training.withColumn("weight", weight), features)
@@ -80,7 +80,7 @@ def _weighted_least_squares(training: DataFrame, features: list[str]) -> list[fl
     names = [*features, "move"]
     products = [f"sum(weight * {first} * {second})" for first, second in combinations_with_replacement(names, 2)]
     sums = np.zeros((len(names), len(names)))
-    sums[np.triu_indices_from(sums)] = training.selectExpr(*products).first()
+    sums[np.triu_indices_from(sums)] = [total or 0.0 for total in training.selectExpr(*products).first()]
     upper, moments = sums[:-1, :-1], sums[:-1, -1]
-    gram = upper + np.triu(upper, 1).T + RIDGE * np.diag(upper.diagonal())
-    return np.linalg.lstsq(gram, moments, rcond=None)[0].tolist()
+    gram = upper + np.triu(upper, 1).T + np.diag(RIDGE * upper.diagonal() + PRIOR_ROWS * NOISE)
+    return np.linalg.solve(gram, moments).tolist()

@@ -1,33 +1,36 @@
 """Finding, for each series, the sources that track it most closely.
 
-A currency with few series is searched exactly. In a crowded one, series are sorted by a signature of random
-hyperplanes, which brings similar ones together, and are searched within blocks of fixed size along that order.
-Sortings with new hyperplanes are added until a sample of series, whose true neighbours are found by one full scan,
-shows that the result is close enough. So the work per task is bounded, and the accuracy is measured, not assumed.
+Series are only ever compared within small blocks, of two kinds. A *signature* says on which side of some hyperplanes
+a profile lies, and brings similar ones together. A *neighbourhood* is a series with those that it has found and those
+that have found it, since a neighbour's neighbour is likely a neighbour (Dong, Charikar and Li, WWW 2011).
+
+Passes go on for a currency until a sample of its series, whose true neighbours come from one full scan, shows that
+the result is close enough. So the work per task is bounded, and the accuracy is measured, not assumed. Blocks follow
+from the data and from hashes alone, so the answer does not depend on how the input is partitioned.
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratemill.frames import checkpointed
 from ratemill.functions.dates import DateRange
 from ratemill.functions.returns import unrounded_return_pct
-from ratemill.operators.quotes import currency_codes
 from ratemill.operators.returns import positive_prices, with_previous_price
 from ratemill.operators.series import series_histories
+from ratemill.operators.skew import look_up
 from ratemill.schemas import SERIES
 
 CANDIDATES = "source_id bigint, char_code string, neighbour_source_id bigint, distance double"
 
-SORTINGS_PER_STEP = 4
-SAMPLE_SIZE = 256
-QUERIES_AT_ONCE = 256
+SAMPLE_SIZE = 128
+SCANNED_PER_BLOCK = 1024
 
-# The search ends when this share of the sample's neighbours is within TOLERANCE times the true distance.
+# A currency is done when this share of its sample's neighbours is within TOLERANCE times the true distance.
 TARGET_SHARE = 0.96
 TOLERANCE = 1.1
 
@@ -40,110 +43,112 @@ def return_profiles(rates: DataFrame, days: DateRange) -> DataFrame:
     return complete.select(*SERIES, F.col("values").alias("profile"))
 
 
-def nearest_series(profiles: DataFrame, places: int = 5, block_size: int = 1024) -> DataFrame:
+def nearest_series(profiles: DataFrame, places: int = 5, block_size: int = 64) -> DataFrame:
     """For each profile, `places` close ones of the same currency, ranked by their true Euclidean `distance`."""
+    if block_size < 8 * places:
+        raise ValueError("A block must hold at least eight times as many series as there are places.")
     profiles = checkpointed(profiles)
-    sizes = profiles.groupBy("char_code").count()
-    crowded_codes = currency_codes(sizes.where(F.col("count") > max(block_size * SORTINGS_PER_STEP, places)))
-    is_crowded = F.col("char_code").isin(list(crowded_codes))
-    nearest = _ranked(_search_blocks(profiles.where(~is_crowded), ["char_code"], places), places)
-    if crowded_codes:
-        nearest = nearest.union(_search_crowded(profiles.where(is_crowded), places, block_size))
-    return nearest.select(*SERIES, "place", "neighbour_source_id", "distance")
-
-
-def _search_crowded(profiles: DataFrame, places: int, block_size: int) -> DataFrame:
-    """Search blocks of ever new sortings, until every series has its places filled and the sample's are close."""
-    samples = _draw_samples(profiles)
-    truth = checkpointed(_true_neighbours(samples, profiles, places))
-    wanted_rows = profiles.count() * places
-    found, step = truth.limit(0), 0
-    while found.count() < wanted_rows or _close_share(found, truth) < TARGET_SHARE:
-        blocks = _sorted_blocks(profiles, samples, step, block_size)
-        candidates = _search_blocks(blocks, ["char_code", "sorting", "block"], places)
-        found = checkpointed(_ranked(candidates.union(found.drop("place")), places))
-        step += 1
-    return found
-
-
-def _draw_samples(profiles: DataFrame) -> dict[str, pd.DataFrame]:
-    """At most `SAMPLE_SIZE` profiles of each currency, the same ones on every run."""
     draw = F.row_number().over(Window.partitionBy("char_code").orderBy(F.xxhash64(*SERIES)))
-    drawn = profiles.withColumn("draw", draw).where(F.col("draw") <= SAMPLE_SIZE).toPandas()
-    return dict(list(drawn.sort_values("draw").groupby("char_code")))
+    samples = checkpointed(profiles.withColumn("draw", draw).where(F.col("draw") <= SAMPLE_SIZE).drop("draw"))
+    unfinished = checkpointed(profiles.groupBy("char_code").agg(F.count("*").alias("series")))
+    truth = checkpointed(_ranked(_search(_scan_blocks(profiles, samples, unfinished), places), places))
+
+    found, number = truth.limit(0), 0
+    while not unfinished.isEmpty():
+        searching = look_up(profiles, unfinished, ["char_code"], "left_semi")
+        # The first pass has no neighbourhoods yet. It takes a whole currency as one, which makes for random blocks.
+        hoods = _neighbourhoods(found, searching) if number else searching.withColumn("group", F.lit(0))
+        groups = _signed(profiles, _hyperplanes(samples, unfinished, number, block_size)).unionByName(hoods)
+        candidates = _search(_in_blocks(checkpointed(groups), number, block_size), 2 * places)
+        found = checkpointed(_ranked(candidates.union(found.drop("place")), 2 * places))
+        unfinished = checkpointed(_still_unfinished(unfinished, found, truth, places))
+        number += 1
+    return found.where(F.col("place") <= places).select(*SERIES, "place", "neighbour_source_id", "distance")
+
+
+def _scan_blocks(profiles: DataFrame, samples: DataFrame, currencies: DataFrame) -> DataFrame:
+    """Deal out each currency's series to blocks, and let its sample ask in every one of them."""
+    blocks = F.ceil(F.col("series") / SCANNED_PER_BLOCK)
+    dealt = look_up(profiles, currencies, ["char_code"]).withColumn("block", F.pmod(F.xxhash64("source_id"), blocks))
+    asking = samples.join(currencies, "char_code").withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    asking = asking.withColumns({"asks": F.lit(True), "answers": F.lit(False)})
+    return dealt.withColumns({"asks": F.lit(False), "answers": F.lit(True)}).unionByName(asking)
+
+
+def _hyperplanes(samples: DataFrame, currencies: DataFrame, number: int, block_size: int) -> DataFrame:
+    """Per currency, as many `planes` as it takes halvings to get down to a block.
+
+    Each lies midway between two sampled profiles, so that dense clusters are cut most often.
+    """
 
+    def plane(halving: Column) -> Column:
+        picks = (F.pmod(F.xxhash64(halving, F.lit(number), F.lit(side)), F.size("anchors")) for side in (0, 1))
+        return F.array(*(F.col("anchors")[pick] for pick in picks))
 
-def _true_neighbours(samples: dict[str, pd.DataFrame], profiles: DataFrame, places: int) -> DataFrame:
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for code, rows in batch.groupby("char_code"):
-                yield _closest(samples[code], rows, places)
+    anchors = samples.groupBy("char_code").agg(F.sort_array(F.collect_list("profile")).alias("anchors"))
+    halvings = F.array_repeat(F.lit(0), F.ceil(F.log2(F.col("series") / block_size)).cast("int"))
+    planes = F.transform(halvings, lambda _, halving: plane(halving))
+    return checkpointed(anchors.join(currencies, "char_code").select("char_code", planes.alias("planes")))
 
-    return _ranked(profiles.mapInPandas(scan, CANDIDATES), places)
 
+def _signed(profiles: DataFrame, hyperplanes: DataFrame) -> DataFrame:
+    def remoteness(anchor: Column) -> Column:
+        return F.aggregate(F.zip_with("profile", anchor, lambda a, b: a - b), F.lit(0.0), lambda s, x: s + x * x)
 
-def _close_share(found: DataFrame, truth: DataFrame) -> float:
-    """The share of the sample's places at which the neighbour found is about as near as the true one."""
-    limits = truth.select(*SERIES, "place", (F.col("distance") * TOLERANCE + 1e-10).alias("limit"))
-    is_close = F.col("distance") <= F.col("limit")
-    (share,) = found.join(limits, [*SERIES, "place"]).agg(F.avg(is_close.cast("int"))).first()
-    return share
+    sides = F.transform("planes", lambda ends: remoteness(ends[0]) < remoteness(ends[1]))
+    return profiles.join(hyperplanes, "char_code").select(*profiles.columns, F.xxhash64(sides).alias("group"))
 
 
-def _sorted_blocks(profiles: DataFrame, samples: dict[str, pd.DataFrame], step: int, block_size: int) -> DataFrame:
-    """A copy of each profile per `sorting`, with the `block` that it falls in.
+def _neighbourhoods(found: DataFrame, profiles: DataFrame) -> DataFrame:
+    own, other = "source_id", "neighbour_source_id"
+    members = found.select("char_code", F.stack(F.lit(2), own, other, other, own).alias("group", "source_id"))
+    return checkpointed(members.distinct()).join(profiles, list(SERIES))
+
+
+def _in_blocks(groups: DataFrame, number: int, block_size: int) -> DataFrame:
+    """Split the groups that are larger than a block, such as a crowd of copies, by a hash."""
+    key = ["char_code", "group"]
+    large = groups.groupBy(key).agg(F.ceil(F.count("*") / block_size).alias("parts")).where(F.col("parts") > 1)
+    part = F.pmod(F.xxhash64("source_id", "group", F.lit(number)), F.coalesce("parts", F.lit(1)))
+    roles = {"block": F.xxhash64("group", part), "asks": F.lit(True), "answers": F.lit(True)}
+    return look_up(groups, large, key, "left").withColumns(roles)
 
-    Each hyperplane passes through a sampled profile, so that dense clusters are cut most often.
-    """
 
-    def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for code, rows in batch.groupby("char_code"):
-                points, anchors = np.stack(rows["profile"]), np.stack(samples[code]["profile"])
-                for sorting in range(SORTINGS_PER_STEP):
-                    random = np.random.default_rng([step, sorting])
-                    normals = random.normal(size=anchors.shape)
-                    offsets = (normals * random.permutation(anchors)).sum(axis=1)
-                    # Even cuts come first: they separate the fewest close pairs for what they narrow down.
-                    even_first = np.argsort(np.abs((anchors @ normals.T > offsets).mean(axis=0) - 0.5), kind="stable")
-                    bits = np.packbits((points @ normals.T > offsets)[:, even_first], axis=1)
-                    yield rows.assign(sorting=sorting, signature=[row.tobytes() for row in bits])
-
-    order = ("char_code", "sorting", "signature", F.xxhash64("source_id", "sorting", F.lit(step)))
-    signed = profiles.mapInPandas(sign, f"{profiles.schema.toDDL()}, sorting int, signature binary")
-    in_order = signed.repartitionByRange(*order).sortWithinPartitions(*order)
-    return in_order.withColumn("block", F.floor(F.monotonically_increasing_id() / block_size)).drop("signature")
-
-
-def _search_blocks(profiles: DataFrame, block_key: list[str], places: int) -> DataFrame:
-    def search(block: pd.DataFrame) -> pd.DataFrame:
-        return _closest(block, block, places)
-
-    return profiles.groupBy(block_key).applyInPandas(search, CANDIDATES)
-
-
-def _closest(queries: pd.DataFrame, targets: pd.DataFrame, places: int) -> pd.DataFrame:
-    """Each query's closest targets other than itself: picked by a matrix product, then measured directly."""
-    targets = targets.sort_values("source_id")
-    origins, points = np.stack(queries["profile"]), np.stack(targets["profile"])
-    wanted = min(places + 1, len(points))
-    # Centring keeps the products small, so that tiny differences between similar profiles are not rounded away.
-    centre = np.median(points, axis=0)
-    centred = points - centre
-    half_norms = (centred**2).sum(axis=1) / 2
-    picks = np.empty((len(origins), wanted), dtype=int)
-    for start in range(0, len(origins), QUERIES_AT_ONCE):
-        chunk = slice(start, start + QUERIES_AT_ONCE)
-        remoteness = half_norms - (origins[chunk] - centre) @ centred.T
-        picks[chunk] = remoteness.argpartition(wanted - 1)[:, :wanted]
-    candidates = pd.DataFrame({name: queries[name].to_numpy().repeat(wanted) for name in SERIES}).assign(
-        neighbour_source_id=targets["source_id"].to_numpy()[picks].ravel(),
-        distance=np.linalg.norm(origins[:, None] - points[picks], axis=2).ravel(),
-    )
-    return candidates[candidates["source_id"] != candidates["neighbour_source_id"]]
+def _search(blocks: DataFrame, places: int) -> DataFrame:
+    members = F.sort_array(F.collect_list(F.struct("source_id", "asks", "answers", "profile"))).alias("members")
+    return blocks.groupBy("char_code", "block").agg(members).mapInArrow(partial(_closest, places=places), CANDIDATES)
+
+
+def _closest(batches: Iterator[pa.RecordBatch], places: int) -> Iterator[pa.RecordBatch]:
+    """In each block, every asking series' closest answering ones other than itself."""
+    for batch in batches:
+        *columns, profiles = batch["members"].flatten().flatten()
+        sources, asks, answers = (column.to_numpy(zero_copy_only=False) for column in columns)
+        points = profiles.flatten().to_numpy().reshape(len(sources), -1)
+        block_of, found = batch["members"].value_parent_indices().to_numpy(), []
+        for rows in np.split(np.arange(len(sources)), np.flatnonzero(np.diff(block_of)) + 1):
+            askers, targets = rows[asks[rows]], rows[answers[rows]]
+            distances = np.linalg.norm(points[askers, None] - points[targets], axis=2)
+            picks = distances.argsort(kind="stable")[:, : places + 1]
+            nearest = np.take_along_axis(distances, picks, axis=1)
+            found.append((askers.repeat(picks.shape[1]), targets[picks].ravel(), nearest.ravel()))
+        askers, targets, distances = map(np.concatenate, zip(*found))
+        pairs = [sources[askers], batch["char_code"].take(block_of[askers]), sources[targets], distances]
+        yield pa.record_batch(pairs, [*SERIES, "neighbour_source_id", "distance"]).filter(pairs[0] != pairs[2])
 
 
 def _ranked(candidates: DataFrame, places: int) -> DataFrame:
     closest_first = Window.partitionBy(*SERIES).orderBy("distance", "neighbour_source_id")
     ranked = candidates.withColumn("place", F.dense_rank().over(closest_first))
     return ranked.where(F.col("place") <= places).distinct()
+
+
+def _still_unfinished(currencies: DataFrame, found: DataFrame, truth: DataFrame, places: int) -> DataFrame:
+    """The currencies in which a place is empty, or too few of the sample's neighbours are as near as the true ones."""
+    limits = truth.select(*SERIES, "place", (F.col("distance") * TOLERANCE + 1e-10).alias("limit"))
+    tested = found.where(F.col("place") <= places).join(limits, [*SERIES, "place"], "left")
+    is_close = (F.col("distance") <= F.col("limit")).cast("int")
+    progress = tested.groupBy("char_code").agg(F.count("*").alias("filled"), F.avg(is_close).alias("close_share"))
+    wanted = F.col("series") * F.least(F.col("series") - 1, F.lit(places))
+    lagging = (F.coalesce("filled", F.lit(0)) < wanted) | (F.col("close_share") < TARGET_SHARE)
+    return currencies.join(progress, "char_code", "left").where(lagging).select(currencies.columns)

@@ -13,28 +13,28 @@ from ratemill.schemas import SERIES
 FIT_SCHEMA = "calm_volatility double, turbulent_volatility double, chances array<double>"
 ITERATIONS = 25
 
-# Moves are capped at this many times the series' median move, so that one mistyped price is no regime of its own.
+# Moves are capped at this many times the series' usual move, so that one mistyped price is no regime of its own.
 MAX_MOVE = 12
 
 # A prior on switching, worth one observed switch in this many days, keeps regimes from flickering in short series.
 PRIOR_SPELL_DAYS = 40
 
+# A series' usual move is its own median, drawn towards this percentage as if by this many further moves.
+PRIOR_MOVE_PCT, PRIOR_MOVES = 0.4, 30
 
-def label_regimes(rates: DataFrame, min_moves: int = 30, limit_deviations: float = 2) -> DataFrame:
+
+def label_regimes(rates: DataFrame, limit_deviations: float = 2) -> DataFrame:
     """Label every rate `calm` or `turbulent`, with the chance of the latter and an alert limit that follows the regime.
 
     Labels use the series' whole history, later days included. A day without a move (a weekend, a peg, a missing
-    price) gives no evidence and follows the days around it. A series with fewer than `min_moves` moves is not fitted:
-    it counts as calm and has no chance, volatility or limit.
+    price) gives no evidence and follows the days around it. The fewer moves a series has, the more it is judged by
+    what is usual for exchange rates. One without any move is `unmoved`, and has no chance, volatility or limit.
     """
     log_price = F.log(F.when(F.col("rate_per_unit") > 0, F.col("rate_per_unit")))
     returns = rates.withColumn("return_pct", (log_price - RATE_SERIES.previous(log_price)) * 100)
     histories = series_histories(returns, F.col("return_pct"))
 
-    def fit(values: pd.Series) -> pd.DataFrame:
-        return _fit_batch(values, min_moves)
-
-    fitted = histories.withColumn("fit", F.pandas_udf(fit, FIT_SCHEMA)("values")).select("*", "fit.*")
+    fitted = histories.withColumn("fit", F.pandas_udf(_fit_batch, FIT_SCHEMA)("values")).select("*", "fit.*")
     days = F.inline(F.arrays_zip("dates", "values", F.coalesce("chances", F.array())))
     turbulent = F.col("turbulent_probability") > 0.5
     volatility = F.when(turbulent, F.col("turbulent_volatility")).otherwise(F.col("calm_volatility"))
@@ -42,17 +42,17 @@ def label_regimes(rates: DataFrame, min_moves: int = 30, limit_deviations: float
         *SERIES,
         "rate_date",
         "return_pct",
-        F.when(turbulent, "turbulent").otherwise("calm").alias("regime"),
+        F.when(turbulent, "turbulent").when(~turbulent, "calm").otherwise("unmoved").alias("regime"),
         "turbulent_probability",
         volatility.alias("regime_volatility"),
         (volatility * limit_deviations).alias("alert_limit_pct"),
     )
 
 
-def _fit_batch(histories: pd.Series, min_moves: int) -> pd.DataFrame:
+def _fit_batch(histories: pd.Series) -> pd.DataFrame:
     histories = histories.map(np.nan_to_num)
     fits = dict.fromkeys(histories.index, (None, None, None))
-    for labels, returns, lengths in side_by_side(histories[histories.map(np.count_nonzero) >= max(min_moves, 1)]):
+    for labels, returns, lengths in side_by_side(histories[histories.map(np.count_nonzero) > 0]):
         variances, chances = _baum_welch(returns, lengths)
         for column, label in enumerate(labels):
             calm, turbulent = np.argsort(variances[:, column])
@@ -65,9 +65,11 @@ def _baum_welch(returns: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, n
     """The variances by state and series, and the states' chances by day, state and series."""
     moved = (returns != 0)[:, None]
     median_move = np.nanmedian(np.where(returns != 0, np.abs(returns), np.nan), axis=0)
-    squares = np.minimum(np.abs(returns), MAX_MOVE * median_move)[:, None] ** 2
+    prior_share = PRIOR_MOVES / (PRIOR_MOVES + np.count_nonzero(returns, axis=0))
+    usual_move = median_move ** (1 - prior_share) * PRIOR_MOVE_PCT**prior_share
+    squares = np.minimum(np.abs(returns), MAX_MOVE * usual_move)[:, None] ** 2
     has_next_day = (np.arange(1, len(returns))[:, None] < lengths)[:, None]
-    start = np.outer([1, 6], median_move**2)
+    start = np.outer([1, 6], usual_move**2)
     variances, leave = start, np.full_like(start, 1 / PRIOR_SPELL_DAYS)
     for _ in range(ITERATIONS):
         log_likelihood = -0.5 * (np.log(variances) + squares / variances) * moved

@@ -1,20 +1,28 @@
 """Deriving a list of currencies from what the sources quote, for extending the currency table."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-CODE_PATTERN = r"\A[A-Z]{3}\z"
-LISTING = ("char_code", "num_code", "name")
+
+def is_well_formed_code() -> Column:
+    """Whether `char_code` is exactly three ASCII capitals."""
+    return F.col("char_code").rlike(r"\A[A-Z]{3}\z")
 
 
 def currency_directory(raw: DataFrame, currencies: DataFrame) -> DataFrame:
-    """Every well-formed code with the number and name that most sources give it, and whether it is `tracked`.
+    """Every quoted code with its number, its name, its `source_count`, and whether it is `well_formed` and `tracked`.
 
-    A source has one vote per spelling however often it lands. A tie goes to the lower number, then the lower name.
+    The number and the name are each what most sources give, or null if none gives any. A source has one vote per
+    spelling however often it lands, and a tie goes to the lower spelling.
     """
-    listed = raw.where(F.col("char_code").rlike(CODE_PATTERN)).dropna(subset=list(LISTING))
-    votes = listed.groupBy(*LISTING).agg(F.count_distinct("source_id").alias("source_count"))
-    ranking = Window.partitionBy("char_code").orderBy(F.desc("source_count"), "num_code", "name")
-    winners = votes.withColumn("place", F.row_number().over(ranking)).where(F.col("place") == 1).drop("place")
+    fields = F.create_map(*(part for name in ("char_code", "num_code", "name") for part in (F.lit(name), name)))
+    ballots = raw.select("char_code", "source_id", F.explode(fields).alias("field", "spelling")).dropna()
+    votes = ballots.groupBy("char_code", "field", "spelling").agg(F.count_distinct("source_id").alias("votes"))
+
+    def winner(field: str) -> Column:
+        return F.min(F.when(F.col("field") == field, F.struct(-F.col("votes"), "spelling")))["spelling"].alias(field)
+
+    listed = votes.groupBy("char_code").agg(winner("num_code"), winner("name"), F.max("votes").alias("source_count"))
     tracked = currencies.select("char_code", F.lit(True).alias("tracked"))
-    return winners.join(tracked, "char_code", "left").fillna(False, "tracked")
+    flagged = listed.withColumn("well_formed", is_well_formed_code())
+    return flagged.join(tracked, "char_code", "left").fillna(False, "tracked")

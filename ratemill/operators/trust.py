@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratemill.frames import broadcast_if_small, checkpointed
+from ratemill.frames import checkpointed
 from ratemill.functions.dates import week_start
 from ratemill.functions.rolling import SeriesColumns
 from ratemill.operators.components import connected_components
@@ -44,10 +44,11 @@ def mirror_groups(rates: DataFrame, min_different_prices: int = 5) -> DataFrame:
     return look_up(members, followers, ["group_id"], "left").select(*members.columns, group_size.alias("group_size"))
 
 
-def trailing_sources(rates: DataFrame, min_moves: int = 30) -> DataFrame:
+def trailing_sources(rates: DataFrame) -> DataFrame:
     """Per source, how many of its one-day moves went the way of the market that day, and of the market the day before.
 
-    The market goes the way of most sources. A source that sides more often with the day before `trails_market`.
+    The market goes the way of most sources. A source that sides more often with the day before `trails_market`;
+    the counts show how much that verdict rests on, and it is null for a source without any move.
     """
     changed = one_day_log_returns(rates).where(F.col("log_return") != 0)
     moves = checkpointed(changed.select(*SERIES, "rate_date", F.signum("log_return").alias("direction")))
@@ -64,7 +65,8 @@ def trailing_sources(rates: DataFrame, min_moves: int = 30) -> DataFrame:
         )
     )
     trails_market = F.col("with_day_before") > F.col("with_same_day")
-    return counts.where(F.col("moves") >= min_moves).withColumn("trails_market", trails_market)
+    sources = rates.select("source_id").distinct().join(counts, "source_id", "left")
+    return sources.withColumn("trails_market", trails_market).fillna(0, counts.columns[1:])
 
 
 def trust_weights(rates: DataFrame, iterations: int = 10, min_sources: int = 3) -> DataFrame:
@@ -92,7 +94,7 @@ def trust_weights(rates: DataFrame, iterations: int = 10, min_sources: int = 3)
 
 def _weigh_sources(prices: DataFrame, levels: DataFrame, min_sources: int) -> DataFrame:
     """One row per series, carrying the `used_rows`, `mean_error` and `weight` of its source."""
-    used = prices.join(broadcast_if_small(levels.where(F.col("sources") >= min_sources)), list(MARKET_DAY))
+    used = look_up(prices, levels.where(F.col("sources") >= min_sources), MARKET_DAY)
     errors = used.groupBy(*SERIES).agg(
         F.count("*").alias("rows"), F.sum(F.abs(F.col("log_price") - F.col("level"))).alias("error")
     )

@@ -17,12 +17,18 @@ UNKNOWN_CODES = """
     GROUP BY char_code"""
 
 CURRENCY_DIRECTORY = """
-    SELECT *, char_code IN (SELECT char_code FROM currencies) AS tracked
-    FROM (
-        SELECT char_code, num_code, name, count(DISTINCT source_id) AS source_count
-        FROM raw_quotes WHERE regexp_full_match(char_code, '[A-Z]{3}') AND num_code IS NOT NULL AND name IS NOT NULL
-        GROUP BY ALL)
-    QUALIFY row_number() OVER (PARTITION BY char_code ORDER BY source_count DESC, num_code, name) = 1"""
+    WITH codes AS (
+        SELECT char_code, count(DISTINCT source_id) AS source_count
+        FROM raw_quotes WHERE char_code IS NOT NULL GROUP BY ALL),
+    numbers AS (
+        SELECT char_code, num_code FROM raw_quotes WHERE num_code IS NOT NULL GROUP BY char_code, num_code
+        QUALIFY row_number() OVER (PARTITION BY char_code ORDER BY count(DISTINCT source_id) DESC, num_code) = 1),
+    names AS (
+        SELECT char_code, name FROM raw_quotes WHERE name IS NOT NULL GROUP BY char_code, name
+        QUALIFY row_number() OVER (PARTITION BY char_code ORDER BY count(DISTINCT source_id) DESC, name) = 1)
+    SELECT char_code, num_code, name, source_count, regexp_full_match(char_code, '[A-Z]{3}') AS well_formed,
+        char_code IN (SELECT char_code FROM currencies) AS tracked
+    FROM codes LEFT JOIN numbers USING (char_code) LEFT JOIN names USING (char_code)"""
 
 QUOTE_REVISIONS = """
     WITH landings AS (

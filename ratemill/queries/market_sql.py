@@ -104,8 +104,9 @@ TRAILING_SOURCES = f"""
         FROM {returns(POSITIVE_RATES)} WHERE rate_date - previous_date = 1 AND price <> previous),
     same_day AS (SELECT char_code, rate_date, sign(sum(direction)) AS market FROM moves GROUP BY ALL),
     day_before AS (SELECT char_code, rate_date + 1 AS rate_date, market FROM same_day)
-    SELECT source_id, count(*) AS moves, count(*) FILTER (direction = same_day.market) AS with_same_day,
+    SELECT source_id, count(direction) AS moves, count(*) FILTER (direction = same_day.market) AS with_same_day,
         count(*) FILTER (direction = day_before.market) AS with_day_before,
-        with_day_before > with_same_day AS trails_market
+        CASE WHEN count(direction) > 0 THEN with_day_before > with_same_day END AS trails_market
     FROM moves JOIN same_day USING (char_code, rate_date) LEFT JOIN day_before USING (char_code, rate_date)
-    GROUP BY source_id HAVING count(*) >= 30"""
+        RIGHT JOIN (SELECT DISTINCT source_id FROM rates) USING (source_id)
+    GROUP BY source_id"""

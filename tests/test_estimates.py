@@ -70,3 +70,14 @@ def test_neighbours_in_a_crowded_currency_are_close_even_if_a_third_are_copies(s
     profiles = pd.DataFrame({"source_id": range(3000), "char_code": codes, "profile": points.tolist()})
     found = nearest_series(spark.createDataFrame(profiles), block_size=128)
     assert close_share(found.toPandas(), profiles) >= 0.9
+
+
+def test_neighbours_are_close_in_each_currency_however_the_rows_are_partitioned(spark):
+    points = np.random.default_rng(2).normal(size=(421, 8))
+    codes = ["USD"] * 300 + ["EUR"] * 120 + ["GBP"]
+    profiles = pd.DataFrame({"source_id": range(421), "char_code": codes, "profile": points.tolist()})
+    found, again = (nearest_series(spark.createDataFrame(profiles).repartition(n), block_size=40) for n in (1, 7))
+    assert rows_of(found) == rows_of(again)
+    for code in ("USD", "EUR"):
+        own = found.where(found["char_code"] == code).toPandas()
+        assert close_share(own, profiles[profiles["char_code"] == code]) >= 0.9
