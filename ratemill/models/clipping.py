@@ -2,6 +2,8 @@
 
 import math
 from bisect import bisect_left, bisect_right
+from itertools import accumulate
+from operator import mul
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -38,15 +40,20 @@ def clipped_volatility(rates: DataFrame, deviations: int = 3, min_returns: int =
 
 
 def _clip(ascending: list[int], deviations: int, steps_per_pct: int) -> tuple[int, int, int, float, float]:
-    """Clip in integers, scaled by the count, so that a return exactly on the limit stays."""
-    kept, passes = ascending, 0
+    """Clip in integers, scaled by the count, so that a return exactly on the limit stays.
+
+    With prefix sums taken once, a pass is two binary searches.
+    """
+    totals = list(accumulate(ascending, initial=0))
+    squares = list(accumulate(map(mul, ascending, ascending), initial=0))
+    start, end, passes = 0, len(ascending), 0
     while True:
-        count, total = len(kept), sum(kept)
-        spread = count * sum(steps * steps for steps in kept) - total * total
+        count, total = end - start, totals[end] - totals[start]
+        spread = count * (squares[end] - squares[start]) - total * total
         reach = math.isqrt(deviations**2 * spread)
         lowest, highest = -((reach - total) // count), (total + reach) // count
-        kept = kept[bisect_left(kept, lowest) : bisect_right(kept, highest)]
-        if len(kept) == count:
+        start, end = bisect_left(ascending, lowest, start, end), bisect_right(ascending, highest, start, end)
+        if end - start == count:
             scale = count * steps_per_pct
             return passes, count, len(ascending) - count, total / scale, math.sqrt(spread) / scale
         passes += 1

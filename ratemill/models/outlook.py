@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratemill.frames import broadcast_if_small, checkpointed
+from ratemill.frames import checkpointed
 from ratemill.functions.dates import is_weekend
 from ratemill.functions.rolling import RATE_SERIES, rolling_median
 from ratemill.operators.market import market_medians
+from ratemill.operators.skew import look_up
 from ratemill.schemas import MARKET_DAY, SERIES
 
 MARGIN_ROWS = 15
@@ -29,12 +30,12 @@ def with_outlook(rates: DataFrame) -> DataFrame:
         .withColumn("market_unrest", F.avg(F.abs("market_move")).over(market_days.rowsBetween(-9, 0)))
     )
     eve = market.withColumn("rate_date", F.date_add("rate_date", 1)).withColumnRenamed("level", "eve_level")
-    calendar = broadcast_if_small(market.select(*MARKET_DAY, "level").join(eve, list(MARKET_DAY), "full"))
+    calendar = market.select(*MARKET_DAY, "level").join(eve, list(MARKET_DAY), "full")
 
     log_price, last_price, move = F.col("log_price"), F.col("last_price"), F.col("move")
     margin = rolling_median(log_price - F.col("level"), RATE_SERIES.window.rowsBetween(-MARGIN_ROWS, -1))
     return (
-        rates.join(calendar, list(MARKET_DAY), "left")
+        look_up(rates, calendar, MARKET_DAY, "left")
         .withColumn("log_price", F.log("rate_per_unit"))
         .withColumns({"last_price": RATE_SERIES.previous(log_price), "margin": margin})
         .withColumns({"move": log_price - last_price, "pull": F.col("eve_level") + F.col("margin") - last_price})

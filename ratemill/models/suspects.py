@@ -53,7 +53,7 @@ def _signal_strengths(rates: DataFrame) -> DataFrame:
         "load_delay": F.abs(F.datediff(utc_date(F.col("loaded_at")), "rate_date")),
         "missing_number": (price.isNull() | nominal.isNull() | value.isNull()).cast("int"),
     }
-    placed = rates.join(broadcast_if_small(market_medians(rates)), list(MARKET_DAY), "left")
+    placed = look_up(rates, market_medians(rates), MARKET_DAY, "left")
     return placed.select(*RATE_KEY, "rate_per_unit", *(_strength(sizes[name]).alias(name) for name in SIGNALS))
 
 

@@ -4,16 +4,19 @@ A currency's day gathers a row from every source, so it grows with the table. No
 rates are aggregated, and the small result is joined back.
 """
 
-from pyspark.sql import DataFrame, Window
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
-from ratemill.frames import broadcast_if_small, checkpointed, date_span
+from ratemill.frames import checkpointed, date_span
 from ratemill.functions.dates import utc_date
 from ratemill.functions.decimals import TICKS_PER_UNIT, from_ticks, to_ticks
 from ratemill.operators.medians import even_buckets, exact_medians, widening_buckets
 from ratemill.operators.quotes import currency_codes
 from ratemill.operators.returns import positive_prices
+from ratemill.operators.skew import look_up
 from ratemill.schemas import MARKET_DAY, RATE_KEY
 
 # Each spreads the values of an ordinary market day over some tens of buckets.
@@ -22,11 +25,12 @@ DISTANCE_BUCKETS = widening_buckets(0.15)
 RETURN_BUCKETS = even_buckets(2e-4)
 
 
-def market_medians(rates: DataFrame) -> DataFrame:
-    """Per currency and day, the `source_count` and the exact `median_rate` of the positive prices."""
-    medians = exact_medians(positive_prices(rates), MARKET_DAY, to_ticks(F.col("rate_per_unit")), PRICE_BUCKETS)
-    median_rate = from_ticks(F.col("twice_median"), "decimal(11,5)", 2 * TICKS_PER_UNIT)
-    return medians.select(*MARKET_DAY, F.col("value_count").alias("source_count"), median_rate.alias("median_rate"))
+def market_medians(rates: DataFrame, **minima: Column) -> DataFrame:
+    """Per currency and day, the `source_count` and the exact `median_rate` of the positive prices, and any `minima`."""
+    ticks = to_ticks(F.col("rate_per_unit"))
+    medians = exact_medians(positive_prices(rates), MARKET_DAY, ticks, PRICE_BUCKETS, **minima)
+    median_rate = from_ticks(F.col("twice_median"), "decimal(11,5)", 2 * TICKS_PER_UNIT).alias("median_rate")
+    return medians.select(*MARKET_DAY, F.col("value_count").alias("source_count"), median_rate, *minima)
 
 
 def market_returns(returns: DataFrame) -> DataFrame:
@@ -37,26 +41,31 @@ def market_returns(returns: DataFrame) -> DataFrame:
 
 def consensus_rates(rates: DataFrame) -> DataFrame:
     """The market median of each currency and day, with the range of positive prices and the sources at its ends."""
-    price = F.col("rate_per_unit")
-    ends = positive_prices(rates).groupBy(*MARKET_DAY).agg(
-        F.min(price).alias("min_rate"),
-        F.max(price).alias("max_rate"),
-        F.min(F.struct(price, "source_id"))["source_id"].alias("min_source_id"),
-        F.min(F.struct(-price, "source_id"))["source_id"].alias("max_source_id"),
+    # A price and its source are packed into one number, whose minimum needs no sort as that of a struct would.
+    sources, half = (F.lit(Decimal(2**bits)) for bits in (64, 63))
+    price, source = to_ticks(F.col("rate_per_unit")).cast("decimal(11,0)") * sources, F.col("source_id") + half
+    markets = market_medians(rates, min=source + price, max=source - price)
+
+    def price_of(end: str) -> Column:
+        return from_ticks(F.abs(F.call_function("div", F.col(end) - F.pmod(end, sources), sources)))
+
+    return markets.select(
+        *markets.drop("min", "max").columns,
+        *(price_of(end).alias(f"{end}_rate") for end in ("min", "max")),
+        *((F.pmod(end, sources) - half).cast("long").alias(f"{end}_source_id") for end in ("min", "max")),
     )
-    return market_medians(rates).join(ends, list(MARKET_DAY))
 
 
 def off_market_rates(rates: DataFrame, max_gaps: int = 6, min_sources: int = 3) -> DataFrame:
     """Positive prices further from their day's market median than `max_gaps` times the median of such distances."""
     markets = market_medians(rates).where(F.col("source_count") >= min_sources)
-    markets = broadcast_if_small(markets.withColumn("median_half_ticks", to_ticks(F.col("median_rate") * 2)))
+    markets = markets.withColumn("median_half_ticks", to_ticks(F.col("median_rate") * 2))
     half_ticks = F.abs(to_ticks(F.col("rate_per_unit")) * 2 - F.col("median_half_ticks"))
-    placed = positive_prices(rates).join(markets, list(MARKET_DAY)).withColumn("distance", half_ticks)
-    gaps = broadcast_if_small(exact_medians(placed, MARKET_DAY, F.col("distance"), DISTANCE_BUCKETS))
+    placed = look_up(positive_prices(rates), markets, MARKET_DAY).withColumn("distance", half_ticks)
+    gaps = exact_medians(placed, MARKET_DAY, F.col("distance"), DISTANCE_BUCKETS)
     median_gap = from_ticks(F.col("twice_median"), "decimal(12,6)", 4 * TICKS_PER_UNIT)
     return (
-        placed.join(gaps, list(MARKET_DAY))
+        look_up(placed, gaps, MARKET_DAY)
         .where(F.col("distance") * 2 > F.col("twice_median") * max_gaps)
         .select(*RATE_KEY, "rate_per_unit", "median_rate", median_gap.alias("median_gap"))
     )
@@ -84,6 +93,6 @@ def convert_amounts(events: DataFrame, rates: DataFrame, currencies: DataFrame)
         F.when(event_day > last_day, last_day).otherwise(event_day).alias("day"),
         F.explode(F.lit(list(currency_codes(currencies))).cast("array<string>")).alias("char_code"),
     )
-    return wanted.join(broadcast_if_small(calendar), ["char_code", "day"], "left").select(
+    return look_up(wanted, calendar, ["char_code", "day"], "left").select(
         "event_id", *MARKET_DAY, "market_rate", (F.col("value") / F.col("market_rate")).alias("amount")
     )

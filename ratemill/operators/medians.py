@@ -1,11 +1,12 @@
 """Exact medians of groups that are too large for one task."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratemill.frames import checkpointed, fits_broadcast
+from ratemill.operators.skew import look_up
 
 # A group's histogram has at most about this many buckets from the second pass on.
 MAX_BUCKETS = 100_000
@@ -24,45 +25,48 @@ def widening_buckets(growth: float) -> Buckets:
     return lambda value: F.floor(F.log1p(value) / growth)
 
 
-def exact_medians(rows: DataFrame, key: Sequence[str], value: Column, buckets: Buckets) -> DataFrame:
+def exact_medians(rows: DataFrame, key: Sequence[str], value: Column, buckets: Buckets, **minima: Column) -> DataFrame:
     """Per non-null key, the `value_count` of non-null values and `twice_median`, the sum of the middle two.
 
     Spark's `median` holds a whole group in one task's memory. Here a pass counts values per bucket and finds the
     bucket in which the middle ranks fall, and the next pass looks into that bucket only: value by value if it is small,
     else through finer buckets. Every pass aggregates before it shuffles, so no task sees more than a histogram.
-    `buckets` serve the first pass and affect speed alone.
+    `buckets` serve the first pass and affect speed alone. That pass also finds the least value of each of `minima`.
     """
-    values = rows.select(*key, value.alias("value")).where(F.col("value").isNotNull())
+    values = rows.withColumns(minima).select(*key, value.alias("value"), *minima).where(F.col("value").isNotNull())
     value, low, high, size = F.col("value"), F.col("low"), F.col("high"), F.col("size")
     finer_bucket = F.when(size <= MAX_BUCKETS, value).otherwise(F.floor((value - low) / (high - low) * MAX_BUCKETS))
     is_open = F.col("twice_median").isNull()
 
     whole_groups = values.withColumns({"value_count": F.lit(None).cast("long"), "below": F.lit(0)})
-    middles = _middle_buckets(whole_groups, key, buckets(value))
+    middles = _middle_buckets(whole_groups, key, buckets(value), minima)
     while True:
         middles = checkpointed(middles)
         unsettled = middles.where(is_open)
         groups, large_groups = unsettled.agg(F.count("*"), F.count_if(size > MAX_BUCKETS)).first()
-        ranges = F.broadcast(unsettled) if fits_broadcast(groups) else unsettled
-        candidates = values.join(ranges, list(key)).where(value.between(low, high))
-        middles = middles.where(~is_open).union(_middle_buckets(candidates, key, finer_bucket))
+        bare = values.drop(*minima)
+        ranged = bare.join(F.broadcast(unsettled), [*key]) if fits_broadcast(groups) else look_up(bare, unsettled, key)
+        candidates = ranged.where(value.between(low, high))
+        middles = middles.where(~is_open).union(_middle_buckets(candidates, key, finer_bucket, minima))
         if not large_groups:
-            return middles.select(*key, "value_count", "twice_median")
+            return middles.select(*key, "value_count", "twice_median", *minima)
 
 
-def _middle_buckets(candidates: DataFrame, key: Sequence[str], bucket: Column) -> DataFrame:
+def _middle_buckets(candidates: DataFrame, key: Sequence[str], bucket: Column, minima: Collection[str]) -> DataFrame:
     """Narrow each group down to the `size` values from `low` to `high` that hold its middle, with `below` under them.
 
     `twice_median` is known once those values are all equal, or once the middle two fall in different buckets.
     """
+    least = [F.min(name).alias(name) for name in minima]
     histogram = candidates.groupBy(*key, "value_count", "below", bucket).agg(
-        F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high")
+        F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high"), *least
     )
     group, total, below, size = Window.partitionBy(*key), F.col("value_count"), F.col("below"), F.col("size")
     placed = histogram.withColumns(
         {
             "value_count": F.coalesce(total, F.sum(size).over(group)),
             "below": below + F.sum(size).over(group.orderBy("low")) - size,
+            **{name: F.min(name).over(group) for name in minima},
         }
     )
     lower_rank, upper_rank = F.floor((total + 1) / 2), F.floor(total / 2) + 1
@@ -74,4 +78,5 @@ def _middle_buckets(candidates: DataFrame, key: Sequence[str], bucket: Column) -
         F.min("low").alias("low"),
         F.max("high").alias("high"),
         F.when(is_settled, F.min("high") + F.max("low")).alias("twice_median"),
+        *least,
     )
