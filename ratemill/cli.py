@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratemill.functions.dates import DateRange, utc_now
 from ratemill.operators.constraints import require_nonempty
-from ratemill.plans import chain, landing, loading, marts, setup
+from ratemill.plans import chain, landing, loading, marts, publishing, setup
 from ratemill.queries import chains, feeds, loads, market, models, risk, series, streams
 from ratemill.queries import marts as mart_queries
 from ratemill.session import build_session
@@ -20,12 +20,13 @@ from ratemill.sources.archive import scan_feed_xml, scan_raw
 from ratemill.sources.database import Database, DatabaseRates
 from ratemill.sources.datasets import read_table, stream_table
 from ratemill.sources.warehouse import Warehouse
-from ratemill.streaming.ingest import land_available, load_available
+from ratemill.streaming.ingest import chain_available, land_available, load_available
 from ratemill.streaming.marts import update_alerts, update_latest_rates, update_weekly_bars
 from ratemill.streaming.outages import update_outages
 
 # Each stream's job and the table that it follows.
 STREAMS = {
+    "chain": (chain_available, "feed_documents"),
     "land": (land_available, "feed_documents"),
     "load": (load_available, "raw_quotes"),
     "weekly": (update_weekly_bars, "rates"),
@@ -84,10 +85,18 @@ class Jobs:
 
     def publish(self) -> None:
         """Replace days of the rate table in a relational database by those of the warehouse or of --data."""
-        table = self._database_rates()
-        if self.options.create:
-            table.create()
-        table.replace_days(self._stored_rates(), self._days())
+        currencies = self._seeded_warehouse().currencies.read()
+        publishing.publish_rates(self.warehouse, self._target_table(), currencies, self._stored_rates(), self._days())
+
+    def load_database(self) -> None:
+        """Load days of raw quotes straight into the rate table in a relational database."""
+        currencies, table = self._seeded_warehouse().currencies.read(), self._target_table()
+        table.add_currencies(currencies)
+        publishing.load_database(self.warehouse, table, self._raw(), self._days())
+
+    def onboard(self) -> None:
+        """Start tracking further currencies, and carry their history from the raw quotes into both marts."""
+        chain.onboard_currencies(self._seeded_warehouse(), self._raw(), self.options.codes)
 
     def marts(self) -> None:
         """Rebuild the weekly mart and build or extend the volatility mart."""
@@ -95,7 +104,8 @@ class Jobs:
 
     def rebuild(self) -> None:
         """Replace the weekly and the volatility mart by what all history gives."""
-        marts.rebuild_marts(self.warehouse, self._rates())
+        prices = self._database_rates().extract_prices() if self.options.database else self._stored_rates()
+        marts.rebuild_marts(self.warehouse, prices)
 
     def refresh_week(self) -> None:
         """Recompute the run date's week in the weekly mart."""
@@ -108,7 +118,8 @@ class Jobs:
     def repair(self) -> None:
         """Bring both marts up to date with the rates loaded since their last build."""
         marts.repair_weekly_mart(self.warehouse, self._rates(), self.options.built_at)
-        marts.repair_volatility_mart(self.warehouse, self._rates(), self.options.built_at)
+        calendar = None if self.options.database or self.options.data else self.warehouse.rates.calendar()
+        marts.repair_volatility_mart(self.warehouse, self._rates(), self.options.built_at, calendar)
 
     def compact(self) -> None:
         """Drop superseded and withdrawn rows from every versioned table."""
@@ -130,11 +141,11 @@ class Jobs:
     def stream(self) -> None:
         """Work off the files added to a table of --data since the last run."""
         job, table = STREAMS[self.options.stream]
-        warehouse = self._seeded_warehouse() if job is load_available else self.warehouse
+        warehouse = self._seeded_warehouse() if job in (chain_available, load_available) else self.warehouse
         job(warehouse, stream_table(self.spark, self._data_dir(), table, self.options.files_per_batch))
 
     def _seeded_warehouse(self) -> Warehouse:
-        """Without currencies every landing would be refused, and its day still be recorded as done."""
+        """Without currencies every landing would be refused."""
         if self.warehouse.currencies.is_empty():
             raise SystemExit(f"ratemill {self.options.command}: no currencies in the warehouse; run setup first")
         return self.warehouse
@@ -165,7 +176,13 @@ class Jobs:
 
     def _database_rates(self) -> DatabaseRates:
         settings = json.loads(self.options.database.read_text(encoding="utf-8"))
-        return DatabaseRates(Database(self.spark, **settings), self.options.database_table)
+        return DatabaseRates(Database(self.spark, **settings), self.options.database_table, self.options.currency_table)
+
+    def _target_table(self) -> DatabaseRates:
+        table = self._database_rates()
+        if self.options.create:
+            table.create()
+        return table
 
     def _stored_rates(self) -> DataFrame:
         return self._table("rates") if self.options.data else self.warehouse.rates.read()
@@ -224,8 +241,7 @@ def _parser() -> argparse.ArgumentParser:
     for job in (Jobs.land, Jobs.load, Jobs.quarantine, Jobs.sketch, Jobs.reload, Jobs.chain, *resumable):
         command = add_job(job)
         _add_days(command)
-        command.add_argument("--archive", help="a fetcher's folder of dated files")
-        command.add_argument("--source-id", type=int, default=0, help="source of archived files that name none")
+        _add_archive(command)
         if job in resumable:
             command.add_argument("--days-per-step", type=int, default=31, help="days done between records of progress")
     for job in (Jobs.marts, Jobs.refresh_week, Jobs.score_levels):
@@ -238,10 +254,17 @@ def _parser() -> argparse.ArgumentParser:
     _add_database(repair)
     repair.add_argument("--built-at", type=_instant, required=True, help="time of the last build")
 
-    publish = add_job(Jobs.publish)
-    _add_days(publish)
-    _add_database(publish, required=True)
-    publish.add_argument("--create", action="store_true", help="create the database table first")
+    for job in (Jobs.publish, Jobs.load_database):
+        command = add_job(job)
+        _add_days(command)
+        _add_database(command, required=True)
+        command.add_argument("--create", action="store_true", help="create the database tables first")
+        if job is Jobs.load_database:
+            _add_archive(command)
+
+    onboard = add_job(Jobs.onboard)
+    onboard.add_argument("codes", nargs="+", metavar="code", help="a currency to add")
+    _add_archive(onboard)
 
     stream = add_job(Jobs.stream)
     stream.add_argument("stream", choices=STREAMS)
@@ -265,11 +288,17 @@ def _add_days(command: argparse.ArgumentParser) -> None:
     command.add_argument("--end", type=date.fromisoformat, help="last day (default: the latest)")
 
 
+def _add_archive(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--archive", help="a fetcher's folder of dated files")
+    command.add_argument("--source-id", type=int, default=0, help="source of archived files that name none")
+
+
 def _add_database(command: argparse.ArgumentParser, required: bool = False) -> None:
     """Connection settings come from a file, so that no password shows in the list of processes."""
     about = 'JSON file with the JDBC "url" and, if needed, "properties" and "connections"'
     command.add_argument("--database", type=Path, required=required, help=about)
     command.add_argument("--database-table", default="rates", help="default: %(default)s")
+    command.add_argument("--currency-table", default="currencies", help="default: %(default)s")
 
 
 def _add_output(command: argparse.ArgumentParser) -> None:

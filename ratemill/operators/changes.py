@@ -2,18 +2,17 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import date, timedelta
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratemill.frames import broadcast_with_span
-from ratemill.functions.dates import DateRange, week_start
+from ratemill.frames import broadcast_with_span, checkpointed, fits_broadcast
+from ratemill.functions.dates import DateRange, month_start, week_start
 from ratemill.schemas import SERIES
 
-# Calendar days searched per row of context before falling back on a series' whole past. It allows for weekends off.
-CONTEXT_DAYS_PER_ROW = 1.5
+CALENDAR_COLUMNS = "source_id bigint, char_code string, month date, days bigint"
 
 
 @dataclass(frozen=True)
@@ -32,7 +31,7 @@ class TouchedWeeks:
 
     def select_bars(self, bars: DataFrame) -> DataFrame:
         """The rows whose `week_start_date` is that of a touched week."""
-        return bars.join(self.weeks, self.weeks.columns, "left_semi")
+        return _with_char_code(bars).join(self.weeks, self.weeks.columns, "left_semi").select(*bars.columns)
 
     def select_rates(self, rates: DataFrame) -> DataFrame:
         """All rates of the touched weeks, changed or not."""
@@ -41,48 +40,105 @@ class TouchedWeeks:
 
 
 @dataclass(frozen=True)
-class TouchedTails:
-    """The history of a source, or of a single series, from its first changed date on."""
+class TouchedStretches:
+    """The rows of each series around its changes, for windows that look `reach` rows back.
 
-    starts: DataFrame
-    key: tuple[str, ...]
+    A row is *due* if it is changed or at most `reach` rows after a change, and it needs the `reach` rows before it as
+    context. Both are found in the calendar, so however sparse or new a series is, no other day is opened.
+    """
+
+    changed: DataFrame
+    masks: DataFrame
+    read_days: list[date]
     days: DateRange
 
     @classmethod
-    def of(cls, changed: DataFrame, key: Sequence[str]) -> Self:
-        """The tails that begin at the earliest row in `changed` of each `key`."""
-        earliest = changed.groupBy(*key).agg(F.min("rate_date").alias("first_changed"))
-        starts, start_days = broadcast_with_span(earliest, "first_changed")
-        return cls(starts, tuple(key), DateRange(start=start_days.start))
+    def of(cls, changed: DataFrame, key: Sequence[str], calendar: DataFrame, reach: int) -> Self:
+        """The stretches around the `rate_date` of each row in `changed`, for all series of its `key`.
+
+        `calendar` is the `series_calendar` after the change. A month's changes count as one spell, first to last.
+        """
+        spells = changed.groupBy(*key, month_start("rate_date").alias("month")).agg(
+            F.min("rate_date").alias("first"), F.max("rate_date").alias("last"), F.bit_or(_day_bit()).alias("changed")
+        )
+        spells = checkpointed(spells)
+        masks = checkpointed(_needed_days(calendar.join(spells.select(*key, "first", "last"), list(key)), reach))
+        spells, changed_days = _sized_with_days(spells.drop("first", "last"), "changed")
+        masks, read_days = _sized_with_days(masks, "read")
+        span = DateRange(min(changed_days, default=None), max(changed_days + read_days, default=None))
+        return cls(spells, masks, read_days, span)
+
+    def with_context(self, rates: DataFrame) -> DataFrame:
+        """The due rates and their context, marked by `is_due`."""
+        nearby = rates.where(F.col("rate_date").isin(self.read_days)).withColumn("month", month_start("rate_date"))
+        needed = nearby.join(self.masks, [*SERIES, "month"]).where(_has_day("read"))
+        return needed.select(*rates.columns, _has_day("due").alias("is_due"))
 
     def select(self, rows: DataFrame) -> DataFrame:
-        """The rows that lie in a tail."""
-        return only_tails(rows.join(self.starts, list(self.key))).select(*rows.columns)
+        """Of rows derived from rates, those that are due or whose rate may have been removed."""
+        dated = _with_char_code(rows).withColumn("month", month_start("rate_date"))
+        marked = dated.join(self.masks, [*SERIES, "month"], "left").join(self.changed, self.changed.columns[:-1], "left")
+        return marked.where(_has_day("due") | _has_day("changed")).select(*rows.columns)
 
-    def with_context(self, rates: DataFrame, context_rows: int) -> DataFrame:
-        """The tails' rates and at least `context_rows` earlier rows of their series, or all that there are.
 
-        Context is taken from the days just before a tail. Only for series that are too sparse there is older history
-        searched, so the bulk of it is never shuffled. Once windows are computed, `only_tails` drops the context.
-        """
-        day, first_changed = F.col("rate_date"), F.col("first_changed")
-        reach = int(context_rows * CONTEXT_DAYS_PER_ROW)
-        nearby = day >= F.date_sub(first_changed, reach)
-        scanned = DateRange(start=self.days.start and self.days.start - timedelta(reach))
-        near = rates.where(scanned.covers("rate_date")).join(self.starts, list(self.key)).where(nearby)
-        sparse = (
-            near.groupBy(*SERIES, first_changed)
-            .agg(F.count_if(day < first_changed).alias("found"), F.max(day).alias("last_date"))
-            .where((F.col("found") < context_rows) & (F.col("last_date") >= first_changed))
-            .select(*SERIES, first_changed)
-        )
-        sparse, sparse_starts = broadcast_with_span(sparse, "first_changed")
-        if sparse_starts.end is None:
-            return near
-        older = rates.where(day < sparse_starts.end - timedelta(reach))
-        return near.unionByName(older.join(sparse, list(SERIES)).where(~nearby))
+def series_calendar(rates: DataFrame, other_days: DataFrame | None = None) -> DataFrame:
+    """For each series and month, its `days` with a rate as bits, the first lowest. `other_days` are merged in."""
+    days = rates.select(*SERIES, month_start("rate_date").alias("month"), _day_bit().alias("days"))
+    days = days if other_days is None else days.unionByName(other_days)
+    return days.groupBy(*SERIES, "month").agg(F.bit_or("days").alias("days"))
+
+
+def without_days(calendar: DataFrame, days: DateRange) -> DataFrame:
+    """A calendar with a closed range of days taken out."""
+    outside = _days_before(F.lit(days.start)).bitwiseOR(F.bitwise_not(_days_before(F.date_add(F.lit(days.end), 1))))
+    return calendar.withColumn("days", F.col("days").bitwiseAND(outside)).where(F.col("days") != 0)
+
+
+def _needed_days(months: DataFrame, reach: int) -> DataFrame:
+    """From a series' calendar beside each spell of changes, the masks of its days to `read` and of those `due`."""
+    days, spell = F.col("days"), Window.partitionBy(*SERIES, "first")
+
+    def rows_before(day: Column) -> Column:
+        return F.sum(F.bit_count(days.bitwiseAND(_days_before(day)))).over(spell)
+
+    # Rows are numbered from 0 within their series. Those from `due_from` up to `due_until` are due.
+    numbered = months.withColumns(
+        {
+            "earlier": F.sum(F.bit_count(days)).over(spell.orderBy("month")) - F.bit_count(days),
+            "due_from": rows_before(F.col("first")),
+            "due_until": F.least(rows_before(F.date_add("last", 1)) + reach, F.sum(F.bit_count(days)).over(spell)),
+        }
+    )
+    earlier, due_from, due_until = F.col("earlier"), F.col("due_from"), F.col("due_until")
+    overlaps = (due_from < due_until) & (earlier < due_until) & (earlier + F.bit_count(days) > due_from - reach)
+    bits = F.filter(F.lit([1 << place for place in range(31)]), lambda bit: days.bitwiseAND(bit) != 0)
+    row = earlier + F.col("place")
+    rows = numbered.where(overlaps).select("*", F.posexplode(bits).alias("place", "bit"))
+    needed = rows.where((row >= due_from - reach) & (row < due_until)).groupBy(*SERIES, "month")
+    return needed.agg(F.bit_or("bit").alias("read"), F.bit_or(F.when(row >= due_from, F.col("bit"))).alias("due"))
+
+
+def _sized_with_days(masks: DataFrame, mask: str) -> tuple[DataFrame, list[date]]:
+    """Stored masks, set to be broadcast if they are few, and the dates that any of them marks."""
+    months = masks.groupBy("month").agg(F.bit_or(mask), F.count("*")).collect()
+    days = [month + timedelta(place) for month, bits, _ in months for place in range(31) if bits >> place & 1]
+    return (F.broadcast(masks) if fits_broadcast(sum(size for *_, size in months)) else masks), days
+
+
+def _day_bit() -> Column:
+    return F.expr("shiftleft(1L, day(rate_date) - 1)")
+
+
+def _has_day(mask: str) -> Column:
+    return F.col(mask).bitwiseAND(_day_bit()) != 0
+
+
+def _days_before(day: Column) -> Column:
+    """The bits of the days of `month` that lie before `day`."""
+    count = F.least(F.greatest(F.datediff(day, "month"), F.lit(0)), F.lit(31))
+    return F.call_function("shiftleft", F.lit(1).cast("long"), count) - 1
 
 
-def only_tails(rows: DataFrame) -> DataFrame:
-    """Drop the context rows of `TouchedTails.with_context`."""
-    return rows.where(F.col("rate_date") >= F.col("first_changed"))
+def _with_char_code(rows: DataFrame) -> DataFrame:
+    """The marts call the code `currency_code`."""
+    return rows if "char_code" in rows.columns else rows.withColumn("char_code", F.col("currency_code"))

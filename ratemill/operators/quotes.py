@@ -8,13 +8,15 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratemill.frames import checkpointed
 from ratemill.functions.decimals import from_ticks, to_ticks
 from ratemill.functions.parsing import QUOTE_FAULTS, parse_comma_decimal, parse_nominal, quote_fault, rate_per_unit
+from ratemill.operators.skew import look_up
 from ratemill.operators.versions import latest_version
 from ratemill.schemas import FEED_DAY, LANDING, TRACKED_CODES
 
-# Three-digit currency numbers leave room for no more codes than this.
-MAX_CURRENCIES = 1000
+# Room for every code of three capitals, and some to spare.
+MAX_CURRENCIES = 20_000
 
 # A landing in brief: its first fault by position in QUOTE_FAULTS, its number of tracked quotes, and the lot size and
 # lot price of each tracked code. A code that is not quoted has a null lot size; a quote without one has NO_NOMINAL.
@@ -93,6 +95,22 @@ def check_landings(tallies: DataFrame, known_codes: Collection[str], codes: Sequ
     return tallies.withColumn("reason", reason)
 
 
+def standing_rates(raw: DataFrame, codes: Collection[str]) -> tuple[DataFrame, DataFrame]:
+    """The rates in `codes` of each source day's latest unrefused landing, and the refused landings.
+
+    This checks as tallies do, but in rows instead of slots. That costs a join, and suits lists of hundreds of codes.
+    """
+    quotes = _typed(raw.where(_tracked(codes))).groupBy(*LANDING, "char_code").agg(
+        F.min(F.array_position(F.lit(list(QUOTE_FAULTS)), F.col("fault"))).alias("fault_no"), F.count("*").alias("rows")
+    )
+    fault = F.get(F.lit(list(QUOTE_FAULTS)), F.min("fault_no").cast("int") - 1)
+    reason = F.coalesce(fault, F.when(F.max("rows") > 1, "repeated_code"))
+    refused = checkpointed(refused_landings(quotes.groupBy(*LANDING).agg(reason.alias("reason"))))
+    unrefused = raw.select(*LANDING).distinct().join(refused, list(LANDING), "left_anti")
+    standing = unrefused.groupBy(*FEED_DAY).agg(F.max("landed_at").alias("landed_at"))
+    return normalize_rates(look_up(raw, standing, LANDING, "left_semi"), codes), refused
+
+
 def refused_landings(landings: DataFrame) -> DataFrame:
     """Of checked landings, the refused ones with their `reason`."""
     return landings.where(F.col("reason").isNotNull()).select(*LANDING, "reason")

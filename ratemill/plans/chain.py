@@ -3,16 +3,18 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratemill.functions.dates import ALL_DAYS, DateRange
-from ratemill.operators.quotes import currency_codes, tally_landings
+from ratemill.frames import checkpointed, small_frame
+from ratemill.functions.dates import ALL_DAYS, DateRange, utc_now
+from ratemill.operators.directory import currency_directory
+from ratemill.operators.quotes import standing_rates, tally_landings
 from ratemill.plans.landing import land_feed
-from ratemill.plans.loading import load_rates, load_tallies
+from ratemill.plans.loading import load_rates, load_tallies, tracked_codes
 from ratemill.plans.marts import update_marts
-from ratemill.plans.progress import work_off_days
-from ratemill.schemas import TRACKED_CODES
+from ratemill.plans.progress import Step, work_off_days
+from ratemill.schemas import SERIES
 from ratemill.sources.warehouse import Warehouse
 
 
@@ -23,11 +25,11 @@ def run_chain(warehouse: Warehouse, fetches: DataFrame, days: date | DateRange =
     loaded an earlier sheet. The outcome is therefore the same however the fetches are divided over runs.
     """
     land_feed(warehouse, fetches, days)
-    _raw_zone_to_marts(warehouse, DateRange.of(days).covers("feed_date"))
+    raw_zone_to_marts(warehouse, warehouse.raw_quotes.read().where(DateRange.of(days).covers("feed_date")))
 
 
 def load_to_marts(
-    warehouse: Warehouse, raw: DataFrame, days: date | DateRange = ALL_DAYS, codes: Sequence[str] = TRACKED_CODES
+    warehouse: Warehouse, raw: DataFrame, days: date | DateRange = ALL_DAYS, codes: Sequence[str] | None = None
 ) -> None:
     """Load new and corrected days from a raw zone and carry them into both marts."""
     update_marts(warehouse, load_rates(warehouse, raw, days, codes))
@@ -36,20 +38,38 @@ def load_to_marts(
 def catch_up(
     warehouse: Warehouse, fetches: DataFrame, days: DateRange = ALL_DAYS, days_per_step: int | None = None
 ) -> list[date]:
-    """Run the chain over the days that are unfinished or have been fetched again since, and return them.
+    """Run the chain over the source days that are unfinished or have been fetched again, and return their days.
 
     Progress is kept in the warehouse, so a run that stopped at any point is resumed by calling this again.
     """
 
-    def run(step: list[date]) -> None:
-        land_feed(warehouse, fetches.where(F.col("request_date").isin(step)))
-        _raw_zone_to_marts(warehouse, F.col("feed_date").isin(step))
+    def run(step: Step) -> None:
+        land_feed(warehouse, step.select(fetches, "request_date"))
+        raw_zone_to_marts(warehouse, step.select(warehouse.raw_quotes.read(), "feed_date"))
 
-    arrivals = fetches.where(days.covers("request_date")).select("request_date", "fetched_at")
+    arrivals = fetches.where(days.covers("request_date")).select("source_id", "request_date", "fetched_at")
     return work_off_days(warehouse, "catch_up", arrivals, run, days_per_step)
 
 
-def _raw_zone_to_marts(warehouse: Warehouse, on_days: Column) -> None:
-    codes = currency_codes(warehouse.currencies.read())
-    tallies = tally_landings(warehouse.raw_quotes.read().where(on_days), codes)
-    update_marts(warehouse, load_tallies(warehouse, tallies, codes, void_refused_days=True))
+def raw_zone_to_marts(warehouse: Warehouse, landed: DataFrame) -> None:
+    """Make the rates and both marts follow some whole source days of the warehouse's raw zone."""
+    codes = tracked_codes(warehouse)
+    update_marts(warehouse, load_tallies(warehouse, tally_landings(landed, codes), codes, whole_days=True))
+
+
+def onboard_currencies(warehouse: Warehouse, raw: DataFrame, codes: Sequence[str]) -> None:
+    """Start tracking `codes`: list them under their usual names, and carry their history from `raw` into the marts.
+
+    Only quotes in these codes count, also for refusing a landing. Stored currencies and rates stay as they are, so a
+    second run adds nothing, and finishes a first one that stopped.
+    """
+    stored = warehouse.currencies.read()
+    listed = currency_directory(raw.where(F.col("char_code").isin(list(codes))), stored)
+    wanted = small_frame(warehouse.spark, [(code,) for code in set(codes)], "char_code string")
+    warehouse.currencies.append(wanted.join(stored, "char_code", "left_anti").join(listed, "char_code", "left"))
+
+    rates, refused = standing_rates(raw, codes)
+    rates = checkpointed(rates.withColumn("loaded_at", F.lit(utc_now())))
+    warehouse.refused_landings.append_new(refused)
+    warehouse.rates.append_new(rates)
+    update_marts(warehouse, rates, SERIES)

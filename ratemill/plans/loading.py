@@ -9,55 +9,86 @@ from pyspark.sql import functions as F
 from ratemill.frames import checkpointed
 from ratemill.functions.dates import ALL_DAYS, DateRange, utc_now
 from ratemill.operators import quotes
-from ratemill.plans.progress import work_off_days
-from ratemill.schemas import FEED_DAY, TRACKED_CODES
+from ratemill.plans.progress import Step, work_off_days
+from ratemill.schemas import FEED_DAY, LANDING, TRACKED_CODES
 from ratemill.session import run_together
+from ratemill.sources.tables import Table
 from ratemill.sources.warehouse import Warehouse
 
 
+def tracked_codes(warehouse: Warehouse) -> tuple[str, ...]:
+    """The currencies that jobs load unless told otherwise: those of the warehouse's currency table."""
+    return quotes.currency_codes(warehouse.currencies.read())
+
+
 def load_rates(
-    warehouse: Warehouse, raw: DataFrame, days: date | DateRange = ALL_DAYS, codes: Sequence[str] = TRACKED_CODES
+    warehouse: Warehouse, raw: DataFrame, days: date | DateRange = ALL_DAYS, codes: Sequence[str] | None = None
 ) -> DataFrame:
     """Replace each source's stored rates of a day by its latest unrefused landing; return the source days replaced.
 
     Numbers and keys are checked before anything is replaced, and refused landings are reported. A day is replaced as
-    a whole, so a currency that the new landing lacks disappears. Loading twice changes only `loaded_at`.
+    a whole, so a currency that the new landing lacks disappears. A landing older than one already loaded is passed
+    over, so replaying an old file undoes no correction. Loading twice changes only `loaded_at`.
     """
+    codes = codes or tracked_codes(warehouse)
     tallies = quotes.tally_landings(raw.where(DateRange.of(days).covers("feed_date")), codes)
-    return load_tallies(warehouse, tallies, codes, void_refused_days=False)
+    return load_tallies(warehouse, tallies, codes, whole_days=False)
 
 
-def load_tallies(warehouse: Warehouse, tallies: DataFrame, codes: Sequence[str], void_refused_days: bool) -> DataFrame:
+def load_tallies(warehouse: Warehouse, tallies: DataFrame, codes: Sequence[str], whole_days: bool) -> DataFrame:
     """Check tallied landings, report the refused ones, store those that stand, and return the source days replaced.
 
-    A source day with only refused landings keeps its stored rates, unless `void_refused_days` is set.
+    With `whole_days` the tallies are all that is known of their source days, and overrule whatever was loaded before:
+    a day with only refused landings loses its rates.
     """
-    known_codes = quotes.currency_codes(warehouse.currencies.read())
-    landings = checkpointed(quotes.check_landings(tallies, known_codes, codes))
-    replacing = landings if void_refused_days else landings.where(F.col("reason").isNull())
-    replaced = quotes.source_days(replacing).distinct()
-    rates = quotes.landing_rates(quotes.standing_landings(landings), codes).withColumn("loaded_at", F.lit(utc_now()))
+    landings = checkpointed(quotes.check_landings(tallies, tracked_codes(warehouse), codes))
+    sound = landings.where(F.col("reason").isNull())
+    if not whole_days:
+        sound = _unless_superseded(sound, warehouse.loaded_landings)
+    replaced = quotes.source_days(landings if whole_days else sound).distinct()
+    standing = quotes.standing_landings(sound)
+    rates = quotes.landing_rates(standing, codes).withColumn("loaded_at", F.lit(utc_now()))
     run_together(
         warehouse.spark,
         lambda: warehouse.refused_landings.append_new(quotes.refused_landings(landings)),
+        lambda: warehouse.loaded_landings.append_new(standing),
         lambda: warehouse.rates.replace(replaced, rates),
     )
     return replaced
 
 
 def backfill_rates(
-    warehouse: Warehouse, raw: DataFrame, days: DateRange = ALL_DAYS, days_per_step: int | None = None
+    warehouse: Warehouse,
+    raw: DataFrame,
+    days: DateRange = ALL_DAYS,
+    days_per_step: int | None = None,
+    codes: Sequence[str] | None = None,
 ) -> list[date]:
-    """Load the days of a range that are not loaded yet or have landed again since, and return them."""
+    """Load the source days of a range that are not loaded yet or have landed again since, and return their days."""
 
-    def load(step: list[date]) -> None:
-        load_rates(warehouse, raw.where(F.col("feed_date").isin(step)))
+    def load(step: Step) -> None:
+        load_rates(warehouse, step.select(raw, "feed_date"), ALL_DAYS, codes)
 
-    arrivals = raw.where(days.covers("feed_date")).select("feed_date", "landed_at")
+    arrivals = raw.where(days.covers("feed_date")).select(*LANDING)
     return work_off_days(warehouse, "backfill_rates", arrivals, load, days_per_step)
 
 
-def quarantine_quotes(warehouse: Warehouse, raw: DataFrame, days: date | DateRange = ALL_DAYS) -> None:
-    """Store the tracked quotes with unreadable numbers, replacing earlier findings for the source days checked."""
+def quarantine_quotes(
+    warehouse: Warehouse, raw: DataFrame, days: date | DateRange = ALL_DAYS, codes: Sequence[str] | None = None
+) -> None:
+    """Store the tracked quotes with unreadable numbers, replacing earlier findings for the source days checked.
+
+    A warehouse without currencies is checked for the built-in ones.
+    """
     checked = raw.where(DateRange.of(days).covers("feed_date"))
-    warehouse.quarantined_quotes.replace(checked.select(*FEED_DAY).distinct(), quotes.rejected_quotes(checked))
+    rejected = quotes.rejected_quotes(checked, codes or tracked_codes(warehouse) or TRACKED_CODES)
+    warehouse.quarantined_quotes.replace(checked.select(*FEED_DAY).distinct(), rejected)
+
+
+def _unless_superseded(landings: DataFrame, loaded: Table) -> DataFrame:
+    months = loaded.partitions_of(landings)
+    if not months:
+        return landings
+    newest = loaded.read_partitions(months).groupBy(*FEED_DAY).agg(F.max("landed_at").alias("newest"))
+    compared = landings.join(newest, list(FEED_DAY), "left")
+    return checkpointed(compared.where(F.col("landed_at") >= F.coalesce("newest", "landed_at")).drop("newest"))

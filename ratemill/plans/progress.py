@@ -2,44 +2,62 @@
 
 import logging
 from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratemill.frames import checkpointed
+from ratemill.frames import checkpointed, fits_broadcast
+from ratemill.operators.quotes import currency_codes
 from ratemill.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class Step:
+    """Some days, and the rows of `source_id` and `day` that are still to do on them."""
+
+    days: list[date]
+    source_days: DataFrame
+
+    def select(self, rows: DataFrame, day: str) -> DataFrame:
+        """The rows whose source and date column `day` belong to the step."""
+        wanted = self.source_days.select("source_id", F.col("day").alias(day))
+        return rows.where(F.col(day).isin(self.days)).join(wanted, wanted.columns, "left_semi").select(*rows.columns)
+
+
 def work_off_days(
     warehouse: Warehouse,
     job: str,
     arrivals: DataFrame,
-    work: Callable[[list[date]], object],
+    work: Callable[[Step], object],
     days_per_step: int | None = None,
 ) -> list[date]:
-    """Call `work` on the days that `job` has still to do, oldest first, and return those days.
+    """Call `work` on the source days that `job` has still to do, oldest first, and return their days.
 
-    `arrivals` has two columns, the day and the arrival time of each input row. A day is recorded as finished only
-    after its step has succeeded, together with the size and the last arrival of its input. So a stopped run repeats
-    at most one step, and a finished day is taken up again only when its input changes. `work` must be safe to repeat.
-    Without `days_per_step`, all days are done in one step.
+    `arrivals` has three columns: the source, the day and the arrival time of each input row. A source day is recorded
+    as finished only after its step has succeeded, with the size and last arrival of its input and a hash of the
+    currency list. So a stopped run repeats at most one step, and finished work is taken up again only when its input
+    or the currencies change. `work` must be safe to repeat. Without `days_per_step`, all days are done in one step.
     """
     if days_per_step is not None and days_per_step < 1:
         raise ValueError("A step must cover at least one day.")
-    inputs = arrivals.toDF("day", "arrived_at").groupBy("day").agg(
-        F.count("*").alias("input_rows"), F.max("arrived_at").alias("last_input_at")
+    currencies = F.xxhash64(F.lit(repr(currency_codes(warehouse.currencies.read()))))
+    inputs = arrivals.toDF("source_id", "day", "arrived_at").groupBy("source_id", "day").agg(
+        F.count("*").alias("input_rows"), F.max("arrived_at").alias("last_input_at"), currencies.alias("currencies")
     )
     finished = warehouse.finished_days.read().where(F.col("job") == job)
     pending = checkpointed(inputs.join(finished, inputs.columns, "left_anti").withColumn("job", F.lit(job)))
-    days = sorted(row.day for row in pending.select("day").collect())
+    sources_by_day = dict(pending.groupBy("day").count().collect())
+    days = sorted(sources_by_day)
     log.info("%s: %d days to do", job, len(days))
     step_size = days_per_step or max(len(days), 1)
     for start in range(0, len(days), step_size):
         step = days[start : start + step_size]
-        work(step)
-        warehouse.finished_days.append(pending.where(F.col("day").between(step[0], step[-1])))
+        due = pending.where(F.col("day").between(step[0], step[-1]))
+        work(Step(step, F.broadcast(due) if fits_broadcast(sum(map(sources_by_day.get, step))) else due))
+        warehouse.finished_days.append(due)
         log.info("%s: finished %s to %s", job, step[0], step[-1])
     return days

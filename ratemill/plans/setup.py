@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratemill.frames import small_frame
+from ratemill.frames import checkpointed, small_frame
 from ratemill.operators.constraints import (
     foreign_key_violations,
     is_known_currency,
@@ -41,9 +41,14 @@ def create_tables(warehouse: Warehouse) -> list[Table]:
 
 
 def seed_currencies(warehouse: Warehouse, currencies: DataFrame) -> None:
-    """Store the currency list, after checking its key."""
+    """Add currencies to the list or rename them, after checking their key. None is removed, as rates may use it."""
     require_no_rows(primary_key_violations(currencies, ["char_code"]), "Currency codes must be present and unique")
-    warehouse.currencies.overwrite_partitions(currencies)
+    stored, currencies = warehouse.currencies.read(), currencies.select("char_code", "name")
+    if currencies.join(stored, "char_code", "left_semi").subtract(stored).isEmpty():
+        warehouse.currencies.append(currencies.join(stored, "char_code", "left_anti"))
+    else:
+        merged = checkpointed(stored.join(currencies, "char_code", "left_anti").union(currencies))
+        warehouse.currencies.overwrite_partitions(merged)
 
 
 def import_rates(warehouse: Warehouse, rates: DataFrame) -> None:

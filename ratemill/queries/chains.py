@@ -1,14 +1,19 @@
 """Queries that run several jobs in a row, from sheets or raw quotes through to the marts."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ratemill.functions.dates import ALL_DAYS, DateRange
+from ratemill.operators.constraints import foreign_key_violations, is_known_currency
+from ratemill.operators.directory import is_well_formed_code
+from ratemill.operators.quotes import currency_codes
+from ratemill.operators.reports import stored_rows_per_series
 from ratemill.plans import chain
 from ratemill.plans.marts import rebuild_marts
 from ratemill.plans.setup import working_copy
-from ratemill.schemas import VOLATILITY_KEY, WEEKLY_KEY
+from ratemill.schemas import TRACKED_CODES, VOLATILITY_KEY, WEEKLY_KEY
 from ratemill.sources.datasets import read_table
 from ratemill.sources.warehouse import Warehouse
 
@@ -37,5 +42,20 @@ def reload_to_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build both marts from a copy of the rates, then carry the raw zone into all three; return the weekly closes."""
     warehouse = working_copy(read_table(spark, data_dir, "currencies"), read_table(spark, data_dir, "rates"))
     rebuild_marts(warehouse, warehouse.rates.read())
-    chain.load_to_marts(warehouse, read_table(spark, data_dir, "raw_quotes"))
+    chain.load_to_marts(warehouse, read_table(spark, data_dir, "raw_quotes"), codes=TRACKED_CODES)
     return warehouse.weekly.read().select(*WEEKLY_KEY, "close_rate", "days_count")
+
+
+def onboard_currencies(spark: SparkSession, data_dir: str, codes: Sequence[str] | None = None) -> DataFrame:
+    """Add currencies to a filled warehouse, by default every well-formed new code in the raw zone.
+
+    Returns, for each series, what the rate table and the two marts then hold.
+    """
+    currencies, rates, raw = (read_table(spark, data_dir, name) for name in ("currencies", "rates", "raw_quotes"))
+    warehouse = working_copy(currencies, rates.where(is_known_currency(currencies)))
+    rebuild_marts(warehouse, warehouse.rates.read())
+    if codes is None:
+        quoted = raw.select("char_code").distinct().where(is_well_formed_code())
+        codes = currency_codes(foreign_key_violations(quoted, currencies))
+    chain.onboard_currencies(warehouse, raw, codes)
+    return stored_rows_per_series(warehouse.rates.read(), warehouse.weekly.read(), warehouse.volatility.read())

@@ -3,6 +3,7 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ratemill.functions.dates import ALL_DAYS, DateRange
 from ratemill.operators import constraints, feeds
@@ -11,17 +12,31 @@ from ratemill.operators.revisions import quote_revisions
 from ratemill.operators.sketches import monthly_quote_profile
 from ratemill.plans import landing
 from ratemill.session import scratch_path
+from ratemill.sources.archive import scan_feed_xml
 from ratemill.sources.datasets import read_table
+from ratemill.sources.paths import path_exists
 from ratemill.sources.warehouse import Warehouse
 
 QUOTE_COLUMNS = ("num_code", "char_code", "nominal", "name", "value")
 
 
-def land_feed_archive(spark: SparkSession, data_dir: str, days: date | DateRange = ALL_DAYS) -> DataFrame:
-    """Land each source day's latest usable sheet as text, and return the raw zone."""
-    warehouse = Warehouse.scratch(spark)
-    landing.land_feed(warehouse, read_table(spark, data_dir, "feed_documents"), days)
-    return warehouse.raw_quotes.read().select("source_id", "feed_date", "valute_id", *QUOTE_COLUMNS)
+def land_feed_archive(
+    spark: SparkSession, data_dir: str, days: date | DateRange = ALL_DAYS, archive: str | None = None
+) -> DataFrame:
+    """Land each source day's latest usable sheet as text, and return the quotes of the raw zone.
+
+    The sheets are the dated XML files in `archive` or in `<data_dir>/feed_archive`. Where there is neither folder,
+    they are the responses saved in the table `feed_documents`.
+    """
+    return _landed(spark, data_dir, days, archive).select("source_id", "feed_date", "valute_id", *QUOTE_COLUMNS)
+
+
+def land_feed_files(
+    spark: SparkSession, data_dir: str, days: date | DateRange = ALL_DAYS, archive: str | None = None
+) -> DataFrame:
+    """Land like `land_feed_archive`, and trace each quote to its fetch and position, with its further fields as JSON."""
+    raw_zone = _landed(spark, data_dir, days, archive)
+    return raw_zone.drop("landed_at").withColumn("extra_fields", F.to_json("extra_fields"))
 
 
 def parse_feed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,3 +96,11 @@ def approx_distinct_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     landing.sketch_raw_zone(warehouse, read_table(spark, data_dir, "raw_quotes"))
     return monthly_quote_profile(warehouse.quote_sketches.read())
+
+
+def _landed(spark: SparkSession, data_dir: str, days: date | DateRange, archive: str | None) -> DataFrame:
+    warehouse, folder = Warehouse.scratch(spark), archive or f"{data_dir}/feed_archive"
+    in_files = archive or path_exists(spark, folder)
+    fetches = scan_feed_xml(spark, folder, days) if in_files else read_table(spark, data_dir, "feed_documents")
+    landing.land_feed(warehouse, fetches, days)
+    return warehouse.raw_quotes.read()

@@ -33,6 +33,8 @@ RATES_AFTER_DAILY_LOAD = "SELECT * FROM " + rates_after_load("rate_date = DATE '
 
 RATES_AFTER_BACKFILL = f"SELECT * FROM {rates_after_load()}"
 
+KNOWN_RATES_AFTER_LOAD = f"SELECT * FROM {rates_after_load()} SEMI JOIN currencies USING (char_code)"
+
 RELOAD_CHANGES = f"""
     WITH stored AS (SELECT * FROM rates SEMI JOIN {STANDING_LANDINGS} USING (source_id, rate_date)),
     landed AS (SELECT * FROM {STANDING_RATES} SEMI JOIN rates USING (source_id, rate_date))

@@ -4,6 +4,8 @@ from ratemill.queries.shared_sql import SERIES_ORDER, period, rounded_ticks, sco
 
 _NEWEST_FIRST = "PARTITION BY source_id, currency_code, week_start_date ORDER BY version DESC, insert_id DESC"
 _NEWEST_BARS = f"(SELECT * FROM weekly_versions QUALIFY row_number() OVER ({_NEWEST_FIRST}) = 1)"
+_SCORE_KEY = "PARTITION BY source_id, currency_code, rate_date"
+_IS_NEWEST_SCORE = f"row_number() OVER ({_SCORE_KEY} ORDER BY version DESC, insert_id DESC) = 1"
 _IS_NEW = "loaded_at >= TIMESTAMPTZ '2024-03-01 00:00:00+00'"
 
 
@@ -11,6 +13,16 @@ def _rates_between(first: str, last: str) -> str:
     return f"(SELECT * FROM rates WHERE rate_date BETWEEN DATE '{first}' AND DATE '{last}')"
 
 
+def _weekly_risks(scored: str) -> str:
+    return f"""(
+        SELECT source_id, currency_code, {period("week")} AS week_start_date, count(*) AS scores,
+            count(*) FILTER (is_anomaly = 1) AS flags, max(rate_date) FILTER (is_anomaly = 1) AS last_anomaly_date,
+            last(rolling_volatility_30d ORDER BY rate_date) AS close_volatility
+        FROM {scored} GROUP BY ALL)"""
+
+
+_RISK_COUNTS = "CAST(coalesce(scores, 0) AS INTEGER) AS scored_days, CAST(coalesce(flags, 0) AS INTEGER) AS anomalies"
+
 WEEKLY_BARS = f"SELECT * FROM {weekly_bars()}"
 
 BARS_OF_RUN_WEEK = f"SELECT * FROM {weekly_bars(_rates_between('2024-03-11', '2024-03-17'))}"
@@ -27,6 +39,23 @@ COMPACTED_WEEKLY_BARS = f"""
         count(*) OVER (PARTITION BY source_id, currency_code, week_start_date) - 1 AS rows_dropped
     FROM weekly_versions QUALIFY row_number() OVER ({_NEWEST_FIRST}) = 1"""
 
+COMPACTED_VOLATILITY_ROWS = f"""
+    SELECT * EXCLUDE (insert_id), insert_id, count(*) OVER ({_SCORE_KEY}) - 1 AS rows_dropped
+    FROM volatility_versions QUALIFY {_IS_NEWEST_SCORE}"""
+
+WEEKLY_RISK_REPORT = f"""
+    SELECT source_id, currency_code, week_start_date, name AS currency_name,
+        open_rate, close_rate, min_rate, max_rate, days_count, {_RISK_COUNTS}, last_anomaly_date, close_volatility
+    FROM {_NEWEST_BARS}
+    FULL JOIN {_weekly_risks(f"(FROM volatility_versions QUALIFY {_IS_NEWEST_SCORE})")}
+        USING (source_id, currency_code, week_start_date)
+    LEFT JOIN currencies ON char_code = currency_code"""
+
+WEEKLY_BARS_WITH_SCORES = f"""
+    SELECT bars.* EXCLUDE (week_end_date), {_RISK_COUNTS}, close_volatility
+    FROM {weekly_bars()} AS bars
+    LEFT JOIN {_weekly_risks(volatility_rows())} USING (source_id, currency_code, week_start_date)"""
+
 WEEKLY_BARS_AS_OF = f"""
     WITH earlier AS (
         SELECT * FROM weekly_versions WHERE version <= TIMESTAMPTZ '2023-10-05 00:00:00+00'

@@ -77,7 +77,9 @@ def volatility_rows(rates: str = "rates", condition: str = "true") -> str:
         FROM {scores(rates)} WHERE rn >= 30 AND {condition})"""
 
 
-TYPED_QUOTES = f"""(
+def typed_quotes(condition: str) -> str:
+    """The raw quotes that meet a condition, with their numbers as `amount` and `lot`, and any fault as `reason`."""
+    return f"""(
     SELECT *, {rounded_ticks(ticks("amount"), "lot")} AS rate_per_unit,
         CASE WHEN NOT value_ok THEN 'bad_value' WHEN value_ok AND amount IS NULL THEN 'value_overflow'
             WHEN NOT nominal_ok THEN 'bad_nominal' WHEN lot = 0 THEN 'zero_nominal' END AS reason
@@ -88,7 +90,10 @@ TYPED_QUOTES = f"""(
                 AS DECIMAL(38, 5)) AS wide,
             CASE WHEN value_ok AND abs(wide) < 999999.99995 THEN CAST(round(wide, 4) AS DECIMAL(10, 4)) END AS amount,
             CASE WHEN nominal_ok THEN TRY_CAST(nominal AS INTEGER) END AS lot
-        FROM raw_quotes WHERE {TRACKED}))"""
+        FROM raw_quotes WHERE {condition}))"""
+
+
+TYPED_QUOTES = typed_quotes(TRACKED)
 
 STANDING_LANDINGS = f"""(
     SELECT source_id, feed_date, feed_date AS rate_date, max(landed_at) AS landed_at

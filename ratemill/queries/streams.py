@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratemill.operators.reports import rates_in_context
 from ratemill.plans.setup import working_copy
-from ratemill.schemas import FEED_DAY
+from ratemill.schemas import FEED_DAY, TRACKED_CODES
 from ratemill.sources.datasets import read_table, stream_table
 from ratemill.sources.warehouse import Warehouse
 from ratemill.streaming import ingest, marts, outages
@@ -18,10 +19,17 @@ def stream_land_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return landings.agg(F.count("*").alias("quote_count"))
 
 
+def stream_feed_to_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry arriving sheets into the rate table and both marts; return each rate with its week's close and score."""
+    warehouse = working_copy(read_table(spark, data_dir, "currencies"))
+    ingest.chain_available(warehouse, stream_table(spark, data_dir, "feed_documents"))
+    return rates_in_context(warehouse.rates.read(), warehouse.weekly.read(), warehouse.volatility.read())
+
+
 def stream_load_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load landed days into an empty rate table as they arrive, and return the table."""
     warehouse = working_copy(read_table(spark, data_dir, "currencies"))
-    ingest.load_available(warehouse, stream_table(spark, data_dir, "raw_quotes"))
+    ingest.load_available(warehouse, stream_table(spark, data_dir, "raw_quotes"), TRACKED_CODES)
     return warehouse.rates.read().drop("loaded_at")
 
 

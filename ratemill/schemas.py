@@ -42,6 +42,8 @@ VOLATILITY = """
     rolling_avg_30d double, rolling_volatility_30d double, rolling_avg_return_30d double,
     z_score double, is_anomaly int"""
 
+VOLATILITY_VERSIONS = f"insert_id bigint, {VOLATILITY}, version timestamp"
+
 LEVEL_VOLATILITY = """
     source_id bigint, currency_code string, rate_date date, rate_per_unit decimal(10,4),
     daily_return_pct decimal(10,4), daily_return_abs decimal(10,4),

@@ -11,6 +11,8 @@ from contextlib import AbstractContextManager, contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+MAX_JOBS_AT_ONCE = 16
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -91,12 +93,12 @@ def scratch_path(spark: SparkSession) -> str:
 
 
 def run_together(spark: SparkSession, *jobs: Callable[[], object]) -> None:
-    """Run jobs that write different tables side by side, so that each fills the cores that the others leave idle.
+    """Run jobs that write different tables or partitions side by side, each on the cores that the others leave idle.
 
     All of them run to their end before the first failure, if any, is raised.
     """
     # Threads share the session's settings, so the first job to finish must not put the old ones back.
-    with write_settings(spark), ThreadPoolExecutor(len(jobs)) as threads:
+    with write_settings(spark), ThreadPoolExecutor(min(len(jobs), MAX_JOBS_AT_ONCE)) as threads:
         outcomes = [threads.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     for outcome in outcomes:
         outcome.result()

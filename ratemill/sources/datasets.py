@@ -11,6 +11,7 @@ DECLARED_SCHEMAS = {
     "raw_quotes": schemas.RAW_QUOTES,
     "rates": schemas.RATES,
     "weekly_versions": schemas.WEEKLY_VERSIONS,
+    "volatility_versions": schemas.VOLATILITY_VERSIONS,
 }
 
 

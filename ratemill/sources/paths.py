@@ -22,6 +22,18 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(path)
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of a folder's entries; none if it is missing."""
+    file_system, path = _resolve(spark, folder)
+    return [entry.getPath().getName() for entry in file_system.listStatus(path)] if file_system.exists(path) else []
+
+
+def discard_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the running job has made itself."""
+    file_system, path = _resolve(spark, folder)
+    file_system.delete(path, True)
+
+
 def any_file_in(spark: SparkSession, folder: str) -> str | None:
     """The location of one of a folder's files; None if the folder is empty or missing."""
     file_system, path = _resolve(spark, folder)

@@ -8,6 +8,7 @@ import re
 from collections import Counter
 from collections.abc import Callable, Iterator
 from xml.etree import ElementTree
+from xml.parsers import expat
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -77,14 +78,23 @@ def _open_sheets(fetches: DataFrame, schema: str, extract: Callable[[ElementTree
 
 def _parse(body: bytes | None) -> tuple[str | None, ElementTree.Element | None]:
     try:
-        sheet = ElementTree.fromstring(_decode(body or b""))
-    except (ElementTree.ParseError, LookupError, ValueError):
+        sheet = _element_tree(_decode(body or b""))
+    except (expat.ExpatError, LookupError, ValueError):
         return "malformed", None
     if sheet.tag != SHEET_TAG or sheet.find(QUOTE_TAG) is None:
         return "no_quotes", None
     return None, sheet
 
 
+def _element_tree(document: str) -> ElementTree.Element:
+    """Parse without namespace processing, so that names stay as they are written."""
+    builder, parser = ElementTree.TreeBuilder(), expat.ParserCreate()
+    parser.StartElementHandler, parser.EndElementHandler = builder.start, builder.end
+    parser.CharacterDataHandler = builder.data
+    parser.Parse(document, True)
+    return builder.close()
+
+
 def _decode(body: bytes) -> str:
     if body.startswith(UTF16_MARKS):
         return body.decode("utf-16")

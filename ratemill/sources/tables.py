@@ -9,13 +9,14 @@ import logging
 import time
 from collections.abc import Collection
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
 from ratemill.functions.dates import month_start
-from ratemill.session import write_settings
+from ratemill.session import run_together, write_settings
 from ratemill.sources.paths import any_file_in, make_folder, path_exists
 
 log = logging.getLogger(__name__)
@@ -28,14 +29,12 @@ class Layout:
     """How a table is stored.
 
     Files are sorted by `key`. Folders are by the column `partition_by`, or by the month of the column `monthly_by`.
-    `spread_by` names further columns whose equal values should share a file.
     """
 
     columns: str
     key: tuple[str, ...]
     partition_by: str | None = None
     monthly_by: str | None = None
-    spread_by: tuple[str, ...] = ()
 
 
 class Table:
@@ -72,6 +71,11 @@ class Table:
         """The stored rows of some of `partitions`."""
         return self._stored().where(F.col(self._partition).cast("string").isin(sorted(partitions)))
 
+    def matching(self, wanted: DataFrame) -> DataFrame:
+        """The rows that equal a row of `wanted` in all its columns. Only the partitions that it reaches are read."""
+        stored = self.read_partitions(self.partitions_of(wanted))
+        return stored.join(wanted, wanted.columns, "left_semi").select(*self.schema.names)
+
     def is_empty(self) -> bool:
         """Whether no row is stored."""
         return self._stored().isEmpty()
@@ -79,25 +83,36 @@ class Table:
     def append(self, rows: DataFrame) -> None:
         """Add rows, matching columns by name and converting them to the table's types."""
         self._insert(self._balanced(rows), overwrite=False)
+        self._after_write(rows)
 
     def append_new(self, rows: DataFrame) -> None:
         """Add the rows whose key is not stored yet."""
-        if touched := self.partitions_of(rows):
-            rows = rows.join(self.read_partitions(touched), list(self.layout.key), "left_anti")
-        self.append(rows)
+        touched = self.partitions_of(rows)
+        new = rows.join(self.read_partitions(touched), list(self.layout.key), "left_anti") if touched else rows
+        self._insert(self._balanced(new), overwrite=False)
+        self._after_write(rows)
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace each partition that `rows` reach; a table without partitions is replaced as a whole."""
         self._insert(self._balanced(rows), overwrite=True)
+        self._after_write(rows)
+
+    def replace_partitions(self, partitions: Collection[str], rows: DataFrame) -> None:
+        """Like `overwrite_partitions`, but those of `partitions` that `rows` do not reach are emptied."""
+        self._overwrite(partitions, self._balanced(rows))
 
     def replace(self, scope: DataFrame, rows: DataFrame) -> None:
         """Delete the stored rows that match a row of `scope` in all its columns, and add `rows`, which lie in it.
 
-        Only the partitions that `scope` reaches are read and rewritten. `scope` is evaluated twice, `rows` once.
+        Only the partitions that `scope` reaches are read and rewritten. `scope` is evaluated again and again.
         """
         touched = self.partitions_of(scope)
         kept = self.read_partitions(touched).join(scope, scope.columns, "left_anti")
-        self._overwrite(touched, self._balanced(kept.unionByName(self._conformed(rows))))
+        self.replace_partitions(touched, kept.unionByName(self._conformed(rows)))
+        self._after_write(scope)
+
+    def _after_write(self, written: DataFrame) -> None:
+        """Called with the rows or the scope of a finished write, for tables that keep something derived up to date."""
 
     def _stored_columns(self) -> str:
         return f"{self.layout.columns}, {MONTH} date" if self.layout.monthly_by else self.layout.columns
@@ -135,7 +150,7 @@ class Table:
 
     def _balanced(self, rows: DataFrame) -> DataFrame:
         """Gather each folder's rows. Adaptive execution splits large folders over many tasks and merges small ones."""
-        return self._conformed(rows).hint("rebalance", *self._folders, *self.layout.spread_by)
+        return self._conformed(rows).hint("rebalance", *self._folders)
 
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
         started = time.monotonic()
@@ -151,9 +166,8 @@ class Table:
 
     def _clear(self, partitions: Collection[str]) -> None:
         """Empty partitions by name, since a dynamic overwrite leaves alone any partition that it has no row for."""
-        for value in sorted(partitions):
-            self.spark.sql(
-                f"INSERT OVERWRITE {self.name} PARTITION ({self._partition} = {{value}}) SELECT * FROM {{no_rows}}",
-                value=value,
-                no_rows=self.spark.createDataFrame([], self._stored().drop(self._partition).schema).limit(0),
-            )
+        if partitions:
+            statement = f"INSERT OVERWRITE {self.name} PARTITION ({self._partition} = {{value}})"
+            nulls = ", ".join("NULL" for _ in self._stored().drop(self._partition).columns)
+            clear = partial(self.spark.sql, f"{statement} SELECT {nulls} WHERE false")
+            run_together(self.spark, *(partial(clear, value=value) for value in partitions))

@@ -1,5 +1,6 @@
 """Tables that are updated by appending, so that a change costs as much as its own rows, however old they are."""
 
+import uuid
 from collections.abc import Callable
 from datetime import UTC, date, datetime, timedelta
 
@@ -9,10 +10,15 @@ from pyspark.sql.types import StructField
 
 from ratemill.functions.dates import ALL_DAYS, DateRange, utc_now
 from ratemill.operators.versions import VERSION_ORDER, compact_versions, latest_version
+from ratemill.session import write_settings
+from ratemill.sources.paths import any_file_in, discard_own_folder, make_folder, names_in
 from ratemill.sources.tables import MONTH, Table
 
 VERSION_COLUMNS = "version timestamp, insert_id bigint, withdrawn boolean, rows_dropped bigint"
 
+# Marks in a compacted copy: all its months are written, and the table's own folders have been refilled from it.
+_COMPLETE, _FINISHED = "_COMPLETE", "_FINISHED"
+
 
 class VersionedTable(Table):
     """A table in monthly folders in which, for each key, the row with the newest version counts.
@@ -54,11 +60,12 @@ class VersionedTable(Table):
 
     def import_history(self, history: DataFrame) -> None:
         """Add rows that already carry a `version` and an `insert_id`."""
+        self._finish_compaction()
         self.append(history.withColumns({"withdrawn": F.lit(False), "rows_dropped": F.lit(None)}))
 
-    def upsert(self, rows: DataFrame) -> datetime:
-        """Append rows under a new version, which is returned."""
-        version = self._next_version()
+    def upsert(self, rows: DataFrame, days: DateRange = ALL_DAYS) -> datetime:
+        """Append rows under a new version, which is returned. If their `days` are known, no other month is opened."""
+        version = self._begin_write(days)
         self.append(_stamped(rows, version, withdrawn=F.lit(False)))
         return version
 
@@ -69,12 +76,11 @@ class VersionedTable(Table):
         """
         if not self.partitions():
             return self.upsert(rows)
-        key = list(self.layout.key)
+        key, version = list(self.layout.key), self._begin_write(days)
         values = F.struct(*(F.col(field.name).cast(field.dataType).alias(field.name) for field in self._value_fields()))
         new = rows.select(*key, values.alias("new"))
         old = self._current(in_scope(self.history(days))).select(*key, values.alias("old"))
         changes = new.join(old, key, "full").where(~F.col("new").eqNullSafe(F.col("old")))
-        version = self._next_version()
         self.append(_stamped(changes.select(*key, "new", "new.*"), version, withdrawn=F.col("new").isNull()))
         return version
 
@@ -83,13 +89,73 @@ class VersionedTable(Table):
 
         Set `in_key_ranges` if `rows` is already partitioned by ranges of the key, which saves a shuffle.
         """
-        version = self._next_version()
-        self._rewrite(_stamped(rows, version, withdrawn=F.lit(False)), in_key_ranges)
+        version = self._begin_write()
+        rows = self._conformed(_stamped(rows, version, withdrawn=F.lit(False)))
+        self._overwrite(self.partitions(), rows if in_key_ranges else rows.repartitionByRange(MONTH, *self.layout.key))
         return version
 
     def compact(self) -> None:
-        """Drop superseded and withdrawn rows and restore key order. Readers see the same before and after."""
-        self._rewrite(compact_versions(self.history(), self.layout.key).where(~F.col("withdrawn")), in_key_ranges=False)
+        """Drop superseded and withdrawn rows from the updated months. Readers see the same before, during and after.
+
+        The months are first written to a new location, and the catalog is pointed there only once all are complete.
+        Then their usual folders, which nobody reads meanwhile, are refilled from that copy. After a stop the table
+        opens on the copy if it is complete and on the old files if not, and the next write finishes the work.
+        """
+        self._finish_compaction()
+        is_dated = self.layout.monthly_by in self.layout.key
+        months = set(map(str, _updated_months(self._stored()))) if is_dated else self.partitions()
+        if not months:
+            return
+        copy = f"{self.location}_compactions/{uuid.uuid4().hex}"
+        compacted = compact_versions(self.read_partitions(months).drop(MONTH), self.layout.key)
+        self._write_months(self._conformed(compacted.where(~F.col("withdrawn"))), copy)
+        for entry in (*(f"{MONTH}={month}" for month in months), _COMPLETE):
+            make_folder(self.spark, f"{copy}/{entry}")
+        self._switch_to(copy)
+        self._finish_compaction()
+        discard_own_folder(self.spark, f"{copy}/{_COMPLETE}")
+        discard_own_folder(self.spark, copy)
+
+    def _declare(self) -> None:
+        super()._declare()
+        self._copy = None
+        for name in names_in(self.spark, f"{self.location}_compactions"):
+            marks = names_in(self.spark, copy := f"{self.location}_compactions/{name}")
+            if _COMPLETE in marks and _FINISHED not in marks:
+                self._switch_to(copy)
+
+    def _switch_to(self, copy: str) -> None:
+        self._copy = copy
+        self._point(self._copied_months(), copy)
+
+    def _finish_compaction(self) -> None:
+        """Refill the usual folders from the compacted copy that readers are on, if any, and point them back."""
+        if not self._copy:
+            return
+        months, schema = self._copied_months(), self._stored().schema
+        self._write_months(self.spark.read.schema(schema).parquet(self._copy), self.location)
+        for month in months:
+            if not any_file_in(self.spark, f"{self._copy}/{MONTH}={month}"):
+                self._stored().drop(MONTH).limit(0).write.mode("overwrite").parquet(self._folder(month))
+        self._point(months, self.location)
+        make_folder(self.spark, f"{self._copy}/{_FINISHED}")
+        self._copy = None
+
+    def _copied_months(self) -> list[str]:
+        return [name.partition("=")[2] for name in names_in(self.spark, self._copy) if name.startswith(f"{MONTH}=")]
+
+    def _point(self, months: list[str], root: str) -> None:
+        for month in months:
+            partition = f"PARTITION ({MONTH} = '{date.fromisoformat(month)}')"
+            for change in (f"ADD IF NOT EXISTS {partition}", f"{partition} SET"):
+                self.spark.sql(f"ALTER TABLE {self.name} {change} LOCATION {{to}}", to=f"{root}/{MONTH}={month}")
+        self.spark.catalog.refreshTable(self.name)
+
+    def _write_months(self, rows: DataFrame, root: str) -> None:
+        order = (MONTH, *self.layout.key)
+        writer = rows.repartitionByRange(*order).sortWithinPartitions(*order).write.partitionBy(MONTH)
+        with write_settings(self.spark):
+            writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(root)
 
     def _stored_columns(self) -> str:
         return f"{self.layout.columns}, {VERSION_COLUMNS}, {MONTH} date"
@@ -107,16 +173,14 @@ class VersionedTable(Table):
     def _live(self, newest: DataFrame) -> DataFrame:
         return newest.where(~F.col("withdrawn")).select(*self.schema.names)
 
-    def _rewrite(self, rows: DataFrame, in_key_ranges: bool) -> None:
-        rows = self._conformed(rows)
-        self._overwrite(self.partitions(), rows if in_key_ranges else rows.repartitionByRange(MONTH, *self.layout.key))
-
-    def _next_version(self) -> datetime:
-        """The current time, or the second after a stored version that lies ahead of the clock."""
+    def _begin_write(self, days: DateRange = ALL_DAYS) -> datetime:
+        """Returns the new version: the current time, or the second after a stored one that lies ahead of the clock."""
+        self._finish_compaction()
         now = utc_now()
         if not self.partitions():
             return now
-        (ahead,) = self._stored().where(F.col("version") >= now).agg(F.unix_seconds(F.max("version"))).first()
+        future = self._stored_within(days).where(F.col("version") >= now)
+        (ahead,) = future.agg(F.unix_seconds(F.max("version"))).first()
         return now if ahead is None else datetime.fromtimestamp(ahead, UTC) + timedelta(seconds=1)
 
 

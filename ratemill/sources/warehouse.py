@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 from ratemill import schemas
 from ratemill.session import scratch_path
+from ratemill.sources.indexed import IndexedRates
 from ratemill.sources.paths import absolute_path
 from ratemill.sources.tables import Layout, Table
 from ratemill.sources.versioned import VersionedTable
@@ -59,10 +60,10 @@ class Warehouse:
         return self.open(Table, "dwh", "currencies", Layout(schemas.CURRENCIES, ("char_code",)))
 
     @cached_property
-    def rates(self) -> Table:
+    def rates(self) -> IndexedRates:
         """The fact table, one folder per day. `landed_at` names a rate's landing; imported rates have none."""
         layout = Layout(f"{schemas.RATES}, landed_at timestamp", schemas.RATE_KEY, partition_by="rate_date")
-        return self.open(Table, "dwh", "rates", layout)
+        return self.open(IndexedRates, "dwh", "rates", layout)
 
     @cached_property
     def weekly(self) -> VersionedTable:
@@ -96,8 +97,8 @@ class Warehouse:
 
     @cached_property
     def outages(self) -> VersionedTable:
-        """Each source's spells of failed fetches."""
-        layout = Layout(schemas.OUTAGES, ("source_id", "first_failed_at"), monthly_by="first_failed_at")
+        """Each source's spells of failed fetches. They are filed by their end, which is where a new failure joins on."""
+        layout = Layout(schemas.OUTAGES, ("source_id", "last_failed_at"), monthly_by="last_failed_at")
         return self.open(VersionedTable, "ops", "outages", layout)
 
     @cached_property
@@ -119,6 +120,12 @@ class Warehouse:
         columns = "source_id bigint, feed_date date, landed_at timestamp, reason string"
         return self.open(Table, "ops", "refused_landings", Layout(columns, schemas.LANDING, monthly_by="feed_date"))
 
+    @cached_property
+    def loaded_landings(self) -> Table:
+        """Landings that have replaced their day, also those that left it without a rate."""
+        columns = "source_id bigint, feed_date date, landed_at timestamp"
+        return self.open(Table, "ops", "loaded_landings", Layout(columns, schemas.LANDING, monthly_by="feed_date"))
+
     @cached_property
     def quarantined_quotes(self) -> Table:
         """Tracked quotes whose numbers cannot be read, as they were landed."""
@@ -141,6 +148,7 @@ class Warehouse:
 
     @cached_property
     def finished_days(self) -> Table:
-        """The days that each resumable job has completed, and what its input looked like then."""
-        columns = "job string, day date, input_rows bigint, last_input_at timestamp"
+        """The source days that each resumable job has completed, with its input and currency list at that time."""
+        columns = """
+            job string, source_id bigint, day date, input_rows bigint, last_input_at timestamp, currencies bigint"""
         return self.open(Table, "ops", "finished_days", Layout(columns, ("day",), partition_by="job"))

@@ -1,15 +1,17 @@
-"""Streams that fill the raw zone and the rate table."""
+"""Streams that take in sheets and raw quotes."""
 
 import zlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ratemill.frames import broadcast_with_span
+from ratemill.frames import broadcast_if_small
 from ratemill.operators import quotes
+from ratemill.plans.chain import raw_zone_to_marts
 from ratemill.plans.landing import land_feed
-from ratemill.plans.loading import load_tallies
-from ratemill.schemas import FEED_DAY, TRACKED_CODES
+from ratemill.plans.loading import load_tallies, tracked_codes
+from ratemill.schemas import FEED_DAY
 from ratemill.sources.warehouse import Warehouse
 from ratemill.streaming.journal import Journal
 from ratemill.streaming.runner import run_available
@@ -20,20 +22,35 @@ def land_available(warehouse: Warehouse, fetches: DataFrame) -> None:
     run_available(warehouse, "land_feed", fetches, lambda batch, _: land_feed(warehouse, batch))
 
 
-def load_available(warehouse: Warehouse, raw: DataFrame, codes: Sequence[str] = TRACKED_CODES) -> None:
+def chain_available(warehouse: Warehouse, fetches: DataFrame) -> None:
+    """Carry the fetches that arrived since the last run to the raw zone, the rate table and both marts.
+
+    Each stage makes its table follow the one before it on the source days that the batch names, whether or not they
+    changed. A batch that is offered again after a stop therefore finishes whatever was left.
+    """
+
+    def carry(batch: DataFrame, _: int) -> None:
+        land_feed(warehouse, batch)
+        named = broadcast_if_small(batch.select("source_id", F.col("request_date").alias("feed_date")).distinct())
+        raw_zone_to_marts(warehouse, warehouse.raw_quotes.matching(named))
+
+    run_available(warehouse, "chain", fetches, carry)
+
+
+def load_available(warehouse: Warehouse, raw: DataFrame, codes: Sequence[str] | None = None) -> None:
     """Load the raw quotes that arrived since the last run into the rate table.
 
     A landing's rows may come in different batches, and a late row can spoil a landing that is already loaded, which
     brings back the one before it. So each batch's tallies are kept, and every source day that it touches is checked
-    anew. Tallies cover only `codes`, so a run with other codes starts over from the first file.
+    anew. Tallies cover only `codes`, by default the warehouse's, so a run with other codes starts over.
     """
+    codes = codes or tracked_codes(warehouse)
     name = f"load_rates_{zlib.crc32(repr(list(codes)).encode()):08x}"
     journal = Journal(warehouse, name, quotes.TALLY_COLUMNS, dated_by="feed_date")
 
     def load(batch: DataFrame, batch_id: int) -> None:
         arrived = journal.record(quotes.tally_landings(batch, codes), batch_id)
-        touched, days = broadcast_with_span(arrived.select(*FEED_DAY).distinct(), "feed_date")
-        parts = journal.read().where(days.covers("feed_date")).join(touched, list(FEED_DAY), "left_semi")
-        load_tallies(warehouse, quotes.merge_tallies(parts, codes), codes, void_refused_days=True)
+        parts = journal.matching(broadcast_if_small(arrived.select(*FEED_DAY).distinct()))
+        load_tallies(warehouse, quotes.merge_tallies(parts, codes), codes, whole_days=True)
 
     run_available(warehouse, name, raw, load)

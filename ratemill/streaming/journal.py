@@ -1,28 +1,39 @@
-"""Stream state kept as a table.
+"""Stream state kept as tables.
 
 Some results depend on earlier input of any age. Holding it in Spark's state store would make that as large as the
-table itself; in Parquet it costs nothing until a late row calls for it, and then only its days are read.
+table itself. In dated Parquet folders it costs nothing until a late row calls for it, and a batch rewrites only the
+folders of its own dates, which also keeps them compact.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratemill.frames import checkpointed
+from ratemill.operators.versions import latest_version
 from ratemill.sources.tables import Layout, Table
 from ratemill.sources.warehouse import Warehouse
 
 
 class Journal:
-    """What a stream has seen: one folder per batch, with files sorted by the column `dated_by`."""
+    """Everything that a stream has seen, in one folder for each value of the date column `dated_by`."""
 
     def __init__(self, warehouse: Warehouse, name: str, columns: str, dated_by: str) -> None:
-        layout = Layout(f"{columns}, batch_id bigint", (dated_by, "source_id"), "batch_id", spread_by=(dated_by,))
-        self._table = warehouse.open(Table, "ops", name, layout)
+        layout = Layout(f"{columns}, batch_id bigint", ("source_id",), partition_by=dated_by)
+        self._table, self._dated_by = warehouse.open(Table, "ops", name, layout), dated_by
 
     def record(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store a batch's rows and return them as stored. A batch offered again replaces itself."""
-        self._table.overwrite_partitions(rows.withColumn("batch_id", F.lit(batch_id)))
-        return self._table.read().where(F.col("batch_id") == batch_id).drop("batch_id")
+        """Store a batch's rows and return them. A batch offered again replaces itself."""
+        rows = checkpointed(rows.withColumn("batch_id", F.lit(batch_id)))
+        self._table.replace(rows.select(self._dated_by, "batch_id").distinct(), rows)
+        return rows.drop("batch_id")
 
-    def read(self) -> DataFrame:
-        """The rows of all batches so far, each exactly once."""
-        return self._table.read().drop("batch_id")
+    def matching(self, wanted: DataFrame) -> DataFrame:
+        """The rows of all batches that equal a row of `wanted` in its columns, which include the date."""
+        return self._table.matching(wanted).drop("batch_id")
+
+
+def store_prices(prices: Table, arrived: DataFrame) -> None:
+    """Upsert rates by key. Of two for one key, the one loaded later counts, and then the one that arrived later."""
+    stored = prices.read_partitions(prices.partitions_of(arrived))
+    both = stored.withColumn("is_new", F.lit(False)).union(arrived.select(*stored.columns, F.lit(True)))
+    prices.overwrite_partitions(latest_version(both, prices.layout.key, ["loaded_at", "is_new", "rate_per_unit"]))

@@ -1,59 +1,74 @@
-"""Streams that keep marts current as rates arrive. Each rate is expected once; its date may be of any age."""
+"""Streams that keep marts current as rates arrive. A rate may be of any age, and may correct an earlier one."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratemill.frames import checkpointed
-from ratemill.functions.dates import ALL_DAYS
+from ratemill.frames import broadcast_with_span, checkpointed
+from ratemill.functions.dates import week_start
 from ratemill.functions.returns import TRUNCATED
 from ratemill.operators.bars import weekly_rates
-from ratemill.operators.changes import TouchedTails, only_tails
+from ratemill.operators.changes import TouchedStretches
+from ratemill.operators.versions import latest_version
 from ratemill.operators.volatility import with_scores
 from ratemill.plans.marts import CONTEXT_ROWS
-from ratemill.schemas import SERIES
+from ratemill.schemas import RATE_KEY, SERIES
+from ratemill.sources.indexed import IndexedRates
+from ratemill.sources.tables import Layout, Table
 from ratemill.sources.warehouse import Warehouse
-from ratemill.streaming.journal import Journal
+from ratemill.streaming.journal import store_prices
 from ratemill.streaming.runner import run_available
 
-PRICE_COLUMNS = "source_id bigint, char_code string, rate_date date, rate_per_unit decimal(10,4)"
+PRICE_COLUMNS = "source_id bigint, rate_date date, char_code string, rate_per_unit decimal(10,4), loaded_at timestamp"
+BATCHES_PER_COMPACTION = 8
 
 
 def update_weekly_bars(warehouse: Warehouse, rates: DataFrame) -> None:
-    """Aggregate arriving rates into weekly bars, and upsert the bars that each batch changes into the weekly mart."""
-    run_available(warehouse, "weekly_bars", weekly_rates(rates), lambda bars, _: warehouse.weekly.upsert(bars))
+    """Keep the weekly mart current: store arriving prices by week, and upsert the bars of the weeks that they touch."""
+    layout = Layout(f"{PRICE_COLUMNS}, week date", RATE_KEY, partition_by="week")
+    prices = warehouse.open(Table, "ops", "bar_prices", layout)
+
+    def recompute(batch: DataFrame, _: int) -> None:
+        store_prices(prices, batch)
+        touched, mondays = broadcast_with_span(batch.select(*SERIES, "week").distinct(), "week")
+        warehouse.weekly.upsert(weekly_rates(prices.matching(touched)), mondays)
+
+    run_available(warehouse, "weekly_bars", rates.withColumn("week", week_start("rate_date")), recompute)
 
 
 def update_alerts(warehouse: Warehouse, rates: DataFrame) -> None:
     """Keep the alert table equal to the anomalies of all rates seen so far.
 
-    Each batch scores the series that it touches again from its earliest date on. Alerts that appear or change are
-    upserted, and those that a late rate undoes are withdrawn.
+    Each batch scores its own rates and the 30 rows after them. Alerts that appear or change are upserted, and those
+    that a late rate undoes are withdrawn.
     """
-    journal = Journal(warehouse, "alert_prices", PRICE_COLUMNS, dated_by="rate_date")
+    prices = warehouse.open(IndexedRates, "ops", "alert_prices", Layout(PRICE_COLUMNS, RATE_KEY, "rate_date"))
 
-    def rescore(batch: DataFrame, batch_id: int) -> None:
-        tails = TouchedTails.of(journal.record(batch, batch_id), SERIES)
-        anomalies = only_tails(with_scores(tails.with_context(journal.read(), CONTEXT_ROWS))).where("anomalous")
+    def rescore(batch: DataFrame, _: int) -> None:
+        store_prices(prices, batch)
+        stretches = TouchedStretches.of(batch, SERIES, prices.calendar(), CONTEXT_ROWS)
+        anomalies = with_scores(stretches.with_context(prices.read())).where(F.col("is_due") & F.col("anomalous"))
         alerts = anomalies.withColumn("daily_return_pct", TRUNCATED.as_pct(F.col("return_steps")))
-        warehouse.alerts.sync(alerts, tails.days, tails.select)
+        warehouse.alerts.sync(alerts, stretches.days, stretches.select)
 
     run_available(warehouse, "alerts", rates, rescore)
 
 
 def update_latest_rates(warehouse: Warehouse, rates: DataFrame) -> None:
-    """Keep a board of each series' two latest prices by date. The board itself is all the state that is needed."""
-    board = warehouse.latest_rates
+    """Keep a board of each series' two latest prices by date; of two for one date, the later batch's counts.
 
-    def merge(batch: DataFrame, _: int) -> None:
-        arrived = checkpointed(_board_rows(batch.dropna(subset="rate_per_unit")))
-
-        def touched(rows: DataFrame) -> DataFrame:
-            return rows.join(arrived, list(SERIES), "left_semi")
+    The board itself is all the state that is needed. A batch reads it once, and it is compacted at fixed intervals.
+    """
+    board = warehouse.latest_rates
 
-        prices = _board_prices(arrived).union(_board_prices(touched(board.read())))
-        board.sync(_board_rows(prices.dropDuplicates([*SERIES, "rate_date"])), ALL_DAYS, touched)
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        priced = latest_version(batch.dropna(subset="rate_per_unit"), RATE_KEY, ["loaded_at", "rate_per_unit"])
+        arrived = checkpointed(_board_prices(_board_rows(priced)))
+        standing = _board_prices(board.read().join(arrived, list(SERIES), "left_semi"))
+        board.upsert(_board_rows(arrived.unionByName(standing.join(arrived, list(RATE_KEY), "left_anti"))))
+        if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
+            board.compact()
 
-    run_available(warehouse, "latest_rates", rates.select(*SERIES, "rate_date", "rate_per_unit"), merge)
+    run_available(warehouse, "latest_rates", rates, merge)
 
 
 def _board_rows(prices: DataFrame) -> DataFrame:

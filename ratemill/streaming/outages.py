@@ -1,10 +1,12 @@
 """Watching the fetch log for outages: chains of one source's failed requests with short pauses between them."""
 
-from pyspark.sql import DataFrame
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratemill.frames import broadcast_if_small
-from ratemill.functions.dates import ALL_DAYS
+from ratemill.frames import broadcast_if_small, broadcast_with_span
+from ratemill.functions.dates import DateRange, utc_date
 from ratemill.functions.rolling import SeriesColumns
 from ratemill.operators.series import with_run_number
 from ratemill.schemas import OUTAGES
@@ -19,28 +21,53 @@ def update_outages(warehouse: Warehouse, fetches: DataFrame) -> None:
     """Keep the outage table current. A late failure may lengthen an outage or join two into one.
 
     Failures within the same half hour of the clock always belong together, so each batch is first reduced to such
-    slots. However often a source fails, it then has at most 48 rows a day to chain.
+    slots. However often a source fails, it then has at most 48 rows a day to chain. Only the new slots and those of
+    the stored outages right beside them are chained again.
     """
-    journal = Journal(warehouse, "failure_slots", f"{OUTAGES}, slot bigint", dated_by="slot")
+    journal = Journal(warehouse, "failure_slots", f"{OUTAGES}, slot bigint, day date", dated_by="day")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        arrived = journal.record(_merged(batch, "slot"), batch_id)
-        sources = broadcast_if_small(arrived.select("source_id").distinct())
+        arrived, days = broadcast_with_span(journal.record(_with_day(_merged(batch, "slot")), batch_id), "day")
+        if days.start is None:
+            return
+        # Two days cover the pause before a failure in any time zone.
+        recent = DateRange(start=days.start - timedelta(2))
+        adjoining = broadcast_if_small(_adjoining(warehouse.outages.read(recent), arrived))
+        slots = _with_slots(adjoining, 0).select("source_id", "slot").union(arrived.select("source_id", "slot"))
 
         def touched(rows: DataFrame) -> DataFrame:
-            return rows.join(sources, "source_id", "left_semi")
+            return rows.join(adjoining, ["source_id", "last_failed_at"], "left_semi")
 
-        warehouse.outages.sync(_chained(_merged(touched(journal.read()), "slot")), ALL_DAYS, touched)
+        warehouse.outages.sync(_chained(_merged(journal.matching(_with_day(slots)), "slot")), recent, touched)
 
     run_available(warehouse, "outages", _failures(fetches), merge)
 
 
+def _slot(instant: str) -> Column:
+    return F.floor(F.unix_micros(instant) / MAX_PAUSE_MICROS)
+
+
+def _with_day(slots: DataFrame) -> DataFrame:
+    return slots.withColumn("day", utc_date(F.timestamp_micros(F.col("slot") * MAX_PAUSE_MICROS)))
+
+
+def _with_slots(outages: DataFrame, margin: int) -> DataFrame:
+    """A row for each slot that an outage spans, and for `margin` more on either side."""
+    spanned = F.sequence(_slot("first_failed_at") - margin, _slot("last_failed_at") + margin)
+    return outages.withColumn("slot", F.explode(spanned))
+
+
+def _adjoining(outages: DataFrame, slots: DataFrame) -> DataFrame:
+    spans = outages.select("source_id", "first_failed_at", "last_failed_at")
+    return _with_slots(spans, 1).join(slots, ["source_id", "slot"], "left_semi").drop("slot").distinct()
+
+
 def _failures(fetches: DataFrame) -> DataFrame:
     """Each failed fetch as an outage of its own."""
     status, fetched_at = F.col("http_status"), F.col("fetched_at")
     return fetches.where(status.isNull() | (status >= 400)).select(
         "source_id",
-        F.floor(F.unix_micros(fetched_at) / MAX_PAUSE_MICROS).alias("slot"),
+        _slot("fetched_at").alias("slot"),
         fetched_at.alias("first_failed_at"),
         fetched_at.alias("last_failed_at"),
         F.lit(1).alias("failures"),

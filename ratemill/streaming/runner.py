@@ -6,20 +6,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from ratemill.session import scoped_settings
 from ratemill.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-# No row is ever too late, so state is never dropped. It is kept on disk rather than on the heap.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 def run_available(
     warehouse: Warehouse, name: str, stream: DataFrame, apply: Callable[[DataFrame, int], object]
@@ -42,14 +32,12 @@ def run_available(
             spark.catalog.dropGlobalTempView(view)
         log.info("%s: finished batch %d", name, batch_id)
 
-    writer = (
-        stream.writeStream.outputMode("update")
-        .foreachBatch(apply_in_warehouse_session)
+    query = (
+        stream.writeStream.foreachBatch(apply_in_warehouse_session)
         .option("checkpointLocation", f"{warehouse.root}/streams/{name}")
         .trigger(availableNow=True)
+        .start()
     )
-    with scoped_settings(spark, STATE_SETTINGS):
-        query = writer.start()
     try:
         query.awaitTermination()
     finally:

@@ -70,6 +70,7 @@ def write_awkward_tables(folder: Path) -> str:
         "raw_quotes": _raw_quotes(chance),
         "feed_documents": _fetches(chance),
         "weekly_versions": _weekly_versions(chance),
+        "volatility_versions": _volatility_versions(chance),
         "events": [
             (number // 2, None if when is None else at(when, 1439).replace(tzinfo=None), amount)
             for number, when in enumerate([None, -500, -91, -90, 3, 3, 40, 75, 900])
@@ -156,3 +157,13 @@ def _weekly_versions(chance: random.Random) -> list[tuple]:
         key = (chance.choice([1, 2, 50]), chance.choice(["USD", "usd", "EUR"]), day(monday), day(monday + 6))
         rows.append((insert_id, *key, *prices, chance.choice([7, 7, 3]), chance.choice(versions)))
     return rows
+
+
+def _volatility_versions(chance: random.Random) -> list[tuple]:
+    rows = []
+    for insert_id in range(150):
+        key = (chance.choice([1, 2, 51]), chance.choice(["USD", "usd", "GBP"]), day(chance.choice([-98, -92, -91, 5])))
+        prices = [price(chance.choice([None, 0, 2]))] * 3
+        statistics = [chance.choice([None, 0.0, 0.5, float("inf")])] * 4
+        rows.append((insert_id, *key, *prices, *statistics, chance.choice([None, 0, 1]), at(chance.choice([9, 9, 10]))))
+    return rows

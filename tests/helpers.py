@@ -1,6 +1,7 @@
 """Building small tables and comparing results."""
 
 import math
+import re
 from collections.abc import Iterable, Sequence
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
@@ -55,6 +56,19 @@ COLUMNS = {
         "days_count": pa.int32(),
         "version": INSTANT,
     },
+    "volatility_versions": {
+        "insert_id": pa.int64(),
+        "source_id": pa.int64(),
+        "currency_code": pa.string(),
+        "rate_date": pa.date32(),
+        "rate_per_unit": PRICE,
+        "daily_return_pct": pa.decimal128(18, 4),
+        "daily_return_abs": pa.decimal128(11, 4),
+        **dict.fromkeys(["rolling_avg_30d", "rolling_volatility_30d", "rolling_avg_return_30d"], pa.float64()),
+        "z_score": pa.float64(),
+        "is_anomaly": pa.int32(),
+        "version": INSTANT,
+    },
     "events": {"event_id": pa.int64(), "ts": pa.timestamp("us"), "value": pa.float64()},
 }
 
@@ -127,6 +141,21 @@ def add_file(folder: Path, table: str, rows: Sequence[tuple]) -> None:
     pq.write_table(arrow_table(table, rows), location / f"part-{len(list(location.iterdir())):04}.parquet")
 
 
+def save_as_files(fetches: Iterable[tuple], archive: Path) -> None:
+    """Write rows of `feed_documents` as a fetcher's folder of dated XML files."""
+    for fetch_id, source, requested, fetched_at, status, body in fetches:
+        micros = (fetched_at - datetime.fromtimestamp(0, UTC)) // timedelta(microseconds=1)
+        file = archive / f"date={requested}" / f"{source}_{fetch_id}_{micros}_{str(status).lower()}.xml"
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_bytes(body or b"\n")
+
+
+def folders_read(rows: DataFrame, column: str) -> set[date]:
+    """The dates of the folders by `column` that a plan opens."""
+    found = (re.search(rf"/{column}=([-0-9]+)/", file) for file in rows.inputFiles())
+    return {date.fromisoformat(match[1]) for match in found if match}
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:

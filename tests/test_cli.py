@@ -10,7 +10,7 @@ from ratemill.cli import main
 from ratemill.operators.constraints import ConstraintError
 from ratemill.sources.database import embedded_database
 from ratemill.sources.warehouse import Warehouse
-from tests.helpers import add_file, day, price, quote, rows_of, series, sheet
+from tests.helpers import add_file, day, fetch, price, quote, rows_of, series, sheet
 
 
 @pytest.fixture
@@ -57,12 +57,15 @@ def test_streams_and_queries_run_on_a_data_folder(spark, run, tmp_path):
 
 def test_rates_are_published_to_a_database_and_marts_are_built_from_it(spark, run, tmp_path):
     add_file(tmp_path, "rates", series(range(1, 33)))
+    add_file(tmp_path, "raw_quotes", [quote("USD", "32", on=31)])
     settings = tmp_path / "database.json"
+    run("setup")
     with embedded_database(spark) as database:
         settings.write_text(json.dumps({"url": database.url, "connections": 2}))
         run("publish", "--data", tmp_path, "--database", settings, "--create", "--end", day(30))
         run("rebuild", "--database", settings)
         run("publish", "--data", tmp_path, "--database", settings, "--start", day(30))
+        run("load-database", "--data", tmp_path, "--database", settings)
         warehouse = run("marts", "--database", settings, "--run-date", day(31))
     assert rows_of(warehouse.weekly.read().select("close_rate")) == [(7,), (14,), (21,), (28,), (32,)]
     assert rows_of(warehouse.volatility.read().select("rate_per_unit")) == [(30,), (31,), (32,)]
@@ -85,3 +88,14 @@ def test_a_load_before_the_setup_stops_without_recording_progress(run, tmp_path)
         run("backfill", "--data", tmp_path)
     run("setup")
     assert rows_of(run("backfill", "--data", tmp_path).rates.read().select("value")) == [(2,)]
+
+
+def test_an_onboarded_currency_survives_another_setup_and_load(run, tmp_path):
+    add_file(tmp_path, "feed_documents", [fetch(1, sheet(("USD", "1"), ("AUD", "2")))])
+    run("setup")
+    run("stream", "chain", "--data", tmp_path)
+    run("onboard", "AUD")
+    run("setup")
+    warehouse = run("load")
+    assert rows_of(warehouse.rates.read().select("value")) == rows_of(warehouse.weekly.read().select("close_rate"))
+    assert warehouse.rates.read().count() == 2

@@ -12,9 +12,9 @@ import pytest
 from ratemill.functions.dates import DateRange
 from ratemill.plans.landing import land_feed
 from ratemill.queries import chains, feeds, streams
-from ratemill.queries.shared_sql import STANDING_RATES, TRACKED, volatility_rows, weekly_bars
+from ratemill.queries.shared_sql import STANDING_RATES, TRACKED, period, volatility_rows, weekly_bars
 from ratemill.sources.archive import scan_feed_xml
-from tests.helpers import add_file, assert_same_rows, day, fetch, frame, rows_of, run_sql, sheet
+from tests.helpers import add_file, assert_same_rows, day, fetch, frame, rows_of, run_sql, save_as_files, sheet
 
 CHILDREN = ("NumCode", "CharCode", "Nominal", "Name", "Value")
 
@@ -102,6 +102,22 @@ def test_the_latest_usable_fetch_lands(spark, data_dir, landed):
     assert_same_rows(feeds.land_feed_archive(spark, data_dir), expected)
 
 
+def test_a_folder_of_files_lands_like_the_table_of_fetches(spark, data_dir, tmp_path):
+    save_as_files(rows_of(run_sql(data_dir, "FROM feed_documents")), tmp_path / "feed_archive")
+    assert_same_rows(feeds.land_feed_files(spark, str(tmp_path)), feeds.land_feed_files(spark, data_dir))
+
+
+def test_namespaces_change_no_name(spark, tmp_path):
+    body = sheet(("USD", "1")).replace(b"<ValCurs", b'<ValCurs xmlns="urn:x" xmlns:p="urn:p"')
+    body = body.replace(b'ID="V0">', b'ID="V0" xml:lang="ru"><p:Desk>7</p:Desk>')
+    add_file(tmp_path, "feed_documents", [fetch(1, body)])
+    save_as_files([fetch(1, body, source=5)], tmp_path / "sheets")
+    landed = feeds.land_feed_archive(spark, str(tmp_path), archive=str(tmp_path / "sheets"))
+    assert rows_of(landed.select("source_id", "char_code")) == [(5, "USD")]
+    fields = {row.field for row in feeds.feed_field_drift(spark, str(tmp_path)).collect()}
+    assert fields == {"@ID", "@xml:lang", "p:Desk", *CHILDREN}
+
+
 def test_the_stream_lands_the_same_fetches(spark, data_dir, landed):
     expected = [(one.source_id, one.request_date, one.fetch_id, one.fetched_at, len(one.quotes)) for one in landed]
     assert_same_rows(streams.stream_land_feed(spark, data_dir), expected)
@@ -163,6 +179,15 @@ def test_a_restarted_catch_up_ends_in_the_scores_of_the_landed_sheets(spark, dat
     assert_same_rows(chains.feed_catch_up_restart(spark, data_dir), run_sql(loaded_dir, scores))
 
 
+def test_the_streamed_chain_ends_in_the_marts_of_the_landed_sheets(spark, data_dir, loaded_dir):
+    expected = f"""
+        SELECT source_id, currency_code, rate_date, rates.rate_per_unit, close_rate, z_score
+        FROM (SELECT *, char_code AS currency_code, {period("week")} AS week_start_date FROM rates) AS rates
+        JOIN {weekly_bars()} USING (source_id, currency_code, week_start_date)
+        LEFT JOIN {volatility_rows()} USING (source_id, currency_code, rate_date)"""
+    assert_same_rows(streams.stream_feed_to_marts(spark, data_dir), run_sql(loaded_dir, expected))
+
+
 def test_landing_again_replaces_only_that_sources_day(spark, warehouse):
     two_quotes = sheet(("USD", "1"), ("EUR", "2"))
     first = [fetch(1, two_quotes), fetch(2, two_quotes, source=2), fetch(3, two_quotes, on=1)]

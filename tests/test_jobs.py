@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from ratemill.functions.dates import DateRange
 from ratemill.operators.bars import weekly_rates
+from ratemill.operators.changes import TouchedStretches, series_calendar
 from ratemill.operators.constraints import ConstraintError
 from ratemill.operators.volatility import rate_volatility
 from ratemill.plans import chain, loading, marts, setup
 from ratemill.queries import LAST_BUILD
 from ratemill.sources.datasets import read_table
 from ratemill.sources.warehouse import Warehouse
-from tests.helpers import assert_same_rows, day, fetch, frame, price, quote, rate, rows_of, series, sheet
+from tests.helpers import assert_same_rows, day, fetch, folders_read, frame, price, quote, rate, rows_of, series, sheet
 
 
 def assert_marts_equal_a_rebuild(warehouse, rates):
@@ -140,3 +141,76 @@ def test_the_quarantine_keeps_repeats_but_does_not_double_on_a_second_run(spark,
     for _ in range(2):
         loading.quarantine_quotes(warehouse, raw)
         assert warehouse.quarantined_quotes.read().count() == 2
+
+
+def test_every_load_takes_the_warehouses_currencies_and_seeding_removes_none(spark, warehouse):
+    setup.seed_currencies(warehouse, frame(spark, "currencies", [("AUD", None), ("USD", "Dollar")]))
+    setup.seed_currencies(warehouse, setup.default_currencies(spark))
+    loading.load_rates(warehouse, frame(spark, "raw_quotes", [quote("AUD", "1"), quote("USD", "2"), quote("CAD", "3")]))
+    assert rows_of(warehouse.rates.read().select("char_code")) == [("AUD",), ("USD",)]
+    assert_same_rows(warehouse.currencies.read(), [("AUD", None), *setup.DEFAULT_CURRENCIES])
+
+
+def test_replaying_an_old_landing_undoes_no_correction(spark, warehouse):
+    old = [quote("USD", "1"), quote("USD", "1", source=2), quote("USD", "1", source=3)]
+    corrections = [quote("USD", "2", minute=5), quote("AUD", "2", minute=5, source=2)]
+    for quotes in (corrections, old):
+        loading.load_rates(warehouse, frame(spark, "raw_quotes", quotes))
+    assert rows_of(warehouse.rates.read().select("source_id", "value")) == [(1, 2), (3, 1)]
+
+
+def test_a_backfill_takes_up_a_day_once_its_currency_is_known(spark, warehouse):
+    raw, codes = frame(spark, "raw_quotes", [quote("USD", "1"), quote("AUD", "2")]), ["USD", "AUD"]
+    loading.backfill_rates(warehouse, raw, codes=codes)
+    assert warehouse.rates.is_empty()
+    setup.seed_currencies(warehouse, frame(spark, "currencies", [("AUD", None)]))
+    assert loading.backfill_rates(warehouse, raw, codes=codes) == [day(0)]
+    assert warehouse.rates.read().count() == 2
+
+
+def test_a_repair_reads_thirty_rows_on_either_side_and_nothing_for_a_new_series(spark, warehouse):
+    sparse = [rate(on, 1, source=2) for on in range(0, 160, 4)]
+    setup.import_rates(warehouse, frame(spark, "rates", series([1] * 160) + sparse))
+    warehouse.rates.calendar()
+    loading.load_rates(warehouse, frame(spark, "raw_quotes", [quote("USD", "1", on=160, source=3)]))
+
+    def read_for(source: int, on: int) -> set:
+        changed = frame(spark, "rates", [rate(on, 1, source)])
+        stretches = TouchedStretches.of(changed, ["source_id"], warehouse.rates.calendar(), marts.CONTEXT_ROWS)
+        rates = stretches.with_context(warehouse.rates.read())
+        assert folders_read(rates, "rate_date") == {row.rate_date for row in rates.collect()}
+        return folders_read(rates, "rate_date")
+
+    assert read_for(source=1, on=60) == set(map(day, range(30, 91)))
+    assert read_for(source=2, on=156) == set(map(day, range(36, 160, 4)))
+    assert read_for(source=3, on=160) == {day(160)}
+
+
+def test_random_reloads_keep_the_calendar_and_the_marts_right(spark, warehouse):
+    chance = random.Random(5)
+    keys = [(source, code, on) for source in range(8) for code in ("USD", "EUR") for on in range(110)]
+    rates = [rate(on, chance.uniform(9, 11), source, code) for source, code, on in keys if chance.random() > source / 9]
+    setup.import_rates(warehouse, frame(spark, "rates", rates))
+    marts.rebuild_marts(warehouse, warehouse.rates.read())
+    for minute in range(3):
+        reloaded = chance.sample(keys, 14)
+        reloads = [quote(code, str(chance.randint(9, 11)), "1", on, minute, source) for source, code, on in reloaded]
+        chain.load_to_marts(warehouse, frame(spark, "raw_quotes", reloads))
+    assert_same_rows(warehouse.rates.calendar(), series_calendar(warehouse.rates.read()))
+    assert_marts_equal_a_rebuild(warehouse, warehouse.rates.read())
+
+
+def test_onboarding_adds_history_once_and_leaves_stored_rates_alone(spark, warehouse):
+    stored = series(range(1, 33))
+    setup.import_rates(warehouse, frame(spark, "rates", stored))
+    marts.rebuild_marts(warehouse, warehouse.rates.read())
+    # The corrupted prices are made up for the test.
+    quotes = [quote(code, value, on=on) for on in range(32) for code, value in (("AUD", str(on + 5)), ("USD", "?"))]
+    raw = frame(spark, "raw_quotes", [*quotes, quote("AUD", "?", minute=5)])
+    for _ in range(2):
+        chain.onboard_currencies(warehouse, raw, ["AUD", "CAD"])
+        assert warehouse.rates.read().count() == 64 and warehouse.weekly.history().count() == 10
+    assert_same_rows(warehouse.currencies.read(), [("AUD", "name"), ("CAD", None), *setup.DEFAULT_CURRENCIES])
+    assert_same_rows(warehouse.rates.read().where("char_code = 'USD'").drop("landed_at"), stored)
+    assert rows_of(warehouse.refused_landings.read().select("reason")) == [("bad_value",)]
+    assert_marts_equal_a_rebuild(warehouse, warehouse.rates.read())

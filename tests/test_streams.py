@@ -1,19 +1,22 @@
 """Streams reach the batch result whatever the arrival order, the batch sizes and the restarts."""
 
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from ratemill.plans.chain import run_chain
 from ratemill.plans.landing import land_feed
 from ratemill.plans.setup import working_copy
 from ratemill.queries import marts_sql, streams_sql
+from ratemill.schemas import TRACKED_CODES
 from ratemill.sources.datasets import read_table, stream_table
 from ratemill.sources.warehouse import Warehouse
 from ratemill.streaming import ingest, marts, outages
 from ratemill.streaming.runner import run_available
 from tests.awkward_tables import write_awkward_tables
-from tests.helpers import add_file, assert_same_rows, at, day, fetch, quote, rate, rows_of, run_sql, series
+from tests.helpers import add_file, assert_same_rows, at, day, fetch, quote, rate, rows_of, run_sql, series, sheet
 
 
 @pytest.fixture(scope="module")
@@ -33,12 +36,13 @@ def replay(spark, whole_dir, tmp_path, monkeypatch):
         run_available(warehouse, name, stream, apply_then_fail)
 
     def run(job, table: str) -> Warehouse:
+        options = [TRACKED_CODES] if job is ingest.load_available else []
         rows = rows_of(run_sql(whole_dir, f"FROM {table}"))
         random.Random(11).shuffle(rows)
         root = working_copy(read_table(spark, whole_dir, "currencies")).root
 
         def run_job():
-            job(Warehouse(spark, root), stream_table(spark, str(tmp_path), table, files_per_batch=1))
+            job(Warehouse(spark, root), stream_table(spark, str(tmp_path), table, files_per_batch=1), *options)
 
         add_file(tmp_path, table, rows[0::3])
         run_job()
@@ -76,6 +80,14 @@ def test_shuffled_fetches_and_a_crash_land_like_one_batch(spark, replay, whole_d
     assert_same_rows(streamed.refused_fetches.read(), warehouse.refused_fetches.read())
 
 
+def test_shuffled_fetches_and_a_crash_end_like_one_run_of_the_chain(spark, replay, whole_dir):
+    expected = working_copy(read_table(spark, whole_dir, "currencies"))
+    run_chain(expected, read_table(spark, whole_dir, "feed_documents"))
+    streamed = replay(ingest.chain_available, "feed_documents")
+    assert_same_rows(streamed.weekly.read(), expected.weekly.read())
+    assert_same_rows(streamed.volatility.read(), expected.volatility.read())
+
+
 @pytest.fixture
 def deliver(spark, warehouse, tmp_path):
     def run(job, table: str, rows: list[tuple]) -> None:
@@ -110,3 +122,56 @@ def test_a_late_failure_joins_two_outages(warehouse, deliver):
     assert warehouse.outages.read().count() == 2
     deliver(outages.update_outages, "feed_documents", [fetch(3, None, minute=30, status=400)])
     assert rows_of(warehouse.outages.read()) == [(1, at(0), at(0, 60), 3, 1)]
+
+
+def test_a_corrected_sheet_reaches_the_marts_after_a_stop_between_the_stages(warehouse, deliver, monkeypatch):
+    def stop(*_):
+        raise InterruptedError("stopped")
+
+    deliver(ingest.chain_available, "feed_documents", [fetch(on, sheet(("USD", "1")), on) for on in range(30)])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        patch.setattr("ratemill.plans.chain.update_marts", stop)
+        deliver(ingest.chain_available, "feed_documents", [fetch(99, sheet(("EUR", "2")), on=29, minute=5)])
+    assert warehouse.volatility.read().count() == 1
+    deliver(ingest.chain_available, "feed_documents", [])
+    assert warehouse.volatility.read().isEmpty()
+    last_week = warehouse.weekly.read().where("days_count < 7").select("currency_code", "days_count")
+    assert rows_of(last_week) == [("EUR", 1), ("USD", 1)]
+
+
+def test_a_corrected_rate_replaces_the_old_one(warehouse, deliver):
+    loaded_earlier = (*rate(0, 30)[:-1], at(0))
+    for arrival in (rate(0, 10), rate(0, 20), loaded_earlier):
+        deliver(marts.update_weekly_bars, "rates", [arrival])
+    assert rows_of(warehouse.weekly.read().select("avg_rate", "days_count")) == [(20, 1)]
+
+
+def test_the_board_stays_compact(warehouse, deliver, monkeypatch):
+    monkeypatch.setattr(marts, "BATCHES_PER_COMPACTION", 3)
+    for arrival in (rate(0, 1), rate(40, 2), rate(40, 5)):
+        deliver(marts.update_latest_rates, "rates", [arrival])
+    assert rows_of(warehouse.latest_rates.history().select("rate_per_unit", "rate_change")) == [(5, 4)]
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "arrival", "target"),
+    [
+        (ingest.load_available, "raw_quotes", lambda on: quote("USD", "1", on=on), "rates"),
+        (marts.update_weekly_bars, "rates", lambda on: rate(on, 1), "weekly"),
+        (marts.update_alerts, "rates", lambda on: rate(on, 1 + on // 70), "alerts"),
+        (outages.update_outages, "feed_documents", lambda on: fetch(on, None, on, status=500), "outages"),
+    ],
+    ids=["load", "weekly", "alerts", "outages"],
+)
+def test_a_daily_batch_opens_no_old_file(warehouse, deliver, job, table, arrival, target):
+    deliver(job, table, [arrival(on) for on in range(70)])
+    before = getattr(warehouse, target).read().count()
+    # January's files are corrupted on purpose, so that opening one fails the batch.
+    january = Path(warehouse.root.removeprefix("file:")).glob("*/*/*=2024-01-*/*.parquet")
+    originals = {file: file.read_bytes() for file in january if "calendar" not in file.parent.parent.name}
+    for file, content in originals.items():
+        file.write_bytes(bytes(len(content)))
+    deliver(job, table, [arrival(70)])
+    for file, content in originals.items():
+        file.write_bytes(content)
+    assert getattr(warehouse, target).read().count() == before + 1

@@ -126,3 +126,38 @@ def test_a_key_that_moves_to_another_month_is_read_once(warehouse, rows):
     assert rows_of(table.read()) == [(1, day(40), 20)]
     table.compact()
     assert rows_of(table.history().select("amount")) == [(20,)]
+
+
+def test_compaction_leaves_months_without_updates_alone(warehouse, rows):
+    table = warehouse.open(VersionedTable, "test", "amounts", MONTHLY)
+    table.rebuild(rows((1, 0, 10), (1, 40, 20)))
+    table.upsert(rows((1, 40, 21)))
+    january = table.history(DateRange(end=day(30))).inputFiles()
+    table.compact()
+    assert table.history(DateRange(end=day(30))).inputFiles() == january
+    assert rows_of(table.history().select("amount")) == [(10,), (21,)]
+
+
+@pytest.mark.parametrize("stopped_in", ["the copy", "the refill"])
+def test_a_stopped_compaction_loses_nothing(spark, warehouse, rows, monkeypatch, stopped_in):
+    table = warehouse.open(VersionedTable, "test", "amounts", MONTHLY)
+    table.rebuild(rows((1, 0, 10), (1, 40, 20)))
+    table.upsert(rows((1, 0, 11), (1, 40, 21)))
+    write_months = VersionedTable._write_months
+
+    def stop_half_way(self, compacted, root):
+        if (root == self.location) != (stopped_in == "the refill"):
+            return write_months(self, compacted, root)
+        write_months(self, compacted.where(F.col("day") == day(0)), root)
+        compacted.drop("month").limit(0).write.mode("overwrite").parquet(f"{root}/month={day(31)}")
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(VersionedTable, "_write_months", stop_half_way)
+        table.compact()
+    new_catalog = Warehouse(spark, warehouse.root, f"{warehouse.name}_again")
+    reopened = new_catalog.open(VersionedTable, "test", "amounts", MONTHLY)
+    assert rows_of(table.read().select("amount")) == rows_of(reopened.read().select("amount")) == [(11,), (21,)]
+    reopened.upsert(rows((2, 40, 30)))
+    assert rows_of(reopened.read().select("amount")) == [(11,), (21,), (30,)]
+    assert not any("compactions" in file for file in reopened.history().inputFiles())
