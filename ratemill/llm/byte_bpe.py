@@ -21,34 +21,44 @@ _BYTE_SPELLINGS = np.where(_IS_HIDDEN, 255 + np.cumsum(_IS_HIDDEN), np.arange(25
 
 
 class ByteBpe:
-    """A byte-level BPE tokenizer. It adds no special tokens, and their strings in a text are ordinary text."""
+    """A byte-level BPE tokenizer that adds no special tokens of its own."""
 
-    def __init__(self, path: str) -> None:
-        """Read a tokenizer's JSON file on the machine that starts the job."""
+    def __init__(self, path: str, special_as_text: bool = False) -> None:
+        """Read a tokenizer's JSON file on the machine that starts the job.
+
+        As in the library, a special token that a text spells out gets its own id, unless `special_as_text` is set.
+        """
         definition = json.loads(Path(path).read_text(encoding="utf-8"))
         splitter = definition["pre_tokenizer"] or {}
         splits_plainly = splitter.get("use_regex", True) and not splitter.get("add_prefix_space")
         if splitter.get("type") != "ByteLevel" or not splits_plainly or definition["normalizer"]:
             raise ValueError("Only byte-level tokenizers with the standard split and no normaliser are supported.")
-        self._tokenizer = Tokenizer.from_file(path)
-        self.vocabulary = self._tokenizer.get_vocab_size()
+        added = [] if special_as_text else definition["added_tokens"]
+        untrimmed = definition | {"added_tokens": added, "truncation": None, "padding": None}
+        self._tokenizer = Tokenizer.from_str(json.dumps(untrimmed))
+        self._special_strings = [token["content"].encode() for token in added]
+        self.vocabulary = Tokenizer.from_file(path).get_vocab_size()
         self._memo = WordMemo()
 
     def encode(self, texts: Ragged) -> Ragged:
         """The ids that the library gives each whole text, which must be valid UTF-8."""
-        words = cut_words(texts, _sure_cuts(texts))
+        cuts = _sure_cuts(texts)
+        for text, own_cuts in zip(texts.to_bytes(), texts.with_values(cuts)):
+            if any(special in text for special in self._special_strings):
+                own_cuts[:] = False
+        words = cut_words(texts, cuts)
         return words.expand(self._memo.rows(words.distinct, self._encode_words))
 
     def _encode_words(self, words: Ragged) -> Ragged:
         """The library's split costs more than its merges, and is skipped for words that it would leave whole."""
-        split, merge = self._tokenizer.pre_tokenizer.pre_tokenize_str, self._tokenizer.model.tokenize
+        merge = self._tokenizer.model.tokenize
         spelled = _BYTE_SPELLINGS[words.values].tobytes().decode("utf-16-le")
         ids, offsets = [], [0]
         for word, (start, end) in zip(map(bytes.decode, words.to_bytes()), pairwise(words.offsets.tolist())):
             if _PLAIN_WORD.fullmatch(word):
                 ids += [token.id for token in merge(spelled[start:end])]
             else:
-                ids += [token.id for part, _ in split(word) for token in merge(part)]
+                ids += self._tokenizer.encode(word, add_special_tokens=False).ids
             offsets.append(len(ids))
         return Ragged(np.array(ids, np.int32), np.array(offsets))
 
@@ -57,11 +67,14 @@ def _sure_cuts(texts: Ragged) -> np.ndarray:
     """Places where the standard split always cuts, and where cutting beforehand changes none of its other cuts."""
     letter, punctuation = is_one_of(texts, _LETTERS), is_one_of(texts, _PUNCTUATION)
     blank, visible = is_one_of(texts, WHITESPACE), (texts.values > 0x20) & (texts.values < 0x7F)
+    # All characters that begin with this byte are accented letters, but for the signs of multiplication and division.
+    letter[1:] |= (texts.values[:-1] == 0xC3) & ((texts.values[1:] & 0x1F) != 0x17)
+    ends_visible = visible | letter
     continues = np.ones(len(blank), bool)
     continues[texts.starts[texts.lengths > 0]] = False
 
     opens = np.zeros(len(blank), bool)
-    opens[1:] = (visible[:-1] & blank[1:]) | (letter[:-1] & punctuation[1:])
+    opens[1:] = (ends_visible[:-1] & blank[1:]) | (letter[:-1] & punctuation[1:])
     opens[:-1] |= (texts.values[:-1] == ord(" ")) & visible[1:] & continues[1:]
-    opens[2:] |= visible[:-2] & (texts.values[1:-1] == ord("\n")) & visible[2:]
+    opens[2:] |= ends_visible[:-2] & (texts.values[1:-1] == ord("\n")) & visible[2:]
     return opens

@@ -20,6 +20,7 @@ from ratemill.llm.tasks import Columns, map_column, share
 from ratemill.llm.words import Words, split_terms
 
 UNDETERMINED = "und"
+MAX_LANGUAGES = 2000
 LONGEST_SUBWORD = 4
 _HASH_FACTOR = np.uint32(0x9E3779B1)
 _LONGEST_SNIPPET = 64
@@ -144,14 +145,17 @@ class LanguageModel:
 def fit_language_model(labelled: DataFrame, training: Training = Training(), label: str = "lang") -> LanguageModel:
     """Fit a model to a bounded sample of the documents that have a `label` and a letter. Repeated rows count once."""
     usable = labelled.where(F.col(label).isNotNull() & F.col("text").rlike(r"\p{L}"))
-    rows = usable.select(F.col(label).alias("label"), F.xxhash64(document_key()).alias("draw"), "text")
+    rows = usable.select(F.col(label).cast("string").alias("label"), F.xxhash64(document_key()).alias("draw"), "text")
     in_order = Window.partitionBy("label").orderBy("draw")
     # Spark applies this limit within each task before it shuffles, so a dominant language gathers nowhere.
     ranked = rows.select("label", "draw", F.octet_length("text").alias("bytes"))
     ranked = ranked.withColumn("rank", F.row_number().over(in_order))
     drawn = checkpointed(ranked.where(F.col("rank") <= training.documents_per_language))
 
-    allowance = training.sample_bytes / max(drawn.select("label").distinct().count(), 1)
+    languages = drawn.select("label").distinct().count()
+    if languages > MAX_LANGUAGES:
+        raise ValueError(f"The column {label} has {languages} values, which is too many for languages.")
+    allowance = training.sample_bytes / max(languages, 1)
     before = F.sum("bytes").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     chosen = drawn.withColumn("before", F.coalesce(before, F.lit(0))).where(F.col("before") < allowance)
     sample = rows.join(broadcast_if_small(chosen.select("label", "draw")), ["label", "draw"], "left_semi").distinct()

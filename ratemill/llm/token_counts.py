@@ -37,10 +37,14 @@ class LongestMatchAutomaton:
 
     @classmethod
     def from_file(cls, path: str) -> "LongestMatchAutomaton":
-        """Read the pieces of a SentencePiece `.model`, or a list with one piece per line and `##` for continuations."""
+        """Read a list with one piece per line and `##` before continuations, or a SentencePiece `.model`.
+
+        In a model, a word opens with a piece behind the space marker or with any single character.
+        """
         if path.endswith(".model"):
             texts = [piece.text.replace(SPACE_MARKER, " ") for piece in PieceVocabulary.from_model(path).pieces]
-            return cls((text[1:] for text in texts if text[0] == " "), (text for text in texts if text[0] != " "))
+            opening = [text.removeprefix(" ") for text in texts if text[0] == " " or len(text) == 1]
+            return cls(opening, (text for text in texts if text[0] != " "))
         texts = Path(path).read_text(encoding="utf-8").split("\n")
         return cls((text for text in texts if text[:2] != "##"), (text[2:] for text in texts if text[:2] == "##"))
 

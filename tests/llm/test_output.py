@@ -91,7 +91,6 @@ def test_ids_outside_the_vocabulary_are_refused():
 
 def test_token_files_hold_the_librarys_ids_in_document_order(spark, tmp_path):
     library = Tokenizer.from_file(vocabulary_file(BYTE_TOKENIZER))
-    library.encode_special_tokens = True
     rows = with_odd_rows([(7777, f"{prose(1, 200)}\n" * 600), *((n * 37 % 300, prose(n, n)) for n in range(300))])
     path = str(tmp_path / "tokens")
     with scoped_settings(spark, UNMERGED_PARTITIONS):

@@ -35,9 +35,7 @@ def unigram(vocabulary):
 
 @pytest.fixture(scope="module")
 def byte_tokenizers():
-    library = Tokenizer.from_file(vocabulary_file(BYTE_TOKENIZER))
-    library.encode_special_tokens = True
-    return ByteBpe(vocabulary_file(BYTE_TOKENIZER)), library
+    return ByteBpe(vocabulary_file(BYTE_TOKENIZER)), Tokenizer.from_file(vocabulary_file(BYTE_TOKENIZER))
 
 
 def greedy_pieces(word, opening, continuing):
@@ -133,6 +131,7 @@ def test_a_piece_list_counts_like_the_tokenizers_library(tmp_path):
 def test_token_counts_of_a_table(spark, vocabulary):
     opening = {piece.text[1:] for piece in vocabulary.pieces if piece.text[0] == "▁" and "▁" not in piece.text[1:]}
     continuing = {piece.text for piece in vocabulary.pieces if piece.text[0] != "▁"}
+    opening |= {piece for piece in continuing if len(piece) == 1}
     rows = with_odd_rows([(1, prose(1, 3000)), (2, "The quick brown fox's 12 jumps.")])
     expected = []
     for doc_id, text, _ in rows:
@@ -143,7 +142,7 @@ def test_token_counts_of_a_table(spark, vocabulary):
 
 
 @settings(thoroughly, max_examples=1500)
-@given(texts=st.lists(st.text(" \n\t\r  \x1c\x85'stlaé.!1", max_size=16) | st.text(max_size=9), max_size=4))
+@given(texts=st.lists(st.text(" \n\t\r  \x1c\x85'stlaé×÷я.!1", max_size=16) | st.text(max_size=9), max_size=4))
 def test_cutting_into_words_changes_no_byte_level_token(byte_tokenizers, texts):
     own, library = byte_tokenizers
     expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
@@ -154,3 +153,10 @@ def test_odd_texts_get_the_librarys_byte_level_tokens(byte_tokenizers):
     own, library = byte_tokenizers
     expected = [library.encode(text or "", add_special_tokens=False).ids for text in ODD_TEXTS]
     assert [ids.tolist() for ids in own.encode(as_bytes(ODD_TEXTS))] == expected
+
+
+def test_special_tokens_can_be_read_as_text():
+    library, text = Tokenizer.from_file(vocabulary_file(BYTE_TOKENIZER)), "one <|endoftext|>two"
+    library.encode_special_tokens = True
+    own = ByteBpe(vocabulary_file(BYTE_TOKENIZER), special_as_text=True)
+    assert own.encode(as_bytes([text])).values.tolist() == library.encode(text, add_special_tokens=False).ids
