@@ -65,7 +65,7 @@ class ByteBpe:
 
 def _sure_cuts(texts: Ragged) -> np.ndarray:
     """Places where the standard split always cuts, and where cutting beforehand changes none of its other cuts."""
-    letter, punctuation = is_one_of(texts, _LETTERS), is_one_of(texts, _PUNCTUATION)
+    letter, punctuation = is_one_of(texts, _LETTERS).copy(), is_one_of(texts, _PUNCTUATION)
     blank, visible = is_one_of(texts, WHITESPACE), (texts.values > 0x20) & (texts.values < 0x7F)
     # All characters that begin with this byte are accented letters, but for the signs of multiplication and division.
     letter[1:] |= (texts.values[:-1] == 0xC3) & ((texts.values[1:] & 0x1F) != 0x17)
