@@ -10,6 +10,7 @@ from itertools import product
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.random import Generator
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -105,7 +106,7 @@ class LanguageModel:
         return _softmax(logits * self._sharpness * _trust(word_counts, self._half_trust_words))
 
     def _descend(
-        self, words: Words, targets: np.ndarray, pools: list[np.ndarray], training: Training, random: np.random.Generator
+        self, words: Words, targets: np.ndarray, pools: list[np.ndarray], training: Training, random: Generator
     ) -> None:
         """Stochastic gradient descent on the cross entropy of random snippets, equally many of each language."""
         subwords, dimensions = self._subwords(words.distinct), np.arange(training.dimensions)
@@ -183,7 +184,7 @@ def _summed(vectors: np.ndarray, choices: Ragged) -> np.ndarray:
     return sums
 
 
-def _snippets(texts: Ragged, chosen: np.ndarray, random: np.random.Generator) -> Ragged:
+def _snippets(texts: Ragged, chosen: np.ndarray, random: Generator) -> Ragged:
     """A random run of words from each chosen text. Short runs are common, as they are the hard cases."""
     available = texts.lengths[chosen]
     lengths = np.minimum(np.ceil(_LONGEST_SNIPPET ** random.random(len(chosen))).astype(np.int64), available)

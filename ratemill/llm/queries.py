@@ -112,3 +112,17 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return use_all_cores(read_table(spark, data_dir, "documents"))
+
+
+QUERIES = (
+    host_quality,
+    suffix_dedup,
+    benchmark_leaks,
+    sentence_pieces,
+    token_counts,
+    line_dedup,
+    near_duplicates,
+    byte_shards,
+    token_file_round_trip,
+    language_id,
+)

@@ -46,7 +46,8 @@ def test_wand_finds_what_exhaustive_scoring_finds(threshold):
 @pytest.mark.parametrize("rules", [LeakRules(), LeakRules(index_bytes=2500)], ids=["one index", "several"])
 def test_leaks_are_found_and_lookalikes_are_not(spark, rules):
     items = [(n, prose(n, 25), prose(100 + n, 2)) for n in range(20)]
-    items += [items[0], (20, prose(20, 300), prose(120, 40)), (21, None, None), (22, "Yes", "no"), (None, prose(23, 20), "")]
+    items += [items[0], (20, prose(20, 300), prose(120, 40))]
+    items += [(21, None, None), (22, "Yes", "no"), (None, prose(23, 20), "")]
 
     def amid(text):
         return f"{prose(500, 90)} {text} {prose(501, 200)}"

@@ -99,8 +99,8 @@ def test_token_files_hold_the_librarys_ids_in_document_order(spark, tmp_path):
     read = sorted(read_token_files(spark, path).collect(), key=lambda row: row.start)
     assert [row.doc_id for row in read] == [None, *sorted(row[0] for row in rows if row[0] is not None)]
     assert [row.start for row in read] == [0, *accumulate(row.n_tokens for row in read)][:-1]
-    expected = Counter((doc_id, *library.encode(text or "", add_special_tokens=False).ids, 2) for doc_id, text, _ in rows)
-    assert Counter((row.doc_id, *row.ids) for row in read) == expected
+    expected = [(doc_id, *library.encode(text or "", add_special_tokens=False).ids, 2) for doc_id, text, _ in rows]
+    assert Counter((row.doc_id, *row.ids) for row in read) == Counter(expected)
 
     # A block is taken out of each frame on purpose.
     damaged = spark.read.parquet(path).withColumn("blocks", F.slice("blocks", 2, 1000))

@@ -17,20 +17,6 @@ from tests.llm.corpus import counted, prose
 from tests.llm.test_minhash import edited, plain_groups
 from tests.llm.test_suffix_dedup import plain_removal
 
-ALL_QUERIES = [
-    queries.host_quality,
-    queries.suffix_dedup,
-    queries.benchmark_leaks,
-    queries.sentence_pieces,
-    queries.token_counts,
-    queries.line_dedup,
-    queries.near_duplicates,
-    queries.byte_shards,
-    queries.token_file_round_trip,
-    queries.language_id,
-    corpus_pipeline.run,
-]
-
 
 def rows_of(folder, table, *columns):
     return list(zip(*pq.read_table(f"{folder}/{table}.parquet", columns=list(columns)).to_pydict().values()))
@@ -82,7 +68,7 @@ def test_held_out_languages_of_the_sample(spark, sample_dir):
     assert sum(row.lang_pred == truth[row.doc_id] for row in held_out) >= 0.97 * len(held_out)
 
 
-@pytest.mark.parametrize("query", ALL_QUERIES, ids=lambda query: query.__name__)
+@pytest.mark.parametrize("query", [*queries.QUERIES, corpus_pipeline.run], ids=lambda query: query.__name__)
 def test_no_documents_give_no_rows(spark, small_dir, tmp_path, query):
     pq.write_table(pq.read_table(f"{small_dir}/documents.parquet").slice(0, 0), tmp_path / "documents.parquet")
     pq.write_table(pq.read_table(f"{small_dir}/benchmark.parquet"), tmp_path / "benchmark.parquet")

@@ -108,7 +108,8 @@ def test_a_table_comes_back_from_its_pieces(spark, unigram):
 
 
 def test_ids_of_no_piece_spell_nothing(spark, unigram):
-    rows = small_frame(spark, [(1, None), (2, [1, None, -5, 99_999, 2]), (3, [258])], "doc_id int, piece_ids array<int>")
+    ids = [(1, None), (2, [1, None, -5, 99_999, 2]), (3, [258])]
+    rows = small_frame(spark, ids, "doc_id int, piece_ids array<int>")
     assert dict(decode_pieces(rows, unigram).collect()) == {1: "", 2: "", 3: "�"}
 
 
