@@ -47,7 +47,8 @@ def currency_factors(rates: DataFrame, components: int = 3) -> DataFrame:
 
 def _complete_histories(market: DataFrame) -> DataFrame:
     """Each currency's `returns`, in date order, on the dates that no currency lacks."""
-    complete = market.groupBy("rate_date").count().where(F.col("count") == market.select("char_code").distinct().count())
+    currencies = market.select("char_code").distinct().count()
+    complete = market.groupBy("rate_date").count().where(F.col("count") == currencies)
     by_date = F.sort_array(F.collect_list(F.struct("rate_date", "market_return")))["market_return"]
     shared = market.join(broadcast_if_small(complete), "rate_date", "left_semi")
     return shared.groupBy("char_code").agg(by_date.alias("returns"))

@@ -77,7 +77,8 @@ class TouchedStretches:
     def select(self, rows: DataFrame) -> DataFrame:
         """Of rows derived from rates, those that are due or whose rate may have been removed."""
         dated = _with_char_code(rows).withColumn("month", month_start("rate_date"))
-        marked = dated.join(self.masks, [*SERIES, "month"], "left").join(self.changed, self.changed.columns[:-1], "left")
+        marked = dated.join(self.masks, [*SERIES, "month"], "left")
+        marked = marked.join(self.changed, self.changed.drop("changed").columns, "left")
         return marked.where(_has_day("due") | _has_day("changed")).select(*rows.columns)
 
 

@@ -34,7 +34,7 @@ def land_feed_archive(
 def land_feed_files(
     spark: SparkSession, data_dir: str, days: date | DateRange = ALL_DAYS, archive: str | None = None
 ) -> DataFrame:
-    """Land like `land_feed_archive`, and trace each quote to its fetch and position, with its further fields as JSON."""
+    """Land like `land_feed_archive`, and return each quote with its fetch, position and further fields."""
     raw_zone = _landed(spark, data_dir, days, archive)
     return raw_zone.drop("landed_at").withColumn("extra_fields", F.to_json("extra_fields"))
 

@@ -97,7 +97,7 @@ class Warehouse:
 
     @cached_property
     def outages(self) -> VersionedTable:
-        """Each source's spells of failed fetches. They are filed by their end, which is where a new failure joins on."""
+        """Each source's spells of failed fetches. They are filed by their end, where a new failure joins on."""
         layout = Layout(schemas.OUTAGES, ("source_id", "last_failed_at"), monthly_by="last_failed_at")
         return self.open(VersionedTable, "ops", "outages", layout)
 
