@@ -34,7 +34,8 @@ class Training:
 
     The sample takes each language's documents in the order of a hash: at most `documents_per_language`, and no further
     one once the language has its equal share of `sample_bytes`. Every fifth is held back for calibration. A prediction
-    is accepted from the lowest score on at which `accepted_accuracy` of the held-back snippets are right.
+    is accepted from the lowest score on at which `accepted_accuracy` of the held-back snippets are right, but never
+    below `min_score`.
     """
 
     documents_per_language: int = 1000
@@ -45,6 +46,7 @@ class Training:
     batch_size: int = 16
     learning_rate: float = 0.5
     accepted_accuracy: float = 0.99
+    min_score: float = 0.8
     seed: int = 0
 
 
@@ -140,7 +142,7 @@ class LanguageModel:
         accuracy = np.cumsum((chances.argmax(axis=1) == targets)[order]) / (rows + 1)
         accurate = np.flatnonzero(accuracy >= training.accepted_accuracy)
         lowest = chances[order[accurate[-1]]].max() if len(accurate) else 1.0
-        self.least_accepted_score = min(float(lowest), training.accepted_accuracy)
+        self.least_accepted_score = max(min(float(lowest), training.accepted_accuracy), training.min_score)
 
 
 def fit_language_model(labelled: DataFrame, training: Training = Training(), label: str = "lang") -> LanguageModel:
