@@ -1,6 +1,7 @@
 """Handling intermediate results: computing them once, sizing them for joins and spreading them over the cluster."""
 
 from collections.abc import Iterable
+from datetime import date
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -37,11 +38,11 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows.count()) else rows
 
 
-def broadcast_with_span(rows: DataFrame, day: str) -> tuple[DataFrame, DateRange]:
-    """Like `broadcast_if_small`, and the span of the date column `day`, by which the other side can be pruned."""
+def broadcast_with_days(rows: DataFrame, day: str) -> tuple[DataFrame, list[date]]:
+    """Like `broadcast_if_small`, and the sorted values of the date column `day`, by which to prune the other side."""
     rows = checkpointed(rows)
-    size, start, end = rows.agg(F.count("*"), F.min(day), F.max(day)).first()
-    return (F.broadcast(rows) if fits_broadcast(size) else rows), DateRange(start, end)
+    sizes = dict(rows.groupBy(day).count().collect())
+    return (F.broadcast(rows) if fits_broadcast(sum(sizes.values())) else rows), sorted(sizes)
 
 
 def small_frame(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Date ranges and calendar expressions. Nothing here depends on the session's time zone."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta
 from typing import Self
@@ -46,6 +47,12 @@ class DateRange:
 ALL_DAYS = DateRange()
 
 
+def is_one_of(column: str, days: Collection[date]) -> Column:
+    """A filter on literal dates, which prunes partitions. As one SQL text, hundreds of them are quick to build."""
+    listed = ", ".join(f"DATE '{day.isoformat()}'" for day in days)
+    return F.expr(f"{column} IN ({listed})") if days else F.lit(False)
+
+
 def utc_now() -> datetime:
     """The current time. Jobs read it once and pass it on as a literal, so that retried tasks write the same stamp."""
     return datetime.now(UTC)

@@ -1,6 +1,7 @@
 """Working out what a change to the rate table touches, so that only that part of a mart is computed again."""
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 from typing import Self
@@ -8,8 +9,8 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratemill.frames import broadcast_with_span, checkpointed, fits_broadcast
-from ratemill.functions.dates import DateRange, month_start, week_start
+from ratemill.frames import broadcast_with_days, checkpointed, fits_broadcast
+from ratemill.functions.dates import is_one_of, month_start, week_start
 from ratemill.schemas import SERIES
 
 CALENDAR_COLUMNS = "source_id bigint, char_code string, month date, days bigint"
@@ -20,14 +21,14 @@ class TouchedWeeks:
     """The weeks in which a source, or a single series, has changed rates."""
 
     weeks: DataFrame
-    days: DateRange
+    days: list[date]
 
     @classmethod
     def of(cls, changed: DataFrame, key: Sequence[str]) -> Self:
         """The weeks of the rows in `changed`, per `key`."""
         touched = changed.select(*key, week_start("rate_date").alias("week_start_date")).distinct()
-        weeks, mondays = broadcast_with_span(touched, "week_start_date")
-        return cls(weeks, DateRange(mondays.start, mondays.end and DateRange.week_of(mondays.end).end))
+        weeks, mondays = broadcast_with_days(touched, "week_start_date")
+        return cls(weeks, [monday + timedelta(weekday) for monday in mondays for weekday in range(7)])
 
     def select_bars(self, bars: DataFrame) -> DataFrame:
         """The rows whose `week_start_date` is that of a touched week."""
@@ -35,7 +36,7 @@ class TouchedWeeks:
 
     def select_rates(self, rates: DataFrame) -> DataFrame:
         """All rates of the touched weeks, changed or not."""
-        nearby = rates.where(self.days.covers("rate_date")).withColumn("week_start_date", week_start("rate_date"))
+        nearby = rates.where(is_one_of("rate_date", self.days)).withColumn("week_start_date", week_start("rate_date"))
         return self.select_bars(nearby).select(*rates.columns)
 
 
@@ -49,8 +50,7 @@ class TouchedStretches:
 
     changed: DataFrame
     masks: DataFrame
-    read_days: list[date]
-    days: DateRange
+    days: list[date]
 
     @classmethod
     def of(cls, changed: DataFrame, key: Sequence[str], calendar: DataFrame, reach: int) -> Self:
@@ -65,12 +65,11 @@ class TouchedStretches:
         masks = checkpointed(_needed_days(calendar.join(spells.select(*key, "first", "last"), list(key)), reach))
         spells, changed_days = _sized_with_days(spells.drop("first", "last"), "changed")
         masks, read_days = _sized_with_days(masks, "read")
-        span = DateRange(min(changed_days, default=None), max(changed_days + read_days, default=None))
-        return cls(spells, masks, read_days, span)
+        return cls(spells, masks, sorted({*changed_days, *read_days}))
 
     def with_context(self, rates: DataFrame) -> DataFrame:
         """The due rates and their context, marked by `is_due`."""
-        nearby = rates.where(F.col("rate_date").isin(self.read_days)).withColumn("month", month_start("rate_date"))
+        nearby = rates.where(is_one_of("rate_date", self.days)).withColumn("month", month_start("rate_date"))
         needed = nearby.join(self.masks, [*SERIES, "month"]).where(_has_day("read"))
         return needed.select(*rates.columns, _has_day("due").alias("is_due"))
 
@@ -89,10 +88,13 @@ def series_calendar(rates: DataFrame, other_days: DataFrame | None = None) -> Da
     return days.groupBy(*SERIES, "month").agg(F.bit_or("days").alias("days"))
 
 
-def without_days(calendar: DataFrame, days: DateRange) -> DataFrame:
-    """A calendar with a closed range of days taken out."""
-    outside = _days_before(F.lit(days.start)).bitwiseOR(F.bitwise_not(_days_before(F.date_add(F.lit(days.end), 1))))
-    return calendar.withColumn("days", F.col("days").bitwiseAND(outside)).where(F.col("days") != 0)
+def without_days(calendar: DataFrame, days: Iterable[date]) -> DataFrame:
+    """A calendar with some days taken out."""
+    masks = Counter()
+    for day in days:
+        masks[day.replace(day=1)] |= 1 << (day.day - 1)
+    kept = F.coalesce(*(F.when(F.col("month") == month, ~mask) for month, mask in masks.items()), F.lit(-1))
+    return calendar.withColumn("days", F.col("days").bitwiseAND(kept)).where(F.col("days") != 0)
 
 
 def _needed_days(months: DataFrame, reach: int) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratemill.frames import checkpointed, fits_broadcast
+from ratemill.functions.dates import is_one_of
 from ratemill.operators.quotes import currency_codes
 from ratemill.sources.warehouse import Warehouse
 
@@ -25,7 +26,7 @@ class Step:
     def select(self, rows: DataFrame, day: str) -> DataFrame:
         """The rows whose source and date column `day` belong to the step."""
         wanted = self.source_days.select("source_id", F.col("day").alias(day))
-        return rows.where(F.col(day).isin(self.days)).join(wanted, wanted.columns, "left_semi").select(*rows.columns)
+        return rows.where(is_one_of(day, self.days)).join(wanted, wanted.columns, "left_semi").select(*rows.columns)
 
 
 def work_off_days(

@@ -4,7 +4,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from ratemill.frames import date_span
+from ratemill.functions.dates import is_one_of
 from ratemill.operators.changes import CALENDAR_COLUMNS, series_calendar, without_days
 from ratemill.schemas import SERIES
 from ratemill.sources.paths import path_exists
@@ -32,10 +32,8 @@ class IndexedRates(Table):
     def _after_write(self, written: DataFrame) -> None:
         if not path_exists(self.spark, f"{self.location}_calendar") or not self._calendar.partitions():
             return
-        days = date_span(written, "rate_date")
-        if days.start:
-            first, last = days.start.replace(day=1).isoformat(), days.end.isoformat()
-            months = {month for month in self._calendar.partitions() if first <= month <= last}
-            others = without_days(self._calendar.read_partitions(months), days)
-            recounted = series_calendar(self.read().where(days.covers("rate_date")), others)
-            self._calendar.replace_partitions(months, recounted)
+        days = [day for (day,) in written.select("rate_date").distinct().collect()]
+        months = self._calendar.partitions() & {day.replace(day=1).isoformat() for day in days}
+        others = without_days(self._calendar.read_partitions(months), days)
+        recounted = series_calendar(self.read().where(is_one_of("rate_date", days)), others)
+        self._calendar.replace_partitions(months, recounted)

@@ -1,14 +1,14 @@
 """Tables that are updated by appending, so that a change costs as much as its own rows, however old they are."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from ratemill.functions.dates import ALL_DAYS, DateRange, utc_now
+from ratemill.functions.dates import ALL_DAYS, DateRange, is_one_of, utc_now
 from ratemill.operators.versions import VERSION_ORDER, compact_versions, latest_version
 from ratemill.session import write_settings
 from ratemill.sources.paths import any_file_in, discard_own_folder, make_folder, names_in
@@ -19,6 +19,9 @@ VERSION_COLUMNS = "version timestamp, insert_id bigint, withdrawn boolean, rows_
 # Marks in a compacted copy: all its months are written, and the table's own folders have been refilled from it.
 _COMPLETE, _FINISHED = "_COMPLETE", "_FINISHED"
 
+# A range of days, or single days that each stand for their month.
+Days = DateRange | Collection[date]
+
 
 class VersionedTable(Table):
     """A table in monthly folders in which, for each key, the row with the newest version counts.
@@ -27,7 +30,7 @@ class VersionedTable(Table):
     `rows_dropped` records how many rows of the key the last compaction removed. One write must not hold a key twice.
     """
 
-    def history(self, days: DateRange = ALL_DAYS) -> DataFrame:
+    def history(self, days: Days = ALL_DAYS) -> DataFrame:
         """Every stored version of the rows dated within `days`. Right after a rebuild there is one per key."""
         return self._stored_within(days).drop(MONTH)
 
@@ -63,13 +66,13 @@ class VersionedTable(Table):
         self._finish_compaction()
         self.append(history.withColumns({"withdrawn": F.lit(False), "rows_dropped": F.lit(None)}))
 
-    def upsert(self, rows: DataFrame, days: DateRange = ALL_DAYS) -> datetime:
+    def upsert(self, rows: DataFrame, days: Days = ALL_DAYS) -> datetime:
         """Append rows under a new version, which is returned. If their `days` are known, no other month is opened."""
         version = self._begin_write(days)
         self.append(_stamped(rows, version, withdrawn=F.lit(False)))
         return version
 
-    def sync(self, rows: DataFrame, days: DateRange, in_scope: Callable[[DataFrame], DataFrame]) -> datetime:
+    def sync(self, rows: DataFrame, days: Days, in_scope: Callable[[DataFrame], DataFrame]) -> datetime:
         """Make a part of the table equal `rows`, writing only what differs and withdrawing keys that are gone.
 
         The part is what `in_scope` selects, by key columns, from the stored rows dated within `days`.
@@ -160,7 +163,9 @@ class VersionedTable(Table):
     def _stored_columns(self) -> str:
         return f"{self.layout.columns}, {VERSION_COLUMNS}, {MONTH} date"
 
-    def _stored_within(self, days: DateRange) -> DataFrame:
+    def _stored_within(self, days: Days) -> DataFrame:
+        if not isinstance(days, DateRange):
+            return self._stored().where(is_one_of(MONTH, {day.replace(day=1) for day in days}))
         months = DateRange(days.start and days.start.replace(day=1), days.end)
         return self._stored().where(months.covers(MONTH) & days.covers(self.layout.monthly_by))
 
@@ -173,7 +178,7 @@ class VersionedTable(Table):
     def _live(self, newest: DataFrame) -> DataFrame:
         return newest.where(~F.col("withdrawn")).select(*self.schema.names)
 
-    def _begin_write(self, days: DateRange = ALL_DAYS) -> datetime:
+    def _begin_write(self, days: Days = ALL_DAYS) -> datetime:
         """Returns the new version: the current time, or the second after a stored one that lies ahead of the clock."""
         self._finish_compaction()
         now = utc_now()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratemill.frames import broadcast_with_span, checkpointed
+from ratemill.frames import broadcast_with_days, checkpointed
 from ratemill.functions.dates import week_start
 from ratemill.functions.returns import TRUNCATED
 from ratemill.operators.bars import weekly_rates
@@ -29,7 +29,7 @@ def update_weekly_bars(warehouse: Warehouse, rates: DataFrame) -> None:
 
     def recompute(batch: DataFrame, _: int) -> None:
         store_prices(prices, batch)
-        touched, mondays = broadcast_with_span(batch.select(*SERIES, "week").distinct(), "week")
+        touched, mondays = broadcast_with_days(batch.select(*SERIES, "week").distinct(), "week")
         warehouse.weekly.upsert(weekly_rates(prices.matching(touched)), mondays)
 
     run_available(warehouse, "weekly_bars", rates.withColumn("week", week_start("rate_date")), recompute)

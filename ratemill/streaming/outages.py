@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratemill.frames import broadcast_if_small, broadcast_with_span
+from ratemill.frames import broadcast_if_small, broadcast_with_days
 from ratemill.functions.dates import DateRange, utc_date
 from ratemill.functions.rolling import SeriesColumns
 from ratemill.operators.series import with_run_number
@@ -27,11 +27,11 @@ def update_outages(warehouse: Warehouse, fetches: DataFrame) -> None:
     journal = Journal(warehouse, "failure_slots", f"{OUTAGES}, slot bigint, day date", dated_by="day")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        arrived, days = broadcast_with_span(journal.record(_with_day(_merged(batch, "slot")), batch_id), "day")
-        if days.start is None:
+        arrived, days = broadcast_with_days(journal.record(_with_day(_merged(batch, "slot")), batch_id), "day")
+        if not days:
             return
         # Two days cover the pause before a failure in any time zone.
-        recent = DateRange(start=days.start - timedelta(2))
+        recent = DateRange(start=days[0] - timedelta(2))
         adjoining = broadcast_if_small(_adjoining(warehouse.outages.read(recent), arrived))
         slots = _with_slots(adjoining, 0).select("source_id", "slot").union(arrived.select("source_id", "slot"))
 
