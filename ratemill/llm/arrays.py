@@ -20,6 +20,11 @@ class Ragged:
         """Cut `values` into rows of the given lengths."""
         return cls(values, np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)]))
 
+    @classmethod
+    def from_matrix(cls, matrix: np.ndarray) -> "Ragged":
+        """The rows of a matrix."""
+        return cls(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
+
     @classmethod
     def from_bytes(cls, rows: Sequence[bytes], dtype: type = np.uint8) -> "Ragged":
         """Read each byte string as a row of `dtype`."""
@@ -56,6 +61,11 @@ class Ragged:
         """How many values each row has."""
         return np.diff(self.offsets)
 
+    @property
+    def nbytes(self) -> int:
+        """The memory that the rows take."""
+        return self.values.nbytes + self.offsets.nbytes
+
     def owners(self) -> np.ndarray:
         """The row of each value."""
         return np.repeat(np.arange(len(self)), self.lengths)
@@ -93,10 +103,10 @@ class Ragged:
         """The rows as an Arrow list column."""
         return pa.ListArray.from_arrays(pa.array(self.offsets, pa.int32()), self.values)
 
-    def to_binary(self) -> pa.Array:
-        """Each row's bytes as an Arrow binary column."""
-        offsets = pa.array(self.offsets * self.values.itemsize, pa.int32()).buffers()[1]
-        return pa.Array.from_buffers(pa.binary(), len(self), [None, offsets, pa.py_buffer(self.values)])
+    def to_binary(self, kind: pa.DataType = pa.large_binary()) -> pa.Array:
+        """Each row's bytes as an Arrow column of large binaries or large strings."""
+        offsets = self.offsets if self.values.itemsize == 1 else self.offsets * self.values.itemsize
+        return pa.Array.from_buffers(kind, len(self), [None, pa.py_buffer(offsets), pa.py_buffer(self.values)])
 
     def to_bytes(self) -> list[bytes]:
         """Each row's bytes."""

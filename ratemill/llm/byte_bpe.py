@@ -1,8 +1,8 @@
 """Encoding many texts with a tokenizer of the `tokenizers` library, which sees a frequent word only once."""
 
 import json
-import re
 import string
+from array import array
 from itertools import pairwise
 from pathlib import Path
 
@@ -13,11 +13,14 @@ from ratemill.llm.arrays import Ragged
 from ratemill.llm.words import WHITESPACE, WordMemo, cut_words, is_one_of
 
 _LETTERS, _PUNCTUATION = string.ascii_letters.encode(), string.punctuation.encode()
-# Latin and Cyrillic letters, after at most one space.
-_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏЀ-ҁ]+")
+# The first bytes in UTF-8 of accented Latin and of Cyrillic letters. The signs × and ÷ are the only others with them.
+_LETTER_LEADS = bytes([*range(0xC3, 0xC9), 0xD0, 0xD1])
 # In a byte-level vocabulary a visible Latin-1 byte stands for itself, and the others count up from U+0100.
 _IS_HIDDEN = np.array([byte == ord(" ") or not chr(byte).isprintable() for byte in range(256)])
 _BYTE_SPELLINGS = np.where(_IS_HIDDEN, 255 + np.cumsum(_IS_HIDDEN), np.arange(256)).astype("<u2")
+# UTF-8 never holds this byte, so no merge that was learned from text reaches across it.
+_BARRIER = 0xFF
+_WORDS_PER_CALL = 32
 
 
 class ByteBpe:
@@ -33,6 +36,8 @@ class ByteBpe:
         splits_plainly = splitter.get("use_regex", True) and not splitter.get("add_prefix_space")
         if splitter.get("type") != "ByteLevel" or not splits_plainly or definition["normalizer"]:
             raise ValueError("Only byte-level tokenizers with the standard split and no normaliser are supported.")
+        if [token for token in definition["model"]["vocab"] if chr(_BARRIER) in token] != [chr(_BARRIER)]:
+            raise ValueError("The tokenizer must know all bytes, and have been trained on UTF-8.")
         added = [] if special_as_text else definition["added_tokens"]
         untrimmed = definition | {"added_tokens": added, "truncation": None, "padding": None}
         self._tokenizer = Tokenizer.from_str(json.dumps(untrimmed))
@@ -50,31 +55,47 @@ class ByteBpe:
         return words.expand(self._memo.rows(words.distinct, self._encode_words))
 
     def _encode_words(self, words: Ragged) -> Ragged:
-        """The library's split costs more than its merges, and is skipped for words that it would leave whole."""
-        merge = self._tokenizer.model.tokenize
-        spelled = _BYTE_SPELLINGS[words.values].tobytes().decode("utf-16-le")
-        ids, offsets = [], [0]
-        for word, (start, end) in zip(map(bytes.decode, words.to_bytes()), pairwise(words.offsets.tolist())):
-            if _PLAIN_WORD.fullmatch(word):
-                ids += [token.id for token in merge(spelled[start:end])]
-            else:
-                ids += self._tokenizer.encode(word, add_special_tokens=False).ids
-            offsets.append(len(ids))
-        return Ragged(np.array(ids, np.int32), np.array(offsets))
+        """Letters after at most one space skip the library's costly split, which would leave them whole."""
+        is_plain = words.where(~_in_letter(words)).lengths == (words.values[words.starts] == ord(" "))
+        plain, others = np.flatnonzero(is_plain), np.flatnonzero(~is_plain)
+        ids = self._merge(words.take(plain)).followed_by(self._split_and_merge(words.take(others)))
+        return ids.take(np.append(plain, others).argsort(kind="stable"))
+
+    def _split_and_merge(self, words: Ragged) -> Ragged:
+        encodings = (self._tokenizer.encode(word.decode(), add_special_tokens=False) for word in words.to_bytes())
+        return Ragged.from_bytes([array("i", encoding.ids).tobytes() for encoding in encodings], np.int32)
+
+    def _merge(self, words: Ragged) -> Ragged:
+        """Apply the merges alone. Each word ends in the barrier, so that one call to the library takes many."""
+        merger, ids = Tokenizer(self._tokenizer.model), array("i")
+        ended = Ragged.from_lengths(np.insert(words.values, words.offsets[1:], _BARRIER), words.lengths + 1)
+        spelled = _BYTE_SPELLINGS[ended.values].tobytes().decode("utf-16-le")
+        for start, end in pairwise([*ended.starts[::_WORDS_PER_CALL].tolist(), len(spelled)]):
+            ids.fromlist(merger.encode_batch_fast([spelled[start:end]])[0].ids)
+        ids = np.array(ids, np.int32)
+        is_barrier = ids == merger.token_to_id(chr(_BARRIER))
+        return Ragged(ids, np.append(0, np.flatnonzero(is_barrier) + 1)).where(~is_barrier)
+
+
+def _in_letter(texts: Ragged) -> np.ndarray:
+    """Whether each byte belongs to a common Latin or Cyrillic letter."""
+    data = texts.values
+    leads = is_one_of(texts, _LETTER_LEADS)[:-1] & ((data[:-1] != 0xC3) | ((data[1:] & 0x1F) != 0x17))
+    letter = is_one_of(texts, _LETTERS).copy()
+    letter[:-1] |= leads
+    letter[1:] |= leads
+    return letter
 
 
 def _sure_cuts(texts: Ragged) -> np.ndarray:
     """Places where the standard split always cuts, and where cutting beforehand changes none of its other cuts."""
-    letter, punctuation = is_one_of(texts, _LETTERS).copy(), is_one_of(texts, _PUNCTUATION)
-    blank, visible = is_one_of(texts, WHITESPACE), (texts.values > 0x20) & (texts.values < 0x7F)
-    # All characters that begin with this byte are accented letters, but for the signs of multiplication and division.
-    letter[1:] |= (texts.values[:-1] == 0xC3) & ((texts.values[1:] & 0x1F) != 0x17)
-    ends_visible = visible | letter
+    letter, punctuation, blank = _in_letter(texts), is_one_of(texts, _PUNCTUATION), is_one_of(texts, WHITESPACE)
+    visible = letter | ((texts.values > 0x20) & (texts.values < 0x7F))
     continues = np.ones(len(blank), bool)
     continues[texts.starts[texts.lengths > 0]] = False
 
     opens = np.zeros(len(blank), bool)
-    opens[1:] = (ends_visible[:-1] & blank[1:]) | (letter[:-1] & punctuation[1:])
+    opens[1:] = (visible[:-1] & blank[1:]) | (letter[:-1] & punctuation[1:])
     opens[:-1] |= (texts.values[:-1] == ord(" ")) & visible[1:] & continues[1:]
-    opens[2:] |= ends_visible[:-2] & (texts.values[1:-1] == ord("\n")) & visible[2:]
+    opens[2:] |= visible[:-2] & (texts.values[1:-1] == ord("\n")) & visible[2:]
     return opens

@@ -73,7 +73,7 @@ class LanguageModel:
     def predict(self, texts: Ragged) -> Columns:
         """The likeliest language of each text, its calibrated probability, and whether that is too low to accept."""
         languages, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
-        lettered = pc.match_substring_regex(texts.to_binary().view(pa.string()), r"\pL").to_numpy(zero_copy_only=False)
+        lettered = pc.match_substring_regex(texts.to_binary(pa.large_string()), r"\pL").to_numpy(zero_copy_only=False)
         if len(self.languages):
             words = split_terms(texts)
             chances = self._chances(self._logits(words), words.numbers.lengths)[lettered]

@@ -19,7 +19,7 @@ from ratemill.llm.arrays import Ragged, changes, ranges, renumbered, scrambled
 from ratemill.llm.documents import join_stored, stored, without_keys
 from ratemill.llm.linking import PairTest, spanning_links
 from ratemill.llm.tasks import Columns, map_column
-from ratemill.llm.words import split_words
+from ratemill.llm.words import split_words, word_hashes
 from ratemill.operators.components import connected_components
 
 # In a block of texts, a text weighs one row for each started stretch of this many bytes.
@@ -54,7 +54,7 @@ class MinHash:
     def shingle_sets(self, texts: Ragged) -> Ragged:
         """The sorted, distinct 64-bit hashes of each text's shingles. A text with too few words is one shingle."""
         words = split_words(texts.with_values(np.frombuffer(texts.values.tobytes().lower(), np.uint8)))
-        hashed = words.spread(np.fromiter(map(xxhash.xxh3_64_intdigest, words.distinct.to_bytes()), np.uint64))
+        hashed = words.spread(word_hashes(words.distinct))
         padding = np.where(hashed.lengths > 0, np.maximum(self.shingle_words - hashed.lengths, 0), 0)
         values = np.insert(hashed.values, np.repeat(hashed.offsets[1:], padding), 0)
         padded = Ragged.from_lengths(values, hashed.lengths + padding)
@@ -104,7 +104,8 @@ class MinHash:
         placed = scrambled(minima + np.arange(self.hashes, dtype=np.uint64))
         keys = placed.reshape(len(sets), self.bands, -1).sum(axis=2).view(np.int64)
         digests = pa.array([xxhash.xxh3_128_digest(row) for row in sets], pa.binary())
-        return sets.lengths, digests, _rows_of(keys).to_lists(), _rows_of(self.pack(minima)).to_binary()
+        signatures = Ragged.from_matrix(self.pack(minima))
+        return sets.lengths, digests, Ragged.from_matrix(keys).to_lists(), signatures.to_binary()
 
     def estimated_test(self, signatures: Ragged, _tiles: np.ndarray) -> PairTest:
         """A test of whether two signatures may stem from sets that reach the threshold."""
@@ -114,7 +115,7 @@ class MinHash:
     def exact_test(self, texts: Ragged, tiles: np.ndarray) -> PairTest:
         """A test of whether two texts reach the threshold. The estimate spares it the pairs that are far below."""
         sets = self.shingle_sets(texts)
-        promising = self.estimated_test(_rows_of(self.pack(self.minima(sets))), tiles)
+        promising = self.estimated_test(Ragged.from_matrix(self.pack(self.minima(sets))), tiles)
         # Each tile gets shingle numbers of its own, so that one table can mark the shingles of all tiles' pivots.
         sets = sets.with_values(renumbered(sets.values ^ np.repeat(scrambled(tiles), sets.lengths)))
         sizes, in_pivot = sets.lengths, np.zeros(len(sets.values), bool)
@@ -180,7 +181,3 @@ def _confirmed_links(texts: DataFrame, suspects: DataFrame, minhash: MinHash) ->
     members = suspects.withColumn("weight", F.ceil(F.octet_length("text") / _BYTES_PER_ROW))
     payloads = suspects.select("node", F.col("text").alias("payload"))
     return spanning_links(members, payloads, minhash.exact_test, minhash.block_rows)
-
-
-def _rows_of(matrix: np.ndarray) -> Ragged:
-    return Ragged(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])

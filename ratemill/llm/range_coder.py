@@ -9,6 +9,7 @@ A block is its number of ids (2 bytes) and their CRC-32 (4 bytes), both little-e
 
 import struct
 import zlib
+from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -18,22 +19,23 @@ from ratemill.llm.arrays import Ragged, changes, run_offsets
 _POSITION_BITS = 12
 BLOCK_IDS = 1 << _POSITION_BITS
 MAX_VOCABULARY = 1 << 18
-# How many blocks are coded in step. A decoder takes many more array operations per step, so it spreads them wider.
-ENCODER_LANES, DECODER_LANES = 1000, 2000
-_MODELLED_LANES = 32
+# This many blocks are coded in step, and their models are updated in groups that fit the CPU's cache.
+LANES, _MODELLED_LANES = 1792, 32
 
 _HEADER = "<HI"
 _HEADER_BYTES = struct.calcsize(_HEADER)
 # The model's counts, predictions and weights are updated at these positions, most often while it knows least.
 _EPOCHS = (0, 16, 64, 256, 512, 1024, 2048, BLOCK_IDS)
 _SLOTS = 4096
+# Constants of the inner loops are arrays, since converting a Python number costs as much as a small array operation.
+_SLOT_STRIDE, _SLOT_MIXER, _SLOT_MASK = (np.array(n * _MODELLED_LANES, np.int32) for n in (1, 1531, _SLOTS - 1))
 # A cell is packed into 63 bits: its id, its start and its size.
-_ID_SHIFT, _SIZE_BITS = 45, 22
-_START_MASK, _SIZE_MASK = (1 << (_ID_SHIFT - _SIZE_BITS)) - 1, (1 << _SIZE_BITS) - 1
+_ID_SHIFT, _SIZE_BITS = np.array(45), np.array(22)
+_START_MASK, _SIZE_MASK = (np.array((1 << bits) - 1, np.int32) for bits in (_ID_SHIFT - _SIZE_BITS, _SIZE_BITS))
 # With these limits the total mass stays below 2 ** 24, so that one digit per id restores the coder's range.
 _MAX_SEEN_MASS, _MAX_WEIGHT = 1 << 20, 7 << 20
-_DIGIT_BITS, _LOW_BITS = 24, 32
-_DIGIT_MASK = (1 << _DIGIT_BITS) - 1
+_DIGIT_BITS, _LOW_BITS, _SIGN_BIT = np.array(24), np.array(32), np.array(63)
+_DIGIT_MASK, _LEAST_WIDTH = int(1 << _DIGIT_BITS) - 1, np.array(1 << _LOW_BITS)
 
 
 class DamagedBlockError(ValueError):
@@ -62,11 +64,13 @@ class _Mixture:
         self._unseen_bits = max(16 - (vocabulary - 1).bit_length(), 0)
         ids = np.arange(vocabulary)
         self._unseen_cells = _packed(ids, ids << self._unseen_bits, 1 << self._unseen_bits)
-        self._unseen_mass = vocabulary << self._unseen_bits
+        self._unseen_mass = np.array(vocabulary << self._unseen_bits, np.int32)
         # For each order, lane and hashed context, the rank among the lane's sorted ids of the one that followed last.
-        self._followers = np.zeros((2, lanes * _SLOTS), np.int16)
-        self._tables, self._situations = self._lanes * _SLOTS, self._lanes.astype(np.intp) * 4
-        self._mass_per_id = np.ones_like(self._lanes)
+        # The tables of a group of lanes are interleaved, so that they share the cache line of a frequent context.
+        group, place = np.divmod(self._lanes, _MODELLED_LANES)
+        self._followers = np.zeros((2, (group.max() + 1) * _MODELLED_LANES * _SLOTS), np.int16)
+        self._tables, self._situations = group * _MODELLED_LANES * _SLOTS + place, self._lanes.astype(np.intp) * 4
+        self._mass_per_id, self._zeros = np.ones_like(self._lanes), np.zeros_like(self._lanes)
         self._tallies = np.zeros(lanes * 16, np.int64)
         self._outcomes: list[np.ndarray] = []
 
@@ -112,11 +116,11 @@ class _Mixture:
         """The cells of the ids that own a point of the mixture: take away the widening below it, then look it up."""
         first_is_lower = self._first <= self._second
         into_first = point - self._first - self._second_weight * ~first_is_lower
-        point = point - np.minimum(np.maximum(into_first, 0), self._first_weight)
-        point -= np.minimum(np.maximum(point - self._second, 0), self._second_weight)
+        point = point - np.minimum(np.maximum(into_first, self._zeros), self._first_weight)
+        point -= np.minimum(np.maximum(point - self._second, self._zeros), self._second_weight)
         beyond = point - self._unseen_mass
-        cells = np.where(beyond < 0, point >> self._unseen_bits, self._first_cells + beyond // self._mass_per_id)
-        return self._cells.take(cells, mode="clip")
+        counted = self._first_cells + beyond // self._mass_per_id
+        return self._cells.take(np.where(beyond < self._zeros, point >> self._unseen_bits, counted), mode="clip")
 
     def interval(self, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The start and size in the mixture of the ids with these cells. Notes which predictions were right."""
@@ -147,15 +151,19 @@ class _Mixture:
         return ranks.astype(np.int16)[run]
 
     def _weigh_predictions(self) -> None:
-        while self._outcomes:
-            np.add.at(self._tallies, (self._lanes * 16 + self._outcomes.pop()).ravel(), 1)
+        if self._outcomes:
+            kinds = self._situations * 4 + np.array(self._outcomes)
+            self._tallies += np.bincount(kinds.ravel(), minlength=len(self._tallies))
+            self._outcomes = []
         neither, only_first, only_second, both = self._tallies.reshape(-1, 4, 4).transpose(2, 0, 1)
         weights = self._cell_mass * np.stack([only_first, only_second + both]) // (neither + 2)
         self._weights = np.minimum(weights, _MAX_WEIGHT).astype(np.int32).reshape(2, -1)
 
 
 def _slots(tables: np.ndarray, before_last: np.ndarray, last: np.ndarray) -> list[np.ndarray]:
-    return [(tables + (context & (_SLOTS - 1))).astype(np.intp) for context in (last, before_last * 1531 + last)]
+    short = last * _SLOT_STRIDE
+    long = before_last * _SLOT_MIXER + short
+    return [(tables + (context & _SLOT_MASK)).astype(np.intp) for context in (short, long)]
 
 
 def _packed(ids: np.ndarray, starts: np.ndarray, sizes: np.ndarray | int) -> np.ndarray:
@@ -173,7 +181,7 @@ def encode_blocks(blocks: Ragged, vocabulary: int) -> list[bytes]:
         raise ValueError(f"A block holds 1 to {BLOCK_IDS} ids of a vocabulary of at most {MAX_VOCABULARY}.")
     if blocks.values.min(initial=0) < 0 or blocks.values.max(initial=0) >= vocabulary:
         raise ValueError("An id lies outside the vocabulary.")
-    shares = _even_shares(len(blocks), ENCODER_LANES)
+    shares = _even_shares(len(blocks), LANES)
     digits = [own for lanes in shares for own in _encode_lanes(blocks[lanes], vocabulary)]
     return [struct.pack(_HEADER, len(ids), checksum(ids)) + own for ids, own in zip(blocks, digits, strict=True)]
 
@@ -188,7 +196,7 @@ def decode_blocks(blocks: list[bytes], vocabulary: int) -> Ragged:
         raise DamagedBlockError("A block claims an impossible length.")
 
     decoded = Ragged.from_lengths(np.empty(lengths.sum(), np.int32), lengths)
-    for lanes in _even_shares(len(blocks), DECODER_LANES):
+    for lanes in _even_shares(len(blocks), LANES):
         digits = Ragged.from_bytes([block[_HEADER_BYTES:] for block in blocks[lanes]])
         ids = _decode_lanes(digits, int(lengths[lanes].max()), vocabulary)
         for some in _even_shares(len(ids), _MODELLED_LANES):
@@ -208,50 +216,51 @@ def _epochs(steps: int) -> list[tuple[int, int]]:
     return [(start, min(end, steps)) for start, end in pairwise(_EPOCHS) if start < steps]
 
 
-def _intervals(ids: np.ndarray, vocabulary: int) -> np.ndarray:
-    """For each position, every lane's total mass and its id's start and size. A few lanes at a time fit the cache."""
-    lanes, steps = len(ids), ids.shape[1] - 2
-    intervals = np.empty((steps, 3, lanes), np.int32)
-    for some in _even_shares(lanes, _MODELLED_LANES):
-        own, model = ids[some], _Mixture(some.stop - some.start, vocabulary)
+def _intervals(blocks: Ragged, vocabulary: int) -> np.ndarray:
+    """For each position, every lane's total mass and its id's start and size.
+
+    Lanes are filled up with certain events, which add no digit, until three positions after the longest has ended.
+    """
+    steps = int(blocks.lengths.max())
+    intervals = np.empty((steps + 3, 3, len(blocks)), np.int32)
+    for some in _even_shares(len(blocks), _MODELLED_LANES):
+        ids, model = np.zeros((len(blocks[some]), steps + 2), np.int32), _Mixture(len(blocks[some]), vocabulary)
+        for row, own in zip(ids, blocks[some]):
+            row[2 : 2 + len(own)] = own
         for first, end in _epochs(steps):
-            model.learn(own[:, : first + 2])
+            model.learn(ids[:, : first + 2])
             total, start, size = intervals[first:end, :, some].transpose(1, 2, 0)
-            total[:] = model.predict(own[:, first:end], own[:, first + 1 : end + 1])
-            start[:], size[:] = model.interval(model.cells_of(own[:, first + 2 : end + 2]))
-    return intervals
-
-
-def _encode_lanes(blocks: Ragged, vocabulary: int) -> list[bytes]:
-    """A lane that has ended codes a certain event until the longest ends, which adds no digit."""
-    steps, lanes = int(blocks.lengths.max()), len(blocks)
-    ids = np.zeros((lanes, steps + 2), np.int32)
-    ids[:, 2:][np.arange(steps) < blocks.lengths[:, None]] = blocks.values
-    intervals = _intervals(ids, vocabulary)
+            total[:] = model.predict(ids[:, first:end], ids[:, first + 1 : end + 1])
+            start[:], size[:] = model.interval(model.cells_of(ids[:, first + 2 : end + 2]))
     for lane, length in enumerate(blocks.lengths):
         intervals[length:, :, lane] = 1, 0, 1
+    return intervals
+
 
-    low, width = np.zeros(lanes, np.int64), np.full(lanes, 1 << (_DIGIT_BITS + _LOW_BITS))
-    digits, is_output = np.empty((steps + 3, lanes), np.int32), np.ones((steps + 3, lanes), bool)
-    for position, interval in enumerate(intervals):
+def _encode_lanes(blocks: Ragged, vocabulary: int) -> Iterator[bytes]:
+    intervals = _intervals(blocks, vocabulary)
+    # A position's digit takes the place of its total mass, which is not needed again.
+    digits, is_output = intervals[:, 0], np.ones((len(intervals), len(blocks)), bool)
+    low, width = np.zeros(len(blocks), np.int64), np.full(len(blocks), _LEAST_WIDTH << _DIGIT_BITS)
+    for position, interval in enumerate(intervals[:-3]):
         total, start, size = interval.astype(np.int64)
         width //= total
         low += width * start
         width *= size
-        narrow = -np.less(width, 1 << _LOW_BITS, out=is_output[position]).astype(np.int64)
+        narrow = -np.less(width, _LEAST_WIDTH, out=is_output[position]).astype(np.int64)
         digits[position] = top = (low >> _LOW_BITS) & narrow
         shift = narrow & _DIGIT_BITS
         low, width = (low - (top << _LOW_BITS)) << shift, width << shift
-    digits[steps:] = low >> _LOW_BITS, (low >> 8) & _DIGIT_MASK, (low & 0xFF) << 16
+    digits[-3:] = low >> _LOW_BITS, (low >> 8) & _DIGIT_MASK, (low & 0xFF) << 16
 
-    places = np.flatnonzero(is_output.T)
-    data = _carried(digits.T.ravel()[places]).astype(">u4").view("V1, V3")["f1"].copy().tobytes()
-    return [data[start:end] for start, end in pairwise(3 * np.searchsorted(places, np.arange(lanes + 1) * (steps + 3)))]
+    for some in _even_shares(len(blocks), _MODELLED_LANES):
+        output = Ragged.from_matrix(digits[:, some].copy().T).where(is_output[:, some].copy().T.ravel())
+        yield from output.with_values(_carried(output.values).astype(">u4").view("V1, V3")["f1"].copy()).to_bytes()
 
 
 def _carried(digits: np.ndarray) -> np.ndarray:
     """Pass each digit's overflow on to the one before it. A lane's code is below 1, so none leaves its lane."""
-    while (carries := digits >> _DIGIT_BITS).any():
+    while (carries := digits >> int(_DIGIT_BITS)).any():
         digits &= _DIGIT_MASK
         digits[:-1] += carries[1:]
     return digits
@@ -260,11 +269,12 @@ def _carried(digits: np.ndarray) -> np.ndarray:
 def _decode_lanes(data: Ragged, steps: int, vocabulary: int) -> np.ndarray:
     """A lane that has ended, or is damaged, decodes noise without leaving any array."""
     # The coder's window is 7 bytes wide, so the digits that enter it begin one byte into those that were written.
-    triples = np.append(data.values[1:], np.uint8(0)).reshape(-1, 3).T.astype(np.int32)
-    digits, cursors = (triples[0] << 16) | (triples[1] << 8) | triples[2], data.starts[:, None] // 3 + 2
+    digits = np.zeros(len(data.values) // 3, ">i4")
+    digits.view("V1, V3")["f1"] = np.append(data.values[1:], np.uint8(0)).view("V3")
+    digits, cursors = digits.astype(np.int32), data.starts[:, None] // 3 + 2
     code = data.values[data.starts[:, None]].astype(np.int64)
     code = (((code << _DIGIT_BITS) | digits[cursors - 2]) << _DIGIT_BITS) | digits[cursors - 1]
-    width = np.full_like(code, 1 << (_DIGIT_BITS + _LOW_BITS))
+    width = np.full_like(code, _LEAST_WIDTH << _DIGIT_BITS)
 
     model = _Mixture(len(data), vocabulary)
     ids = np.zeros((steps + 2, len(data), 1), np.int32)
@@ -277,7 +287,7 @@ def _decode_lanes(data: Ragged, steps: int, vocabulary: int) -> np.ndarray:
             start, size = model.interval(cells)
             code -= width * start
             width *= size
-            narrow = (width - (1 << _LOW_BITS)) >> 63
+            narrow = (width - _LEAST_WIDTH) >> _SIGN_BIT
             shift = narrow & _DIGIT_BITS
             code, width = (code << shift) | (digits.take(cursors, mode="clip") & narrow), width << shift
             cursors -= narrow

@@ -17,15 +17,7 @@ from pyspark.sql import functions as F
 from ratemill.frames import broadcast_if_small
 from ratemill.llm.arrays import Ragged, portions, ranges
 from ratemill.llm.byte_bpe import ByteBpe
-from ratemill.llm.range_coder import (
-    BLOCK_IDS,
-    DECODER_LANES,
-    ENCODER_LANES,
-    DamagedBlockError,
-    checksum,
-    decode_blocks,
-    encode_blocks,
-)
+from ratemill.llm.range_coder import BLOCK_IDS, LANES, DamagedBlockError, checksum, decode_blocks, encode_blocks
 from ratemill.llm.tasks import share
 
 # `first` is the number of ids that precede the frame in its part, and `size` the number in it.
@@ -34,7 +26,7 @@ FRAMES = (
 )
 FRAME_IDS = 64 * BLOCK_IDS
 # Slightly fewer than the coder takes in step, as each frame ends in a block that is not full.
-_IDS_AT_ONCE = ENCODER_LANES * BLOCK_IDS * 31 // 32
+_IDS_AT_ONCE = LANES * BLOCK_IDS * 31 // 32
 _TEXT_PORTION = 1 << 22
 _FILE_OPTIONS = {
     "compression": "none",
@@ -124,7 +116,7 @@ def _frames(doc_ids: pa.Array, ids: Ragged, written: int, vocabulary: int) -> pa
 
 def _read_frames(batches: Iterator[pa.RecordBatch], with_ids: bool) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for rows in portions(batch["blocks"].offsets.to_numpy(), DECODER_LANES):
+        for rows in portions(batch["blocks"].offsets.to_numpy(), LANES):
             frames = batch[rows]
             blocks = decode_blocks(frames["blocks"].flatten().to_pylist(), frames["vocabulary"][0].as_py())
             lengths = Ragged.from_arrow(frames["lengths"])

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 from ratemill.llm.arrays import Ragged, run_offsets
 
@@ -55,12 +56,17 @@ def cut_words(texts: Ragged, opens: np.ndarray) -> Words:
 
 def split_terms(texts: Ragged) -> Words:
     """The runs of letters, digits and combining marks of any script, in lower case. The texts must be valid UTF-8."""
-    folded = pc.replace_substring(pc.utf8_lower(texts.to_binary().view(pa.string())), "ß", "ss")
+    folded = pc.replace_substring(pc.utf8_lower(texts.to_binary(pa.large_string())), "ß", "ss")
     spaced = pc.replace_substring_regex(folded, r"[^\x00-\x7F\pL\pN\pM]", " ")
     kept = (string.ascii_lowercase + string.digits).encode()
     return split_words(Ragged.from_arrow(spaced), bytes(byte for byte in range(128) if byte not in kept))
 
 
+def word_hashes(words: Ragged) -> np.ndarray:
+    """A 64-bit hash of each word."""
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words.to_bytes()), np.uint64, len(words))
+
+
 def _numbered(words: Ragged, text_offsets: np.ndarray) -> Words:
     encoded = words.to_binary().dictionary_encode()
     numbers = encoded.indices.to_numpy().astype(np.int64)
@@ -68,34 +74,39 @@ def _numbered(words: Ragged, text_offsets: np.ndarray) -> Words:
 
 
 class WordMemo:
-    """Remembers a row of 32-bit integers for each word, in at most about `max_bytes` of flat arrays.
+    """Remembers a row of 32-bit integers for each word, in about `max_bytes` of flat arrays.
 
-    When it is full, it keeps only the words that were met again since the last such clear-out.
+    A word's hash picks a slot, which names the entry last made for it. When the memo is full, it keeps only the words
+    that were met again since the last such clear-out.
     """
 
-    def __init__(self, max_bytes: int = 48 << 20) -> None:
+    def __init__(self, max_bytes: int = 64 << 20) -> None:
         self._max_bytes = max_bytes
         self._words, self._rows = Ragged.from_bytes([]), Ragged.from_bytes([], np.int32)
-        self._met_again = np.zeros(0, bool)
+        self._met_again, self._slots = np.zeros(0, bool), None
 
     def rows(self, distinct: Ragged, compute: Callable[[Ragged], Ragged]) -> Ragged:
         """The row of each of the distinct words. `compute` gives the rows of those that are not remembered."""
-        self._make_room()
-        places = pc.index_in(self._words.to_binary(), distinct.to_binary()).fill_null(-1).to_numpy()
-        remembered = np.flatnonzero(places >= 0)
-        self._met_again[remembered] = True
-        entries = np.full(len(distinct), -1)
-        entries[places[remembered]] = remembered
-
-        unknown = np.flatnonzero(entries < 0)
-        entries[unknown] = len(self._words) + np.arange(len(unknown))
+        if self._slots is None or self._words.nbytes + self._rows.nbytes + self._slots.nbytes > self._max_bytes:
+            self._clear_out()
+        slots = self._slots_of(distinct)
+        entries = self._slots[slots]
+        candidates = self._words.to_binary().take(pa.array(entries, mask=entries < 0))
+        remembered = pc.equal(candidates, distinct.to_binary()).fill_null(False).to_numpy(zero_copy_only=False)
+        self._met_again[entries[remembered]] = True
+
+        unknown = np.flatnonzero(~remembered)
+        self._slots[slots[unknown]] = entries[unknown] = len(self._words) + np.arange(len(unknown))
         new_words = distinct.take(unknown)
         self._words, self._rows = self._words.followed_by(new_words), self._rows.followed_by(compute(new_words))
         self._met_again = np.append(self._met_again, np.zeros(len(unknown), bool))
         return self._rows.take(entries)
 
-    def _make_room(self) -> None:
-        if sum(part.values.nbytes + part.offsets.nbytes for part in (self._words, self._rows)) > self._max_bytes:
-            kept = np.flatnonzero(self._met_again)
-            self._words, self._rows = self._words.take(kept), self._rows.take(kept)
-            self._met_again = np.zeros(len(kept), bool)
+    def _slots_of(self, words: Ragged) -> np.ndarray:
+        return (word_hashes(words) % np.uint64(len(self._slots))).astype(np.intp)
+
+    def _clear_out(self) -> None:
+        kept = np.flatnonzero(self._met_again)
+        self._words, self._rows = self._words.take(kept), self._rows.take(kept)
+        self._met_again, self._slots = np.zeros(len(kept), bool), np.full(self._max_bytes // 16, -1, np.int32)
+        self._slots[self._slots_of(self._words)] = np.arange(len(kept))
