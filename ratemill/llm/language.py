@@ -11,10 +11,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.random import Generator
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratemill.frames import broadcast_if_small, checkpointed
+from ratemill.frames import checkpointed
 from ratemill.llm.arrays import Ragged, portions, ranges
 from ratemill.llm.documents import document_key
 from ratemill.llm.tasks import Columns, map_column, share
@@ -32,10 +32,10 @@ _CALIBRATION_SNIPPETS = 1000
 class Training:
     """The bounds of the sample, the shape of the model and the course of its training.
 
-    The sample takes each language's documents in the order of a hash: at most `documents_per_language`, and no further
-    one once the language has its equal share of `sample_bytes`. Every fifth is held back for calibration. A prediction
-    is accepted from the lowest score on at which `accepted_accuracy` of the held-back snippets are right, but never
-    below `min_score`.
+    Whole documents are drawn by a hash, with a chance that gives a language about `documents_per_language` or its
+    equal share of `sample_bytes`, whichever is less, and at least one. Every fifth is held back for calibration. A
+    prediction is accepted from the lowest score on at which `accepted_accuracy` of the held-back snippets are right,
+    but never below `min_score`.
     """
 
     documents_per_language: int = 1000
@@ -148,20 +148,18 @@ class LanguageModel:
 def fit_language_model(labelled: DataFrame, training: Training = Training(), label: str = "lang") -> LanguageModel:
     """Fit a model to a bounded sample of the documents that have a `label` and a letter. Repeated rows count once."""
     usable = labelled.where(F.col(label).isNotNull() & F.col("text").rlike(r"\p{L}"))
-    rows = usable.select(F.col(label).cast("string").alias("label"), F.xxhash64(document_key()).alias("draw"), "text")
-    in_order = Window.partitionBy("label").orderBy("draw")
-    # Spark applies this limit within each task before it shuffles, so a dominant language gathers nowhere.
-    ranked = rows.select("label", "draw", F.octet_length("text").alias("bytes"))
-    ranked = ranked.withColumn("rank", F.row_number().over(in_order))
-    drawn = checkpointed(ranked.where(F.col("rank") <= training.documents_per_language))
-
-    languages = drawn.select("label").distinct().count()
-    if languages > MAX_LANGUAGES:
-        raise ValueError(f"The column {label} has {languages} values, which is too many for languages.")
-    allowance = training.sample_bytes / max(languages, 1)
-    before = F.sum("bytes").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    chosen = drawn.withColumn("before", F.coalesce(before, F.lit(0))).where(F.col("before") < allowance)
-    sample = rows.join(broadcast_if_small(chosen.select("label", "draw")), ["label", "draw"], "left_semi").distinct()
+    draw = (F.shiftrightunsigned(F.xxhash64(document_key()), 11) / 2**53).alias("draw")
+    rows = usable.select(F.col(label).cast("string").alias("label"), draw, "text")
+    totals = F.count("*").alias("rows"), F.sum(F.octet_length("text")).alias("bytes"), F.min("draw").alias("lowest")
+    languages = checkpointed(rows.groupBy("label").agg(*totals))
+    language_count = languages.count()
+    if language_count > MAX_LANGUAGES:
+        raise ValueError(f"The column {label} has {language_count} values, which is too many for languages.")
+
+    allowance = training.sample_bytes / max(language_count, 1)
+    chance = F.least(training.documents_per_language / F.col("rows"), allowance / F.col("bytes"))
+    drawn = rows.join(F.broadcast(languages), "label").where(F.col("draw") <= F.greatest(chance, "lowest"))
+    sample = drawn.select(*rows.columns).distinct()
     sample = sample.withColumn("text", F.make_valid_utf8("text")).toArrow().sort_by([("draw", "ascending")])
     return LanguageModel(Ragged.from_arrow(sample["text"].combine_chunks()), sample["label"].to_pylist(), training)
 
