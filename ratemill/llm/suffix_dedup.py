@@ -17,7 +17,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratemill.llm.arrays import Ragged, changes, ranges, run_offsets, struct_lists
@@ -72,7 +72,7 @@ def _repeated_runs(texts: DataFrame, length: int, slack: int, max_bucket_bytes:
     contested = variants.join(buckets, "bucket").select("first.*", "windows", "bucket", "crowded")
     contested = stored(_with_bytes(contested, texts, length))
     sortable = contested.where(~F.col("crowded")).repartition("bucket").sortWithinPartitions("bucket")
-    runs = runs.unionByName(sortable.mapInArrow(partial(_sort_buckets, length=length), runs.schema))
+    runs = runs.unionByName(stored(sortable.mapInArrow(partial(_sort_buckets, length=length), runs.schema)))
     if buckets.where("crowded").isEmpty():
         return runs
 
@@ -102,10 +102,19 @@ def _contested_buckets(variants: DataFrame, length: int, max_bucket_bytes: int)
 
 def _with_bytes(pieces: DataFrame, texts: DataFrame, length: int) -> DataFrame:
     wanted = with_findings(texts, pieces, F.struct("start", "windows", "bucket", "crowded"), "inner")
-    filled = F.transform(
-        "findings", lambda piece: piece.withField("data", F.substr("data", piece.start + 1, piece.windows + length - 1))
-    )
-    return wanted.select("key", F.inline(filled))
+    found = F.col("findings")
+    data = _slices(found.start, F.transform(found, lambda piece: piece.start + piece.windows + (length - 1)))
+    filled = wanted.select("key", F.inline(F.arrays_zip(found, data)).alias("piece", "data"))
+    return filled.select("key", "piece.*", "data")
+
+
+def _slices(starts: Column, ends: Column) -> Column:
+    """The bytes of `data` between each start and end. Reading a binary column copies it, so it is bound once."""
+
+    def cut(data: Column) -> Column:
+        return F.zip_with(starts, ends, lambda start, end: F.substr(data, start + 1, end - start))
+
+    return F.transform(F.array("data"), cut)[0]
 
 
 def _cut_out(rows: DataFrame) -> DataFrame:
@@ -118,11 +127,7 @@ def _cut_out(rows: DataFrame) -> DataFrame:
     closers = F.filter(found, lambda span, i: F.coalesce(span.end < F.get(found, i + 1).start, F.lit(True)))
     data = F.coalesce(F.col("row.text").cast("binary"), F.lit(b""))
     rows = rows.select("row", data.alias("data"), openers.start.alias("start"), closers.end.alias("end"))
-    gaps = F.zip_with(
-        F.array_prepend("end", 0),
-        F.array_append("start", F.length("data")),
-        lambda start, end: F.substr("data", start + 1, end - start).cast("string"),
-    )
+    gaps = _slices(F.array_prepend("end", 0), F.array_append("start", F.length("data"))).cast("array<string>")
     return unboxed(rows, spans=F.arrays_zip("start", "end"), kept_bytes=F.array_join(gaps, "").cast("binary"))
 
 
