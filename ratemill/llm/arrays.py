@@ -6,6 +6,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import DTypeLike
 
 
 @dataclass(frozen=True)
@@ -26,7 +27,7 @@ class Ragged:
         return cls(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
 
     @classmethod
-    def from_bytes(cls, rows: Sequence[bytes], dtype: type = np.uint8) -> "Ragged":
+    def from_bytes(cls, rows: Sequence[bytes], dtype: DTypeLike = np.uint8) -> "Ragged":
         """Read each byte string as a row of `dtype`."""
         lengths = np.fromiter(map(len, rows), np.int64, len(rows)) // np.dtype(dtype).itemsize
         return cls.from_lengths(np.frombuffer(b"".join(rows), dtype), lengths)
@@ -76,9 +77,8 @@ class Ragged:
 
     def take(self, rows: np.ndarray) -> "Ragged":
         """The given rows, in the given order."""
-        starts = self.offsets[rows]
-        positions = ranges(starts, self.offsets[1:][rows] - starts)
-        return positions.with_values(self.values.take(positions.values))
+        taken = Ragged.from_arrow(self.to_binary().take(rows))
+        return Ragged(taken.values.view(self.values.dtype), taken.offsets // self.values.itemsize)
 
     def followed_by(self, more: "Ragged") -> "Ragged":
         """These rows, and then those of `more`."""
@@ -93,7 +93,7 @@ class Ragged:
         kept = np.flatnonzero(mask)
         return Ragged(self.values[kept], np.searchsorted(kept, self.offsets))
 
-    def sums(self, dtype: type = np.int64) -> np.ndarray:
+    def sums(self, dtype: DTypeLike = np.int64) -> np.ndarray:
         """The sum of each row; the values may be vectors."""
         sums, filled = np.zeros((len(self), *self.values.shape[1:]), dtype), self.lengths > 0
         sums[filled] = np.add.reduceat(self.values, self.starts[filled], dtype=dtype)

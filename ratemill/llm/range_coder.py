@@ -28,14 +28,12 @@ _HEADER_BYTES = struct.calcsize(_HEADER)
 _EPOCHS = (0, 16, 64, 256, 512, 1024, 2048, BLOCK_IDS)
 _SLOTS = 4096
 # Constants of the inner loops are arrays, since converting a Python number costs as much as a small array operation.
-_SLOT_STRIDE, _SLOT_MIXER, _SLOT_MASK = (np.array(n * _MODELLED_LANES, np.int32) for n in (1, 1531, _SLOTS - 1))
-# A cell is packed into 63 bits: its id, its start and its size.
-_ID_SHIFT, _SIZE_BITS = np.array(45), np.array(22)
-_START_MASK, _SIZE_MASK = (np.array((1 << bits) - 1, np.int32) for bits in (_ID_SHIFT - _SIZE_BITS, _SIZE_BITS))
+_SLOT_MIXER, _SLOT_MASK = np.array(1531, np.int32), np.array(_SLOTS - 1, np.int32)
 # With these limits the total mass stays below 2 ** 24, so that one digit per id restores the coder's range.
 _MAX_SEEN_MASS, _MAX_WEIGHT = 1 << 20, 7 << 20
 _DIGIT_BITS, _LOW_BITS, _SIGN_BIT = np.array(24), np.array(32), np.array(63)
 _DIGIT_MASK, _LEAST_WIDTH = int(1 << _DIGIT_BITS) - 1, np.array(1 << _LOW_BITS)
+_WINDOW_BYTES = int(_DIGIT_BITS + _LOW_BITS) // 8
 
 
 class DamagedBlockError(ValueError):
@@ -55,119 +53,118 @@ class _Mixture:
     weight. The weights are the odds with which the two have been right, kept apart for four situations: whether
     order 2 knows the context, and whether the two agree.
 
+    A cell is four numbers: its id, its start, its size, and the start of the cell that order 1 predicts after it.
     Arrays have a row for each lane. They have a column for each position at hand: one when decoding, and all up to
     the next update of the model when encoding.
     """
 
-    def __init__(self, lanes: int, vocabulary: int) -> None:
+    def __init__(self, lanes: int, steps: int, vocabulary: int) -> None:
         self._vocabulary, self._lanes = vocabulary, np.arange(lanes, dtype=np.int32)[:, None]
-        self._unseen_bits = max(16 - (vocabulary - 1).bit_length(), 0)
-        ids = np.arange(vocabulary)
-        self._unseen_cells = _packed(ids, ids << self._unseen_bits, 1 << self._unseen_bits)
-        self._unseen_mass = np.array(vocabulary << self._unseen_bits, np.int32)
-        # For each order, lane and hashed context, the rank among the lane's sorted ids of the one that followed last.
-        # The tables of a group of lanes are interleaved, so that they share the cache line of a frequent context.
-        group, place = np.divmod(self._lanes, _MODELLED_LANES)
-        self._followers = np.zeros((2, (group.max() + 1) * _MODELLED_LANES * _SLOTS), np.int16)
-        self._tables, self._situations = group * _MODELLED_LANES * _SLOTS + place, self._lanes.astype(np.intp) * 4
+        self._unseen_bits = np.array(max(16 - (vocabulary - 1).bit_length(), 0), np.int32)
+        self.unseen_mass = np.array(vocabulary << self._unseen_bits)
+        # The cells of all ids as unseen ones, and after them those of each lane's own ids.
+        capacity, ids = vocabulary + lanes * _epochs(steps)[-1][0], np.arange(vocabulary, dtype=np.int32)
+        self._cells, self._cell_at = np.empty((capacity, 4), np.int32), np.zeros(capacity, np.int32)
+        self._set_cells(0, ids, ids << self._unseen_bits, 1 << self._unseen_bits, self.unseen_mass)
+        self._cell_at[:vocabulary] = ids
+        # For each lane and hashed pair of ids, the rank among the lane's sorted ids of the one that followed last.
+        self._followers, self._tables = np.zeros(lanes * _SLOTS, np.int16), self._lanes * _SLOTS
         self._mass_per_id, self._zeros = np.ones_like(self._lanes), np.zeros_like(self._lanes)
-        self._tallies = np.zeros(lanes * 16, np.int64)
-        self._outcomes: list[np.ndarray] = []
+        self._situations, self._tallies = self._lanes.astype(np.intp) * 4, np.zeros(lanes * 16, np.int64)
+        self._outcomes: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
 
     def learn(self, history: np.ndarray) -> None:
         """Update the model from all ids so far, which follow two columns of zeros."""
         seen = history.shape[1] - 2
-        self._cells = np.empty(self._vocabulary + len(history) * seen, np.int64)
-        self._cells[: self._vocabulary] = self._unseen_cells
-        self._first_cells, self._counted = self._vocabulary + self._lanes * seen, []
+        self._first_ranks, self._cell_offsets = self._vocabulary + self._lanes * seen, [self._vocabulary]
         for some in _even_shares(len(history), _MODELLED_LANES):
-            own = np.ascontiguousarray(history[some])
-            ordered = np.sort(own[:, 2:] * BLOCK_IDS + np.arange(seen, dtype=np.int32))
-            places = self._lanes[: len(own)] * seen + (ordered & (BLOCK_IDS - 1))
-            ranks = np.empty(ordered.shape, np.int16)
-            ranks.ravel()[places.astype(np.intp)] = self._count_cells(some, ordered >> _POSITION_BITS)
-            for followers, slots in zip(self._followers, _slots(self._tables[some], own[:, :-2], own[:, 1:-1])):
-                followers[slots] = ranks
-        self._cell_mass = self._unseen_mass + seen * self._mass_per_id
+            self._count(some, np.ascontiguousarray(history[some]))
+        self._cell_mass = self.unseen_mass + seen * self._mass_per_id
         self._weigh_predictions()
 
-    def predict(self, before_last: np.ndarray, last: np.ndarray) -> np.ndarray:
-        """Look up the predictions of orders 1 and 2 and their weights. Returns the total mass."""
-        short, long = _slots(self._tables, before_last, last)
-        first, second = self._followers[0][short], self._followers[1][long]
-        self._first = first.astype(np.int32) * self._mass_per_id + self._unseen_mass
-        self._second = second.astype(np.int32) * self._mass_per_id + self._unseen_mass
-        self._situation = _two_bits(second > 0, first == second)
+    def predict(self, before_last: np.ndarray, last: np.ndarray, first: np.ndarray) -> np.ndarray:
+        """Given order 1's prediction from the last cell, look up order 2's and the weights. Returns the total mass."""
+        rank = self._followers[_slots(self._tables, before_last, last)].astype(np.int32)
+        self._first, self._second = first, rank * self._mass_per_id + self.unseen_mass
+        self._situation = _two_bits(rank > self._zeros, first == self._second)
         situations = self._situations + self._situation.astype(np.intp)
         self._first_weight, self._second_weight = self._weights[0][situations], self._weights[1][situations]
         return self._cell_mass + self._first_weight + self._second_weight
 
     def cells_of(self, ids: np.ndarray) -> np.ndarray:
         """The cells of known ids, looked up in one table that each lane fills with its own and then restores."""
-        by_id, found = self._unseen_cells.copy(), ids.astype(np.int64)
-        for row, cells in zip(found, self._counted):
-            counted = cells >> _ID_SHIFT
-            by_id[counted] = cells
-            row[:] = by_id[row]
-            by_id[counted] = self._unseen_cells[counted]
-        return found
+        cell_of, found = np.arange(self._vocabulary), ids.astype(np.intp)
+        for row, (start, end) in zip(found, pairwise(self._cell_offsets)):
+            counted = self._cells[start:end, 0].astype(np.intp)
+            cell_of[counted] = np.arange(start, end)
+            row[:] = cell_of[row]
+            cell_of[counted] = counted
+        return self._fields(found)
 
     def cells_at(self, point: np.ndarray) -> np.ndarray:
         """The cells of the ids that own a point of the mixture: take away the widening below it, then look it up."""
-        first_is_lower = self._first <= self._second
-        into_first = point - self._first - self._second_weight * ~first_is_lower
-        point = point - np.minimum(np.maximum(into_first, self._zeros), self._first_weight)
+        into_first = point - self._first - self._second_weight * (self._second < self._first)
+        point -= np.minimum(np.maximum(into_first, self._zeros), self._first_weight)
         point -= np.minimum(np.maximum(point - self._second, self._zeros), self._second_weight)
-        beyond = point - self._unseen_mass
-        counted = self._first_cells + beyond // self._mass_per_id
-        return self._cells.take(np.where(beyond < self._zeros, point >> self._unseen_bits, counted), mode="clip")
+        beyond = point - self.unseen_mass
+        rank = self._first_ranks + beyond // self._mass_per_id
+        places = np.where(beyond < self._zeros, point >> self._unseen_bits, rank)
+        return self._fields(self._cell_at.take(places, mode="clip"))
 
-    def interval(self, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def interval(self, start: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The start and size in the mixture of the ids with these cells. Notes which predictions were right."""
-        start, size = (cells >> _SIZE_BITS).astype(np.int32) & _START_MASK, cells.astype(np.int32) & _SIZE_MASK
         first_right, second_right = self._first == start, self._second == start
-        self._outcomes.append(4 * self._situation + _two_bits(second_right, first_right))
-        size += self._first_weight * first_right + self._second_weight * second_right
+        self._outcomes.append((self._situation, second_right, first_right))
+        size = size + self._first_weight * first_right + self._second_weight * second_right
         return start + self._first_weight * (self._first < start) + self._second_weight * (self._second < start), size
 
-    def _count_cells(self, some: slice, ordered: np.ndarray) -> np.ndarray:
-        """Set the cell of each of some lanes' sorted ids. Returns the ids' ranks, which are equal for equal ids."""
-        lanes, seen = ordered.shape
-        opens = changes(ordered.ravel())
+    def _fields(self, cells: np.ndarray) -> np.ndarray:
+        return self._cells.take(cells, axis=0, mode="clip").transpose(2, 0, 1).copy()
+
+    def _set_cells(self, first: int, *fields: np.ndarray) -> None:
+        for column, values in enumerate(fields):
+            self._cells[first : first + len(fields[0]), column] = values
+
+    def _count(self, some: slice, history: np.ndarray) -> None:
+        """Sort some lanes' ids. A run of equal ones gets a cell, and the number of lower ids is its *rank*."""
+        lanes, seen = len(history), history.shape[1] - 2
+        ordered = np.sort(history[:, 2:] * BLOCK_IDS + np.arange(seen, dtype=np.int32))
+        ids = (ordered >> _POSITION_BITS).ravel()
+        opens = changes(ids)
         opens[:: max(seen, 1)] = True
-        runs = Ragged(ordered.ravel(), run_offsets(opens))
+        runs = Ragged(ids, run_offsets(opens))
         counts = Ragged(runs.lengths, np.searchsorted(runs.starts, np.arange(lanes + 1) * seen))
+        run_of, ranks = opens.astype(np.intp).cumsum() - 1, runs.starts - counts.owners() * seen
+
+        places = (self._lanes[:lanes] * (seen + 1) + (ordered & (BLOCK_IDS - 1))).ravel().astype(np.intp)
+        ranks_in_time = np.zeros((lanes, seen + 1), np.int16)
+        ranks_in_time.ravel()[places] = ranks.astype(np.int16)[run_of]
+        self._followers[_slots(self._tables[some], history[:, :-2], history[:, 1:-1])] = ranks_in_time[:, :-1].copy()
+        follower_ranks = ranks_in_time.ravel()[places[runs.offsets[1:] - 1] + 1]
+
         # Good and Turing's estimate: a new id is as likely as the share of the ids that were seen just once.
         novel = counts.where(counts.values == 1).lengths + 1
-        seen_mass = np.minimum(self._unseen_mass * (seen + 2 - novel) // novel, _MAX_SEEN_MASS)
-        self._mass_per_id[some, 0] = per_id = np.maximum(seen_mass // max(seen, 1), 1)
-
-        ranks, per_id = runs.starts - counts.owners() * seen, np.repeat(per_id, counts.lengths)
-        counted = runs.values[runs.starts].astype(np.int64)
-        cells = _packed(counted, self._unseen_mass + ranks * per_id, counts.values * per_id)
-        self._counted.extend(counts.with_values(cells))
-        run = opens.astype(np.intp).cumsum().reshape(lanes, seen) - 1
-        self._cells[self._vocabulary :].reshape(len(self._lanes), seen)[some] = cells[run]
-        return ranks.astype(np.int16)[run]
+        seen_mass = np.minimum(self.unseen_mass * (seen + 2 - novel) // novel, _MAX_SEEN_MASS)
+        self._mass_per_id[some, 0] = np.maximum(seen_mass // max(seen, 1), 1)
+        per_id, first_cell = np.repeat(self._mass_per_id[some, 0], counts.lengths), self._cell_offsets[-1]
+        start, follower_start = (self.unseen_mass + rank * per_id for rank in (ranks, follower_ranks))
+        self._set_cells(first_cell, ids[runs.starts], start, counts.values * per_id, follower_start)
+        self._cell_at[self._vocabulary :][some.start * seen : some.stop * seen] = first_cell + run_of
+        self._cell_offsets += (first_cell + counts.offsets[1:]).tolist()
 
     def _weigh_predictions(self) -> None:
         if self._outcomes:
-            kinds = self._situations * 4 + np.array(self._outcomes)
+            situation, second_right, first_right = map(np.array, zip(*self._outcomes))
+            kinds = self._situations * 4 + (4 * situation + _two_bits(second_right, first_right))
             self._tallies += np.bincount(kinds.ravel(), minlength=len(self._tallies))
             self._outcomes = []
         neither, only_first, only_second, both = self._tallies.reshape(-1, 4, 4).transpose(2, 0, 1)
         weights = self._cell_mass * np.stack([only_first, only_second + both]) // (neither + 2)
-        self._weights = np.minimum(weights, _MAX_WEIGHT).astype(np.int32).reshape(2, -1)
-
-
-def _slots(tables: np.ndarray, before_last: np.ndarray, last: np.ndarray) -> list[np.ndarray]:
-    short = last * _SLOT_STRIDE
-    long = before_last * _SLOT_MIXER + short
-    return [(tables + (context & _SLOT_MASK)).astype(np.intp) for context in (short, long)]
+        self._weights = tuple(np.minimum(weights, _MAX_WEIGHT).astype(np.int32).reshape(2, -1))
 
 
-def _packed(ids: np.ndarray, starts: np.ndarray, sizes: np.ndarray | int) -> np.ndarray:
-    return (ids << _ID_SHIFT) | (starts << _SIZE_BITS) | sizes
+def _slots(tables: np.ndarray, before_last: np.ndarray, last: np.ndarray) -> np.ndarray:
+    return (tables + ((before_last * _SLOT_MIXER + last) & _SLOT_MASK)).astype(np.intp)
 
 
 def _two_bits(high: np.ndarray, low: np.ndarray) -> np.ndarray:
@@ -197,7 +194,7 @@ def decode_blocks(blocks: list[bytes], vocabulary: int) -> Ragged:
 
     decoded = Ragged.from_lengths(np.empty(lengths.sum(), np.int32), lengths)
     for lanes in _even_shares(len(blocks), LANES):
-        digits = Ragged.from_bytes([block[_HEADER_BYTES:] for block in blocks[lanes]])
+        digits = [block[_HEADER_BYTES:] for block in blocks[lanes]]
         ids = _decode_lanes(digits, int(lengths[lanes].max()), vocabulary)
         for some in _even_shares(len(ids), _MODELLED_LANES):
             for row, own in zip(decoded[lanes][some], ids[some].T.copy().T):
@@ -224,14 +221,17 @@ def _intervals(blocks: Ragged, vocabulary: int) -> np.ndarray:
     steps = int(blocks.lengths.max())
     intervals = np.empty((steps + 3, 3, len(blocks)), np.int32)
     for some in _even_shares(len(blocks), _MODELLED_LANES):
-        ids, model = np.zeros((len(blocks[some]), steps + 2), np.int32), _Mixture(len(blocks[some]), vocabulary)
+        ids = np.zeros((len(blocks[some]), steps + 2), np.int32)
         for row, own in zip(ids, blocks[some]):
             row[2 : 2 + len(own)] = own
+        model = _Mixture(len(ids), steps, vocabulary)
         for first, end in _epochs(steps):
             model.learn(ids[:, : first + 2])
+            _, cell_start, cell_size, follower = model.cells_of(ids[:, first + 2 : end + 2])
+            predicted = np.hstack([np.full((len(ids), 1), model.unseen_mass), follower[:, :-1]])
             total, start, size = intervals[first:end, :, some].transpose(1, 2, 0)
-            total[:] = model.predict(ids[:, first:end], ids[:, first + 1 : end + 1])
-            start[:], size[:] = model.interval(model.cells_of(ids[:, first + 2 : end + 2]))
+            total[:] = model.predict(ids[:, first:end], ids[:, first + 1 : end + 1], predicted)
+            start[:], size[:] = model.interval(cell_start, cell_size)
     for lane, length in enumerate(blocks.lengths):
         intervals[length:, :, lane] = 1, 0, 1
     return intervals
@@ -266,25 +266,24 @@ def _carried(digits: np.ndarray) -> np.ndarray:
     return digits
 
 
-def _decode_lanes(data: Ragged, steps: int, vocabulary: int) -> np.ndarray:
+def _decode_lanes(data: list[bytes], steps: int, vocabulary: int) -> np.ndarray:
     """A lane that has ended, or is damaged, decodes noise without leaving any array."""
-    # The coder's window is 7 bytes wide, so the digits that enter it begin one byte into those that were written.
-    digits = np.zeros(len(data.values) // 3, ">i4")
-    digits.view("V1, V3")["f1"] = np.append(data.values[1:], np.uint8(0)).view("V3")
-    digits, cursors = digits.astype(np.int32), data.starts[:, None] // 3 + 2
-    code = data.values[data.starts[:, None]].astype(np.int64)
-    code = (((code << _DIGIT_BITS) | digits[cursors - 2]) << _DIGIT_BITS) | digits[cursors - 1]
+    code = np.array([[int.from_bytes(own[:_WINDOW_BYTES])] for own in data])
+    entering = Ragged.from_bytes([own[_WINDOW_BYTES:] + b"\0" for own in data], "V3")
+    digits = np.zeros(len(entering.values), ">i4")
+    digits.view("V1, V3")["f1"] = entering.values
+    digits, cursors = digits.astype(np.int32), entering.starts[:, None].copy()
     width = np.full_like(code, _LEAST_WIDTH << _DIGIT_BITS)
 
-    model = _Mixture(len(data), vocabulary)
+    model = _Mixture(len(data), steps, vocabulary)
     ids = np.zeros((steps + 2, len(data), 1), np.int32)
     for first, end in _epochs(steps):
         model.learn(ids[: first + 2, :, 0].T)
+        predicted = np.full((len(data), 1), model.unseen_mass)
         for position in range(first, end):
-            width //= model.predict(ids[position], ids[position + 1])
-            cells = model.cells_at((code // width).astype(np.int32))
-            ids[position + 2] = cells >> _ID_SHIFT
-            start, size = model.interval(cells)
+            width //= model.predict(ids[position], ids[position + 1], predicted)
+            ids[position + 2], cell_start, cell_size, predicted = model.cells_at((code // width).astype(np.int32))
+            start, size = model.interval(cell_start, cell_size)
             code -= width * start
             width *= size
             narrow = (width - _LEAST_WIDTH) >> _SIGN_BIT

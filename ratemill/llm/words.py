@@ -7,9 +7,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 
-from ratemill.llm.arrays import Ragged, run_offsets
+from ratemill.llm.arrays import Ragged, run_offsets, scrambled
 
 WHITESPACE = b" \t\n\v\f\r"
 
@@ -62,11 +61,6 @@ def split_terms(texts: Ragged) -> Words:
     return split_words(Ragged.from_arrow(spaced), bytes(byte for byte in range(128) if byte not in kept))
 
 
-def word_hashes(words: Ragged) -> np.ndarray:
-    """A 64-bit hash of each word."""
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, words.to_bytes()), np.uint64, len(words))
-
-
 def _numbered(words: Ragged, text_offsets: np.ndarray) -> Words:
     encoded = words.to_binary().dictionary_encode()
     numbers = encoded.indices.to_numpy().astype(np.int64)
@@ -103,7 +97,12 @@ class WordMemo:
         return self._rows.take(entries)
 
     def _slots_of(self, words: Ragged) -> np.ndarray:
-        return (word_hashes(words) % np.uint64(len(self._slots))).astype(np.intp)
+        """Hash each word's first and last eight bytes. Words that agree in both merely take turns in a slot."""
+        padded = np.pad(words.values, 8)
+        eights = np.ndarray(len(padded) - 7, "<u8", padded, strides=1)
+        excess = (8 * np.maximum(8 - words.lengths, 0)).astype(np.uint64)
+        hashes = scrambled(scrambled(eights[words.starts + 8] << excess) + (eights[words.offsets[1:]] >> excess))
+        return (hashes % np.uint64(len(self._slots))).astype(np.intp)
 
     def _clear_out(self) -> None:
         kept = np.flatnonzero(self._met_again)
