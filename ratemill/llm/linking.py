@@ -18,22 +18,24 @@ PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
 TestMaker = Callable[[Ragged, np.ndarray], PairTest]
 
 _PORTION_BYTES = 1 << 20
+# The first pass repeats only hubs, so finer blocks spread its work at no cost. The second repeats all rows.
+_FIRST_PASS_SPLIT = 8
 
 
 def spanning_links(members: DataFrame, payloads: DataFrame, make_test: TestMaker, block_weight: int) -> DataFrame:
     """Rows of `node` and `root` that connect exactly the nodes which the alike pairs within groups connect.
 
     `members` has a `group`, a `node`, its `weight` and its `centrality`; `payloads` has each node's `payload`. Groups
-    are cut into blocks of about `block_weight`, and a task compares the rows of a *tile*, which is one or two blocks.
+    are cut into blocks of at most about `block_weight`, and a task compares the rows of a *tile*: one or two blocks.
     A tile returns at most one row per member.
 
-    A group of one block is one tile. In a larger group everyone is first compared with the most central member, its
+    A small group is one tile. In a larger group everyone is first compared with the most central member, its
     hub. Those who are like the hub are connected already, so a group of near copies costs linear work. Only the others
     are then compared with everyone, which is spread over as many tiles as it takes.
     """
     groups = members.groupBy("group").agg(
         F.count("*").alias("size"),
-        F.ceil(F.sum("weight") / block_weight).alias("blocks"),
+        F.ceil(F.sum("weight") * _FIRST_PASS_SPLIT / block_weight).alias("blocks"),
         F.max_by("node", "centrality").alias("hub"),
     )
     shared = groups.where(F.col("size") > 1).drop("size")
