@@ -132,7 +132,7 @@ def _cut_out(rows: DataFrame) -> DataFrame:
 
 
 def _cut_pieces(texts: Ragged, length: int, slack: int) -> Columns:
-    """Cut texts of at least `length` bytes into runs of at most `length` windows with the same least core."""
+    """Cut texts of at least `length` bytes into runs of at most `slack + 1` windows with the same least core."""
     minima, echoing = _least_cores(texts.values, length, slack)
     last_starts = texts.offsets[1:] - length
     opens = changes(minima)
@@ -140,9 +140,9 @@ def _cut_pieces(texts: Ragged, length: int, slack: int) -> Columns:
     runs = Ragged(minima, run_offsets(opens))
     in_one_text = runs.starts <= last_starts[np.searchsorted(texts.offsets, runs.starts, "right") - 1]
 
-    parts = ranges(0, -(-runs.lengths // length) * in_one_text)
-    starts = runs.starts[parts.owners()] + parts.values * length
-    windows = np.minimum(runs.offsets[1:][parts.owners()] - starts, length)
+    parts = ranges(0, -(-runs.lengths // (slack + 1)) * in_one_text)
+    starts = runs.starts[parts.owners()] + parts.values * (slack + 1)
+    windows = np.minimum(runs.offsets[1:][parts.owners()] - starts, slack + 1)
     data, ends = memoryview(texts.values), starts + windows + length - 1
     digests = [xxhash.xxh3_64_intdigest(data[start:end]) for start, end in zip(starts.tolist(), ends.tolist())]
     by_text = Ragged(starts, np.searchsorted(starts, texts.offsets))

@@ -76,3 +76,9 @@ def test_a_passage_in_a_third_of_the_documents_is_split_over_small_buckets(spark
     passage = prose(0, 110)
     rows = [(n, f"{prose(n, 20)} {passage if n % 3 == 0 else ''} {prose(1000 + n, 20)}") for n in range(1, 400)]
     assert removal(spark, rows, 400, max_bucket_bytes=5000) == Counter(plain_removal(rows, 400))
+
+
+@pytest.mark.parametrize("length", [1, 20])
+def test_runs_of_one_byte_match_themselves_when_no_bucket_is_sorted(spark, length):
+    rows = [(1, "a" * (length + 1) + "b"), (2, "c" * length), (3, "d" * (length + 2)), (4, "d" * length)]
+    assert removal(spark, rows, length, max_bucket_bytes=0) == Counter(plain_removal(rows, length))
