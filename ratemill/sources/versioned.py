@@ -114,38 +114,35 @@ class VersionedTable(Table):
         self._write_months(self._conformed(compacted.where(~F.col("withdrawn"))), copy)
         for entry in (*(f"{MONTH}={month}" for month in months), _COMPLETE):
             make_folder(self.spark, f"{copy}/{entry}")
-        self._switch_to(copy)
         self._finish_compaction()
         discard_own_folder(self.spark, f"{copy}/{_COMPLETE}")
         discard_own_folder(self.spark, copy)
 
     def _declare(self) -> None:
         super()._declare()
-        self._copy = None
-        for name in names_in(self.spark, f"{self.location}_compactions"):
-            marks = names_in(self.spark, copy := f"{self.location}_compactions/{name}")
-            if _COMPLETE in marks and _FINISHED not in marks:
-                self._switch_to(copy)
+        for copy in self._unfinished_copies():
+            self._point(self._months_in(copy), copy)
 
-    def _switch_to(self, copy: str) -> None:
-        self._copy = copy
-        self._point(self._copied_months(), copy)
+    def _unfinished_copies(self) -> list[str]:
+        """The compacted copy that readers must use, if there is one."""
+        folder = f"{self.location}_compactions"
+        marks = {name: names_in(self.spark, f"{folder}/{name}") for name in names_in(self.spark, folder)}
+        return [f"{folder}/{name}" for name, own in marks.items() if _COMPLETE in own and _FINISHED not in own]
 
     def _finish_compaction(self) -> None:
-        """Refill the usual folders from the compacted copy that readers are on, if any, and point them back."""
-        if not self._copy:
-            return
-        months, schema = self._copied_months(), self._stored().schema
-        self._write_months(self.spark.read.schema(schema).parquet(self._copy), self.location)
-        for month in months:
-            if not any_file_in(self.spark, f"{self._copy}/{MONTH}={month}"):
-                self._stored().drop(MONTH).limit(0).write.mode("overwrite").parquet(self._folder(month))
-        self._point(months, self.location)
-        make_folder(self.spark, f"{self._copy}/{_FINISHED}")
-        self._copy = None
-
-    def _copied_months(self) -> list[str]:
-        return [name.partition("=")[2] for name in names_in(self.spark, self._copy) if name.startswith(f"{MONTH}=")]
+        """Point readers to a complete copy, refill the usual folders from it, and point them back."""
+        for copy in self._unfinished_copies():
+            months = self._months_in(copy)
+            self._point(months, copy)
+            self._write_months(self.spark.read.schema(self._stored().schema).parquet(copy), self.location)
+            for month in months:
+                if not any_file_in(self.spark, f"{copy}/{MONTH}={month}"):
+                    self._stored().drop(MONTH).limit(0).write.mode("overwrite").parquet(self._folder(month))
+            self._point(months, self.location)
+            make_folder(self.spark, f"{copy}/{_FINISHED}")
+
+    def _months_in(self, copy: str) -> list[str]:
+        return [name.partition("=")[2] for name in names_in(self.spark, copy) if name.startswith(f"{MONTH}=")]
 
     def _point(self, months: list[str], root: str) -> None:
         for month in months:
