@@ -23,6 +23,8 @@ def look_up(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "
 
     needs = rows.groupBy(key).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("salts"))
     hot_keys = broadcast_if_small(needs.where(F.col("salts") > 1))
+    if hot_keys.isEmpty():
+        return rows.join(lookup, key, how)
     salts = F.coalesce("salts", F.lit(1))
     dealt = rows.join(hot_keys, key, "left").withColumn("salt", F.pmod(F.xxhash64(*rows.columns), salts))
     repeated = lookup.join(hot_keys, key, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
