@@ -118,15 +118,16 @@ def _slices(starts: Column, ends: Column) -> Column:
 
 
 def _cut_out(rows: DataFrame) -> DataFrame:
-    """Merge each row's sorted `findings` into spans and join the bytes between them.
+    """Merge each row's `findings` into spans and join the bytes between them.
 
-    Findings stem from runs of windows that are equal or disjoint, so their ends rise with their starts.
+    Findings may be nested. With starts and ends sorted apart, a gap lies wherever a start exceeds the end before it.
     """
     found = F.coalesce("findings", F.array().cast(rows.schema["findings"].dataType))
-    openers = F.filter(found, lambda span, i: F.coalesce(span.start > F.get(found, i - 1).end, F.lit(True)))
-    closers = F.filter(found, lambda span, i: F.coalesce(span.end < F.get(found, i + 1).start, F.lit(True)))
+    rows = rows.select("row", found.start.alias("starts"), F.sort_array(found.end).alias("ends"))
+    openers = F.filter("starts", lambda start, i: F.coalesce(start > F.get("ends", i - 1), F.lit(True)))
+    closers = F.filter("ends", lambda end, i: F.coalesce(end < F.get("starts", i + 1), F.lit(True)))
     data = F.coalesce(F.col("row.text").cast("binary"), F.lit(b""))
-    rows = rows.select("row", data.alias("data"), openers.start.alias("start"), closers.end.alias("end"))
+    rows = rows.select("row", data.alias("data"), openers.alias("start"), closers.alias("end"))
     gaps = _slices(F.array_prepend("end", 0), F.array_append("start", F.length("data"))).cast("array<string>")
     return unboxed(rows, spans=F.arrays_zip("start", "end"), kept_bytes=F.array_join(gaps, "").cast("binary"))
 

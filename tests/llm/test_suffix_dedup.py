@@ -59,6 +59,11 @@ def test_repeats_are_removed_to_the_byte(spark):
     assert removal(spark, rows, 400) == Counter(plain_removal(rows, 400))
 
 
+def test_an_excerpt_that_ends_just_short_of_a_copied_text_does_not_shorten_its_span(spark):
+    texts = [text for seed in range(8) for text in (prose(seed, 150), prose(seed, 150), prose(seed, 150)[-405:-3])]
+    assert all(kept == b"" for _, _, kept in removal(spark, list(enumerate(texts)), 400))
+
+
 def test_matches_do_not_cross_documents(spark):
     whole = prose(1, 200)[:600]
     rows = [(1, whole[:300]), (2, whole[300:]), (3, whole)]
