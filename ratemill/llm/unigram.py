@@ -43,7 +43,7 @@ class UnigramModel:
         self._cuts[:, 0x80:0xC0] = False
         for pair in {spelling[i : i + 2] for spelling in spelled for i in range(len(spelling) - 1)}:
             self._cuts[pair[0], pair[1]] = False
-        self._memo = WordMemo()
+        self._memo = WordMemo(max_bytes=32 << 20)
 
         spellings = {piece.id: spelling for spelling, piece in spelled.items()}
         spellings |= {piece_id: bytes([byte]) for byte, piece_id in enumerate(self.byte_ids)}
@@ -112,7 +112,7 @@ def encode_pieces(docs: DataFrame, model: UnigramModel) -> DataFrame:
         return ids.to_lists(), ids.lengths, fallbacks, np.array(restored)
 
     results = "piece_ids array<int>, n_pieces long, n_byte_pieces long, round_trip boolean"
-    return map_column(docs.select("doc_id", "text"), "text", encode, results, portion=1 << 21)
+    return map_column(docs.select("doc_id", "text"), "text", encode, results)
 
 
 def decode_pieces(encoded: DataFrame, model: UnigramModel) -> DataFrame:
