@@ -4,9 +4,7 @@ A currency's day gathers a row from every source, so it grows with the table. No
 rates are aggregated, and the small result is joined back.
 """
 
-from decimal import Decimal
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
@@ -25,12 +23,20 @@ DISTANCE_BUCKETS = widening_buckets(0.15)
 RETURN_BUCKETS = even_buckets(2e-4)
 
 
-def market_medians(rates: DataFrame, **minima: Column) -> DataFrame:
-    """Per currency and day, the `source_count` and the exact `median_rate` of the positive prices, and any `minima`."""
-    ticks = to_ticks(F.col("rate_per_unit"))
-    medians = exact_medians(positive_prices(rates), MARKET_DAY, ticks, PRICE_BUCKETS, **minima)
-    median_rate = from_ticks(F.col("twice_median"), "decimal(11,5)", 2 * TICKS_PER_UNIT).alias("median_rate")
-    return medians.select(*MARKET_DAY, F.col("value_count").alias("source_count"), median_rate, *minima)
+def market_medians(rates: DataFrame, with_ends: bool = False) -> DataFrame:
+    """Per currency and day, the `source_count` and the exact `median_rate` of the positive prices.
+
+    `with_ends` adds the least and the greatest price, and the lowest source that quotes each, without a further scan.
+    """
+    ticks, ends = to_ticks(F.col("rate_per_unit")), ("min", "max") if with_ends else ()
+    medians = exact_medians(positive_prices(rates), MARKET_DAY, ticks, PRICE_BUCKETS, "source_id" if ends else None)
+    return medians.select(
+        *MARKET_DAY,
+        F.col("value_count").alias("source_count"),
+        from_ticks(F.col("twice_median"), "decimal(11,5)", 2 * TICKS_PER_UNIT).alias("median_rate"),
+        *(from_ticks(F.col(f"{end}_value")).alias(f"{end}_rate") for end in ends),
+        *(F.col(f"{end}_owner").alias(f"{end}_source_id") for end in ends),
+    )
 
 
 def market_returns(returns: DataFrame) -> DataFrame:
@@ -41,19 +47,7 @@ def market_returns(returns: DataFrame) -> DataFrame:
 
 def consensus_rates(rates: DataFrame) -> DataFrame:
     """The market median of each currency and day, with the range of positive prices and the sources at its ends."""
-    # A price and its source are packed into one number, whose minimum needs no sort as that of a struct would.
-    sources, half = (F.lit(Decimal(2**bits)) for bits in (64, 63))
-    price, source = to_ticks(F.col("rate_per_unit")).cast("decimal(11,0)") * sources, F.col("source_id") + half
-    markets = market_medians(rates, min=source + price, max=source - price)
-
-    def price_of(end: str) -> Column:
-        return from_ticks(F.abs(F.call_function("div", F.col(end) - F.pmod(end, sources), sources)))
-
-    return markets.select(
-        *markets.drop("min", "max").columns,
-        *(price_of(end).alias(f"{end}_rate") for end in ("min", "max")),
-        *((F.pmod(end, sources) - half).cast("long").alias(f"{end}_source_id") for end in ("min", "max")),
-    )
+    return market_medians(rates, with_ends=True)
 
 
 def off_market_rates(rates: DataFrame, max_gaps: int = 6, min_sources: int = 3) -> DataFrame:

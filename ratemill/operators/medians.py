@@ -1,6 +1,8 @@
 """Exact medians of groups that are too large for one task."""
 
 from collections.abc import Callable, Collection, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,41 +27,56 @@ def widening_buckets(growth: float) -> Buckets:
     return lambda value: F.floor(F.log1p(value) / growth)
 
 
-def exact_medians(rows: DataFrame, key: Sequence[str], value: Column, buckets: Buckets, **minima: Column) -> DataFrame:
+def exact_medians(
+    rows: DataFrame, key: Sequence[str], value: Column, buckets: Buckets, owner: str | None = None
+) -> DataFrame:
     """Per non-null key, the `value_count` of non-null values and `twice_median`, the sum of the middle two.
 
     Spark's `median` holds a whole group in one task's memory. Here a pass counts values per bucket and finds the
     bucket in which the middle ranks fall, and the next pass looks into that bucket only: value by value if it is small,
     else through finer buckets. Every pass aggregates before it shuffles, so no task sees more than a histogram.
-    `buckets` serve the first pass and affect speed alone. That pass also finds the least value of each of `minima`.
+    `buckets` serve the first pass and affect speed alone.
+
+    With `owner`, the same passes find each group's `min_value` and `max_value`, and as `min_owner` and `max_owner`
+    the least value of that column among the rows at either end.
     """
-    values = rows.withColumns(minima).select(*key, value.alias("value"), *minima).where(F.col("value").isNotNull())
+    values = rows.select(*key, value.alias("value"), *([owner] if owner else [])).where(F.col("value").isNotNull())
     value, low, high, size = F.col("value"), F.col("low"), F.col("high"), F.col("size")
-    finer_bucket = F.when(size <= MAX_BUCKETS, value).otherwise(F.floor((value - low) / (high - low) * MAX_BUCKETS))
-    is_open = F.col("twice_median").isNull()
-
-    whole_groups = values.withColumns({"value_count": F.lit(None).cast("long"), "below": F.lit(0)})
-    middles = _middle_buckets(whole_groups, key, buckets(value), minima)
-    while True:
+    is_open, in_middle = F.col("twice_median").isNull(), value.between(low, high)
+    finer_bucket = (
+        F.when(~is_open, (2 * value > F.col("twice_median")).cast("int"))
+        .when(size <= MAX_BUCKETS, value)
+        .otherwise(F.floor((value - low) / (high - low) * MAX_BUCKETS))
+    )
+    # The first pass finds the ends and the next their owners, so it must then visit the settled groups too.
+    ends, revisited = ({"min": value, "max": -value}, F.lit(True)) if owner else ({}, is_open)
+    owners = {f"{end}_owner": F.when(signed == F.col(end), F.col(owner)) for end, signed in ends.items()}
+    is_wanted = reduce(or_, (signed == F.col(end) for end, signed in ends.items()), in_middle)
+
+    whole_groups = values.withColumns({"value_count": F.lit(None).cast("long"), "below": F.lit(0), **ends})
+    middles, large_groups = _middle_buckets(whole_groups, key, buckets(value), ends), True
+    while large_groups:
         middles = checkpointed(middles)
-        unsettled = middles.where(is_open)
-        groups, large_groups = unsettled.agg(F.count("*"), F.count_if(size > MAX_BUCKETS)).first()
-        bare = values.drop(*minima)
-        ranged = bare.join(F.broadcast(unsettled), [*key]) if fits_broadcast(groups) else look_up(bare, unsettled, key)
-        candidates = ranged.where(value.between(low, high))
-        middles = middles.where(~is_open).union(_middle_buckets(candidates, key, finer_bucket, minima))
-        if not large_groups:
-            return middles.select(*key, "value_count", "twice_median", *minima)
+        ranges = middles.where(revisited).drop(*owners)
+        groups, large_groups = ranges.agg(F.count("*"), F.count_if(is_open & (size > MAX_BUCKETS))).first()
+        ranged = values.join(F.broadcast(ranges), [*key]) if fits_broadcast(groups) else look_up(values, ranges, key)
+        candidates = ranged.where(is_wanted).withColumns({"value": F.when(in_middle, value), **owners})
+        middles = middles.where(~revisited).unionByName(
+            _middle_buckets(candidates, key, finer_bucket, [*ends, *owners]), allowMissingColumns=True
+        )
+    extremes = [F.col("min").alias("min_value"), (-F.col("max")).alias("max_value"), *owners] if owner else []
+    return middles.select(*key, "value_count", "twice_median", *extremes)
 
 
 def _middle_buckets(candidates: DataFrame, key: Sequence[str], bucket: Column, minima: Collection[str]) -> DataFrame:
     """Narrow each group down to the `size` values from `low` to `high` that hold its middle, with `below` under them.
 
-    `twice_median` is known once those values are all equal, or once the middle two fall in different buckets.
+    `twice_median` is known once those values are all equal, or once the middle two fall in different buckets. Each of
+    the columns `minima` is reduced to its least value in the group, for which rows with a null value count too.
     """
     least = [F.min(name).alias(name) for name in minima]
     histogram = candidates.groupBy(*key, "value_count", "below", bucket).agg(
-        F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high"), *least
+        F.count("value").alias("size"), F.min("value").alias("low"), F.max("value").alias("high"), *least
     )
     group, total, below, size = Window.partitionBy(*key), F.col("value_count"), F.col("below"), F.col("size")
     placed = histogram.withColumns(

@@ -35,6 +35,12 @@ def test_medians_do_not_depend_on_the_buckets(spark, monkeypatch, buckets, lowes
     found = exact_medians(spark.createDataFrame(rows, "key int, x long"), ["key"], F.col("x"), buckets)
     assert rows_of(found) == [(key, len(values), 2 * statistics.median(values)) for key, values in groups.items()]
 
+    owned = spark.createDataFrame([(*row, owner) for owner, row in enumerate(rows)], "key int, x long, owner int")
+    with_ends = rows_of(exact_medians(owned, ["key"], F.col("x"), buckets, "owner"))
+    for row, median, (key, values) in zip(with_ends, rows_of(found), groups.items(), strict=True):
+        ends = min(values), max(values)
+        assert row == (*median, *ends, *(rows.index((key, end)) for end in ends))
+
 
 def test_components_follow_long_chains_and_large_hubs(spark):
     chain = random.Random(4).sample(range(100), 100)
