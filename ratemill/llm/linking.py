@@ -16,13 +16,17 @@ from ratemill.llm.tasks import whole_groups
 PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
 # Makes that test from the rows' payloads and the numbers of their tiles.
 TestMaker = Callable[[Ragged, np.ndarray], PairTest]
+# Takes rows of `group`, `node` and `weight`. Drops only those without a link in their group, and adds `centrality`.
+Sieve = Callable[[DataFrame], DataFrame]
 
 _PORTION_BYTES = 1 << 20
 # The first pass repeats only hubs, so finer blocks spread its work at no cost. The second repeats all rows.
 _FIRST_PASS_SPLIT = 8
 
 
-def spanning_links(members: DataFrame, payloads: DataFrame, make_test: TestMaker, block_weight: int) -> DataFrame:
+def spanning_links(
+    members: DataFrame, payloads: DataFrame, make_test: TestMaker, block_weight: int, sieve: Sieve | None = None
+) -> DataFrame:
     """Rows of `node` and `root` that connect exactly the nodes which the alike pairs within groups connect.
 
     `members` has a `group`, a `node`, its `weight` and its `centrality`; `payloads` has each node's `payload`. Groups
@@ -31,7 +35,8 @@ def spanning_links(members: DataFrame, payloads: DataFrame, make_test: TestMaker
 
     A small group is one tile. In a larger group everyone is first compared with the most central member, its
     hub. Those who are like the hub are connected already, so a group of near copies costs linear work. Only the others
-    are then compared with everyone, which is spread over as many tiles as it takes.
+    are *loose*, and are compared with everyone, in as many tiles as it takes. A group with more than a block of loose
+    members is *crowded*: it first goes through the `sieve`, and what is left of it starts again with a new hub.
     """
     groups = members.groupBy("group").agg(
         F.count("*").alias("size"),
@@ -42,9 +47,16 @@ def spanning_links(members: DataFrame, payloads: DataFrame, make_test: TestMaker
     members = stored(join_stored(members.select("group", "node", "weight"), shared, "group"))
     links = _compare(_first_seats(members), payloads, make_test)
     large = members.where(F.col("blocks") > 1)
-    if not large.isEmpty():
-        links = links.unionByName(_compare(_remaining_seats(large, links, block_weight), payloads, make_test))
-    return links.select("node", "root")
+    if large.isEmpty():
+        return links.drop("group")
+
+    unsettled = _unsettled_members(large, links, block_weight)
+    links, is_crowded = links.drop("group"), F.col("loose_blocks") > 1
+    if sieve and not unsettled.where(is_crowded).isEmpty():
+        sifted = sieve(unsettled.where(is_crowded).select("group", "node", "weight"))
+        links = links.unionByName(spanning_links(stored(sifted), payloads, make_test, block_weight))
+        unsettled = unsettled.where(~is_crowded)
+    return links.unionByName(_compare(_remaining_seats(unsettled), payloads, make_test).drop("group"))
 
 
 def _block(blocks: Column | str) -> Column:
@@ -60,8 +72,8 @@ def _first_seats(members: DataFrame) -> DataFrame:
     return seats.select("group", "node", F.xxhash64("group", "block").alias("tile"), pivot.alias("pivot"))
 
 
-def _remaining_seats(members: DataFrame, links: DataFrame, block_weight: int) -> DataFrame:
-    """Put the members that are not linked to their hub into the lowest blocks, and pair those with all later ones."""
+def _unsettled_members(members: DataFrame, links: DataFrame, block_weight: int) -> DataFrame:
+    """The groups that have `loose` members, with the number of `loose_blocks` and `linked_blocks` that each fills."""
     linked = links.select("group", "node").distinct().withColumn("linked", F.lit(True))
     members = stored(members.drop("blocks").join(linked, ["group", "node"], "left"))
     loose = F.col("linked").isNull() & (F.col("node") != F.col("hub"))
@@ -69,8 +81,12 @@ def _remaining_seats(members: DataFrame, links: DataFrame, block_weight: int) ->
         F.ceil(F.sum(F.when(loose, F.col("weight"))) / block_weight).alias("loose_blocks"),
         F.ceil(F.sum(F.when(~loose, F.col("weight"))) / block_weight).alias("linked_blocks"),
     )
-    members = join_stored(members, sizes.where(F.col("loose_blocks") > 0), "group")
+    return stored(join_stored(members.withColumn("loose", loose), sizes.where(F.col("loose_blocks") > 0), "group"))
+
 
+def _remaining_seats(members: DataFrame) -> DataFrame:
+    """Put the loose members into the lowest blocks, and pair those with all later ones."""
+    loose = F.col("loose")
     own = F.when(loose, _block("loose_blocks")).otherwise(F.col("loose_blocks") + _block("linked_blocks"))
     partners = F.col("loose_blocks") + F.when(loose, F.col("linked_blocks")).otherwise(0)
     seats = members.select("group", "node", own.alias("own"), F.explode(F.sequence(F.lit(0), partners - 1)).alias("to"))

@@ -4,10 +4,14 @@
 2. Texts that share a band are compared by counting equal signature fields. Those that may reach the threshold form
    clusters of suspects.
 3. Only the suspects' texts are shuffled, and their links are confirmed on the full shingle sets.
+
+Pages of one template can crowd a band or a cluster without being copies. Counting the shingles that each has to itself
+rules them out in linear time, before any of their pairs is compared.
 """
 
 import math
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,13 +21,14 @@ from pyspark.sql import functions as F
 
 from ratemill.llm.arrays import Ragged, changes, ranges, renumbered, scrambled
 from ratemill.llm.documents import join_stored, stored, without_keys
-from ratemill.llm.linking import PairTest, spanning_links
+from ratemill.llm.linking import PairTest, Sieve, spanning_links
 from ratemill.llm.tasks import Columns, map_column
 from ratemill.llm.words import split_words
 from ratemill.operators.components import connected_components
 
 # In a block of texts, a text weighs one row for each started stretch of this many bytes.
 _BYTES_PER_ROW = 2048
+_ROUNDING_MARGIN = 1e-9
 
 
 @dataclass(frozen=True)
@@ -70,6 +75,11 @@ class MinHash:
         distinct[shingles.starts[shingles.lengths > 0]] = True
         return shingles.where(distinct)
 
+    def shingle_lists(self, texts: Ragged) -> Columns:
+        """The `shingle_sets` as a column of signed numbers."""
+        sets = self.shingle_sets(texts)
+        return [sets.with_values(sets.values.view(np.int64)).to_lists()]
+
     def minima(self, sets: Ragged) -> np.ndarray:
         """Each set's least value under each hash function, scrambled so that its low bits are independent."""
         values, filled = sets.values.astype(np.uint32) | np.uint32(1), np.flatnonzero(sets.lengths)
@@ -150,8 +160,8 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> Data
 
     originals = distinct.where(F.col("copies") > 1).select("digest", F.col("node").alias("root"))
     copies = linkable.select("digest", "node").join(originals, "digest").select("node", "root")
-    confirmed = _confirmed_links(texts, _suspects(distinct, minhash), minhash)
-    roots = connected_components(confirmed.unionByName(copies))
+    suspects = _suspects(distinct, minhash, partial(sift_members, texts=texts, minhash=minhash))
+    roots = connected_components(_confirmed_links(texts, suspects, minhash).unionByName(copies))
     return sketches.join(roots, "node", "left").select(
         F.col("node").alias("doc_id"),
         "n_shingles",
@@ -166,11 +176,39 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
     return without_keys(docs, F.col("doc_id"), dropped)
 
 
-def _suspects(sketches: DataFrame, minhash: MinHash) -> DataFrame:
+def sift_members(members: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """The rows of `group` and `node` that may have a link in their group, given each node's `text`. No link is lost.
+
+    A text's *oddity* is the number of its shingles that no other member has, divided by the number of the rest. The
+    former only add to a union, and the latter bound any intersection. So two texts can reach a similarity `t` only if
+    their oddities add up to `1 / t - 1` at most. The least odd member gets the highest `centrality`.
+    """
+    own = join_stored(texts, members.select("node").distinct(), "node", "left_semi")
+    rated = join_stored(members, _oddities(own, minhash), "node")
+    least = rated.groupBy("group").agg(F.min("oddity").alias("least"))
+    in_reach = F.col("oddity") + F.col("least") <= 100 / minhash.percent - 1 + _ROUNDING_MARGIN
+    sifted = join_stored(rated, least, "group").where(in_reach)
+    return sifted.select(*members.columns, (-F.col("oddity")).alias("centrality"))
+
+
+def _oddities(texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """The least `oddity` among each node's texts; null if they share no shingle with any other."""
+    named = texts.withColumn("text_id", F.xxhash64("node", "text"))
+    sets = stored(map_column(named, "text", minhash.shingle_lists, "shingles array<long>"))
+    holders = sets.select("text_id", F.explode("shingles").alias("shingle")).groupBy("shingle")
+    ends = holders.agg(F.min("text_id").alias("text_id"), F.max("text_id").alias("last_id"))
+    counts = ends.where(F.col("text_id") == F.col("last_id")).groupBy("text_id").agg(F.count("*").alias("private"))
+    sizes = sets.select("node", "text_id", F.size("shingles").alias("size")).join(counts, "text_id", "left")
+    private = F.coalesce("private", F.lit(0))
+    return sizes.groupBy("node").agg(F.min(F.try_divide(private, F.col("size") - private)).alias("oddity"))
+
+
+def _suspects(sketches: DataFrame, minhash: MinHash, sieve: Sieve) -> DataFrame:
     """Each `node` with a likely link, its cluster as `group`, and as `centrality` how many bands gave it one."""
     one = F.lit(1)
     banded = sketches.select(F.explode("bands").alias("group"), "node", one.alias("weight"), one.alias("centrality"))
-    likely = spanning_links(banded, sketches.select("node", "payload"), minhash.estimated_test, minhash.block_rows)
+    signatures = sketches.select("node", "payload")
+    likely = spanning_links(banded, signatures, minhash.estimated_test, minhash.block_rows, sieve)
     nodes = likely.groupBy("node").agg(F.count("*").alias("centrality"))
     clustered = nodes.join(connected_components(likely), "node", "left")
     return clustered.select("node", F.coalesce("root", "node").alias("group"), "centrality")
@@ -180,4 +218,5 @@ def _confirmed_links(texts: DataFrame, suspects: DataFrame, minhash: MinHash) ->
     suspects = stored(join_stored(texts.where(F.col("text").rlike(r"\S")), suspects, "node").distinct())
     members = suspects.withColumn("weight", F.ceil(F.octet_length("text") / _BYTES_PER_ROW))
     payloads = suspects.select("node", F.col("text").alias("payload"))
-    return spanning_links(members, payloads, minhash.exact_test, minhash.block_rows)
+    sieve = partial(sift_members, texts=suspects.select("node", "text"), minhash=minhash)
+    return spanning_links(members, payloads, minhash.exact_test, minhash.block_rows, sieve)

@@ -7,7 +7,9 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from ratemill.llm.minhash import MinHash, drop_near_duplicates, near_duplicate_groups
+from ratemill.frames import small_frame
+from ratemill.llm import linking
+from ratemill.llm.minhash import MinHash, drop_near_duplicates, near_duplicate_groups, sift_members
 from tests.llm.corpus import as_bytes, counted, documents, prose, with_odd_rows
 
 
@@ -58,6 +60,31 @@ def test_a_large_group_around_the_threshold_loses_no_link(spark, block_rows):
     assert groups(spark, rows, MinHash(block_rows=block_rows)) == plain_groups(rows, 5)
 
 
+def test_pages_of_one_template_cost_linear_work_and_their_copies_are_found(spark, monkeypatch):
+    texts = [f"{prose(0, 200)} {prose(1 + n, 40 + n % 60)}" for n in range(600)]
+    rows = list(enumerate([*texts, *(edited(text, 1, n) for n, text in enumerate(texts[:5]))]))
+    minhash, compare, seats = MinHash(block_rows=12), linking._compare, []
+
+    def counting(seated, *others):
+        seats.append(seated.count())
+        return compare(seated, *others)
+
+    monkeypatch.setattr(linking, "_compare", counting)
+    assert groups(spark, rows, minhash) == plain_groups(rows, 5)
+    assert sum(seats) < 2 * minhash.bands * len(rows)
+
+
+def test_the_sieve_keeps_a_pair_on_the_threshold_and_any_text_of_a_repeated_id(spark):
+    def page(name, own_words):
+        return " ".join([*(f"common{n}" for n in range(80)), *(f"{name}{n}" for n in range(own_words))])
+
+    rows = [(1, page("a", 7)), (2, page("b", 13)), (3, page("c", 14)), (4, "alone"), (4, page("d", 9)), (5, "apart")]
+    texts = small_frame(spark, [*rows, rows[2], (5, None)], "node long, text string")
+    members = small_frame(spark, [(0, node) for node in range(1, 6)], "group long, node long")
+    sifted = sift_members(members, texts, MinHash(shingle_words=1)).orderBy("centrality", ascending=False)
+    assert [row.node for row in sifted.collect()] == [1, 4, 2]
+
+
 @pytest.mark.parametrize("bits", [1, 2, 4, 8])
 def test_the_corrected_estimate_is_unbiased(bits):
     minhash = MinHash(shingle_words=1, bands=32, band_rows=4, bits=bits)
