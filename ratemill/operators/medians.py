@@ -78,22 +78,22 @@ def _middle_buckets(candidates: DataFrame, key: Sequence[str], bucket: Column, m
     histogram = candidates.groupBy(*key, "value_count", "below", bucket).agg(
         F.count("value").alias("size"), F.min("value").alias("low"), F.max("value").alias("high"), *least
     )
-    group, total, below, size = Window.partitionBy(*key), F.col("value_count"), F.col("below"), F.col("size")
+    # Both frames have one order, so that a single sort and pass over the histogram serves them.
+    upwards = Window.partitionBy(*key).orderBy("low")
+    so_far, whole = (upwards.rowsBetween(Window.unboundedPreceding, end) for end in (0, Window.unboundedFollowing))
+    total, below, size = F.col("value_count"), F.col("below"), F.col("size")
     placed = histogram.withColumns(
-        {
-            "value_count": F.coalesce(total, F.sum(size).over(group)),
-            "below": below + F.sum(size).over(group.orderBy("low")) - size,
-            **{name: F.min(name).over(group) for name in minima},
-        }
+        {"value_count": F.coalesce(total, F.sum(size).over(whole)), "below": below + F.sum(size).over(so_far) - size}
     )
     lower_rank, upper_rank = F.floor((total + 1) / 2), F.floor(total / 2) + 1
-    middle = placed.where((below < upper_rank) & (below + size >= lower_rank))
-    is_settled = (F.count("*") == 2) | (F.min("low") == F.max("high"))
-    return middle.groupBy(*key, total).agg(
+    in_middle = (below < upper_rank) & (below + size >= lower_rank)
+    below, size, low, high = (F.when(in_middle, F.col(name)) for name in ("below", "size", "low", "high"))
+    is_settled = (F.count(size) == 2) | (F.min(low) == F.max(high))
+    return placed.groupBy(*key, total).agg(
         F.min(below).alias("below"),
         F.sum(size).alias("size"),
-        F.min("low").alias("low"),
-        F.max("high").alias("high"),
-        F.when(is_settled, F.min("high") + F.max("low")).alias("twice_median"),
+        F.min(low).alias("low"),
+        F.max(high).alias("high"),
+        F.when(is_settled, F.min(high) + F.max(low)).alias("twice_median"),
         *least,
     )
