@@ -32,8 +32,11 @@ class Journal:
         return self._table.matching(wanted).drop("batch_id")
 
 
-def store_prices(prices: Table, arrived: DataFrame) -> None:
-    """Upsert rates by key. Of two for one key, the one loaded later counts, and then the one that arrived later."""
+def merge_prices(prices: Table, arrived: DataFrame) -> DataFrame:
+    """The new contents of the partitions that the `arrived` rates reach, with those rates marked `is_new`.
+
+    Of two rates for one key, the one loaded later counts, and then the one that arrived later.
+    """
     stored = prices.read_partitions(prices.partitions_of(arrived))
     both = stored.withColumn("is_new", F.lit(False)).union(arrived.select(*stored.columns, F.lit(True)))
-    prices.overwrite_partitions(latest_version(both, prices.layout.key, ["loaded_at", "is_new", "rate_per_unit"]))
+    return latest_version(both, prices.layout.key, ["loaded_at", "is_new", "rate_per_unit"])

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratemill.frames import broadcast_with_days, checkpointed
+from ratemill.frames import checkpointed
 from ratemill.functions.dates import week_start
 from ratemill.functions.returns import TRUNCATED
 from ratemill.operators.bars import weekly_rates
@@ -12,10 +12,11 @@ from ratemill.operators.versions import latest_version
 from ratemill.operators.volatility import with_scores
 from ratemill.plans.marts import CONTEXT_ROWS
 from ratemill.schemas import RATE_KEY, SERIES
+from ratemill.session import run_together
 from ratemill.sources.indexed import IndexedRates
 from ratemill.sources.tables import Layout, Table
 from ratemill.sources.warehouse import Warehouse
-from ratemill.streaming.journal import store_prices
+from ratemill.streaming.journal import merge_prices
 from ratemill.streaming.runner import run_available
 
 PRICE_COLUMNS = "source_id bigint, rate_date date, char_code string, rate_per_unit decimal(10,4), loaded_at timestamp"
@@ -27,10 +28,14 @@ def update_weekly_bars(warehouse: Warehouse, rates: DataFrame) -> None:
     layout = Layout(f"{PRICE_COLUMNS}, week date", RATE_KEY, partition_by="week")
     prices = warehouse.open(Table, "ops", "bar_prices", layout)
 
+    def upsert_bars(merged: DataFrame) -> None:
+        bars = weekly_rates(merged, F.bool_or("is_new").alias("is_touched"))
+        mondays = [monday for (monday,) in merged.select("week").distinct().collect()]
+        warehouse.weekly.upsert(bars.where("is_touched"), mondays)
+
     def recompute(batch: DataFrame, _: int) -> None:
-        store_prices(prices, batch)
-        touched, mondays = broadcast_with_days(batch.select(*SERIES, "week").distinct(), "week")
-        warehouse.weekly.upsert(weekly_rates(prices.matching(touched)), mondays)
+        merged = checkpointed(merge_prices(prices, batch))
+        run_together(warehouse.spark, lambda: prices.overwrite_partitions(merged), lambda: upsert_bars(merged))
 
     run_available(warehouse, "weekly_bars", rates.withColumn("week", week_start("rate_date")), recompute)
 
@@ -44,7 +49,7 @@ def update_alerts(warehouse: Warehouse, rates: DataFrame) -> None:
     prices = warehouse.open(IndexedRates, "ops", "alert_prices", Layout(PRICE_COLUMNS, RATE_KEY, "rate_date"))
 
     def rescore(batch: DataFrame, _: int) -> None:
-        store_prices(prices, batch)
+        prices.overwrite_partitions(merge_prices(prices, batch))
         stretches = TouchedStretches.of(batch, SERIES, prices.calendar(), CONTEXT_ROWS)
         anomalies = with_scores(stretches.with_context(prices.read())).where(F.col("is_due") & F.col("anomalous"))
         alerts = anomalies.withColumn("daily_return_pct", TRUNCATED.as_pct(F.col("return_steps")))
