@@ -14,6 +14,7 @@ from ratemill.llm.arrays import Ragged, changes, portions, ranges
 K1, B = 1.2, 0.75
 BLOCK = 4
 _CURSORS_AT_ONCE = 1 << 16
+_ROUNDING = 1e-9
 
 Hits = tuple[np.ndarray, np.ndarray, np.ndarray]
 
@@ -33,6 +34,9 @@ class Bm25Index:
         damping = K1 * (1 - B + B * entries.lengths / entries.lengths.mean())
         weights = rarity * frequencies * (K1 + 1) / (frequencies + damping[owners])
         weights /= np.bincount(owners, weights)[owners]
+        # The repeats of a term share its weight. Each entry's words are listed from the lightest up.
+        shares = np.repeat(weights / frequencies, frequencies)
+        self._word_weights = entries.with_values(shares[np.lexsort((shares, np.repeat(owners, frequencies)))])
 
         # A stretch is the part of one term's posting list that lies in one block.
         opens = changes(terms * self._block_count + owners // BLOCK)
@@ -46,8 +50,21 @@ class Bm25Index:
         places[np.cumsum(opens) - 1, owners % BLOCK] = owners % BLOCK
         self._next_place = np.minimum.accumulate(places[:, ::-1], axis=1)[:, ::-1].copy()
 
-    def search(self, queries: Ragged, threshold: float) -> Hits:
-        """The query, entry and score of every pair that scores `threshold` or more, which must be above 0."""
+    def least_scores(self, overlap: float) -> np.ndarray:
+        """For each entry, a score that every query reaches if it holds `overlap` of its words, and one at least."""
+        words = self._word_weights
+        counts = np.maximum(np.ceil(overlap * words.lengths * (1 - _ROUNDING)), 1)
+        lightest = words.where(ranges(0, words.lengths).values < counts[words.owners()])
+        return lightest.sums(np.float64) * (1 - _ROUNDING)
+
+    def search(self, queries: Ragged, threshold: float | np.ndarray) -> Hits:
+        """The query, entry and score of every pair that scores `threshold` or more.
+
+        There is one threshold for all entries or one for each, and it must be above 0.
+        """
+        thresholds = np.full((self._block_count, BLOCK), np.inf)
+        thresholds.ravel()[: len(self._word_weights)] = threshold
+        lowest = thresholds.min(axis=1)
         pairs = np.sort(queries.owners() * self._term_count + queries.values)
         owners, terms = np.divmod(pairs[changes(pairs)], self._term_count)
         queries = Ragged(terms, np.searchsorted(owners, np.arange(len(queries) + 1)))
@@ -55,36 +72,39 @@ class Bm25Index:
 
         found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
         for part in portions(np.concatenate([[0], np.cumsum(work)]), _CURSORS_AT_ONCE):
-            for searches, places, scores in self._wand(*self._live_cursors(queries[part], threshold), threshold):
+            for searches, places, scores in self._wand(*self._live_cursors(queries[part], lowest), thresholds):
                 query, block = np.divmod(searches, self._block_count)
                 found.append((part.start + query, block * BLOCK + places, scores))
         return tuple(map(np.concatenate, zip(*found)))
 
-    def _live_cursors(self, queries: Ragged, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-        """Skip each block whose maxima cannot reach the threshold. A *search* is a query in a block that is left."""
+    def _live_cursors(self, queries: Ragged, lowest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Skip each block whose maxima stay below its `lowest` threshold. A *search* is a query in a block left."""
         firsts = self._term_offsets[queries.values]
         stretches = ranges(firsts, self._term_offsets[queries.values + 1] - firsts).merged(queries.offsets)
         searches = np.repeat(np.arange(len(queries)) * self._block_count, stretches.lengths)
         searches += self._blocks[stretches.values]
-        live = np.flatnonzero((np.bincount(searches, self._maxima[stretches.values]) >= threshold)[searches])
+        bounds = np.bincount(searches, self._maxima[stretches.values], len(queries) * self._block_count)
+        live = np.flatnonzero((bounds.reshape(-1, self._block_count) >= lowest).ravel()[searches])
         return searches[live], stretches.values[live]
 
-    def _wand(self, searches: np.ndarray, stretches: np.ndarray, threshold: float) -> Iterator[Hits]:
+    def _wand(self, searches: np.ndarray, stretches: np.ndarray, thresholds: np.ndarray) -> Iterator[Hits]:
         """Yield the searches, places and scores of hits, moving one cursor for each stretch.
 
-        The pivot is the first place at which the maxima of the cursors up to it reach the threshold. No earlier entry
-        can, so those cursors jump to the pivot, it is scored, and the cursors on it move on.
+        The pivot is the first place at which the maxima of the cursors up to it reach the block's lowest threshold.
+        No earlier entry can, so those cursors jump to the pivot, it is scored, and the cursors on it move on.
         """
         names, numbers = np.unique(searches, return_inverse=True)
+        wanted = thresholds[names % self._block_count]
+        lowest = wanted.min(axis=1, keepdims=True)
         places = self._next_place[stretches, 0]
         while len(stretches):
             standing = np.bincount(numbers * BLOCK + places, self._maxima[stretches], len(names) * BLOCK)
-            pivots = (standing.reshape(-1, BLOCK).cumsum(axis=1) < threshold).sum(axis=1)
+            pivots = (standing.reshape(-1, BLOCK).cumsum(axis=1) < lowest).sum(axis=1)
             going_on = np.flatnonzero(pivots[numbers] < BLOCK)
             numbers, stretches = numbers[going_on], stretches[going_on]
 
             scores = np.bincount(numbers, self._weights[stretches, pivots[numbers]], len(names))
-            hits = np.flatnonzero(scores >= threshold)
+            hits = np.flatnonzero(scores >= wanted[np.arange(len(names)), np.minimum(pivots, BLOCK - 1)])
             yield names[hits], pivots[hits], scores[hits]
             places = self._next_place[stretches, pivots[numbers] + 1]
             going_on = np.flatnonzero(places < BLOCK)

@@ -1,7 +1,7 @@
-"""Finding benchmark items in training documents: BM25 retrieval for every passage, then a check of the wording.
+"""Finding benchmark items in training documents: BM25 retrieval for every document, then a check of the wording.
 
-Items are indexed as entries of at most `ENTRY_WORDS` words. A document is read as passages of twice that length that
-overlap by half, so a copied entry lies whole in some passage.
+Each question and each answer is an entry of its own, with a threshold that every leak of it reaches. A document is one
+query, because the pieces of a copy may lie far apart in it. So retrieval saves work, but loses no leak.
 """
 
 import math
@@ -14,25 +14,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratemill.frames import checkpointed
-from ratemill.llm.arrays import Ragged, ranges, struct_lists
+from ratemill.llm.arrays import Ragged, changes, portions, ranges, struct_lists
 from ratemill.llm.bm25 import Bm25Index
 from ratemill.llm.documents import document_key, without_keys
 from ratemill.llm.tasks import Columns, map_column, share
 from ratemill.llm.words import split_terms
 
-ENTRY_WORDS = 64
-_HITS_AT_ONCE = 128
+_PAIRS_AT_ONCE = 1 << 20
+_WORDS_AT_ONCE = 1 << 18
 
 
 @dataclass(frozen=True)
 class LeakRules:
     """What counts as a leak.
 
-    An entry is retrieved if a passage earns `min_score` of its own BM25 score. A word of it is matched if it lies in a
-    run of `run_words` words, or a whole shorter question or answer, that the passage holds too. An item has leaked if
-    `min_overlap` of its question or of its answer is matched, and at least `min_words` words in all: fewer cannot be
-    told from chance. One index holds about `index_bytes` of items; a larger benchmark is searched in several passes,
-    each with the term rarities of its own items.
+    A word of an item is matched if it lies in a run of `run_words` words, or a whole shorter question or answer, that
+    the document holds too. An item has leaked if `min_overlap` of its question or of its answer is matched, and at
+    least `min_words` words in all: fewer cannot be told from chance.
+
+    An item is checked if a document earns `min_score` of its question's or answer's own BM25 score, or less wherever a
+    leak could earn less. One index holds about `index_bytes` of items; a larger benchmark is searched in several
+    passes, each with the term rarities of its own items.
     """
 
     min_score: float = 0.6
@@ -56,7 +58,9 @@ def split_off_answers(items: DataFrame) -> DataFrame:
 def find_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
     """One row for each input row and each item, of `item_id`, `question` and `answer`, that has leaked into it.
 
-    The columns are `doc_id`, `item_id`, the best `score`, `matched_words`, `question_overlap` and `answer_overlap`.
+    The columns are `doc_id`, `item_id`, `score`, `matched_words`, `question_overlap` and `answer_overlap`. The score
+    is the document's best for a part that reaches `min_overlap`.
+
     Words are runs of letters and digits; case and punctuation are ignored. A null text, question or answer is empty,
     and an empty part has a null overlap. Repeated items count once, and repeated documents each get their rows. Ids
     may be null. Without documents or items there are no rows.
@@ -105,81 +109,95 @@ class _LeakFinder:
         self._numbers = {term: number for number, term in enumerate(terms.distinct.to_bytes())}
 
         # Part 2i is the question of item i, and part 2i + 1 its answer.
-        self._part_sizes, self._part_of_word = terms.numbers.lengths, terms.numbers.owners()
-        self._entries = self._cut_entries(terms.numbers)
-        self._index = Bm25Index(self._entries, len(self._numbers))
-        # The length of the run that starts at each word; 0 if it would leave its part or entry.
-        stretches = Ragged(terms.numbers.values, np.union1d(terms.numbers.offsets, self._entries.offsets))
-        lengths = np.minimum(stretches.lengths, rules.run_words)[stretches.owners()]
-        self._run_lengths = lengths * (np.arange(len(lengths)) + lengths <= stretches.offsets[1:][stretches.owners()])
+        parts = terms.numbers
+        self._part_sizes, self._part_of_entry = parts.lengths.reshape(-1, 2), np.flatnonzero(parts.lengths)
+        self._index = Bm25Index(parts.take(self._part_of_entry), len(self._numbers))
+        self._thresholds = np.minimum(self._index.least_scores(rules.min_overlap), rules.min_score)
+        self._wording = _Wording(parts, len(self._numbers), rules.run_words)
 
     def leaks(self, texts: Ragged) -> Columns:
         """The list of leaked items of each text."""
         terms = split_terms(texts)
         words = terms.spread(np.array([self._numbers.get(term, -1) for term in terms.distinct.to_bytes()], np.int32))
-        steps = ranges(0, np.maximum(-(-words.lengths // ENTRY_WORDS) - 1, 1))
-        starts = words.starts[steps.owners()] + steps.values * ENTRY_WORDS
-        places = ranges(starts, np.minimum(words.offsets[1:][steps.owners()] - starts, 2 * ENTRY_WORDS))
-        passages = places.with_values(words.values[places.values])
-
-        passage, entry, scores = self._index.search(passages.where(passages.values >= 0), self._rules.min_score)
-        hit, place = np.nonzero(self._matched(passages, passage, entry))
-        word = self._entries.starts[entry[hit]] + place
-        return [self._verdicts(len(texts), steps.owners()[passage[hit]], word, scores[hit])]
-
-    def _cut_entries(self, parts: Ragged) -> Ragged:
-        """Cut items into entries of even length. Parts are indexed apart if both are long enough to stand alone."""
-        keeps_boundary = np.ones(len(parts.offsets), bool)
-        keeps_boundary[1::2] = parts.lengths.reshape(-1, 2).min(axis=1) >= 2 * self._rules.min_words
-        units = Ragged(parts.values, parts.offsets[keeps_boundary])
-        counts = -(-units.lengths // ENTRY_WORDS)
-        steps = ranges(0, counts)
-        unit = steps.owners()
-        starts = units.starts[unit] + steps.values * units.lengths[unit] // counts[unit]
-        return Ragged(parts.values, np.append(starts, len(parts.values)))
-
-    def _matched(self, passages: Ragged, passage: np.ndarray, entry: np.ndarray) -> np.ndarray:
-        """For each retrieved pair, which words of the entry lie in a run that the passage holds too."""
-        longest = self._rules.run_words
-        matched = np.zeros((len(entry), ENTRY_WORDS + longest), bool)
-        for first in range(0, len(entry), _HITS_AT_ONCE):
-            hits = slice(first, first + _HITS_AT_ONCE)
-            wanted = _padded(self._entries.take(entry[hits]), ENTRY_WORDS + longest, -2)
-            offered = _padded(passages.take(passage[hits]), 2 * ENTRY_WORDS + longest, -1)
-            lengths = _padded(self._entries.with_values(self._run_lengths).take(entry[hits]), ENTRY_WORDS, 0)
-            equal = wanted[:, :, None] == offered[:, None, :]
-            running, found = equal[:, :ENTRY_WORDS, : 2 * ENTRY_WORDS].copy(), np.zeros(lengths.shape, bool)
-            for step in range(longest):
-                running &= equal[:, step : step + ENTRY_WORDS, step : step + 2 * ENTRY_WORDS]
-                found |= running.any(axis=2) & (lengths == step + 1)
-            for step in range(longest):
-                matched[hits, step : step + ENTRY_WORDS] |= found & (lengths > step)
-        return matched
-
-    def _verdicts(self, text_count: int, text: np.ndarray, word: np.ndarray, scores: np.ndarray) -> pa.Array:
-        """Add up each text's matched words by item, each word once, and list the items that have leaked."""
-        item, part = np.divmod(self._part_of_word[word], 2)
+        most_pairs = np.arange(len(words) + 1) * len(self._part_of_entry)
+        return [pa.concat_arrays([self._verdicts(words[some]) for some in portions(most_pairs, _PAIRS_AT_ONCE)])]
+
+    def _verdicts(self, words: Ragged) -> pa.Array:
+        """Check both parts of each item that a text retrieves by either, and list the items that have leaked."""
+        text, entry, found_scores = self._index.search(words.where(words.values >= 0), self._thresholds)
+        item, part = np.divmod(self._part_of_entry[entry], 2)
         pairs, pair = np.unique(text * len(self._item_ids) + item, return_inverse=True)
-        best, matched = np.zeros(len(pairs)), np.zeros((len(pairs), 2), np.int64)
-        np.maximum.at(best, pair, scores)
-        _, once = np.unique(text * len(self._part_of_word) + word, return_index=True)
-        np.add.at(matched, (pair[once], part[once]), 1)
+        scores = np.zeros((len(pairs), 2))
+        scores[pair, part] = found_scores
 
         text, item = np.divmod(pairs, len(self._item_ids))
-        sizes = self._part_sizes.reshape(-1, 2)[item]
+        matched = self._wording.matched(words, text.repeat(2), (2 * item[:, None] + [0, 1]).ravel()).reshape(-1, 2)
+        sizes = self._part_sizes[item]
         overlaps = matched / np.maximum(sizes, 1)
-        leaked = (overlaps.max(axis=1) >= self._rules.min_overlap) & (matched.sum(axis=1) >= self._rules.min_words)
+        copied = overlaps >= self._rules.min_overlap
+        leaked = copied.any(axis=1) & (matched.sum(axis=1) >= self._rules.min_words)
         return struct_lists(
-            np.searchsorted(text[leaked], np.arange(text_count + 1)),
+            np.searchsorted(text[leaked], np.arange(len(words) + 1)),
             item_id=self._item_ids.take(item[leaked]),
-            score=np.minimum(best[leaked], 1),
+            score=np.minimum((scores * copied)[leaked].max(axis=1), 1),
             matched_words=matched[leaked].sum(axis=1),
             question_overlap=pa.array(overlaps[leaked, 0], mask=sizes[leaked, 0] == 0),
             answer_overlap=pa.array(overlaps[leaked, 1], mask=sizes[leaked, 1] == 0),
         )
 
 
-def _padded(rows: Ragged, width: int, filler: int) -> np.ndarray:
-    matrix = np.full((len(rows), width), filler, np.int32)
-    matrix[np.arange(width) < rows.lengths[:, None]] = rows.values
-    return matrix
+class _Wording:
+    """The runs of words in some parts, as a trie with one sorted level for each word of a run."""
+
+    def __init__(self, parts: Ragged, term_count: int, run_words: int) -> None:
+        # The spare number keeps an unknown word, -1, from passing for the last term after another prefix.
+        self._base, self._starts, self._sizes = term_count + 1, parts.starts, parts.lengths
+        # The length of the run that starts at each word, 0 if it would leave its part, and the node where it ends.
+        lengths = np.minimum(parts.lengths, run_words)[parts.owners()]
+        self._run_lengths = lengths * (np.arange(len(lengths)) + lengths <= parts.offsets[1:][parts.owners()])
+        self._run_nodes = np.zeros(len(lengths), np.int64)
+
+        self._levels, self._node_count = [], 0
+        starts = np.flatnonzero(self._run_lengths)
+        prefixes = np.zeros(len(starts), np.int64)
+        while len(starts):
+            following = parts.values[starts + len(self._levels)]
+            level, prefixes = np.unique(prefixes * self._base + following, return_inverse=True)
+            self._run_nodes[starts] = self._node_count + prefixes
+            self._levels.append((self._node_count, level))
+            self._node_count += len(level)
+            going_on = self._run_lengths[starts] > len(self._levels)
+            starts, prefixes = starts[going_on], prefixes[going_on]
+
+    def matched(self, words: Ragged, text: np.ndarray, part: np.ndarray) -> np.ndarray:
+        """For each pair of a row of `words` and a part, how many words of the part lie in a run that both hold."""
+        held, counts = self._nodes_held(words), np.zeros(len(part), np.int64)
+        for pairs in portions(np.append(0, np.cumsum(self._sizes[part])), _WORDS_AT_ONCE):
+            places = ranges(self._starts[part[pairs]], self._sizes[part[pairs]])
+            wanted = text[pairs][places.owners()] * self._node_count + self._run_nodes[places.values]
+            steps = np.arange(len(wanted))
+            ends = steps + self._run_lengths[places.values] * (_places_in(held, wanted) >= 0)
+            counts[pairs] = places.with_values(np.maximum.accumulate(ends) > steps).sums()
+        return counts
+
+    def _nodes_held(self, words: Ragged) -> np.ndarray:
+        """Walk the trie from every word, and give the distinct pairs of row and node as sorted numbers."""
+        # An unknown word after each row ends the walks there.
+        values = np.insert(words.values, words.offsets[1:], -1)
+        rows = np.repeat(np.arange(len(words)), words.lengths + 1)
+        starts = np.flatnonzero(values >= 0)
+        prefixes, reached = np.zeros(len(starts), np.int64), []
+        for step, (first_node, level) in enumerate(self._levels):
+            prefixes = _places_in(level, prefixes * self._base + values[starts + step])
+            starts, prefixes = starts[prefixes >= 0], prefixes[prefixes >= 0]
+            reached.append(rows[starts] * self._node_count + first_node + prefixes)
+        held = np.sort(np.concatenate(reached))
+        return held[changes(held)]
+
+
+def _places_in(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Where each value stands in a sorted array; -1 if nowhere."""
+    if not len(ordered):
+        return np.full(len(values), -1)
+    places = np.searchsorted(ordered, values)
+    return np.where(ordered.take(places, mode="clip") == values, places, -1)

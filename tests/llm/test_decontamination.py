@@ -84,6 +84,66 @@ def test_an_item_is_found_wherever_it_lies_among_the_passages(spark):
     assert counted(found, "doc_id", "matched_words") == {(n, 64): 1 for n in range(200)}
 
 
+def exhaustive_leaks(texts, items, rules):
+    def matched(words, text):
+        run = min(len(words), rules.run_words)
+        starts = [n for n in range(len(words) - run + 1) if f" {' '.join(words[n : n + run])} " in f" {text} "]
+        return len({start + step for start in starts for step in range(run)})
+
+    for doc_id, text in enumerate(texts):
+        for item_id, *parts in items:
+            parts = [(part or "").split() for part in parts]
+            counts = [matched(words, text) for words in parts]
+            overlaps = [count / len(words) if words else None for count, words in zip(counts, parts)]
+            if max(overlap or 0 for overlap in overlaps) >= rules.min_overlap and sum(counts) >= rules.min_words:
+                yield doc_id, item_id, sum(counts), *overlaps
+
+
+def found_leaks(spark, texts, items, rules):
+    found = find_leaks(documents(spark, enumerate(texts)), small_frame(spark, items, ITEMS), rules)
+    return counted(found, "doc_id", "item_id", "matched_words", "question_overlap", "answer_overlap")
+
+
+def test_a_short_part_is_found_without_the_long_one(spark):
+    items = [(n, prose(n, n), prose(100 + n, 40)) for n in range(7, 16)]
+    items += [(20 + n, prose(200 + n, 40), prose(300 + n, n)) for n in range(7, 16)]
+    texts = [f"{prose(500, 90)} {min(parts, key=len)} {prose(501, 90)}" for _, *parts in items]
+    expected = Counter(exhaustive_leaks(texts, items, LeakRules()))
+    assert len(expected) == 16 and found_leaks(spark, texts, items, LeakRules()) == expected
+    clean = drop_contaminated(documents(spark, enumerate(texts)), small_frame(spark, items, ITEMS))
+    assert counted(clean, "doc_id") == {(0,): 1, (9,): 1}
+
+
+def test_a_copy_is_found_without_its_rare_words(spark):
+    common = prose(1, 14)
+    items = [(0, f"{common} {prose(2, 6)}", None)]
+    items += [(n, " ".join(reversed(common.split())), None) for n in range(1, 30)]
+    assert found_leaks(spark, [common], items, LeakRules()) == {(0, 0, 14, 0.7, None): 1}
+
+
+@pytest.mark.parametrize(
+    "rules", [LeakRules(), LeakRules(run_words=3, min_overlap=0.5, min_words=5, index_bytes=5000)], ids=["usual", "lax"]
+)
+def test_cut_edited_and_scattered_copies_follow_the_overlap_rule(spark, rules):
+    random, vocabulary = np.random.default_rng(2), np.array(prose(1, 400).split())
+
+    def drawn(count):
+        return " ".join(vocabulary[random.zipf(1.2, count) % len(vocabulary)])
+
+    def copied(part):
+        words = part.split()[int(random.choice([0, 0, 0.2, 0.3, 0.5, 1]) * len(part.split())) :]
+        if words:
+            words[random.integers(len(words))] += f" {drawn(random.choice([0, 1, 200]))}"
+        return " ".join(words)
+
+    sizes = [0, 1, 3, 5, 7, *range(8, 16), 30, 65, 150]
+    items = [(n, drawn(random.choice(sizes)), drawn(random.choice(sizes))) for n in range(50)]
+    texts = [f" {drawn(random.choice([0, 150]))} ".join(map(copied, parts)) for _, *parts in items * 4]
+    texts = [" ".join(text.split()) for text in texts]
+    expected = Counter(exhaustive_leaks(texts, items, rules))
+    assert len(expected) > 80 and found_leaks(spark, texts, items, rules) == expected
+
+
 def test_no_items_leave_all_documents(spark):
     docs = documents(spark, [(1, prose(1, 30))])
     assert drop_contaminated(docs, small_frame(spark, [], ITEMS)).count() == 1
