@@ -5,6 +5,7 @@ Posting lists are cut at the same entry numbers for all terms, so the maxima of
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 
@@ -19,19 +20,30 @@ _ROUNDING = 1e-9
 Hits = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
+@dataclass(frozen=True)
+class Collection:
+    """How many entries there are in all, their mean length, and how many of them hold each term of an index."""
+
+    entry_count: int
+    mean_length: float
+    holders: np.ndarray
+
+
 class Bm25Index:
     """An index of entries, each a row of term numbers below `term_count`.
 
     A score is the BM25 sum over the distinct terms of a query, as a share of what the entry scores for its own terms.
+    Entries that are only some of a `collection` score as they would in an index of all of it.
     """
 
-    def __init__(self, entries: Ragged, term_count: int) -> None:
+    def __init__(self, entries: Ragged, term_count: int, collection: Collection | None = None) -> None:
         self._term_count, self._block_count = term_count, -(-len(entries) // BLOCK)
         postings, frequencies = np.unique(entries.values * len(entries) + entries.owners(), return_counts=True)
         terms, owners = np.divmod(postings, len(entries))
-        holders = np.bincount(terms)[terms]
-        rarity = np.log1p((len(entries) - holders + 0.5) / (holders + 0.5))
-        damping = K1 * (1 - B + B * entries.lengths / entries.lengths.mean())
+        collection = collection or Collection(len(entries), entries.lengths.mean(), np.bincount(terms))
+        holders = collection.holders[terms]
+        rarity = np.log1p((collection.entry_count - holders + 0.5) / (holders + 0.5))
+        damping = K1 * (1 - B + B * entries.lengths / collection.mean_length)
         weights = rarity * frequencies * (K1 + 1) / (frequencies + damping[owners])
         weights /= np.bincount(owners, weights)[owners]
         # The repeats of a term share its weight. Each entry's words are listed from the lightest up.

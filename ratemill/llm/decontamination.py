@@ -5,6 +5,7 @@ query, because the pieces of a copy may lie far apart in it. So retrieval saves
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ratemill.frames import checkpointed
 from ratemill.llm.arrays import Ragged, changes, portions, ranges, struct_lists
-from ratemill.llm.bm25 import Bm25Index
+from ratemill.llm.bm25 import Bm25Index, Collection
 from ratemill.llm.documents import document_key, without_keys
 from ratemill.llm.tasks import Columns, map_column, share
 from ratemill.llm.words import split_terms
@@ -34,7 +35,7 @@ class LeakRules:
 
     An item is checked if a document earns `min_score` of its question's or answer's own BM25 score, or less wherever a
     leak could earn less. One index holds about `index_bytes` of items; a larger benchmark is searched in several
-    passes, each with the term rarities of its own items.
+    passes, which changes neither the leaks nor their scores.
     """
 
     min_score: float = 0.6
@@ -77,20 +78,42 @@ def _leaks(docs: DataFrame, items: DataFrame, rules: LeakRules) -> DataFrame:
     """The `key` and `leaks` of contaminated rows. Indexes travel to the texts, which are never shuffled."""
     parts = [F.make_valid_utf8(F.coalesce(part, F.lit(""))).alias(part) for part in ("question", "answer")]
     items = items.select("item_id", *parts).where(F.concat("question", "answer").rlike(r"[\p{L}\p{N}]")).distinct()
-    total_bytes = items.agg(F.sum(F.octet_length("question") + F.octet_length("answer"))).first()[0] or 0
-    passes = math.ceil(total_bytes / rules.index_bytes)
 
     texts = docs.select(document_key(), F.make_valid_utf8("text").alias("text"))
     id_type = items.schema["item_id"].dataType.simpleString()
     leak = f"item_id: {id_type}, score: double, matched_words: long, question_overlap: double, answer_overlap: double"
     found = [texts.select("key", F.lit(None).cast(f"array<struct<{leak}>>").alias("leaks")).limit(0)]
-    for number in range(passes):
-        indexed = items.where(F.pmod(F.xxhash64(*items.columns), passes) == number).toArrow()
-        if indexed.num_rows:
-            found.append(_search(texts, _LeakFinder(indexed, rules), f"leaks array<struct<{leak}>>"))
+    found += [_search(texts, finder, f"leaks array<struct<{leak}>>") for finder in _finders(items, rules)]
     return reduce(DataFrame.unionByName, found)
 
 
+def _finders(items: DataFrame, rules: LeakRules) -> Iterator["_LeakFinder"]:
+    """A finder for each pass. Terms are counted over all items, and a pass fetches only the counts of its own."""
+    total_bytes = items.agg(F.sum(F.octet_length("question") + F.octet_length("answer"))).first()[0]
+    if not total_bytes:
+        return
+    passes = math.ceil(total_bytes / rules.index_bytes)
+    items = items.withColumn("pass", F.pmod(F.xxhash64(*items.columns), passes))
+
+    parts = items.select("pass", F.explode(F.array("question", "answer")).alias("part"))
+    entries = checkpointed(map_column(parts, "part", _term_lists, "terms array<binary>").where(F.size("terms") > 0))
+    entry_count, mean_length = entries.agg(F.count("*"), F.avg(F.size("terms"))).first()
+    postings = entries.select("pass", F.explode(F.array_distinct("terms")).alias("term"))
+    counts = postings.groupBy("term").agg(F.count("*").alias("holders"), F.collect_set("pass").alias("passes"))
+    counts = checkpointed(counts)
+    for number in range(passes):
+        own_counts = counts.where(F.array_contains("passes", number)).drop("passes").toArrow()
+        if own_counts.num_rows:
+            indexed = items.where(F.col("pass") == number).toArrow()
+            yield _LeakFinder(indexed, rules, own_counts, entry_count, mean_length)
+
+
+def _term_lists(texts: Ragged) -> Columns:
+    terms = split_terms(texts)
+    offsets = pa.array(terms.numbers.offsets, pa.int32())
+    return [pa.ListArray.from_arrays(offsets, terms.distinct.to_binary().take(terms.numbers.values))]
+
+
 def _search(texts: DataFrame, finder: "_LeakFinder", results: str) -> DataFrame:
     shared = share(texts.sparkSession, finder)
     searched = map_column(texts, "text", lambda portion: shared.value.leaks(portion), results, portion=1 << 21)
@@ -100,18 +123,22 @@ def _search(texts: DataFrame, finder: "_LeakFinder", results: str) -> DataFrame:
 
 
 class _LeakFinder:
-    """The index of some items, and their wording."""
+    """The index of some items, and their wording. The counts and the mean length are those of the whole benchmark."""
 
-    def __init__(self, items: pa.Table, rules: LeakRules) -> None:
+    def __init__(
+        self, items: pa.Table, rules: LeakRules, term_counts: pa.Table, entry_count: int, mean_length: float
+    ) -> None:
         self._rules, self._item_ids = rules, items["item_id"].combine_chunks()
         texts = [item[part].encode() for item in items.to_pylist() for part in ("question", "answer")]
         terms = split_terms(Ragged.from_bytes(texts))
         self._numbers = {term: number for number, term in enumerate(terms.distinct.to_bytes())}
+        holders = dict(zip(term_counts["term"].to_pylist(), term_counts["holders"].to_pylist()))
+        collection = Collection(entry_count, mean_length, np.array([holders[term] for term in self._numbers]))
 
         # Part 2i is the question of item i, and part 2i + 1 its answer.
         parts = terms.numbers
         self._part_sizes, self._part_of_entry = parts.lengths.reshape(-1, 2), np.flatnonzero(parts.lengths)
-        self._index = Bm25Index(parts.take(self._part_of_entry), len(self._numbers))
+        self._index = Bm25Index(parts.take(self._part_of_entry), len(self._numbers), collection)
         self._thresholds = np.minimum(self._index.least_scores(rules.min_overlap), rules.min_score)
         self._wording = _Wording(parts, len(self._numbers), rules.run_words)
 

@@ -144,6 +144,18 @@ def test_cut_edited_and_scattered_copies_follow_the_overlap_rule(spark, rules):
     assert len(expected) > 80 and found_leaks(spark, texts, items, rules) == expected
 
 
+@pytest.mark.parametrize("rules", [LeakRules(), LeakRules(index_bytes=1000)], ids=["one index", "several"])
+def test_scores_are_those_of_the_whole_benchmark(spark, rules):
+    items = [(n, f"{prose(99, 1 + n % 5)} {prose(n, 15 + n)}", prose(98, n % 3)) for n in range(20)]
+    texts = [" ".join(question.split()[2:-2]) for _, question, _ in items]
+    entries = [question.split() for _, question, _ in items] + [answer.split() for *_, answer in items if answer]
+    scores = dict(exhaustive_scores(entries, [text.split() for text in texts]))
+
+    found = find_leaks(documents(spark, enumerate(texts)), small_frame(spark, [*items, items[0]], ITEMS), rules)
+    expected = {(n, n): scores[n, n] for n in range(20)}
+    assert {(row.doc_id, row.item_id): row.score for row in found.collect()} == pytest.approx(expected, rel=1e-12)
+
+
 def test_no_items_leave_all_documents(spark):
     docs = documents(spark, [(1, prose(1, 30))])
     assert drop_contaminated(docs, small_frame(spark, [], ITEMS)).count() == 1
