@@ -1,6 +1,7 @@
 """Handling intermediate results: computing them once, sizing them for joins and spreading them over the cluster."""
 
-from collections.abc import Iterable
+import math
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 import pyarrow as pa
@@ -15,6 +16,9 @@ from ratemill.session import shared_folder
 # Broadcast sides are a few keys and numbers wide, so this many rows stay within some tens of megabytes.
 MAX_BROADCAST_ROWS = 500_000
 
+# A task that sorts or groups this many narrow rows, even several times over, needs a few hundred megabytes.
+ROWS_PER_TASK = 1_000_000
+
 
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, where they outlive lost executors and changes to their inputs."""
@@ -56,3 +60,17 @@ def use_all_cores(scan: DataFrame) -> DataFrame:
     """Spread a scan of very few files over the cluster ahead of costly per-row work. Larger scans are not shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
+def tasks_for(rows: DataFrame) -> int:
+    """Count `rows` and return enough tasks for a mean of at most `ROWS_PER_TASK`, equally many for every core.
+
+    Adaptive execution goes by compressed bytes, and rates take over twenty times those in a task's memory.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return cores * max(math.ceil(rows.count() / (cores * ROWS_PER_TASK)), 1)
+
+
+def spread_by(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Shuffle `rows` by `key` into tasks that grow in number, not in size. Windows and groups by it shuffle no more."""
+    return rows.repartition(tasks_for(rows), *key)

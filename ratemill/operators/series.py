@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratemill.frames import spread_by
 from ratemill.functions.rolling import RATE_SERIES, SeriesColumns
 from ratemill.operators.returns import positive_prices
 from ratemill.schemas import SERIES, SOURCE_DAY
@@ -45,7 +46,7 @@ def rate_gaps(rates: DataFrame) -> DataFrame:
 def stale_runs(rates: DataFrame, min_rows: int = 7) -> DataFrame:
     """Stretches of at least `min_rows` consecutive rows with one price; `ongoing` if the series ends in it."""
     price = F.col("rate_per_unit")
-    marked = rates.withColumn("is_last", F.lead("rate_date").over(RATE_SERIES.window).isNull())
+    marked = spread_by(rates, SERIES).withColumn("is_last", F.lead("rate_date").over(RATE_SERIES.window).isNull())
     runs = (
         with_run_number(marked, price == RATE_SERIES.previous(price))
         .where(price.isNotNull())
