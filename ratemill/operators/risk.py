@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratemill.frames import spread_by
 from ratemill.functions.decimals import to_ticks
 from ratemill.functions.returns import TRUNCATED, unrounded_return_pct
 from ratemill.functions.rolling import RATE_SERIES, Moments, SeriesColumns, TrailingFrame, with_moments
@@ -87,7 +88,7 @@ def ewma_volatility(rates: DataFrame, decay: float = 0.94) -> DataFrame:
     taken_over = F.last(F.when(offset == block_rows - 1, F.col("in_block")), ignorenulls=True).over(earlier_rows)
     variance = F.col("in_block") + F.coalesce(taken_over * decay * weight, F.lit(0.0))
     return (
-        with_previous_price(positive_prices(rates))
+        with_previous_price(positive_prices(spread_by(rates, SERIES)))
         .where(return_no >= 0)
         .withColumn("return_pct", unrounded_return_pct(F.col("ticks"), F.col("previous_ticks")))
         .withColumn("in_block", F.sum(term).over(block_so_far) * weight)

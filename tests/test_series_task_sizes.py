@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from ratemill import frames
+from ratemill.operators.risk import ewma_volatility
 from ratemill.operators.series import stale_runs
 from tests.helpers import assert_same_rows, day, frame, series
 
@@ -19,3 +20,12 @@ def test_stale_runs_are_found_in_tasks_of_bounded_size(spark, monkeypatch):
     runs = stale_runs(frame(spark, "rates", [row for source in SOURCES for row in series([1] + [2] * 7, source)]))
     assert most_series_in_a_task(runs) <= 25
     assert_same_rows(runs, [(source, "USD", day(1), day(7), 7, 2, True) for source in SOURCES])
+
+
+def test_weighted_volatility_is_computed_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(frames, "ROWS_PER_TASK", 40)
+    rates = frame(spark, "rates", [row for source in SOURCES for row in series([10, 11, None, 11], source)])
+    smoothed = ewma_volatility(rates)
+    assert most_series_in_a_task(smoothed) <= 25
+    expected = [(day(1), 10.0, 10.0), (day(3), 0.0, 94**0.5)]
+    assert_same_rows(smoothed, [(source, "USD", *row) for source in SOURCES for row in expected])
