@@ -1,16 +1,18 @@
 """Reading XML rate sheets from the bytes of saved responses.
 
 Spark's XML functions cannot decode a column of mixed encodings, check a document's root or list undeclared fields,
-so sheets are opened with Python's C parser, an Arrow batch at a time. Everything after that step stays in the JVM.
+so sheets are opened with Python's C parser, a small portion at a time. Everything after that step stays in the JVM.
 """
 
 import re
 from collections import Counter
 from collections.abc import Callable, Iterator
+from functools import partial
 from xml.etree import ElementTree
 from xml.parsers import expat
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -27,6 +29,9 @@ QUOTE_FIELDS = ("@ID", "NumCode", "CharCode", "Nominal", "Name", "Value")
 SHEET_SCHEMA = f"sheet_date string, quotes array<struct<{QUOTE_TEXT}, extra_fields map<string,string>>>"
 FIELD_COUNT_SCHEMA = "quote_count bigint, field_counts map<string,bigint>"
 
+# As Python objects, quotes take many times the bytes of their sheets. They are handed on after this many of those.
+PORTION_BYTES = 1 << 18
+
 ASCII_WHITE_SPACE = " \t\n\r\f\v"
 DECLARED_ENCODING = re.compile(rb"""<\?xml\s[^>]*?\sencoding\s*=\s*["']([A-Za-z][\w.-]*)["']""")
 UTF16_MARKS = (b"\xff\xfe", b"\xfe\xff")
@@ -54,21 +59,7 @@ def _open_sheets(fetches: DataFrame, schema: str, extract: Callable[[ElementTree
     status = F.col("http_status")
     bodies = use_all_cores(fetches.withColumn("body", F.when(status < 400, F.col("body"))))
     content_type = StructType.fromDDL(schema)
-    arrow_type = to_arrow_type(content_type)
-
-    def open_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            reasons, contents = [], []
-            for body in batch.column("body").to_pylist():
-                reason, sheet = _parse(body)
-                reasons.append(reason)
-                contents.append(None if reason else extract(sheet))
-            yield (
-                batch.drop_columns("body")
-                .append_column("reason", pa.array(reasons, pa.string()))
-                .append_column("content", pa.array(contents, arrow_type))
-            )
-
+    open_batches = partial(_open_batches, extract=extract, content_type=to_arrow_type(content_type))
     kept = fetches.drop("body").schema
     opened_type = StructType(list(kept)).add("reason", "string").add("content", content_type)
     opened = bodies.mapInArrow(open_batches, opened_type)
@@ -76,6 +67,33 @@ def _open_sheets(fetches: DataFrame, schema: str, extract: Callable[[ElementTree
     return opened.select(*kept.names, reason.alias("reason"), "content.*")
 
 
+def _open_batches(
+    batches: Iterator[pa.RecordBatch], extract: Callable[[ElementTree.Element], tuple], content_type: pa.DataType
+) -> Iterator[pa.RecordBatch]:
+    for portion in _portions(batches):
+        reasons, contents = [], []
+        for body in portion.column("body").to_pylist():
+            reason, sheet = _parse(body)
+            reasons.append(reason)
+            contents.append(None if reason else extract(sheet))
+        yield (
+            portion.drop_columns("body")
+            .append_column("reason", pa.array(reasons, pa.string()))
+            .append_column("content", pa.array(contents, content_type))
+        )
+
+
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Slices of the batches, each ending with the sheet that brings it to `PORTION_BYTES`."""
+    for batch in batches:
+        start = held = 0
+        for end, size in enumerate(pc.binary_length(batch.column("body")).to_pylist(), 1):
+            held += size or 0
+            if held >= PORTION_BYTES or end == batch.num_rows:
+                yield batch.slice(start, end - start)
+                start, held = end, 0
+
+
 def _parse(body: bytes | None) -> tuple[str | None, ElementTree.Element | None]:
     try:
         sheet = _element_tree(_decode(body or b""))
