@@ -5,9 +5,10 @@ import tracemalloc
 import pyarrow as pa
 import pytest
 
+from ratemill.plans.landing import land_feed
 from ratemill.sources.datasets import stream_table
 from ratemill.streaming.ingest import land_available
-from tests.helpers import add_file, arrow_table, fetch, sheet
+from tests.helpers import add_file, arrow_table, fetch, frame, sheet
 
 ONE_FETCH = [fetch(1, sheet(("USD", "1")))]
 
@@ -45,3 +46,8 @@ def test_a_landing_stream_holds_few_sheets_at_a_time(spark, warehouse, tmp_path,
     add_file(tmp_path, "feed_documents", ONE_FETCH)
     land_available(warehouse, stream_table(spark, str(tmp_path), "feed_documents"))
     assert_opens_a_large_batch_in_little_memory(*openers)
+
+
+def test_landing_an_archive_holds_few_sheets_at_a_time(spark, warehouse, openers):
+    land_feed(warehouse, frame(spark, "feed_documents", ONE_FETCH))
+    assert_opens_a_large_batch_in_little_memory(*openers)
