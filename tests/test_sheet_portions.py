@@ -5,6 +5,7 @@ import tracemalloc
 import pyarrow as pa
 import pytest
 
+from ratemill.plans.chain import run_chain
 from ratemill.plans.landing import land_feed
 from ratemill.sources.datasets import stream_table
 from ratemill.streaming.ingest import land_available
@@ -51,3 +52,8 @@ def test_a_landing_stream_holds_few_sheets_at_a_time(spark, warehouse, tmp_path,
 def test_landing_an_archive_holds_few_sheets_at_a_time(spark, warehouse, openers):
     land_feed(warehouse, frame(spark, "feed_documents", ONE_FETCH))
     assert_opens_a_large_batch_in_little_memory(*openers)
+
+
+def test_the_chain_holds_few_sheets_at_a_time(spark, warehouse, openers):
+    run_chain(warehouse, frame(spark, "feed_documents", ONE_FETCH))
+    assert_opens_a_large_batch_in_little_memory(*openers)
