@@ -9,10 +9,12 @@ from ratemill.functions.dates import DateRange
 from ratemill.operators.bars import weekly_rates
 from ratemill.operators.changes import TouchedStretches, series_calendar
 from ratemill.operators.constraints import ConstraintError
+from ratemill.operators.quotes import standing_rates
 from ratemill.operators.volatility import rate_volatility
 from ratemill.plans import chain, loading, marts, setup
 from ratemill.queries import LAST_BUILD
 from ratemill.sources.datasets import read_table
+from ratemill.sources.versioned import VersionedTable
 from ratemill.sources.warehouse import Warehouse
 from tests.helpers import assert_same_rows, day, fetch, folders_read, frame, price, quote, rate, rows_of, series, sheet
 
@@ -214,3 +216,24 @@ def test_onboarding_adds_history_once_and_leaves_stored_rates_alone(spark, wareh
     assert_same_rows(warehouse.rates.read().where("char_code = 'USD'").drop("landed_at"), stored)
     assert rows_of(warehouse.refused_landings.read().select("reason")) == [("bad_value",)]
     assert_marts_equal_a_rebuild(warehouse, warehouse.rates.read())
+
+
+def test_onboarding_compares_with_stored_marts_only_for_currencies_they_hold(spark, warehouse, monkeypatch):
+    compared, sync = [], VersionedTable.sync
+    monkeypatch.setattr(VersionedTable, "sync", lambda mart, *args: compared.append(mart.name) or sync(mart, *args))
+    setup.import_rates(warehouse, frame(spark, "rates", series(range(1, 32))))
+    marts.rebuild_marts(warehouse, warehouse.rates.read())
+    quotes = [quote("AUD", str(on + 5), on=on) for on in range(34)]
+    for offered, comparisons in ((quotes[1:], 0), (quotes, 2)):
+        chain.onboard_currencies(warehouse, frame(spark, "raw_quotes", offered), ["AUD"])
+        assert len(compared) == comparisons and warehouse.rates.read().count() == 31 + len(offered)
+        assert_marts_equal_a_rebuild(warehouse, warehouse.rates.read())
+
+
+def test_a_repeat_of_any_of_many_codes_refuses_its_landing(spark):
+    codes = [f"C{number}" for number in range(130)]
+    complete = [quote(code, "1", source=0) for code in codes]
+    repeats = [quote(code, value, source=source) for source, code in enumerate(codes, 1) for value in "12"]
+    rates, refused = standing_rates(frame(spark, "raw_quotes", complete + repeats), [*codes, codes[0]])
+    assert_same_rows(rates.select("source_id", "char_code"), [(0, code) for code in codes])
+    assert_same_rows(refused.select("source_id", "reason"), [(source, "repeated_code") for source in range(1, 131)])
