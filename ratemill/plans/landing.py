@@ -12,7 +12,7 @@ from ratemill.operators.sketches import daily_quote_sketches
 from ratemill.operators.versions import latest_version
 from ratemill.schemas import FEED_DAY, LANDING
 from ratemill.session import run_together, write_settings
-from ratemill.sources.sheets import read_sheets
+from ratemill.sources.sheets import read_sheets_once
 from ratemill.sources.tables import Table
 from ratemill.sources.warehouse import Warehouse
 
@@ -23,7 +23,7 @@ def land_feed(warehouse: Warehouse, fetches: DataFrame, days: date | DateRange =
     A landing replaces only that source's copy of the day, and never a copy from a later fetch. The outcome is
     therefore the same in whatever order, and however often, fetches are offered.
     """
-    sheets = checkpointed(read_sheets(fetches.where(DateRange.of(days).covers("request_date"))))
+    sheets = read_sheets_once(fetches.where(DateRange.of(days).covers("request_date")))
     run_together(
         warehouse.spark,
         lambda: warehouse.refused_fetches.append_new(sheets.where(F.col("reason").isNotNull())),

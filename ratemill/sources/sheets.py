@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from ratemill.frames import use_all_cores
+from ratemill.frames import checkpointed, use_all_cores
 from ratemill.schemas import QUOTE_TEXT
+from ratemill.session import scoped_settings
 
 # The feed's element names, and its quote fields in the order of the QUOTE_TEXT columns. `@` marks an attribute.
 SHEET_TAG = "ValCurs"
@@ -32,6 +33,9 @@ FIELD_COUNT_SCHEMA = "quote_count bigint, field_counts map<string,bigint>"
 # As Python objects, quotes take many times the bytes of their sheets. They are handed on after this many of those.
 PORTION_BYTES = 1 << 18
 
+# A worker holds the batch that it is opening while it receives the next. Spark's own limit for each is 64 MB.
+BATCH_BYTES = 1 << 20
+
 ASCII_WHITE_SPACE = " \t\n\r\f\v"
 DECLARED_ENCODING = re.compile(rb"""<\?xml\s[^>]*?\sencoding\s*=\s*["']([A-Za-z][\w.-]*)["']""")
 UTF16_MARKS = (b"\xff\xfe", b"\xfe\xff")
@@ -45,6 +49,12 @@ def read_sheets(fetches: DataFrame) -> DataFrame:
     return _open_sheets(fetches, SHEET_SCHEMA, _date_and_quotes)
 
 
+def read_sheets_once(fetches: DataFrame) -> DataFrame:
+    """Like `read_sheets`, but computed now and kept. Workers are sent only about `BATCH_BYTES` of sheets at a time."""
+    with scoped_settings(fetches.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES)}):
+        return checkpointed(read_sheets(fetches))
+
+
 def check_sheets(fetches: DataFrame) -> DataFrame:
     """Like `read_sheets`, but without the cost of extracting quotes."""
     return _open_sheets(fetches, "sheet_date string", lambda sheet: (sheet.get("Date"),))

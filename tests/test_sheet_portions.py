@@ -57,3 +57,37 @@ def test_landing_an_archive_holds_few_sheets_at_a_time(spark, warehouse, openers
 def test_the_chain_holds_few_sheets_at_a_time(spark, warehouse, openers):
     run_chain(warehouse, frame(spark, "feed_documents", ONE_FETCH))
     assert_opens_a_large_batch_in_little_memory(*openers)
+
+
+@pytest.fixture
+def long_fetches(spark):
+    """Six megabytes of sheets for each core, every sheet from a source of its own."""
+    cores = spark.sparkContext.defaultParallelism
+    padded = frame(spark, "feed_documents", [fetch(1, sheet(("USD", "1")) + b" " * 200_000)])
+    numbers = spark.range(30 * cores, numPartitions=cores).selectExpr("id AS fetch_id", "id AS source_id")
+    return numbers.crossJoin(padded.drop(*numbers.columns).hint("broadcast"))
+
+
+@pytest.fixture
+def received(spark, monkeypatch):
+    """How many sheets reach Python workers in batches under two megabytes, and how many in larger ones."""
+    kind, small, large = type(spark.range(0)), spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+    map_in_arrow = kind.mapInArrow
+
+    def count(batch):
+        (small if batch.nbytes < 2_000_000 else large).add(batch.num_rows)
+        return batch
+
+    def counting(rows, function, schema):
+        return map_in_arrow(rows, lambda batches: function(map(count, batches)), schema)
+
+    monkeypatch.setattr(kind, "mapInArrow", counting)
+    return lambda: (small.value, large.value)
+
+
+def test_landing_sends_workers_small_batches(spark, warehouse, long_fetches, received):
+    own_limit = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    land_feed(warehouse, long_fetches)
+    assert received() == (long_fetches.count(), 0)
+    assert warehouse.raw_quotes.read().count() == long_fetches.count()
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == own_limit
