@@ -91,3 +91,9 @@ def test_landing_sends_workers_small_batches(spark, warehouse, long_fetches, rec
     assert received() == (long_fetches.count(), 0)
     assert warehouse.raw_quotes.read().count() == long_fetches.count()
     assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == own_limit
+
+
+def test_the_chain_sends_workers_small_batches(warehouse, long_fetches, received):
+    run_chain(warehouse, long_fetches)
+    assert received() == (long_fetches.count(), 0)
+    assert warehouse.weekly.read().count() == long_fetches.count()
