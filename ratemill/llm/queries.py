@@ -49,14 +49,20 @@ def host_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in 400-byte strings that occur twice, and a digest of the rest."""
+    """How much of each document lies in 400-byte strings that occur twice, and a digest of the rest.
+
+    `n_passage_words` counts the words in 50-word passages that occur twice, whether they are removed or not.
+    """
+    docs = _documents(spark, data_dir).select("doc_id", "text")
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
-    return remove_repeats(_documents(spark, data_dir).select("doc_id", "text"), min_bytes=400).select(
+    in_passages = F.aggregate("passages", F.lit(0).cast("long"), lambda words, span: words + span.end - span.start)
+    return remove_repeats(docs, min_bytes=400, passage_words=50).select(
         "doc_id",
         size.alias("n_bytes"),
         (size - F.length("kept_bytes")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        in_passages.alias("n_passage_words"),
     )
 
 

@@ -9,6 +9,8 @@ Neighbouring windows mostly share that hash, and travel together as one *piece*
    compare adjacent prefixes.
 3. A bucket too large for one sort is a corpus of its own, and is dealt out again by a longer core. The last core is
    the whole window, for which step 1 settles everything, so no task ever holds more than a bounded bucket.
+
+The same steps find repeated passages of words. A text's *symbols* are then its words' 64-bit hashes, not its bytes.
 """
 
 from collections.abc import Iterator
@@ -20,42 +22,56 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratemill.llm.arrays import Ragged, changes, ranges, run_offsets, struct_lists
+from ratemill.llm.arrays import Ragged, changes, ranges, renumbered, run_offsets, struct_lists
 from ratemill.llm.documents import boxed, document_key, join_stored, stored, unboxed, with_findings
 from ratemill.llm.suffix_array import repeated_windows
 from ratemill.llm.tasks import Columns, map_column, whole_groups
+from ratemill.llm.words import split_words
 
 MAX_BUCKET_BYTES = 1 << 17
 _HASH_BASE = 0x9E3779B97F4A7C15
-# Hashing and sorting work on this many bytes at a time where they can, which keeps their arrays in the CPU's cache.
-_WORKING_BYTES = 1 << 15
+# Hashing and sorting work on this many symbols at a time where they can, which keeps their arrays in the CPU's cache.
+_WORKING_SYMBOLS = 1 << 15
+_BYTE, _WORD = np.dtype(np.uint8), np.dtype(np.int64)
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 400, max_bucket_bytes: int = MAX_BUCKET_BYTES) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_bytes: int = 400, max_bucket_bytes: int = MAX_BUCKET_BYTES, passage_words: int | None = None
+) -> DataFrame:
     """Every row of `docs` with its removed `spans`, as byte offsets `start` and `end`, and the `kept_bytes`.
 
     A byte of the UTF-8 text goes if it lies in a string of `min_bytes` bytes that also starts anywhere else, in the
     same document or another. All occurrences go, overlaps count, and matches never cross documents. Spans are maximal
     and in order. They may end inside a character, which is why the rest is returned as bytes.
 
+    A copied passage stays if it is shorter than that, or spaced differently. With `passage_words`, a second search adds
+    `passages`: the spans, as word offsets into the input text, of all runs of that many words that also start anywhere
+    else. Words lie between ASCII white space. Passages are only reported, and do not change what is removed.
+
     A null text is empty. Repeated rows are copies of each other; ids play no part. No rows give no rows. The added
     columns replace any of the same names. `max_bucket_bytes` bounds a task's memory and does not change the result.
     """
     if min_bytes < 1:
         raise ValueError("A repeat must be at least one byte long.")
-    data = F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("data")
-    runs = _repeated_runs(docs.select(document_key(), data), min_bytes, 2 * min_bytes // 3, max_bucket_bytes)
-    covered = F.struct("start", (F.col("start") + F.col("windows") + (min_bytes - 1)).alias("end"))
-    rows = with_findings(boxed(docs, document_key()), runs, covered)
-    return _cut_out(rows)
+    if passage_words is not None and passage_words < 1:
+        raise ValueError("A passage must be at least one word long.")
+    texts = docs.select(document_key(), F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("data"))
+    runs = _repeated_runs(texts, _BYTE, min_bytes, 2 * min_bytes // 3, max_bucket_bytes)
+    rows = _with_spans(boxed(docs, document_key()), runs, min_bytes, "spans")
+    if passage_words is None:
+        return _cut_out(rows)
+
+    words = map_column(texts, "data", _hash_words, "data binary")
+    runs = _repeated_runs(words, _WORD, passage_words, 2 * passage_words // 3, max_bucket_bytes)
+    return _cut_out(_with_spans(rows, runs, passage_words, "passages"), passages=F.col("passages"))
 
 
-def _repeated_runs(texts: DataFrame, length: int, slack: int, max_bucket_bytes: int) -> DataFrame:
+def _repeated_runs(texts: DataFrame, symbol: np.dtype, length: int, slack: int, max_bucket_bytes: int) -> DataFrame:
     """From rows of `key` and `data`, runs of repeated windows as `key`, `start` and the number of `windows`.
 
-    A core is `slack` bytes shorter than a window.
+    Positions and lengths count symbols. A core is `slack` symbols shorter than a window.
     """
-    pieces = _pieces_with_company(texts, length, slack)
+    pieces = _pieces_with_company(texts, symbol, length, slack)
     variants = stored(
         pieces.groupBy("bucket", "digest", "windows").agg(
             F.count("*").alias("copies"),
@@ -68,43 +84,46 @@ def _repeated_runs(texts: DataFrame, length: int, slack: int, max_bucket_bytes:
     if slack == 0:
         return runs
 
-    buckets = stored(_contested_buckets(variants, length, max_bucket_bytes))
+    buckets = stored(_contested_buckets(variants, length, max_bucket_bytes // symbol.itemsize))
     contested = variants.join(buckets, "bucket").select("first.*", "windows", "bucket", "crowded")
-    contested = stored(_with_bytes(contested, texts, length))
+    contested = stored(_with_bytes(contested, texts, symbol, length))
     sortable = contested.where(~F.col("crowded")).repartition("bucket").sortWithinPartitions("bucket")
-    runs = runs.unionByName(stored(sortable.mapInArrow(partial(_sort_buckets, length=length), runs.schema)))
+    sort = partial(_sort_buckets, symbol=symbol, length=length)
+    runs = runs.unionByName(stored(sortable.mapInArrow(sort, runs.schema)))
     if buckets.where("crowded").isEmpty():
         return runs
 
     crowded = contested.where("crowded").select(F.struct("key", "start").alias("key"), "data")
-    inner = _repeated_runs(crowded, length, slack // 16, max_bucket_bytes)
+    inner = _repeated_runs(crowded, symbol, length, slack // 16, max_bucket_bytes)
     return runs.unionByName(inner.select("key.key", (F.col("key.start") + F.col("start")).alias("start"), "windows"))
 
 
-def _pieces_with_company(texts: DataFrame, length: int, slack: int) -> DataFrame:
+def _pieces_with_company(texts: DataFrame, symbol: np.dtype, length: int, slack: int) -> DataFrame:
     """The pieces, without their bytes, that share their bucket with another or may repeat within themselves."""
     piece = "struct<start: int, windows: int, bucket: long, digest: long, echoes: boolean>"
-    cut = partial(_cut_pieces, length=length, slack=slack)
-    listed = map_column(texts.where(F.length("data") >= length), "data", cut, f"pieces array<{piece}>")
+    cut = partial(_cut_pieces, symbol=symbol, length=length, slack=slack)
+    long_enough = texts.where(F.length("data") >= length * symbol.itemsize)
+    listed = map_column(long_enough, "data", cut, f"pieces array<{piece}>")
     pieces = stored(listed).select("key", F.inline("pieces"))
     company = pieces.groupBy("bucket").agg(F.sum(1 + F.col("echoes").cast("int")).alias("company"))
     return stored(join_stored(pieces, company.where(F.col("company") > 1).select("bucket"), "bucket", "left_semi"))
 
 
-def _contested_buckets(variants: DataFrame, length: int, max_bucket_bytes: int) -> DataFrame:
+def _contested_buckets(variants: DataFrame, length: int, max_symbols: int) -> DataFrame:
     """The buckets in which a piece without a copy may match in part, and whether each is too `crowded` to sort."""
     buckets = variants.groupBy("bucket").agg(
         ((F.min("copies") == 1) & ((F.count("*") > 1) | F.bool_or("echoes"))).alias("contested"),
-        (F.sum(F.col("windows") + (length - 1)) > max_bucket_bytes).alias("crowded"),
+        (F.sum(F.col("windows") + (length - 1)) > max_symbols).alias("crowded"),
     )
     return buckets.where("contested").drop("contested")
 
 
-def _with_bytes(pieces: DataFrame, texts: DataFrame, length: int) -> DataFrame:
+def _with_bytes(pieces: DataFrame, texts: DataFrame, symbol: np.dtype, length: int) -> DataFrame:
     wanted = with_findings(texts, pieces, F.struct("start", "windows", "bucket", "crowded"), "inner")
     found = F.col("findings")
-    data = _slices(found.start, F.transform(found, lambda piece: piece.start + piece.windows + (length - 1)))
-    filled = wanted.select("key", F.inline(F.arrays_zip(found, data)).alias("piece", "data"))
+    starts = F.transform(found, lambda piece: piece.start * symbol.itemsize)
+    ends = F.transform(found, lambda piece: (piece.start + piece.windows + (length - 1)) * symbol.itemsize)
+    filled = wanted.select("key", F.inline(F.arrays_zip(found, _slices(starts, ends))).alias("piece", "data"))
     return filled.select("key", "piece.*", "data")
 
 
@@ -117,23 +136,42 @@ def _slices(starts: Column, ends: Column) -> Column:
     return F.transform(F.array("data"), cut)[0]
 
 
-def _cut_out(rows: DataFrame) -> DataFrame:
-    """Merge each row's `findings` into spans and join the bytes between them.
+def _with_spans(rows: DataFrame, runs: DataFrame, length: int, name: str) -> DataFrame:
+    """Add the column `name`: what each row's runs of windows cover, merged into spans.
 
-    Findings may be nested. With starts and ends sorted apart, a gap lies wherever a start exceeds the end before it.
+    Runs may be nested. With starts and ends sorted apart, a gap lies wherever a start exceeds the end before it.
     """
+    covered = F.struct("start", (F.col("start") + F.col("windows") + (length - 1)).alias("end"))
+    carried, rows = rows.columns, with_findings(rows, runs, covered)
     found = F.coalesce("findings", F.array().cast(rows.schema["findings"].dataType))
-    rows = rows.select("row", found.start.alias("starts"), F.sort_array(found.end).alias("ends"))
+    rows = rows.select(*carried, found.start.alias("starts"), F.sort_array(found.end).alias("ends"))
     openers = F.filter("starts", lambda start, i: F.coalesce(start > F.get("ends", i - 1), F.lit(True)))
     closers = F.filter("ends", lambda end, i: F.coalesce(end < F.get("starts", i + 1), F.lit(True)))
-    data = F.coalesce(F.col("row.text").cast("binary"), F.lit(b""))
-    rows = rows.select("row", data.alias("data"), openers.alias("start"), closers.alias("end"))
-    gaps = _slices(F.array_prepend("end", 0), F.array_append("start", F.length("data"))).cast("array<string>")
-    return unboxed(rows, spans=F.arrays_zip("start", "end"), kept_bytes=F.array_join(gaps, "").cast("binary"))
+    rows = rows.select(*carried, openers.alias("start"), closers.alias("end"))
+    return rows.select(*carried, F.arrays_zip("start", "end").alias(name))
+
+
+def _cut_out(rows: DataFrame, **more: Column) -> DataFrame:
+    """Each row's document with its `spans`, the joined bytes between them, and `more`."""
+    rows = rows.withColumn("data", F.coalesce(F.col("row.text").cast("binary"), F.lit(b"")))
+    spans = F.col("spans")
+    gaps = _slices(F.array_prepend(spans.end, 0), F.array_append(spans.start, F.length("data"))).cast("array<string>")
+    return unboxed(rows, spans=spans, kept_bytes=F.array_join(gaps, "").cast("binary"), **more)
+
+
+def _hash_words(texts: Ragged) -> Columns:
+    words = split_words(texts)
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words.distinct.to_bytes()), np.uint64)
+    return [words.spread(hashes).to_binary()]
+
+
+def _as_symbols(texts: Ragged, symbol: np.dtype) -> Ragged:
+    return Ragged(texts.values.view(symbol), texts.offsets // symbol.itemsize)
 
 
-def _cut_pieces(texts: Ragged, length: int, slack: int) -> Columns:
-    """Cut texts of at least `length` bytes into runs of at most `slack + 1` windows with the same least core."""
+def _cut_pieces(texts: Ragged, symbol: np.dtype, length: int, slack: int) -> Columns:
+    """Cut texts of at least `length` symbols into runs of at most `slack + 1` windows with the same least core."""
+    texts = _as_symbols(texts, symbol)
     minima, echoing = _least_cores(texts.values, length, slack)
     last_starts = texts.offsets[1:] - length
     opens = changes(minima)
@@ -159,20 +197,20 @@ def _cut_pieces(texts: Ragged, length: int, slack: int) -> Columns:
 
 
 def _least_cores(data: np.ndarray, length: int, slack: int) -> tuple[np.ndarray, np.ndarray]:
-    """The least core hash of the window at each position, and those of them that recur within `length` bytes.
+    """The least core hash of the window at each position, and those of them that recur within `length` symbols.
 
     Two equal windows in one piece hold its least core at two places, so only such an *echo* lets a piece match itself.
     """
-    core, reach = length - slack, _WORKING_BYTES + 2 * length
+    core, reach = length - slack, _WORKING_SYMBOLS + 2 * length
     powers = np.cumprod(np.full(reach, _HASH_BASE, np.uint64)).view(np.int64)
     inverse_powers = np.cumprod(np.full(reach + 1, pow(_HASH_BASE, -1, 2**64), np.uint64)).view(np.int64)
     minima, echoing = [], []
-    for first in range(0, len(data) - length + 1, _WORKING_BYTES):
+    for first in range(0, len(data) - length + 1, _WORKING_SYMBOLS):
         stretch = data[first : first + reach]
         sums = np.concatenate([[0], np.cumsum(stretch * powers[: len(stretch)])])
         cores = (sums[core:] - sums[:-core]) * inverse_powers[core : len(sums)]
         least = _sliding_minimum(cores, slack + 1)
-        minima.append(least[:_WORKING_BYTES])
+        minima.append(least[:_WORKING_SYMBOLS])
 
         maybe_least = np.zeros(1 << 16, bool)
         maybe_least[least[changes(least)] & 0xFFFF] = True
@@ -190,10 +228,13 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _sort_buckets(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+def _sort_buckets(batches: Iterator[pa.RecordBatch], symbol: np.dtype, length: int) -> Iterator[pa.RecordBatch]:
     """Small buckets share one suffix array, which is harmless: windows of different buckets are never equal."""
-    for batch in whole_groups(batches, "bucket", "data", _WORKING_BYTES):
-        pieces = Ragged.from_arrow(batch["data"])
+    for batch in whole_groups(batches, "bucket", "data", _WORKING_SYMBOLS * symbol.itemsize):
+        pieces = _as_symbols(Ragged.from_arrow(batch["data"]), symbol)
+        if symbol != _BYTE:
+            # The sort takes small numbers only.
+            pieces = pieces.with_values(renumbered(pieces.values))
         edges = np.flatnonzero(np.diff(repeated_windows(pieces, length), prepend=False, append=False))
         starts, ends = edges[::2], edges[1::2]
         owners = np.searchsorted(pieces.offsets, starts, "right") - 1

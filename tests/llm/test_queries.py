@@ -49,6 +49,14 @@ def test_suffix_dedup_of_the_sample(spark, small_dir):
     assert counted(queries.suffix_dedup(spark, small_dir), "doc_id", "n_removed", "n_spans", "kept_sha256") == expected
 
 
+def test_suffix_dedup_counts_a_shared_passage_that_is_too_short_to_remove(spark, tmp_path):
+    passage = prose(0, 52)
+    rows = [(1, f"{prose(1, 40)} {passage}"), (2, f"{passage} {prose(2, 70)}"), (3, prose(3, 120)), (4, None)]
+    small_frame(spark, rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    found = counted(queries.suffix_dedup(spark, str(tmp_path)), "doc_id", "n_removed", "n_passage_words")
+    assert found == Counter([(1, 0, 52), (2, 0, 52), (3, 0, 0), (4, 0, 0)])
+
+
 def test_near_duplicates_of_the_sample(spark, small_dir):
     found = queries.near_duplicates(spark, small_dir)
     assert counted(found, *found.columns) == plain_groups(rows_of(small_dir, "documents", "doc_id", "text"), 4)

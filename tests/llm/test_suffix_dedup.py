@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from ratemill.llm.suffix_array import suffix_array
 from ratemill.llm.suffix_dedup import remove_repeats
-from tests.llm.corpus import documents, prose, with_odd_rows
+from tests.llm.corpus import documents, prose, with_odd_rows, words_of
 
 
 def plain_removal(rows, length):
@@ -31,6 +31,21 @@ def removal(spark, rows, length, **options):
     return Counter((row.doc_id, tuple(map(tuple, row.spans)), bytes(row.kept_bytes)) for row in found)
 
 
+def plain_passages(rows, length):
+    texts = [tuple(words_of(row[1])) for row in rows]
+    seen = Counter(text[i : i + length] for text in texts for i in range(len(text) - length + 1))
+    for row, text in zip(rows, texts):
+        covered = bytearray(len(text))
+        for i in range(len(text) - length + 1):
+            if seen[text[i : i + length]] > 1:
+                covered[i : i + length] = b"x" * length
+        yield row[0], tuple(match.span() for match in re.finditer(b"x+", covered))
+
+
+def passages(found):
+    return Counter((row.doc_id, tuple(map(tuple, row.passages))) for row in found)
+
+
 @settings(max_examples=400, deadline=None, database=None)
 @given(st.lists(st.integers(1, 3), max_size=70) | st.lists(st.integers(1, 2_000_000), max_size=20))
 def test_suffixes_come_out_sorted(symbols):
@@ -87,3 +102,35 @@ def test_a_passage_in_a_third_of_the_documents_is_split_over_small_buckets(spark
 def test_runs_of_one_byte_match_themselves_when_no_bucket_is_sorted(spark, length):
     rows = [(1, "a" * (length + 1) + "b"), (2, "c" * length), (3, "d" * (length + 2)), (4, "d" * length)]
     assert removal(spark, rows, length, max_bucket_bytes=0) == Counter(plain_removal(rows, length))
+
+
+def test_repeated_passages_are_listed_to_the_word_and_remove_nothing_more(spark):
+    long, exact, short = prose(1, 300), prose(2, 50), prose(3, 49)
+    texts = [
+        f"{prose(4, 30)} {long} é {exact}",
+        f"{long} è",
+        "A " + exact.replace(" ", " \n\t"),
+        f"B {short} C",
+        f"D {short} E",
+        f"{prose(5, 55)} F {prose(5, 55)}",
+        "y " * 50,
+        "z " * 51,
+        prose(6, 60),
+        " ".join(words_of(prose(6, 60))[:30]),
+        " ".join(words_of(prose(6, 60))[30:]),
+        f"{prose(7, 40_000)} {exact}",
+        prose(8, 100),
+    ]
+    rows = with_odd_rows(list(enumerate(texts)))
+    found = remove_repeats(documents(spark, rows), 400, passage_words=50).collect()
+    assert passages(found) == Counter(plain_passages(rows, 50))
+    removed = Counter((row.doc_id, tuple(map(tuple, row.spans)), bytes(row.kept_bytes)) for row in found)
+    assert removed == Counter(plain_removal(rows, 400))
+
+
+@pytest.mark.parametrize(("length", "max_bucket_bytes"), [(1, 10**6), (30, 1000)])
+def test_passages_of_two_words_at_any_length_and_bucket_size(spark, length, max_bucket_bytes):
+    chance = random.Random(length)
+    rows = [(n, " ".join(chance.choices("ab", (1, 5), k=chance.randint(0, 120)))) for n in range(150)]
+    found = remove_repeats(documents(spark, rows), max_bucket_bytes=max_bucket_bytes, passage_words=length)
+    assert passages(found.collect()) == Counter(plain_passages(rows, length))
