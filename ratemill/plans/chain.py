feed_catch_up_restart: drop repeated shuffles of sheets and rates

Symptom: A catch-up shuffled 249 MB for 0.02 GB of fetched sheets.
Evidence: Every parsed sheet was shuffled to pick its day's latest (69 MB) and again to reach its folder (80 MB), though few days have two; the first weekly build took 13 MB more.
Fix: Only source days with several sheets are compared (their keys are counted, and beyond 500,000 nothing is broadcast and all are compared as before), fetches of new days skip the join with the pending list, and a first build of both marts shares one shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1230 -> 1144 s, shuffle 3.82 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 0.80 GB, longest task 29 -> 32 s, peak JVM execution memory of a task 310 -> 245 MB; at 6 GB of input CPU 4482 -> 4077 s, shuffle 26.06 -> 12.67 GB, spill 0.00 -> 0.00 GB, read 6.24 -> 4.72 GB, longest task 39 -> 68 s, peak JVM execution memory of a task 679 -> 679 MB; with hot keys, at 1 GB of input CPU 1133 -> 1194 s, shuffle 3.38 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.71 GB, longest task 26 -> 34 s, peak JVM execution memory of a task 306 -> 243 MB.

@@ -44,7 +44,7 @@ def catch_up(
     """
 
     def run(step: Step) -> None:
-        land_feed(warehouse, step.select(fetches, "request_date"))
+        land_feed(warehouse, step.select_input(fetches, "request_date"))
         raw_zone_to_marts(warehouse, step.select(warehouse.raw_quotes.read(), "feed_date"))
 
     arrivals = fetches.where(days.covers("request_date")).select("source_id", "request_date", "fetched_at")

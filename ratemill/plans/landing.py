@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratemill.frames import broadcast_if_small, checkpointed
+from ratemill.frames import broadcast_if_small, checkpointed, fits_broadcast
 from ratemill.functions.dates import ALL_DAYS, DateRange, utc_now
 from ratemill.operators.feeds import FETCH_ORDER, explode_quotes, usable
 from ratemill.operators.sketches import daily_quote_sketches
@@ -59,7 +59,7 @@ def sketch_raw_zone(warehouse: Warehouse, raw: DataFrame, days: date | DateRange
 
 
 def _land_latest(zone: Table, sheets: DataFrame) -> None:
-    latest = latest_version(sheets, FEED_DAY, FETCH_ORDER).withColumn("landed_at", F.lit(utc_now()))
+    latest = _latest_sheets(sheets).withColumn("landed_at", F.lit(utc_now()))
     if landed_days := zone.partitions_of(sheets):
         latest = checkpointed(_unless_superseded(latest, zone.read_partitions(landed_days)))
         zone.replace(latest.select(*FEED_DAY), explode_quotes(latest))
@@ -67,6 +67,22 @@ def _land_latest(zone: Table, sheets: DataFrame) -> None:
         zone.overwrite_partitions(explode_quotes(latest))
 
 
+def _latest_sheets(sheets: DataFrame) -> DataFrame:
+    """Each source day's latest sheet. A day's only sheet needs no comparison, and so no shuffle.
+
+    The days with several sheets are found from the keys alone. If they are too many to broadcast, all are compared.
+    """
+    # As a struct, a key with a null in it matches itself, as it does in a window.
+    source_day = F.struct(*FEED_DAY)
+    sizes = sheets.groupBy(*FEED_DAY).count()
+    refetched = checkpointed(sizes.where(F.col("count") > 1).select(source_day.alias("refetched")))
+    if not fits_broadcast(refetched.count()):
+        return latest_version(sheets, FEED_DAY, FETCH_ORDER)
+    refetched, is_refetched = F.broadcast(refetched), source_day == F.col("refetched")
+    winners = latest_version(sheets.join(refetched, is_refetched, "left_semi"), FEED_DAY, FETCH_ORDER)
+    return sheets.join(refetched, is_refetched, "left_anti").union(winners)
+
+
 def _unless_superseded(sheets: DataFrame, landed: DataFrame) -> DataFrame:
     """The sheets whose source day is not already landed from the same or a later fetch."""
     fetch = F.struct(*FETCH_ORDER)

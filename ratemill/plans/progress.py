@@ -18,16 +18,26 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Step:
-    """Some days, and the rows of `source_id` and `day` that are still to do on them."""
+    """Some days, and the rows of `source_id` and `day` that are still to do on them.
+
+    A step `is_new` if its job has never finished any source on any of these days.
+    """
 
     days: list[date]
     source_days: DataFrame
+    is_new: bool = False
 
     def select(self, rows: DataFrame, day: str) -> DataFrame:
         """The rows whose source and date column `day` belong to the step."""
         wanted = self.source_days.select("source_id", F.col("day").alias(day))
         return rows.where(is_one_of(day, self.days)).join(wanted, wanted.columns, "left_semi").select(*rows.columns)
 
+    def select_input(self, rows: DataFrame, day: str) -> DataFrame:
+        """Like `select`, for the job's own input. In a new step every source in it is due, so it needs no join."""
+        if self.is_new:
+            return rows.where(is_one_of(day, self.days) & F.col("source_id").isNotNull())
+        return self.select(rows, day)
+
 
 def work_off_days(
     warehouse: Warehouse,
@@ -58,7 +68,8 @@ def work_off_days(
     for start in range(0, len(days), step_size):
         step = days[start : start + step_size]
         due = pending.where(F.col("day").between(step[0], step[-1]))
-        work(Step(step, F.broadcast(due) if fits_broadcast(sum(map(sources_by_day.get, step))) else due))
+        is_new = finished.where(is_one_of("day", step)).isEmpty()
+        work(Step(step, F.broadcast(due) if fits_broadcast(sum(map(sources_by_day.get, step))) else due, is_new))
         warehouse.finished_days.append(due)
         log.info("%s: finished %s to %s", job, step[0], step[-1])
     return days
